@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +62,8 @@ def find_centres(points: DataFrame, k: int) -> list[Centre]:
     points, measured = materialize_measured(distinct.sortWithinPartitions("point"), "points", count=F.count("*"))
     if measured["count"] <= k:
         return sorted(tuple(row.point) for row in points.collect())
-    starts = (KMeans(k=k, featuresCol="point", weightCol="weight", seed=seed, maxIter=100, tol=1e-9) for seed in range(_STARTS))
-    models = run_together(points.sparkSession, (partial(start.fit, points) for start in starts))
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    starts = (KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=1e-9) for seed in range(_STARTS))
+    models = run_together(points.sparkSession, (partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _settle(points, sorted({tuple(centre.tolist()) for centre in best.clusterCenters()}), k)

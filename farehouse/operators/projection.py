@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters reuse their values.
 
     Catalyst pushes a filter below a plain projection by repeating the projected expression in it, once per mention.

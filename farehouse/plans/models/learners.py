@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.workspace import materialize_measured
+from farehouse.sources.workspace import materialize_measured, new_folder
 
 # The regression solves its normal equations directly, at a cost that is cubic in the number of slots.
 _REGRESSION_SLOTS = 512
@@ -49,8 +49,10 @@ def with_probability(
         return scoring.withColumn(name, F.lit((positives + 1) / (rows + 2)))
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_CLASSIFIER_SLOTS)
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-4)
-    model = learner.fit(hasher.transform(cells))
-    scored = model.transform(hasher.transform(scoring.withColumns(inputs)))
+    # A freshly fitted model carries its training summary, which holds the session and cannot be sent to executors.
+    path = new_folder(training.sparkSession, "classifier")
+    learner.fit(hasher.transform(cells)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(scoring.withColumns(inputs)))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

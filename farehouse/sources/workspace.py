@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store_table(rows, new_folder(rows.sparkSession, label))
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return the named aggregates, taken while the rows are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in measures.items())), label)

@@ -120,10 +120,11 @@ def frame(spark: SparkSession, rows: Sequence[dict], name: str = "ready_trips")
 
 
 def land_file(data_dir: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Add one more Parquet file to a table's folder."""
+    """Add one more Parquet file to a table's folder, in one step, so that a stream never sees half of it."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Sequence[dict]) -> str:

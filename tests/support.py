@@ -1,13 +1,18 @@
-"""Running SQL statements in DuckDB and comparing tables."""
+"""Running SQL statements in DuckDB, comparing tables, and looking at what a job left on disk."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.tables import TABLES, table_path
 from farehouse.statements import statement
@@ -61,3 +66,37 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     for got, wanted in zip(sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def file_stamps(folder: Path | str) -> dict[str, int]:
+    """The data files under a folder with their modification times."""
+    files = (file for pattern in ("*.parquet", "*.csv") for file in Path(folder).rglob(pattern))
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at(target: object, method: str, call: int = 1) -> Iterator[None]:
+    """Cut the job in the block short, as a crash would, just before it makes the given call."""
+    original, calls = getattr(target, method), []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(target, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield

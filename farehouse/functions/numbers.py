@@ -13,6 +13,9 @@ _DECIMAL = r"\A\s*[+-]?(?:\d+[.,]?\d*|[.,]\d+)(?:[eE][+-]?\d+)?\s*\z"
 # Spark prints a double without exponent when its magnitude lies in this range.
 _PLAIN_FROM, _PLAIN_BELOW = 1e-3, 1e7
 
+# Below this, a double's error is far too small to move it across a tie that it is not near to.
+_EXACT_BELOW = 1e14
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -40,23 +43,22 @@ def parse_decimal(text: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def decimal_text(number: Column, places: int) -> Column:
-    """Round half-even to at most ``places`` decimals and print without grouping or exponent.
+def decimal_text(number: Column, places: int, keep_one: bool = False) -> Column:
+    """Round half-even from the shortest decimal form to ``places`` decimals, and print without grouping or exponent.
 
-    At least one decimal is printed (``12.0``, ``0.125``) and zero has no sign.
+    Trailing zeros go (``12``, ``0.5``), except that ``keep_one`` leaves one decimal (``12.0``). Zero has no sign.
+    Decimal arithmetic is slow, so it only handles numbers that are near a tie or of unusual size.
     """
     scale = 10.0**places
-    already_short = (F.abs(number) < 1e14 / scale) & (F.rint(number * scale) / scale == number)
-    rounded = F.when(already_short, number).otherwise(F.bround(number, places))
-    spelled_out = F.regexp_replace(F.format_string(f"%.{places}f", rounded), r"(?<=\d)0+\z", "")
-    magnitude = F.abs(number)
-    return (
-        F.when(magnitude.between(_PLAIN_FROM, _PLAIN_BELOW - 1) & (magnitude * scale >= 1), rounded.cast("string"))
-        .when(rounded == 0, "0.0")
-        .when(number.isNotNull(), spelled_out)
+    scaled = number * scale
+    rounded = F.rint(scaled) / scale + 0.0
+    is_plain = (F.abs(number) < min(_PLAIN_BELOW - 1, _EXACT_BELOW / scale)) & (F.abs(scaled - F.rint(scaled)) < 0.45)
+    if 1 / scale < _PLAIN_FROM:
+        is_plain &= F.abs(number) >= _PLAIN_FROM
+    plain = rounded.cast("string")
+    if not keep_one:
+        plain = F.when(rounded == F.rint(number), rounded.cast("int").cast("string")).otherwise(plain)
+    padded = F.format_string(f"%.{places}f", F.bround(number, places))
+    return F.when(is_plain, plain).otherwise(
+        F.when(number.isNotNull(), F.regexp_replace(padded, r"(?<=\d)0+\z" if keep_one else r"\.?0+\z", ""))
     )
-
-
-def short_decimal_text(number: Column, places: int) -> Column:
-    """Like :func:`decimal_text`, but whole numbers have no decimals: ``12``, ``0.5``."""
-    return F.regexp_replace(decimal_text(number, places), r"\.0\z", "")

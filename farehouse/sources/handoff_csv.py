@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.functions.numbers import decimal_text, short_decimal_text
+from farehouse.functions.numbers import decimal_text
 from farehouse.functions.text import csv_field
 from farehouse.sources.exports import CSV_WRITE_OPTIONS
 from farehouse.sources.files import Folder
@@ -52,10 +52,10 @@ def sink_path(folder: str, sink: str) -> str:
 
 def format_numbers(trips: DataFrame) -> DataFrame:
     """Turn the amounts and minutes of cleaned trips into the rounded text of the file."""
-    minutes = decimal_text(F.col("durata_viaggio_minuti"), MINUTE_PLACES)
+    minutes = decimal_text(F.col("durata_viaggio_minuti"), MINUTE_PLACES, keep_one=True)
     return trips.withColumns(
         {
-            **{name: short_decimal_text(F.col(name), places) for name, places in AMOUNT_PLACES.items()},
+            **{name: decimal_text(F.col(name), places) for name, places in AMOUNT_PLACES.items()},
             "durata_viaggio_minuti": F.replace(minutes, F.lit("."), F.lit(",")),
         }
     )

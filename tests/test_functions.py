@@ -94,5 +94,5 @@ def test_numbers_are_rounded_half_even_from_their_shortest_form(spark, places):
 
     short = {value: printed(value) for value in values}
     padded = {value: digits if "." in digits else digits + ".0" for value, digits in short.items()}
-    assert apply(spark, lambda number: numbers.short_decimal_text(number, places), "double", values) == short
-    assert apply(spark, lambda number: numbers.decimal_text(number, places), "double", values) == padded
+    assert apply(spark, lambda number: numbers.decimal_text(number, places), "double", values) == short
+    assert apply(spark, lambda number: numbers.decimal_text(number, places, keep_one=True), "double", values) == padded

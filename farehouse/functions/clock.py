@@ -17,6 +17,7 @@ TIME_BANDS = {"Notte": (0, 5), "Mattina": (6, 11), "Pomeriggio": (12, 17), "Sera
 UNKNOWN_BAND = "Sconosciuta"
 
 _VALID_TIME = r"\A *(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)? *\z"
+_PADDED_TIME = r"\A\d\d:\d\d:\d\d\z"
 _METER_READING = r"\A *([+-]?\d+)[^:]*: *([+-]?\d+)[^:]*: *([+-]?\d+)"
 
 
@@ -29,6 +30,10 @@ def _piece(text: Column, position: int) -> Column:
     return F.substring_index(F.substring_index(text, ":", position), ":", -1).try_cast("int")
 
 
+def _in_seconds(hours: Column, minutes: Column, seconds: Column) -> Column:
+    return hours * HOUR + minutes * MINUTE + seconds
+
+
 def hour_of(text: Column) -> Column:
     """Hour of a valid time, otherwise null."""
     return F.when(is_valid_time(text), _piece(text, 1))
@@ -42,17 +47,18 @@ def minute_of(text: Column) -> Column:
 def second_of_day(text: Column) -> Column:
     """Seconds since midnight of a valid time, otherwise null. Missing seconds count as 0."""
     seconds = F.when(F.substring_index(text, ":", 2) == text, 0).otherwise(_piece(text, 3))
-    return F.when(is_valid_time(text), _piece(text, 1) * HOUR + _piece(text, 2) * MINUTE + seconds)
+    return F.when(is_valid_time(text), _in_seconds(_piece(text, 1), _piece(text, 2), seconds))
 
 
 def meter_seconds(text: Column) -> Column:
     """Seconds that a meter reading states, as leniently as the cleaning job takes it.
 
     Each of the first three colon-separated pieces must start with an integer. There is no range check, so
-    ``25:10:00`` is readable while ``8:15`` is not.
+    ``25:10:00`` is readable while ``8:15`` is not. Nearly all readings are ``HH:mm:ss``, which needs no search.
     """
-    hours, minutes, seconds = (F.regexp_extract(text, _METER_READING, n).try_cast("bigint") for n in (1, 2, 3))
-    return F.when(text.rlike(_METER_READING), hours * HOUR + minutes * MINUTE + seconds)
+    padded = _in_seconds(*(F.substring(text, start, 2).cast("bigint") for start in (1, 4, 7)))
+    ragged = _in_seconds(*(F.regexp_extract(text, _METER_READING, n).try_cast("bigint") for n in (1, 2, 3)))
+    return F.when(text.rlike(_PADDED_TIME), padded).when(text.rlike(_METER_READING), ragged)
 
 
 def time_band(hour: Column) -> Column:

@@ -18,10 +18,10 @@ def flag_text(flag: Column) -> Column:
 
 
 def csv_field(text: Column) -> Column:
-    """Text as one CSV field: empty for null, quoted only if it holds a comma, quote or line break."""
+    """Text as one CSV field, quoted only if it holds a comma, quote or line break."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted), text, F.lit(""))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
 def spelling_key(text: Column) -> Column:

@@ -29,7 +29,7 @@ def _singletons(graph: DataFrame) -> DataFrame:
 
 
 def _best_moves(graph: DataFrame, nodes: DataFrame, volume: int) -> DataFrame:
-    """Per node: the neighbouring community that suits it best, the gain of moving there, and its share of modularity."""
+    """Per node: the neighbouring community that suits it best, the gain of moving there, its share of modularity."""
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("option_volume"))
     is_loop = F.col("source") == F.col("target")
     ties = (
@@ -73,7 +73,8 @@ def _move_nodes(graph: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFr
             may_move = sends < receives
         else:
             may_move = F.xxhash64(F.lit(sweep), "node") % _RESTING_ONE_IN != 0
-        nodes = moves.select("node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"))
+        community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
+        nodes = moves.select("node", "degree", community.alias("community"))
     return best, best_modularity
 
 

@@ -25,10 +25,8 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFra
 
     The lowest number wins a tie.
     """
-    squares = (
-        " + ".join(f"(point[{axis}] - ({value!r}D)) * (point[{axis}] - ({value!r}D))" for axis, value in enumerate(centre))
-        for centre in centres
-    )
+    gaps = ([f"(point[{axis}] - ({value!r}D))" for axis, value in enumerate(centre)] for centre in centres)
+    squares = (" + ".join(f"{gap} * {gap}" for gap in per_axis) for per_axis in gaps)
     nearest = F.array_min("_distances")
     return (
         points.withColumn("_distances", F.expr(f"array({', '.join(squares)})").cast("array<double>"))

@@ -7,10 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.session import shuffle_width
 from farehouse.sources.workspace import materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
+
+# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
+HOT_SHARE = 0.001
+
+# A broadcast row costs about this much for its place in the hash table, beside its values.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left shuffle join in which the ``rows`` of a hot key are spread over all tasks.
+
+    One pass over the keys of ``rows`` finds the hot ones. Only their rows in ``table`` are repeated, once per task.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    salts = F.when(key_hash.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -23,15 +42,14 @@ def lookup(
     """Inner or left join of ``rows`` with a computed ``table``, chosen by the table's measured size.
 
     The planner cannot know the size of an aggregate before it has shuffled the large side too. So ``table`` is
-    stored and measured first. Up to ``broadcast_bytes`` it is broadcast and ``rows`` stay where they are. Beyond
-    that it is repeated per salt, which spreads the rows of a frequent key over many tasks.
+    stored and measured first. Up to ``broadcast_bytes`` it is broadcast and ``rows`` stay where they are; beyond
+    that :func:`salted_join` takes over.
     """
-    table, measured = materialize_measured(table, "lookup", size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    table, measured = materialize_measured(table, "lookup", size=F.sum(row_bytes))
     if (measured["size"] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, keys, how)
 
 
 def filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

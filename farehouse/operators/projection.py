@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_COLUMNS_PER_STEP = 4
+
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add costly columns in such a way that later filters reuse their values.
+    """Add or replace costly columns in such a way that they stay cheap however they are used later.
 
-    Catalyst pushes a filter below a plain projection by repeating the projected expression in it, once per mention.
-    It does not look through a generator, and this one yields exactly one row per input row.
+    A plain projection has two traps. Catalyst pushes a filter below it by repeating the projected expression, once
+    per mention. And many long expressions end up in one generated method, which the JVM refuses to compile beyond
+    8,000 bytes. A generator that yields exactly one row per input row avoids both, if it takes few columns at a time.
     """
-    return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+    drafts, values = [f"_once_{name}" for name in columns], list(columns.values())
+    for start in range(0, len(drafts), _COLUMNS_PER_STEP):
+        step = slice(start, start + _COLUMNS_PER_STEP)
+        rows = rows.select("*", F.stack(F.lit(1), *values[step]).alias(*drafts[step]))
+    return rows.withColumns(dict(zip(columns, map(F.col, drafts)))).drop(*drafts)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

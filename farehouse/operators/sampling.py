@@ -8,34 +8,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import lookup
-from farehouse.sources.workspace import materialize
+from farehouse.operators.projection import union_all
+from farehouse.sources.workspace import materialize_measured
 
-_BAND_BITS = 12
+_BAND_BITS = 8
+
+# The most rows of one stratum that a single task is asked to sort.
+RANKED_AT_ONCE = 1_000_000
+
+
+def _last_bands(bands: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per stratum, the ``_last_band`` that its ``_quota`` reaches into, with the quota that is left for that band."""
+    before = F.sum("count").over(Window.partitionBy(*strata).orderBy("_band")) - F.col("count")
+    return (
+        bands.withColumn("_quota", F.col("_quota") - before)
+        .where(F.col("_quota").between(1, F.col("count")))
+        .withColumnsRenamed({"_band": "_last_band", "count": "_last_band_rows"})
+    )
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], size: Callable[[Column], Column], ticket: Column
+    rows: DataFrame,
+    strata: Sequence[str],
+    size: Callable[[Column], Column],
+    ticket: Column,
+    ranked_at_once: int = RANKED_AT_ONCE,
 ) -> DataFrame:
     """From each stratum of n rows, the ``size(n)`` rows with the lowest ``ticket``, plus a column ``stratum_rows``.
 
-    ``ticket`` is a uniform 64-bit hash of a row's identity, which makes the sample uniform and repeatable. No stratum
-    is sorted: tickets are counted in 4096 bands, the bands that fit are taken whole, and only the rows of the one
-    band in which the sample fills up are ranked. Rows with a null in ``strata`` belong to no stratum.
+    ``ticket`` is a uniform 64-bit hash of a row's identity, which makes the sample uniform and repeatable, and
+    ``size(n)`` is at most n. Rows with a null in ``strata`` belong to no stratum.
+
+    No stratum is sorted. Tickets are counted in 256 bands and the bands that fit are taken whole. The one band in
+    which the sample fills up is cut into finer bands in the same way, until it is small enough to be ranked.
     """
-    ticketed = rows.withColumn("_ticket", ticket).withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
-    stratum, in_band = Window.partitionBy(*strata), F.col("_in_band")
-    quotas = (
-        ticketed.groupBy(*strata, "_band")
-        .agg(F.count("*").alias("_in_band"))
-        .withColumn("stratum_rows", F.sum(in_band).over(stratum))
-        .withColumn("_quota", size(F.col("stratum_rows")) - F.sum(in_band).over(stratum.orderBy("_band")) + in_band)
-        .where(F.col("_quota") > 0)
-    )
-    candidates = materialize(lookup(ticketed, quotas, [*strata, "_band"]), "candidates")
-    last_band = (
-        candidates.where(F.col("_quota") < in_band)
-        .withColumn("_place", F.row_number().over(stratum.orderBy("_ticket")))
-        .where(F.col("_place") <= F.col("_quota"))
-    )
-    columns = [*rows.columns, "stratum_rows"]
-    return candidates.where(F.col("_quota") >= in_band).select(*columns).union(last_band.select(*columns))
+    stratum, band, last_band = Window.partitionBy(*strata), F.col("_band"), F.col("_last_band")
+    undecided, drawn = rows.withColumn("_ticket", ticket), []
+    for shift in range(64 - _BAND_BITS, -1, -_BAND_BITS):
+        banded = undecided.withColumn("_band", F.shiftright("_ticket", shift))
+        if drawn:
+            bands = banded.groupBy(*strata, "stratum_rows", "_quota", band).count()
+        else:
+            bands = banded.groupBy(*strata, band).count().withColumn("stratum_rows", F.sum("count").over(stratum))
+            bands = bands.withColumn("_quota", size(F.col("stratum_rows")))
+        reached = lookup(banded.select(*rows.columns, "_ticket", band), _last_bands(bands, strata), strata)
+        reached, measured = materialize_measured(
+            reached.where(band <= last_band), "candidates", undecided=F.max("_last_band_rows")
+        )
+        drawn.append(reached.where(band < last_band))
+        undecided = reached.where(band == last_band)
+        if (measured["undecided"] or 0) <= ranked_at_once:
+            break
+    ranked = undecided.withColumn("_place", F.row_number().over(stratum.orderBy("_ticket")))
+    drawn.append(ranked.where(F.col("_place") <= F.col("_quota")))
+    return union_all(part.select(*rows.columns, "stratum_rows") for part in drawn)

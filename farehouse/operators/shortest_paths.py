@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.session import shuffle_width
 from farehouse.sources.workspace import materialize_measured
 
 
+def _extensions(paths: DataFrame, reach: int) -> DataFrame:
+    """Each path of exactly ``reach`` legs, continued by each known path from its end."""
+    # The join returns far more rows than it reads, so its tasks are set by number and not by the size of its input.
+    heads = (
+        paths.where(F.col("legs") == reach)
+        .select("source", F.col("target").alias("via"), F.col("cost").alias("head_cost"))
+        .repartition(shuffle_width(paths.sparkSession), "source")
+    )
+    return (
+        heads.join(paths.withColumnRenamed("source", "via"), "via")
+        .where(F.col("source") != F.col("target"))
+        .select("source", "target", F.col("head_cost") + F.col("cost"), F.col("legs") + reach)
+    )
+
+
 def cheapest_paths(links: DataFrame) -> DataFrame:
     """``source``, ``target``, ``cost`` and ``legs`` of the cheapest path between different nodes; then the shortest.
 
@@ -20,15 +36,9 @@ def cheapest_paths(links: DataFrame) -> DataFrame:
         paths, measured = materialize_measured(paths, "paths", longest=F.count_if(F.col("legs") == reach))
         if measured["longest"] == 0:
             return paths
-        heads = paths.where(F.col("legs") == reach).select("source", "target", "cost").toDF("source", "via", "head_cost")
-        extended = (
-            heads.join(paths.withColumnRenamed("source", "via"), "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", F.col("head_cost") + F.col("cost"), F.col("legs") + reach)
-        )
         # The plain minimum per number of legs is a fast hash aggregate, and leaves few rows for the one on structs.
         paths = (
-            paths.union(extended)
+            paths.union(_extensions(paths, reach))
             .groupBy("source", "target", "legs")
             .agg(F.min("cost").alias("cost"))
             .groupBy("source", "target")

@@ -9,7 +9,7 @@ from farehouse.functions.calendar import calendar_columns
 from farehouse.functions.clock import MINUTE, meter_seconds
 from farehouse.functions.numbers import truncated
 from farehouse.functions.text import flag_text, is_filled
-from farehouse.functions.trips import trip_month
+from farehouse.functions.trips import ride_seconds, trip_month
 from farehouse.operators.projection import union_all
 from farehouse.sources.handoff_csv import CLEAN, REJECT, write_routed
 from farehouse.sources.schemas import DOUBLE, FEEDS, HANDOFF, Feed
@@ -27,7 +27,7 @@ def has_boroughs() -> Column:
     return is_filled(F.col("pu_borough")) & is_filled(F.col("do_borough"))
 
 
-def conform(rows: DataFrame, feed: Feed) -> DataFrame:
+def conform(rows: DataFrame, feed: Feed, wrap_midnight: bool = False) -> DataFrame:
     """Bring all rows of one feed into the 32 hand-off columns and add the ``sink`` that each is bound for.
 
     A feed's own calendar columns are kept; those it lacks are derived from the date.
@@ -49,18 +49,20 @@ def conform(rows: DataFrame, feed: Feed) -> DataFrame:
         rows.withColumnsRenamed(dict(feed.renames))
         .withColumns(columns)
         .withColumn("durata_viaggio_secondi", meter_seconds(F.col("time_do")) - meter_seconds(F.col("time_pu")))
+        .withColumn("durata_viaggio_secondi", ride_seconds() if wrap_midnight else seconds)
         .withColumn("durata_viaggio_minuti", seconds / MINUTE)
         .select(*HANDOFF.names, F.when(seconds == 0, REJECT).otherwise(CLEAN).alias("sink"))
     )
 
 
-def clean_feeds(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def clean_feeds(green: DataFrame, yellow: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Unite both feeds, green first, without the rows that lack a borough. Works on streams too.
 
-    The duration is the difference of the two clocks, so it is negative past midnight. Only a duration of exactly
-    zero is rejected; an unreadable one stays clean.
+    The duration is the difference of the two clocks, so it is negative past midnight unless ``wrap_midnight`` adds
+    the missing day. Only a duration of exactly zero is rejected; an unreadable one stays clean.
     """
-    return union_all(conform(rows, feed).where(has_boroughs()) for rows, feed in zip((green, yellow), FEEDS))
+    feeds = zip((green, yellow), FEEDS)
+    return union_all(conform(rows, feed, wrap_midnight).where(has_boroughs()) for rows, feed in feeds)
 
 
 def account_for_rows(green: DataFrame, yellow: DataFrame) -> DataFrame:

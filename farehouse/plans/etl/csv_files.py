@@ -26,9 +26,9 @@ _SMALL_INTEGER = r"\A-?\d{1,18}\z"
 _VALUE_CLASSES = ("n_empty", "n_integer", "n_decimal", "n_date", "n_other")
 
 
-def clean_feed_lines(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFrame:
+def clean_feed_lines(green_lines: DataFrame, yellow_lines: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Clean the well-formed records of both feeds' CSV lines."""
-    return clean_feeds(accepted_records(green_lines, GREEN), accepted_records(yellow_lines, YELLOW))
+    return clean_feeds(accepted_records(green_lines, GREEN), accepted_records(yellow_lines, YELLOW), wrap_midnight)
 
 
 def quarantine_lines(green_lines: DataFrame, yellow_lines: DataFrame, path: str) -> DataFrame:

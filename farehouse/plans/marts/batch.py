@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.projection import union_all
-from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mart
+from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, SIMPLE_MARTS, Mart
 from farehouse.plans.star.store import Star, current_star
 from farehouse.session import run_together
-from farehouse.sources.exports import export_csv, write_report
+from farehouse.sources.exports import export_csv, in_order, write_report
 from farehouse.sources.workspace import new_folder, store_table
 
 FAILED = "ERR"
@@ -65,7 +65,7 @@ def export_mart(star: Star, mart: Mart, folder: str) -> DataFrame:
     """Compute a mart once, keep it as Parquet, export it as CSV to ``<folder>/<mart name>`` and return it."""
     rows = store_table(mart.query(star), stored_mart_path(folder, mart))
     if mart.is_sorted:
-        rows = rows.orderBy(*mart.groups)
+        rows = in_order(rows, list(mart.groups))
     export_csv(rows, f"{folder}/{mart.name}")
     return rows
 
@@ -87,18 +87,17 @@ def run_marts(spark: SparkSession, open_star: Callable[[], Star], marts: Sequenc
     return runs
 
 
-def stack_results(runs: Sequence[MartRun]) -> DataFrame:
-    """The finished marts of one group and one measure each, as ``mart``, ``group_value`` and ``measure``.
+def as_figures(mart: Mart, rows: DataFrame) -> DataFrame:
+    """The rows of a mart with one group and one measure, as ``mart``, ``group_value`` and ``measure``."""
+    group, measure = map(F.col, rows.columns)
+    figures = rows.select(F.lit(mart.name), group.cast("string"), measure.cast("double"))
+    return figures.toDF("mart", "group_value", "measure")
 
-    If no mart finished, the first error is raised.
-    """
+
+def stack_results(runs: Sequence[MartRun]) -> DataFrame:
+    """The figures of the finished marts. If no mart finished, the first error is raised."""
     finished = [run for run in runs if not run.error] or runs
-    return union_all(
-        run.result()
-        .toDF("group_value", "measure")
-        .select(F.lit(run.mart.name).alias("mart"), F.col("group_value").cast("string"), F.col("measure").cast("double"))
-        for run in finished
-    )
+    return union_all(as_figures(run.mart, run.result()) for run in finished)
 
 
 def run_on_current_star(
@@ -110,9 +109,9 @@ def run_on_current_star(
 
 def marts_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export marts 1 to 5 in one batch, and return the figures of those that finished."""
-    return stack_results(run_on_current_star(spark, data_dir, output_dir, [MARTS[n] for n in range(1, 6)]))
+    return stack_results(run_on_current_star(spark, data_dir, output_dir, [MARTS[n] for n in SIMPLE_MARTS]))
 
 
 def marts_batch_left(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export, sorted, the variants of marts 1 to 5 that keep unmatched trips, and return their figures."""
-    return stack_results(run_on_current_star(spark, data_dir, output_dir, [LEFT_MARTS[n] for n in range(1, 6)]))
+    return stack_results(run_on_current_star(spark, data_dir, output_dir, [LEFT_MARTS[n] for n in SIMPLE_MARTS]))

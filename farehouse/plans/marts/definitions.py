@@ -86,6 +86,9 @@ COLOR = Level(TAXI, "taxi_color")
 PAYMENT_CODE = Level(PAYMENT, "payment_type", "int")
 DROPOFF_BOROUGH = Level(DROPOFF_ZONE, "borough")
 
+# The numbers of the marts with one group and one measure.
+SIMPLE_MARTS = range(1, 6)
+
 # A trip without a member in one of the mart's dimensions is left out of these.
 MARTS = {
     1: Mart("DataMart_1", {"nome_mese": MONTH}, {"numero_corse": Trips()}),

@@ -30,6 +30,7 @@ _STEPS = 50
 _SMALLEST_SPREAD = 0.1 * _STEPS
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
+_NORM = ("median", "spread")
 _SHOWN = (*IDENTITY, "trip_distance", "ride_seconds", "fare_amount", "tip_amount", "total_amount")
 
 
@@ -87,15 +88,13 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         columns[f"peers_{n}"] = F.xxhash64(*peers, *map(F.isnull, peers))
     measured = computed_once(trips.withColumn("ride_seconds", ride_seconds()), **columns).select(*_SHOWN, *columns)
     norms = materialize(_norms(measured, len(signals)), "norms")
-    overall = {row.signal: row for row in norms.where(F.isnull("peers")).collect()}
+    overall = {(row.signal, name): row[name] for row in norms.where(F.isnull("peers")).collect() for name in _NORM}
 
     deviations = []
     for n in range(len(signals)):
         own = norms.where(F.col("signal") == n).drop("signal").toDF(f"peers_{n}", f"median_{n}", f"spread_{n}")
         measured = lookup(measured, own, [f"peers_{n}"], "left")
-        median, spread = (
-            F.coalesce(f"{name}_{n}", F.lit(overall[n][name] if n in overall else None)) for name in ("median", "spread")
-        )
+        median, spread = (F.coalesce(f"{name}_{n}", F.lit(overall.get((n, name)))) for name in _NORM)
         deviations.append(F.abs(F.col(f"value_{n}") - median) / spread)
 
     each = [F.col("deviations")[n] for n in range(len(signals))]

@@ -11,7 +11,8 @@ beyond_distance AS (
 with_minutes AS (
     SELECT
         *,
-        CASE WHEN isfinite(extra_ride) AND covar_pop(extra_ride, extra_ride) OVER color > 1e-12 * var_pop(ride) OVER color
+        CASE WHEN isfinite(extra_ride)
+            AND covar_pop(extra_ride, extra_ride) OVER color > 1e-12 * var_pop(ride) OVER color
             THEN covar_pop(fare, extra_ride) OVER color / covar_pop(extra_ride, extra_ride) OVER color END AS per_minute
     FROM beyond_distance
     WINDOW color AS (PARTITION BY taxicolor)

@@ -13,7 +13,9 @@ inside AS (
     FROM (SELECT DISTINCT x, y FROM ends WHERE isfinite(x) AND isfinite(y))
     JOIN edges ON y BETWEEN least(a.lat, b.lat) AND greatest(a.lat, b.lat)
     GROUP BY ALL
-    HAVING count(*) FILTER ((a.lat > y) <> (b.lat > y) AND x < a.lon + (y - a.lat) * (b.lon - a.lon) / (b.lat - a.lat)) % 2 = 1
+    HAVING count(*) FILTER (
+            (a.lat > y) <> (b.lat > y) AND x < a.lon + (y - a.lat) * (b.lon - a.lon) / (b.lat - a.lat)
+        ) % 2 = 1
         OR bool_or(
             (b.lon - a.lon) * (y - a.lat) = (b.lat - a.lat) * (x - a.lon)
             AND x BETWEEN least(a.lon, b.lon) AND greatest(a.lon, b.lon)

@@ -22,17 +22,16 @@ def top_routes(trips: DataFrame, places: int = 10) -> DataFrame:
     The month's total comes from a separate aggregate, so that Spark can cut the ranking to ``places`` rows per task
     before it shuffles.
     """
-    routes = (
-        trips.where(has_route() & F.isnotnull("trip_date"))
-        .groupBy(trip_month(), *ROUTE)
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-    )
-    months = trips.where(has_route() & F.isnotnull("trip_date")).groupBy(trip_month()).count()
+    dated = trips.where(has_route() & F.isnotnull("trip_date"))
+    busiest_first = Window.partitionBy("trip_month").orderBy(F.desc("trips"), *ROUTE)
+    share = F.col("trips") / F.col("count")
     return (
-        routes.withColumn("place", F.row_number().over(Window.partitionBy("trip_month").orderBy(F.desc("trips"), *ROUTE)))
+        dated.groupBy(trip_month(), *ROUTE)
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+        .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= places)
-        .join(months, "trip_month")
-        .select("trip_month", "place", *ROUTE, "trips", (F.col("trips") / F.col("count")).alias("month_share"), "revenue")
+        .join(dated.groupBy(trip_month()).count(), "trip_month")
+        .select("trip_month", "place", *ROUTE, "trips", share.alias("month_share"), "revenue")
     )
 
 
@@ -40,7 +39,8 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
     """Per route, its trips of positive length and their exact median, 90th and 99th percentile of ride seconds."""
     rides = trips.where(has_route()).select(*ROUTE, ride_seconds().alias("seconds")).where(F.col("seconds") > 0)
     percentiles = quantiles("seconds", {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99})
-    return cumulative_histogram(rides, ROUTE, "seconds").groupBy(*ROUTE).agg(F.sum("weight").alias("trips"), *percentiles)
+    histogram = cumulative_histogram(rides, ROUTE, "seconds")
+    return histogram.groupBy(*ROUTE).agg(F.sum("weight").alias("trips"), *percentiles)
 
 
 def fare_outliers(trips: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 The first load puts the nine Parquet tables straight into the star's folder. Each later delivery gets a folder under
 ``deliveries/`` with its own fact rows and a new edition of the eight small dimensions. A load becomes visible in
-one step, when it enters the journal, so a reader never meets a fact row whose member is missing.
+one step, when it enters the journal, so a reader never meets a fact row whose member is missing. Compaction folds
+all loads into one such folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farehouse.plans.star.dimensions import dimension_table, find_members
 from farehouse.plans.star.model import (
+    DATE,
     DIMENSIONS,
     DROPOFF_TIME,
     DROPOFF_ZONE,
@@ -37,6 +40,9 @@ from farehouse.sources.workspace import application_folder, files_version, mater
 
 _BUILDING = Lock()
 
+# The journal step of a load that holds all earlier ones.
+_COMPACTION = "(compaction)"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -52,7 +58,12 @@ class Star:
         foreign = journal.next_number == 0 and FACT in Folder(spark, path).names()
         if not journal.entries and not foreign:
             raise FileNotFoundError(f"There is no finished star at {path}.")
-        return cls(spark, (str(path), *(_delivery_folder(path, entry.number) for entry in journal.entries[1:])))
+        loads = [str(path)]
+        for entry in journal.entries[1:]:
+            if entry.step == _COMPACTION:
+                loads.clear()
+            loads.append(_delivery_folder(path, entry.number))
+        return cls(spark, tuple(loads))
 
     def fact(self) -> DataFrame:
         """The fact rows of all loads."""
@@ -62,6 +73,10 @@ class Star:
         """The current edition of a dimension."""
         return self.spark.read.schema(dimension.schema).parquet(f"{self.loads[-1]}/{dimension.name}")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All nine tables by name."""
+        return {FACT: self.fact(), **{each.name: self.dimension(each) for each in DIMENSIONS}}
+
     def register_views(self, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:
         """Make the fact available to Spark SQL as ``fatt`` and each dimension under its own name."""
         self.fact().createOrReplaceTempView("fatt")
@@ -95,8 +110,10 @@ def _delivery_folder(path: str, number: int) -> str:
     return f"{path}/deliveries/{number:06d}"
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").parquet(path)
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace the named Parquet tables in ``folder``, side by side."""
+    writers = {f"{folder}/{name}": rows.write.mode("overwrite") for name, rows in tables.items()}
+    run_together(spark, (partial(writer.parquet, path) for path, writer in writers.items()))
 
 
 def _write_load(trips: DataFrame, folder: str, earlier: Star | None, first_id: int) -> int:
@@ -105,14 +122,12 @@ def _write_load(trips: DataFrame, folder: str, earlier: Star | None, first_id: i
 
     def write_fact() -> None:
         last_id = F.coalesce(F.max("id_corsa"), F.lit(first_id - 1)).alias("last_id")
-        _write(fact_rows(prepared, first_id).observe(written, last_id), f"{folder}/{FACT}")
+        write_tables(spark, {FACT: fact_rows(prepared, first_id).observe(written, last_id)}, folder)
 
     def write_dimensions() -> None:
         stored = {each: earlier.dimension(each) for each in DIMENSIONS} if earlier else None
         members = materialize(find_members(prepared, DIMENSIONS, stored), "members")
-        run_together(
-            spark, (partial(_write, dimension_table(members, each), f"{folder}/{each.name}") for each in DIMENSIONS)
-        )
+        write_tables(spark, {each.name: dimension_table(members, each) for each in DIMENSIONS}, folder)
 
     run_together(spark, (write_dimensions, write_fact))
     return written.get["last_id"] + 1
@@ -150,6 +165,24 @@ def add_delivery(trips: DataFrame, path: str, delivery: str) -> Star:
     return Star.open(spark, path)
 
 
+def compact_star(spark: SparkSession, path: str) -> Star:
+    """Fold all loads of the star at ``path`` into one whose fact is ordered by date. No row or id changes.
+
+    A stream leaves a folder of small files per micro-batch; afterwards a scan opens few files, and a filter on
+    ``id_data`` skips most of those. Deliveries stay known by name. The old loads remain for readers that have them
+    open: once those are done, every load that the returned star does not list can be removed.
+    """
+    star, journal = Star.open(spark, path), Journal(spark, path)
+    if len(star.loads) == 1:
+        return star
+    # The trip id lets a very busy date span several files.
+    order = (DATE.foreign_key, "id_corsa")
+    by_date = star.fact().repartitionByRange(*order).sortWithinPartitions(*order)
+    write_tables(spark, {**star.tables(), FACT: by_date}, _delivery_folder(path, journal.next_number))
+    journal.record(_COMPACTION, journal.entries[-1].note)
+    return Star.open(spark, path)
+
+
 def current_star(spark: SparkSession, data_dir: str) -> Star:
     """The stored star of a data folder's hand-off trips, shared by all marts of this Spark application.
 

@@ -20,6 +20,13 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def in_order(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored table ascending by ``columns``, nulls first. What one task wrote, one task sorts without a shuffle."""
+    if len(stored.inputFiles()) == 1:
+        return stored.coalesce(1).sortWithinPartitions(*columns)
+    return stored.orderBy(*columns)
+
+
 def export_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with CSV files with a header. Sorted rows keep their order across the numbered files."""
     rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

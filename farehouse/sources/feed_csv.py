@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from farehouse.operators.lookup import lookup
 from farehouse.operators.projection import computed_once
 from farehouse.sources.schemas import BIGINT, DATE, DOUBLE, FLAG, Feed
+from farehouse.sources.workspace import materialize
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _BARE_TEXT = '[^",]*+'
@@ -68,16 +69,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     ``reason`` is null for a well-formed line, ``shape`` for broken quoting or a wrong field count, and ``value`` for
     an invalid number or date; ``bad_field`` then names the first invalid field.
     """
-    texts = {field.name: F.col("fields")[position] for position, field in enumerate(feed.schema)}
+    texts = {field.name: F.get("fields", position) for position, field in enumerate(feed.schema)}
     values = {field.name: _parse_field(texts[field.name], field.dataType) for field in feed.schema}
     fallible = [field.name for field in feed.schema if field.dataType in (BIGINT, DOUBLE, DATE)]
     bad_field = F.coalesce(*(F.when(F.isnull(name) & (texts[name] != ""), name) for name in fallible))
-    return (
-        computed_once(split_lines(lines, feed), **values)
-        .withColumn("bad_field", bad_field)
-        .withColumn("reason", F.when(F.isnull("fields"), "shape").when(F.isnotnull("bad_field"), "value"))
-        .drop("fields")
-    )
+    reason = F.when(F.isnull("fields"), "shape").when(F.isnotnull("bad_field"), "value")
+    checked = computed_once(computed_once(split_lines(lines, feed), **values), bad_field=bad_field)
+    return computed_once(checked, reason=reason).drop("fields")
 
 
 def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -88,8 +86,8 @@ def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as a table of lines: ``line_id``, ``file_name``, ``line_no`` (1 is the header), ``raw_line``.
 
-    Large files stay split over many tasks. A first pass counts the lines of every split, which tells each split the
-    number of its first line; the lines themselves are not shuffled unless there are too many splits to broadcast.
+    Large files stay split over many tasks. Counting the lines of every split tells each split the number of its
+    first line; the lines themselves are not shuffled unless there are too many splits to broadcast.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -97,6 +95,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_line"),
     )
+    # Where files are split depends on the cores that the cluster has at that moment, so they are split only once.
+    lines = materialize(lines, "lines")
     splits = lines.groupBy("file_name", "split_start").agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n")
     shifts = splits.select("file_name", "split_start", (before + 1 - F.col("first_id")).alias("shift"))

@@ -13,6 +13,11 @@ class Folder:
         self._path = self._path_class(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Say whether the folder is there."""
         return self._fs.exists(self._path)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farehouse.functions.numbers import decimal_text
 from farehouse.functions.text import csv_field
+from farehouse.operators.projection import computed_once
 from farehouse.sources.exports import CSV_WRITE_OPTIONS
 from farehouse.sources.files import Folder
 from farehouse.sources.schemas import HANDOFF, TEXT, schema_of
@@ -53,12 +54,8 @@ def sink_path(folder: str, sink: str) -> str:
 def format_numbers(trips: DataFrame) -> DataFrame:
     """Turn the amounts and minutes of cleaned trips into the rounded text of the file."""
     minutes = decimal_text(F.col("durata_viaggio_minuti"), MINUTE_PLACES, keep_one=True)
-    return trips.withColumns(
-        {
-            **{name: decimal_text(F.col(name), places) for name, places in AMOUNT_PLACES.items()},
-            "durata_viaggio_minuti": F.replace(minutes, F.lit("."), F.lit(",")),
-        }
-    )
+    amounts = {name: decimal_text(F.col(name), places) for name, places in AMOUNT_PLACES.items()}
+    return computed_once(trips, **amounts, durata_viaggio_minuti=F.replace(minutes, F.lit("."), F.lit(",")))
 
 
 def write_handoff(trips: DataFrame, path: str) -> None:
@@ -86,4 +83,5 @@ def read_handoff(spark: SparkSession, path: str, schema: StructType = HANDOFF) -
 def read_handoff_records(spark: SparkSession, path: str) -> DataFrame:
     """The data records of hand-off files as text (``csv_line``), one row each even if a field holds a line break."""
     fields = read_handoff(spark, path, schema_of(**dict.fromkeys(HANDOFF.names, TEXT)))
-    return fields.select(F.concat_ws(",", *(csv_field(F.col(name)) for name in HANDOFF.names)).alias("csv_line"))
+    texts = {field.name: csv_field(F.col(field.name)) for field in HANDOFF if field.dataType == TEXT}
+    return computed_once(fields, **texts).select(F.array_join(F.array(*HANDOFF.names), ",", "").alias("csv_line"))

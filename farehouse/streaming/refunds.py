@@ -41,9 +41,8 @@ def attach_charges(refunds: DataFrame, charges: DataFrame) -> DataFrame:
     This is an as-of join along each payment's timeline; no refund is paired with every charge of its trip.
     """
     candidates = filter_by_keys(charges, refunds, _PAYMENT.names, "semi")
-    timeline = union_all(
-        [refunds.withColumn("is_refund", F.lit(True)), candidates.withColumn("charge_received_at", F.col("received_at"))]
-    )
+    candidates = candidates.withColumn("charge_received_at", F.col("received_at"))
+    timeline = union_all([refunds.withColumn("is_refund", F.lit(True)), candidates])
     day = F.col("received_at").cast("date")
     in_time = F.col("running") >= F.timestamp_add("DAY", F.lit(-REFUND_DAYS), "received_at")
     return (
@@ -73,7 +72,9 @@ def start_refund_matching(trips: DataFrame, path: str, every: str | None = None)
             charges.append(new_charges.hint("rebalance", "trip_month"), batch_id)
             candidates = charges.read(before_batch=batch_id).where(in_months_of(new_refunds)).unionByName(new_charges)
             _refunds_table(batch.sparkSession, path).merge(
-                delivery_name(batch_id), arrived, lambda stored: attach_charges(union_all([stored, new_refunds]), candidates)
+                delivery_name(batch_id),
+                arrived,
+                lambda stored: attach_charges(union_all([stored, new_refunds]), candidates),
             )
 
     return start_batches(payments, match, path, every)

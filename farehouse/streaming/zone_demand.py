@@ -63,5 +63,6 @@ def start_zone_demand(trips: DataFrame, zones: DataFrame, path: str, every: str
 def stream_zone_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the hourly demand per zone up to date with the trips that have landed, and return it."""
     path = f"{output_dir or new_folder(spark, 'stream')}/zone_demand"
-    start_zone_demand(stream_table(spark, data_dir, "ready_trips"), read_zones(spark, data_dir), path).awaitTermination()
+    trips = stream_table(spark, data_dir, "ready_trips")
+    start_zone_demand(trips, read_zones(spark, data_dir), path).awaitTermination()
     return demand_table(spark, path).read().drop("trip_month")

@@ -87,7 +87,10 @@ _TEXTS = {
 }
 _CSV_VALUES = {
     BIGINT: (["1", "2", "2.021", "-0", "007", '"12"', "9223372036854775807"], ["9223372036854775808", "+1", " 1", "."]),
-    DOUBLE: (["1.0", "2.675", '"1,234.5"', ".5", "5.", "-0.0004", "2.0005", "98765432109"], ["1e3", "1.2.3", "NaN", "-"]),
+    DOUBLE: (
+        ["1.0", "2.675", '"1,234.5"', ".5", "5.", "-0.0004", "2.0005", "98765432109"],
+        ["1e3", "1.2.3", "NaN", "-"],
+    ),
     DATE: (["2021-03-07", '"2020-02-29"', "1969-12-31"], ["2021-02-29", "2021-3-7", "0000-01-01", "2021-03-07 "]),
     FLAG: (["Y", "yes", "TRUE", "1", "N", "No", " Y", "maybe"], ['Y"']),
     TEXT: (["North", '"a, b"', '"say ""hi"""', '""""', '","', " padded ", "NA", "a\\", "x\ry"], ['a"b', '"a"b', '"a']),
@@ -138,7 +141,8 @@ def write_tables(data_dir: Path, **tables: Sequence[dict]) -> str:
 
 def _awkward_value(dice: random.Random, name: str, data_type) -> object:
     if name == "received_at":
-        return datetime(2022, 7, 1) + timedelta(days=dice.choice([-400, -30, -1, 0, 1, 30]), seconds=dice.randint(-1, 1))
+        days = dice.choice([-400, -30, -1, 0, 1, 30])
+        return datetime(2022, 7, 1) + timedelta(days=days, seconds=dice.randint(-1, 1))
     if dice.random() < 0.04:
         return None
     if name.startswith("time_"):
@@ -183,7 +187,7 @@ def _awkward_lines(dice: random.Random, feed: Feed) -> list[dict]:
         text = dice.choices([record, "", record[:40], record + ",", record + ',",",'], [90, 2, 3, 3, 2])[0]
         file_no, line_index = divmod(line_id, 150)
         raw_line = text if line_index else ",".join(feed.schema.names)
-        lines.append({"line_id": line_id, "file_name": f"{file_no}.csv", "line_no": line_index + 1, "raw_line": raw_line})
+        lines.append(dict(line_id=line_id, file_name=f"{file_no}.csv", line_no=line_index + 1, raw_line=raw_line))
     return lines
 
 

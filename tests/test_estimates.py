@@ -64,7 +64,9 @@ def test_busiest_routes_are_all_found(spark, any_dir):
 def test_busiest_routes_hold_when_the_sketch_overflows(spark):
     uniform = F.pmod(F.xxhash64("id"), F.lit(10**9)) / 10**9
     trips = spark.range(900_000, numPartitions=6).select(
-        F.floor(F.exp(uniform * 25)).alias("pu_location_id"), F.lit(-1).alias("do_location_id"), F.lit("7:00").alias("time_pu")
+        F.floor(F.exp(uniform * 25)).alias("pu_location_id"),
+        F.lit(-1).alias("do_location_id"),
+        F.lit("7:00").alias("time_pu"),
     )
     exact = {(location, -1, 7): count for location, count in rows_of(trips.groupBy("pu_location_id").count())}
     assert len(exact) > 400_000
@@ -87,9 +89,11 @@ def test_zone_sample_has_the_right_size_and_mean_and_repeats(spark, any_dir, tmp
     assert_same_table(jobs.sampled_zone_mart(spark, any_dir), mart)
 
 
-def test_stratified_sample_takes_exactly_the_lowest_tickets(spark):
-    rows = spark.range(60_000).select(F.least(F.col("id") % 9, F.lit(2)).alias("stratum"), F.xxhash64("id").alias("hash"))
-    sample = stratified_sample(rows, ["stratum"], lambda count: F.floor(count / 7), F.col("hash"))
+@pytest.mark.parametrize("ranked_at_once", [1_000, 10])
+def test_stratified_sample_takes_exactly_the_lowest_tickets(spark, ranked_at_once):
+    stratum = F.least(F.col("id") % 9, F.lit(2))
+    rows = spark.range(60_000).select(stratum.alias("stratum"), F.xxhash64("id").alias("hash"))
+    sample = stratified_sample(rows, ["stratum"], lambda count: F.floor(count / 7), F.col("hash"), ranked_at_once)
     strata = _grouped(rows_of(rows))
     expected = [(key, ticket, len(held)) for key, held in strata.items() for ticket in sorted(held)[: len(held) // 7]]
     assert sorted(rows_of(sample)) == sorted(expected)

@@ -52,6 +52,17 @@ def test_durations_and_routing(spark):
     ]
 
 
+def test_midnight_can_be_wrapped(spark):
+    green = [feed_row(GREEN, time_pu="23:50:00", time_do=end) for end in ("00:10:00", "23:55:00", "23:50:00", None)]
+    trips = clean_feeds(frame(spark, green, "green_trips"), frame(spark, [], "yellow_trips"), wrap_midnight=True)
+    assert rows_of(trips.select("durata_viaggio_secondi", "durata_viaggio_minuti", "sink")) == [
+        (1_200, 20.0, "clean"),
+        (300, 5.0, "clean"),
+        (0, 0.0, "reject"),
+        (None, None, "clean"),
+    ]
+
+
 def test_handoff_text_and_a_rerun_that_leaves_no_old_rows(spark, tiny_dir, tmp_path):
     row = feed_row(GREEN, pu_zone='Pier "9", East', do_zone=" padded ", tip_amount=2.0005, extra=-0.001, vendorid=None)
     jobs.etl_clean_trips(spark, tiny_dir, f"{tmp_path}/out")
@@ -66,7 +77,9 @@ def test_handoff_text_and_a_rerun_that_leaves_no_old_rows(spark, tiny_dir, tmp_p
 
 def test_green_rows_come_first_in_each_output(spark, tmp_path):
     feeds = {
-        f"{feed.name}_trips": [feed_row(feed, taxicolor=feed.name, time_do=end) for end in ["08:15:30", "09:00:00"] * size]
+        f"{feed.name}_trips": [
+            feed_row(feed, taxicolor=feed.name, time_do=end) for end in ["08:15:30", "09:00:00"] * size
+        ]
         for feed, size in ((GREEN, 5), (YELLOW, 500))
     }
     jobs.etl_clean_trips(spark, write_tables(tmp_path / "in", **feeds), str(tmp_path))
@@ -98,7 +111,8 @@ def test_real_files_get_true_line_numbers_although_they_are_split(spark, tiny_di
         assert read.rdd.getNumPartitions() > 5
         found = sorted((Path(name).name, number, line) for _, name, number, line in rows_of(read))
         assert found == [(name, *numbered) for name, content in files.items() for numbered in enumerate(content, 1)]
-        assert_same_table(accepted_records(read, GREEN).drop("line_id"), jobs.green_csv_read(spark, tiny_dir).drop("line_id"))
+        expected = jobs.green_csv_read(spark, tiny_dir).drop("line_id")
+        assert_same_table(accepted_records(read, GREEN).drop("line_id"), expected)
 
 
 def test_a_damaged_handoff_file_stops_the_job(spark, tmp_path):

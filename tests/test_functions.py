@@ -25,7 +25,8 @@ def apply(spark, function, data_type: str, values) -> dict:
             clock.second_of_day,
             "string",
             {"08:15:30": 29_730, "8:5": 29_100, " 0:0:9 ": 9, "23:59:59": 86_399}
-            | dict.fromkeys(["24:00", "1:60", "1:1:60", "001:1", "8", "8:", "1:2:3:4", "1:2\n", "\t1:2", "-1:2", "", None]),
+            | dict.fromkeys(["24:00", "1:60", "1:1:60", "001:1", "8", "8:", "1:2:3:4", "1:2\n", "\t1:2", "-1:2"])
+            | dict.fromkeys(["", None]),
         ),
         (
             clock.meter_seconds,

@@ -11,7 +11,7 @@ from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
 from farehouse.plans.incremental.month_reload import reload_months, trips_by_month
 from farehouse.plans.incremental.restatements import current_trips, upsert_trips
 from farehouse.plans.star.model import DATE, DIMENSIONS, TRIP_IDS
-from farehouse.plans.star.store import Star, add_delivery, current_star
+from farehouse.plans.star.store import Star, add_delivery, compact_star, current_star
 from farehouse.sources import stores
 from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_trips
@@ -52,9 +52,26 @@ def test_a_delivery_updates_a_dates_attributes_and_keeps_its_id(spark, tmp_path)
     assert months == [[(20210307, "March")], [(20210307, "February")], [(20210307, "February")]]
 
 
+def test_compaction_keeps_every_row_and_id_and_still_knows_its_deliveries(spark, tmp_path):
+    path, days = str(tmp_path), [date(2021, 3, 9), None, date(2021, 3, 1)]
+    for name in ("a", "b"):
+        before = add_delivery(frame(spark, [trip(trip_date=day, taxicolor=name) for day in days]), path, name)
+    with stop_at(Journal, "record"):
+        compact_star(spark, path)
+    assert Star.open(spark, path) == before
+
+    compact = compact_star(spark, path)
+    assert len(compact.loads) == 1 and compact_star(spark, path) == compact
+    assert_same_table(compact.trips(), before.trips())
+    assert [day for (day,) in rows_of(compact.fact().select("id_data"))] == [None] * 2 + [20210301] * 2 + [20210309] * 2
+    assert add_delivery(frame(spark, [trip()]), path, "a") == compact
+    assert add_delivery(frame(spark, [trip()]), path, "c").fact().select("id_corsa").distinct().count() == 7
+
+
 def test_a_reload_leaves_other_months_alone_and_repairs_a_broken_swap(spark, tmp_path):
     store = trips_by_month(spark, str(tmp_path))
-    reload_months(store, frame(spark, [trip(trip_date=day) for day in (date(2021, 1, 5), date(2021, 2, 5), None)]), "one")
+    early = frame(spark, [trip(trip_date=day) for day in (date(2021, 1, 5), date(2021, 2, 5), None)])
+    reload_months(store, early, "one")
     january = file_stamps(tmp_path / "months" / "trip_month=2021-01-01")
     late = frame(spark, [trip(trip_date=day) for day in (date(2021, 2, 9), date(2021, 3, 1), None)])
     with stop_at(stores, "_write_partitions", call=2):

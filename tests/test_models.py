@@ -53,7 +53,8 @@ def test_ride_time_error_is_under_half_that_of_the_median(spark, realistic_dir):
 def test_every_later_plausible_trip_gets_a_ride_time(spark, any_dir):
     scored = rows_of(jobs.trip_duration_model(spark, any_dir))
     columns = "pickup_at, pu_location_id, do_location_id, trip_distance, ride_seconds"
-    assert Counter(row[:-1] for row in scored) == Counter(parsed_trips(any_dir, columns, f"{PLAUSIBLE} AND NOT {EARLIER}"))
+    expected = parsed_trips(any_dir, columns, f"{PLAUSIBLE} AND NOT {EARLIER}")
+    assert Counter(row[:-1] for row in scored) == Counter(expected)
     assert all(0 < row[-1] < math.inf for row in scored)
 
 
@@ -142,7 +143,8 @@ def _check_hotspots(hotspots: pd.DataFrame, points: np.ndarray) -> None:
 
 def test_hotspots_lie_close_to_the_pickups(spark, realistic_dir):
     located = "SELECT pickup_longitude x, pickup_latitude y FROM green_trips WHERE x <> 0 AND y <> 0"
-    _check_hotspots(jobs.pickup_hotspots(spark, realistic_dir).toPandas(), np.array(rows_of(run_sql(located, realistic_dir))))
+    points = np.array(rows_of(run_sql(located, realistic_dir)))
+    _check_hotspots(jobs.pickup_hotspots(spark, realistic_dir).toPandas(), points)
 
 
 @pytest.mark.parametrize(

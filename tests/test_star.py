@@ -26,7 +26,8 @@ def assert_unique_ids(table, column: str) -> None:
 
 def stated_members(dimension, data_dir: str):
     members = statement("dimension_members")
-    return run_sql(f"SELECT {', '.join(dimension.columns)} FROM ({members}) WHERE dimension = '{dimension.name}'", data_dir)
+    columns = ", ".join(dimension.columns)
+    return run_sql(f"SELECT {columns} FROM ({members}) WHERE dimension = '{dimension.name}'", data_dir)
 
 
 def test_star_holds_every_trip_and_every_member(spark, any_dir, tmp_path):
@@ -74,7 +75,8 @@ def test_a_rebuild_replaces_all_earlier_loads(spark, tmp_path):
     build_star(frame(spark, [trip(vendorid=1)]), str(tmp_path))
     add_delivery(frame(spark, [trip(vendorid=2)]), str(tmp_path), "more")
     star = build_star(frame(spark, [trip(vendorid=3)]), str(tmp_path))
-    assert rows_of(star.trips().select("vendor_code")) == rows_of(star.dimension(VENDOR).select("vendor_code")) == [(3,)]
+    for table in (star.trips(), star.dimension(VENDOR)):
+        assert rows_of(table.select("vendor_code")) == [(3,)]
 
 
 def test_the_shared_star_is_kept_until_its_input_changes(spark, tmp_path):

@@ -27,7 +27,8 @@ def is_valid_time(text: Column) -> Column:
 
 
 def _piece(text: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(text, ":", position), ":", -1).try_cast("int")
+    head = F.substring_index(text, ":", position)
+    return (head if position == 1 else F.substring_index(head, ":", -1)).try_cast("int")
 
 
 def _in_seconds(hours: Column, minutes: Column, seconds: Column) -> Column:

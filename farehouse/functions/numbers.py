@@ -40,7 +40,7 @@ def parse_code(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A number with comma or point as decimal mark; null unless the text states a finite number."""
     number = F.when(text.rlike(_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
-    return F.when(is_finite(number), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def decimal_text(number: Column, places: int, keep_one: bool = False) -> Column:

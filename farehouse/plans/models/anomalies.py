@@ -88,6 +88,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         columns[f"peers_{n}"] = F.xxhash64(*peers, *map(F.isnull, peers))
     measured = computed_once(trips.withColumn("ride_seconds", ride_seconds()), **columns).select(*_SHOWN, *columns)
     norms = materialize(_norms(measured, len(signals)), "norms")
+    # One row per signal is collected.
     overall = {(row.signal, name): row[name] for row in norms.where(F.isnull("peers")).collect() for name in _NORM}
 
     deviations = []

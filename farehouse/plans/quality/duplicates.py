@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import as_timestamp
@@ -27,6 +27,9 @@ _SIDE = CLOCK_DRIFT + 1
 _SPOTS = list(product(range(_SIDE), repeat=2))
 _LATER_NEIGHBOURS = ((0, _SIDE), (_SIDE, -_SIDE), (_SIDE, 0), (_SIDE, _SIDE))
 
+# Seconds of pickup time whose cells are sorted together.
+_STRETCH = 600 * _SIDE
+
 
 def drop_copies(trips: DataFrame) -> DataFrame:
     """One row per set of rows equal in all 32 fields, with the earliest arrival and the number of copies."""
@@ -66,6 +69,15 @@ def _cells(trips: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(cells: DataFrame) -> DataFrame:
+    """Drop the single trips that no other trip of their meter and route is near to in time, which is most of them."""
+    start = F.col("cell_pickup")
+    in_order = Window.partitionBy(*_METER, floor_to(start, _STRETCH)).orderBy(start)
+    gap = F.least(start - F.lag(start).over(in_order), F.lead(start).over(in_order) - start)
+    borders_next_stretch = F.pmod(start, F.lit(_STRETCH)).isin(0, _STRETCH - _SIDE)
+    return cells.withColumn("gap", gap).where((F.col("trips") > 1) | (F.col("gap") <= _SIDE) | borders_next_stretch)
+
+
 def _links(cells: DataFrame) -> DataFrame:
     """The pairs of neighbouring cells that hold linked rows: at most four per cell."""
     steps = [
@@ -93,7 +105,7 @@ def near_duplicate_groups(trips: DataFrame) -> DataFrame:
     Rows are never compared in pairs. They are summed up per cell, cells are linked with their direct neighbours,
     and the groups are the connected components of the cells.
     """
-    cells = materialize(_cells(trips).withColumn("node", F.monotonically_increasing_id()), "cells")
+    cells = materialize(_without_loners(_cells(trips)).withColumn("node", F.monotonically_increasing_id()), "cells")
     first = F.min(F.struct("first_pickup", "first_ride"))
     return (
         cells.join(connected_components(_links(cells)), "node", "left")

@@ -116,8 +116,8 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     run_together(spark, (partial(writer.parquet, path) for path, writer in writers.items()))
 
 
-def _write_load(trips: DataFrame, folder: str, earlier: Star | None, first_id: int) -> int:
-    """Write the nine tables of one load and return the lowest trip id that is still free."""
+def _write_load(trips: DataFrame, path: str, folder: str, earlier: Star | None, first_id: int) -> int:
+    """Write one load of the star at ``path`` to ``folder``, and return the lowest trip id that is still free."""
     spark, prepared, written = trips.sparkSession, prepare(trips), Observation()
 
     def write_fact() -> None:
@@ -126,7 +126,7 @@ def _write_load(trips: DataFrame, folder: str, earlier: Star | None, first_id: i
 
     def write_dimensions() -> None:
         stored = {each: earlier.dimension(each) for each in DIMENSIONS} if earlier else None
-        members = materialize(find_members(prepared, DIMENSIONS, stored), "members")
+        members = materialize(find_members(prepared, DIMENSIONS, stored), "members", owner=str(path))
         write_tables(spark, {each.name: dimension_table(members, each) for each in DIMENSIONS}, folder)
 
     run_together(spark, (write_dimensions, write_fact))
@@ -141,7 +141,7 @@ def build_star(trips: DataFrame, path: str, delivery: str = "full build") -> Sta
     """
     journal = Journal(trips.sparkSession, path)
     journal.restart()
-    journal.record(delivery, str(_write_load(trips, path, earlier=None, first_id=0)))
+    journal.record(delivery, str(_write_load(trips, path, path, earlier=None, first_id=0)))
     return Star.open(trips.sparkSession, path)
 
 
@@ -161,7 +161,7 @@ def add_delivery(trips: DataFrame, path: str, delivery: str) -> Star:
     if delivery in journal:
         return star
     folder = _delivery_folder(path, journal.next_number)
-    journal.record(delivery, str(_write_load(trips, folder, star, first_id=int(journal.entries[-1].note))))
+    journal.record(delivery, str(_write_load(trips, path, folder, star, first_id=int(journal.entries[-1].note))))
     return Star.open(spark, path)
 
 

@@ -9,7 +9,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,10 @@ class Folder:
         """Sorted names of the folder's files and subfolders."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The paths cross over from the JVM as one text; a call per entry would make long journals slow to open.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def write(self, name: str, text: str = "") -> None:
         """Create or replace a UTF-8 text file. An empty file appears in one step, so it can serve as a marker."""

@@ -121,10 +121,18 @@ class BatchTable(_Table):
         super().__init__(spark, path, schema_of(*schema, batch=BIGINT))
         self._partition = partition
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All stored rows, or only those of earlier micro-batches."""
-        rows = self._read(self.path)
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("batch")
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self._read(self.path).drop("batch")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch."""
+        return self._read(self.path).where(F.col("batch") == batch_id).drop("batch")
+
+    def read_earlier(self, batch_id: int, months_of: DataFrame) -> DataFrame:
+        """The rows of earlier micro-batches, in the months that the rows ``months_of`` touch."""
+        wanted = (F.col("batch") < batch_id) & in_months_of(months_of) if batch_id > 0 else F.lit(False)
+        return self._read(self.path).where(wanted).drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""

@@ -38,12 +38,16 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, owner: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This computes them once, cuts their lineage, survives the loss of any executor and tells the planner their size.
+    With an ``owner`` they replace that owner's last table of this label, so that a stream does not fill the folder.
     """
-    return store_table(rows, new_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    if owner is None:
+        return store_table(rows, new_folder(spark, label))
+    return store_table(rows, f"{application_folder(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, owner).hex}")
 
 
 def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.functions.trips import trip_month
 from farehouse.operators.lookup import filter_by_keys
 from farehouse.sources.schemas import DATE, YELLOW, Feed, schema_of
-from farehouse.sources.stores import BatchTable, in_months_of
+from farehouse.sources.stores import BatchTable
 from farehouse.sources.tables import stream_table
 from farehouse.sources.workspace import new_folder
-from farehouse.streaming.runner import cached, start_batches
+from farehouse.streaming.runner import start_batches
 
 
 def passed_trips(spark: SparkSession, path: str, feed: Feed) -> BatchTable:
@@ -29,10 +29,9 @@ def start_duplicate_removal(rows: DataFrame, feed: Feed, path: str, every: str |
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         output = passed_trips(batch.sparkSession, path, feed)
-        with cached(batch.select(*feed.schema.names, trip_month()).distinct()) as records:
-            earlier = output.read(before_batch=batch_id).where(in_months_of(records))
-            fresh = filter_by_keys(records, earlier, feed.schema.names, "anti")
-            output.append(fresh.hint("rebalance", "trip_month"), batch_id)
+        records = batch.select(*feed.schema.names, trip_month())
+        fresh = filter_by_keys(records.distinct(), output.read_earlier(batch_id, records), feed.schema.names, "anti")
+        output.append(fresh.hint("rebalance", "trip_month"), batch_id)
 
     return start_batches(rows, pass_new, path, every)
 

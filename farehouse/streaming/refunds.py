@@ -11,18 +11,19 @@ from farehouse.functions.trips import IDENTITY, trip_month
 from farehouse.operators.lookup import filter_by_keys
 from farehouse.operators.projection import union_all
 from farehouse.operators.running import with_running
-from farehouse.sources.schemas import DATE, DOUBLE, HANDOFF, TIMESTAMP, schema_of
-from farehouse.sources.stores import BatchTable, MonthlyTable, in_months_of
+from farehouse.sources.schemas import DATE, DOUBLE, FLAG, HANDOFF, TIMESTAMP, schema_of
+from farehouse.sources.stores import BatchTable, MonthlyTable
 from farehouse.sources.tables import stream_table
-from farehouse.sources.workspace import new_folder
-from farehouse.streaming.runner import cached, delivery_name, start_batches
+from farehouse.sources.workspace import materialize, new_folder
+from farehouse.streaming.runner import delivery_name, start_batches
 
 # A refund reverses a charge that was received at most this many days before it.
 REFUND_DAYS = 30
 
 _PAYMENT = schema_of(*(HANDOFF[name] for name in IDENTITY), amount=DOUBLE)
-_CHARGES = schema_of(*_PAYMENT, received_at=TIMESTAMP, trip_month=DATE)
-_REFUNDS = schema_of(*_CHARGES, charge_received_at=TIMESTAMP)
+_ARRIVAL = schema_of(*_PAYMENT, received_at=TIMESTAMP, trip_month=DATE)
+_LEDGER = schema_of(*_ARRIVAL, is_refund=FLAG)
+_REFUNDS = schema_of(*_ARRIVAL, charge_received_at=TIMESTAMP)
 
 
 def _refunds_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -35,26 +36,29 @@ def matched_refunds(spark: SparkSession, path: str) -> DataFrame:
     return refunds.select(*_PAYMENT.names, F.col("received_at").alias("refund_received_at"), "charge_received_at")
 
 
-def attach_charges(refunds: DataFrame, charges: DataFrame) -> DataFrame:
+def attach_charges(refunds: DataFrame, charges: DataFrame, owner: str | None = None) -> DataFrame:
     """Give each distinct refund the latest charge in time, among ``charges`` and the one it may have already.
 
     This is an as-of join along each payment's timeline; no refund is paired with every charge of its trip.
+    ``owner`` is that of the two intermediate tables (see :func:`materialize`).
     """
+    # Once they are stored, the planner can see that refunds are few, and need not shuffle the charges to meet them.
+    refunds = materialize(refunds, "refunds", owner)
     candidates = filter_by_keys(charges, refunds, _PAYMENT.names, "semi")
-    candidates = candidates.withColumn("charge_received_at", F.col("received_at"))
+    candidates = materialize(candidates.withColumn("charge_received_at", F.col("received_at")), "charges", owner)
     timeline = union_all([refunds.withColumn("is_refund", F.lit(True)), candidates])
     day = F.col("received_at").cast("date")
     in_time = F.col("running") >= F.timestamp_add("DAY", F.lit(-REFUND_DAYS), "received_at")
     return (
         with_running(timeline, _PAYMENT.names, "received_at", day, F.max, "charge_received_at")
         .where("is_refund")
-        .select(*_CHARGES.names, F.when(in_time, F.col("running")).alias("charge_received_at"))
+        .select(*_ARRIVAL.names, F.when(in_time, F.col("running")).alias("charge_received_at"))
         .distinct()
     )
 
 
 def start_refund_matching(trips: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the charges, and keep every refund with its best charge so far.
+    """Keep a ledger of all payments, and keep every refund with its best charge so far.
 
     New refunds are compared with the stored charges of their trips' months, and stored refunds with the new
     charges. A refund is in the result from its first micro-batch on, matched or not.
@@ -65,17 +69,16 @@ def start_refund_matching(trips: DataFrame, path: str, every: str | None = None)
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        charges = BatchTable(batch.sparkSession, f"{path}/charges", _CHARGES)
-        with cached(batch.distinct()) as arrived:
-            new_refunds = arrived.where(F.col("is_refund")).drop("is_refund")
-            new_charges = arrived.where(~F.col("is_refund")).drop("is_refund")
-            charges.append(new_charges.hint("rebalance", "trip_month"), batch_id)
-            candidates = charges.read(before_batch=batch_id).where(in_months_of(new_refunds)).unionByName(new_charges)
-            _refunds_table(batch.sparkSession, path).merge(
-                delivery_name(batch_id),
-                arrived,
-                lambda stored: attach_charges(union_all([stored, new_refunds]), candidates),
-            )
+        ledger = BatchTable(batch.sparkSession, f"{path}/ledger", _LEDGER)
+        ledger.append(batch.distinct().hint("rebalance", "trip_month"), batch_id)
+        arrived = ledger.read_batch(batch_id)
+        new_refunds = arrived.where("is_refund").drop("is_refund")
+        charges = ledger.read_earlier(batch_id, new_refunds).union(arrived).where("NOT is_refund").drop("is_refund")
+        _refunds_table(batch.sparkSession, path).merge(
+            delivery_name(batch_id),
+            arrived,
+            lambda stored: attach_charges(union_all([stored, new_refunds]), charges, owner=path),
+        )
 
     return start_batches(payments, match, path, every)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +14,8 @@ from farehouse.operators.projection import computed_once
 from farehouse.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from farehouse.sources.stores import MonthlyTable
 from farehouse.sources.tables import read_zones, stream_table
-from farehouse.sources.workspace import new_folder
-from farehouse.streaming.runner import cached, delivery_name, start_batches
+from farehouse.sources.workspace import materialize, new_folder
+from farehouse.streaming.runner import delivery_name, start_batches
 
 WINDOW, SLIDE = "60 minutes", "30 minutes"
 
@@ -41,6 +43,12 @@ def windowed_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _replaced(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    kept = stored.join(changed, ["window_start", "pu_location_id"], "anti")
+    # Spark ignores rebalancing in a stateful query. A month has at most 1,488 windows per location, so one task does.
+    return kept.unionByName(changed).repartition("trip_month")
+
+
 def start_zone_demand(trips: DataFrame, zones: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Aggregate the stream and upsert the windows that each micro-batch changes into the stored result.
 
@@ -48,14 +56,11 @@ def start_zone_demand(trips: DataFrame, zones: DataFrame, path: str, every: str
     with the trips, and a busy location is summed up before the shuffle.
     """
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Storing the changes computes them once, and commits the query's state even if the merge is a skipped replay.
         month = F.trunc(F.col("window_start").cast("date"), "month")
-        with cached(changed.withColumn("trip_month", month)) as changed:
-            demand_table(changed.sparkSession, path).merge(
-                delivery_name(batch_id),
-                changed,
-                lambda stored: stored.join(changed, ["window_start", "pu_location_id"], "anti").unionByName(changed),
-            )
+        changed = materialize(batch.withColumn("trip_month", month), "changes", owner=path)
+        demand_table(batch.sparkSession, path).merge(delivery_name(batch_id), changed, partial(_replaced, changed))
 
     return start_batches(windowed_demand(trips, zones), upsert, path, every)
 

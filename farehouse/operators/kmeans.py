@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.projection import computed_once
 from farehouse.session import run_together
 from farehouse.sources.workspace import materialize_measured
 
@@ -20,16 +21,19 @@ _STARTS = 3
 _AT_REST = 1e-12
 
 
+def _squared_distance(centre: Centre) -> Column:
+    gaps = (f"(get(point, {axis}) - ({value!r}D))" for axis, value in enumerate(centre))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
 def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``centre``, the number from 1 of the centre nearest to ``point``, and the ``squared_distance`` to it.
 
     The lowest number wins a tie.
     """
-    gaps = ([f"(point[{axis}] - ({value!r}D))" for axis, value in enumerate(centre)] for centre in centres)
-    squares = (" + ".join(f"{gap} * {gap}" for gap in per_axis) for per_axis in gaps)
     nearest = F.array_min("_distances")
     return (
-        points.withColumn("_distances", F.expr(f"array({', '.join(squares)})").cast("array<double>"))
+        computed_once(points, _distances=F.array(*map(_squared_distance, centres)).cast("array<double>"))
         .withColumns({"centre": F.array_position("_distances", nearest).cast("int"), "squared_distance": nearest})
         .drop("_distances")
     )

@@ -91,6 +91,6 @@ def forecast_demand(trips: DataFrame, first_day: date = FIRST_DAY, weeks: int =
     )
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every zone's daily pickups for four weeks."""
-    return forecast_demand(read_trips(spark, data_dir))
+def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = FIRST_DAY) -> DataFrame:
+    """Forecast every zone's daily pickups for the four weeks from ``cutoff`` on."""
+    return forecast_demand(read_trips(spark, data_dir), cutoff)

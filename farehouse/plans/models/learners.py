@@ -1,21 +1,25 @@
-"""Two regularised linear learners on MLlib.
+"""Two regularised linear learners on MLlib. Training stores a model, which can then score any later table.
 
 Categories are hashed into a fixed number of slots, so a model's size does not depend on the data, and null or
-unseen categories need no special care.
+unseen categories need no special care. Each learner also sees a few neutral examples, so that it has an answer
+even without training rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.sources.workspace import materialize_measured, new_folder
+from farehouse.operators.projection import small_table, union_all
+from farehouse.sources.schemas import BIGINT, DOUBLE, schema_of
+from farehouse.sources.workspace import materialize_measured
 
 # The regression solves its normal equations directly, at a cost that is cubic in the number of slots.
 _REGRESSION_SLOTS = 512
@@ -25,59 +29,69 @@ _CLASSIFIER_SLOTS = 8_192
 _PRIOR_ROWS = 5.0
 
 
-def _as_text(categories: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_{name}": column.cast("string") for name, column in categories.items()}
-
-
-def with_probability(
-    training: DataFrame, scoring: DataFrame, label: Column, categories: Mapping[str, Column], name: str
-) -> DataFrame:
-    """Add to ``scoring`` the probability of ``label``, by a logistic regression on ``categories``.
-
-    Training rows are counted per combination of categories first, so the optimiser's passes do not read single rows.
-    Without examples of both outcomes, every row gets the smoothed share of positive examples.
-    """
-    inputs = _as_text(categories)
-    cells, measured = materialize_measured(
-        training.withColumns({**inputs, "label": label.cast("double")}).groupBy(*inputs, "label").count(),
-        "examples",
-        rows=F.sum("count"),
-        positives=F.sum(F.col("count") * F.col("label")),
-    )
-    rows, positives = measured["rows"] or 0, measured["positives"] or 0
-    if not 0 < positives < rows:
-        return scoring.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_CLASSIFIER_SLOTS)
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / rows, standardization=False, tol=1e-4)
-    # A freshly fitted model carries its training summary, which holds the session and cannot be sent to executors.
-    path = new_folder(training.sparkSession, "classifier")
-    learner.fit(hasher.transform(cells)).save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(scoring.withColumns(inputs)))
-    return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(name))
-
-
-def with_estimate(
-    training: DataFrame,
-    scoring: DataFrame,
-    label: Column,
-    numbers: Mapping[str, Column],
-    categories: Mapping[str, Column],
-    name: str,
-) -> DataFrame:
-    """Add to ``scoring`` an estimate of ``label``, by a ridge regression that needs no repeated passes.
-
-    ``numbers`` must be finite. Without training rows the estimate is null.
-    """
-    rows = training.count()
-    if rows == 0:
-        return scoring.withColumn(name, F.lit(None).cast("double"))
-    texts, values = _as_text(categories), {f"_{name}": column for name, column in numbers.items()}
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="_slots", numFeatures=_REGRESSION_SLOTS)
-    assembler = VectorAssembler(inputCols=[*values, "_slots"], outputCol="features")
-
-    def featurize(table: DataFrame) -> DataFrame:
-        return assembler.transform(hasher.transform(table.withColumns({**texts, **values})))
-
-    learner = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / rows, standardization=False)
-    model = learner.fit(featurize(training.withColumn("label", label)).select("features", "label"))
-    return model.transform(featurize(scoring)).select(*scoring.columns, F.col("prediction").alias(name))
+def _inputs(columns: Mapping[str, Column], data_type: str) -> dict[str, Column]:
+    """The columns under names that no trip column has."""
+    return {f"_{name}": column.cast(data_type) for name, column in columns.items()}
+
+
+@dataclass(frozen=True, eq=False)
+class Classifier:
+    """A logistic regression on ``categories``, stored at ``path``."""
+
+    path: str
+    categories: Mapping[str, Column]
+
+    def train(self, rows: DataFrame, label: Column) -> None:
+        """Learn the chance that ``label`` is true.
+
+        Rows are counted per combination of categories first, so the optimiser's passes do not read single rows.
+        """
+        texts = _inputs(self.categories, "string")
+        counted = rows.withColumns({**texts, "label": label.cast("double")}).groupBy(*texts, "label").count()
+        neutral = small_table(rows.sparkSession, [(0.0, 1), (1.0, 1)], schema_of(label=DOUBLE, count=BIGINT))
+        examples, measured = materialize_measured(union_all([counted, neutral]), "examples", rows=F.sum("count"))
+        penalty = _PRIOR_ROWS / measured["rows"]
+        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
+        learner.fit(self._with_features(examples)).write().overwrite().save(self.path)
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the stored model's chance to ``rows`` as the column ``name``."""
+        features = self._with_features(rows.withColumns(_inputs(self.categories, "string")))
+        scored = LogisticRegressionModel.load(self.path).transform(features)
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+    def _with_features(self, examples: DataFrame) -> DataFrame:
+        texts = [f"_{name}" for name in self.categories]
+        return FeatureHasher(inputCols=texts, outputCol="features", numFeatures=_CLASSIFIER_SLOTS).transform(examples)
+
+
+@dataclass(frozen=True, eq=False)
+class Regression:
+    """A ridge regression on finite ``numbers`` and on ``categories``, stored at ``path``."""
+
+    path: str
+    numbers: Mapping[str, Column]
+    categories: Mapping[str, Column]
+
+    def train(self, rows: DataFrame, label: Column) -> None:
+        """Learn to estimate ``label`` in a single pass. With no rows to learn from, every estimate is 0."""
+        examples = self._with_features(rows).select("features", label.alias("label"), F.lit(1.0).alias("weight"))
+        learner = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False)
+        learner.fit(examples.union(self._penalty(rows.sparkSession))).write().overwrite().save(self.path)
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the stored model's estimate to ``rows`` as the column ``name``."""
+        scored = GeneralizedLinearRegressionModel.load(self.path).transform(self._with_features(rows))
+        return scored.select(*rows.columns, F.col("prediction").alias(name))
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        values, texts = _inputs({"intercept": F.lit(1), **self.numbers}, "double"), _inputs(self.categories, "string")
+        hasher = FeatureHasher(inputCols=list(texts), outputCol="_slots", numFeatures=_REGRESSION_SLOTS)
+        assembler = VectorAssembler(inputCols=[*values, "_slots"], outputCol="features")
+        return assembler.transform(hasher.transform(rows.withColumns(values | texts)))
+
+    def _penalty(self, spark: SparkSession) -> DataFrame:
+        """The ridge penalty as one example per feature that gives it no effect, so the rows need not be counted."""
+        width = 1 + len(self.numbers) + _REGRESSION_SLOTS
+        unit = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda slot: (slot == F.col("id")).cast("double"))
+        return spark.range(width, numPartitions=1).select(array_to_vector(unit), F.lit(0.0), F.lit(_PRIOR_ROWS))

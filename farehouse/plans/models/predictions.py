@@ -1,11 +1,15 @@
-"""Predictions for single trips. Each model learns from the trips dated before a cutoff and scores the others."""
+"""Predictions for single trips.
+
+A ``learn_...`` function stores a model, and its ``predict_...`` function scores a table or a stream with it at any
+later time. The entry points learn from the trips dated before a cutoff and score the others.
+"""
 
 from __future__ import annotations
 
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import weekday
@@ -13,9 +17,10 @@ from farehouse.functions.clock import DAY, as_timestamp, hour_of, time_band
 from farehouse.functions.numbers import is_finite
 from farehouse.functions.trips import ROUTE, pickup_instant, ride_seconds
 from farehouse.operators.projection import computed_once
-from farehouse.plans.models.learners import with_estimate, with_probability
+from farehouse.plans.models.learners import Classifier, Regression
 from farehouse.plans.models.tariff import LONGEST_RIDE, is_plausible_ride
 from farehouse.sources.tables import read_trips
+from farehouse.sources.workspace import new_folder
 
 TRAIN_BEFORE = date(2022, 7, 1)
 
@@ -26,23 +31,36 @@ _BOARDING_SECONDS, _SECONDS_PER_MILE = 60, 300
 _DAILY_HARMONICS = 5
 
 
-def predict_ride_seconds(trips: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Predict the ride time of the later plausible trips from distance, zones, color and time of departure.
+def _timed_rides(trips: DataFrame) -> DataFrame:
+    return computed_once(trips.where(is_plausible_ride()), pickup=pickup_instant()).where(F.isnotnull("pickup"))
 
-    The model is linear in the logarithm of the ride time: a curve in the distance, a smooth daily cycle of
-    congestion, and a factor for each zone, color and weekday.
-    """
-    rides = computed_once(trips.where(is_plausible_ride()), pickup=pickup_instant()).where(F.isnotnull("pickup"))
-    is_earlier = F.col("trip_date") < train_before
-    rule_of_thumb = _BOARDING_SECONDS + _SECONDS_PER_MILE * F.col("trip_distance")
+
+def _rule_of_thumb() -> Column:
+    return _BOARDING_SECONDS + _SECONDS_PER_MILE * F.col("trip_distance")
+
+
+def _ride_model(path: str) -> Regression:
     angle = F.pmod("pickup", F.lit(DAY)) * (math.tau / DAY)
     numbers = {f"distance_{power}": F.log1p("trip_distance") ** power for power in (1, 2)}
     for harmonic in range(1, _DAILY_HARMONICS + 1):
         numbers |= {f"sin_{harmonic}": F.sin(angle * harmonic), f"cos_{harmonic}": F.cos(angle * harmonic)}
     categories = {name: F.col(name) for name in (*ROUTE, "taxicolor")} | {"weekday": weekday(F.col("trip_date"))}
-    label = F.log(ride_seconds() / rule_of_thumb)
-    scored = with_estimate(rides.where(is_earlier), rides.where(~is_earlier), label, numbers, categories, "correction")
-    predicted = rule_of_thumb * F.exp(F.coalesce("correction", F.lit(0.0)))
+    return Regression(path, numbers, categories)
+
+
+def learn_ride_seconds(trips: DataFrame, model_path: str) -> None:
+    """Learn the ride time of plausible trips from distance, zones, color and time of departure.
+
+    The model is linear in the logarithm of the ride time: a curve in the distance, a smooth daily cycle of
+    congestion, and a factor for each zone, color and weekday.
+    """
+    _ride_model(model_path).train(_timed_rides(trips), F.log(ride_seconds() / _rule_of_thumb()))
+
+
+def predict_ride_seconds(trips: DataFrame, model_path: str) -> DataFrame:
+    """The plausible trips with their true ride time and the one that a stored model predicts."""
+    scored = _ride_model(model_path).score(_timed_rides(trips), "correction")
+    predicted = _rule_of_thumb() * F.exp("correction")
     return scored.select(
         as_timestamp(F.col("pickup")).alias("pickup_at"),
         *ROUTE,
@@ -52,55 +70,90 @@ def predict_ride_seconds(trips: DataFrame, train_before: date = TRAIN_BEFORE) ->
     )
 
 
-def predict_tips(trips: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """The chance of a recorded tip for each later paid trip, from its place, time, color and fare.
-
-    The payment type and the total would give the answer away, so they are not used.
-    """
+def _paid_trips(trips: DataFrame) -> DataFrame:
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    paid = trips.where(is_finite(fare) & (fare > 0) & is_finite(tip) & (tip >= 0)).withColumn("tipped", tip > 0)
-    is_earlier = F.col("trip_date") < train_before
+    return trips.where(is_finite(fare) & (fare > 0) & is_finite(tip) & (tip >= 0)).withColumn("tipped", tip > 0)
+
+
+def _tip_model(path: str) -> Classifier:
     categories = {
         **{name: F.col(name) for name in ("pu_location_id", "pu_borough", "taxicolor")},
         "band": time_band(hour_of(F.col("time_pu"))),
-        "fare_step": F.floor(2 * F.log2(fare)),
+        "fare_step": F.floor(2 * F.log2("fare_amount")),
     }
-    scored = with_probability(
-        paid.where(is_earlier), paid.where(~is_earlier), F.col("tipped"), categories, "tip_probability"
-    )
-    return scored.select("trip_date", "time_pu", *ROUTE, fare, "tipped", "tip_probability")
+    return Classifier(path, categories)
 
 
-def impute_trip_types(trips: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Predict hailed or booked for the trips without a type, and for the later typed ones as a check.
+def learn_tips(trips: DataFrame, model_path: str) -> None:
+    """Learn which paid trips end with a recorded tip, from their place, time, color and fare.
 
-    A booked ride usually has an agreed price, which shows in a whole-number fare and in the surcharges it lacks.
+    The payment type and the total would give the answer away, so they are not used.
     """
-    trip_type = F.col("trip_type")
-    is_typed = trip_type.isin(HAILED, BOOKED)
-    is_earlier = F.isnotnull("trip_date") & (F.col("trip_date") < train_before)
+    _tip_model(model_path).train(_paid_trips(trips), F.col("tipped"))
+
+
+def predict_tips(trips: DataFrame, model_path: str) -> DataFrame:
+    """The paid trips, whether they were ``tipped``, and the chance that a stored model gives that."""
+    scored = _tip_model(model_path).score(_paid_trips(trips), "tip_probability")
+    return scored.select("trip_date", "time_pu", *ROUTE, "fare_amount", "tipped", "tip_probability")
+
+
+def _is_typed() -> Column:
+    return F.col("trip_type").isin(HAILED, BOOKED)
+
+
+def _trip_type_model(path: str) -> Classifier:
     categories = {
         **{f"no_{name}": F.col(name) == 0 for name in ("mta_tax", "improvement_surcharge", "extra")},
         **{name: F.col(name) for name in ("taxicolor", "pu_borough")},
         "whole_fare": F.col("fare_amount") % 1 == 0,
     }
-    training, scoring = trips.where(is_typed & is_earlier), trips.where(trip_type.isNull() | (is_typed & ~is_earlier))
+    return Classifier(path, categories)
+
+
+def learn_trip_types(trips: DataFrame, model_path: str) -> None:
+    """Learn to tell booked from hailed trips.
+
+    A booked ride usually has an agreed price, which shows in a whole-number fare and in the surcharges it lacks.
+    """
+    _trip_type_model(model_path).train(trips.where(_is_typed()), F.col("trip_type") == BOOKED)
+
+
+def predict_trip_types(trips: DataFrame, model_path: str) -> DataFrame:
+    """The trips with their stated type, if any, and the one that a stored model finds more likely."""
+    scored = _trip_type_model(model_path).score(trips, "booked_chance")
     predicted = F.when(F.col("booked_chance") > 0.5, BOOKED).otherwise(HAILED)
-    return with_probability(training, scoring, trip_type == BOOKED, categories, "booked_chance").select(
-        "trip_date", "time_pu", "taxicolor", *ROUTE, trip_type, predicted.alias("predicted_type")
-    )
+    return scored.select("trip_date", "time_pu", "taxicolor", *ROUTE, "trip_type", predicted.alias("predicted_type"))
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAIN_BEFORE
+) -> DataFrame:
     """Learn to predict ride time from distance, zones and time of departure, and score the later trips."""
-    return predict_ride_seconds(read_trips(spark, data_dir))
+    path = f"{output_dir or new_folder(spark, 'models')}/ride_time_model"
+    trips, is_earlier = read_trips(spark, data_dir), F.col("trip_date") < cutoff
+    learn_ride_seconds(trips.where(is_earlier), path)
+    return predict_ride_seconds(trips.where(~is_earlier), path)
 
 
-def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_likelihood_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAIN_BEFORE
+) -> DataFrame:
     """Learn which trips end with a recorded tip, without knowing how they are paid, and score the later trips."""
-    return predict_tips(read_trips(spark, data_dir))
+    path = f"{output_dir or new_folder(spark, 'models')}/tip_model"
+    trips, is_earlier = read_trips(spark, data_dir), F.col("trip_date") < cutoff
+    learn_tips(trips.where(is_earlier), path)
+    return predict_tips(trips.where(~is_earlier), path)
 
 
-def trip_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the missing trip types, for want of which trips drop out of marts 3 and 6."""
-    return impute_trip_types(read_trips(spark, data_dir))
+def trip_type_imputation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAIN_BEFORE
+) -> DataFrame:
+    """Predict the missing trip types, for want of which trips drop out of marts 3 and 6.
+
+    The typed trips that the model has not learned from are scored too, as a check.
+    """
+    path = f"{output_dir or new_folder(spark, 'models')}/trip_type_model"
+    trips, is_earlier = read_trips(spark, data_dir), F.isnotnull("trip_date") & (F.col("trip_date") < cutoff)
+    learn_trip_types(trips.where(is_earlier), path)
+    return predict_trip_types(trips.where(F.isnull("trip_type") | (_is_typed() & ~is_earlier)), path)

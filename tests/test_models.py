@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,9 +15,9 @@ from farehouse import jobs
 from farehouse.plans.models.anomalies import score_anomalies
 from farehouse.plans.models.clusters import cluster_zone_profiles, find_hotspots
 from farehouse.plans.models.forecast import FIRST_DAY, forecast_demand
-from farehouse.plans.models.predictions import TRAIN_BEFORE, predict_ride_seconds, predict_tips
+from farehouse.plans.models.predictions import TRAIN_BEFORE, predict_tips
 from farehouse.plans.models.tariff import fit_tariffs
-from farehouse.sources.tables import read_trips
+from farehouse.sources.tables import read_trips, stream_table, table_path
 from tests.made_up import clock, frame, trip
 from tests.support import assert_same_table, parsed_trips, rows_of, run_sql
 
@@ -58,21 +58,34 @@ def test_every_later_plausible_trip_gets_a_ride_time(spark, any_dir):
     assert all(0 < row[-1] < math.inf for row in scored)
 
 
-def test_later_trips_do_not_give_their_answers_away(spark, tiny_dir):
-    trips = read_trips(spark, tiny_dir)
-
-    def with_later(**changes):
+@pytest.mark.parametrize(
+    ("job", "answer", "changes"),
+    [
+        (jobs.trip_duration_model, "ride_seconds", {"durata_viaggio_secondi": (100, 900), "fare_amount": (1.0, 9.0)}),
+        (
+            jobs.tip_likelihood_model,
+            "tipped",
+            {"tip_amount": (0.0, 5.0), "total_amount": (1.0, 9.0), "payment_type": ("2", "1")},
+        ),
+    ],
+)
+def test_later_trips_do_not_give_their_answers_away(spark, tiny_dir, tmp_path, job, answer, changes):
+    def predictions(variant: int):
         later = F.col("trip_date") >= TRAIN_BEFORE
-        return trips.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()})
-
-    assert_same_table(
-        predict_ride_seconds(with_later(durata_viaggio_secondi=100, fare_amount=1.0)).drop("ride_seconds"),
-        predict_ride_seconds(with_later(durata_viaggio_secondi=900, fare_amount=9.0)).drop("ride_seconds"),
-    )
-    assert_same_table(
-        predict_tips(with_later(tip_amount=0.0, total_amount=1.0, payment_type="2")).drop("tipped"),
-        predict_tips(with_later(tip_amount=5.0, total_amount=9.0, payment_type="1")).drop("tipped"),
-    )
+        changed = {name: F.when(later, values[variant]).otherwise(F.col(name)) for name, values in changes.items()}
+        data_dir = f"{tmp_path}/{variant}"
+        read_trips(spark, tiny_dir).withColumns(changed).write.parquet(table_path(data_dir, "ready_trips"))
+        return job(spark, data_dir).drop(answer)
+
+    assert_same_table(predictions(0), predictions(1))
+
+
+def test_a_stored_model_scores_a_stream_as_it_scored_the_table(spark, tiny_dir, tmp_path):
+    scored = jobs.tip_likelihood_model(spark, tiny_dir, str(tmp_path))
+    later = stream_table(spark, tiny_dir, "ready_trips").where(f"NOT {EARLIER}")
+    stream = predict_tips(later, f"{tmp_path}/tip_model").writeStream.trigger(availableNow=True)
+    stream.start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_same_table(spark.read.parquet(f"{tmp_path}/scored"), scored)
 
 
 def test_tip_probabilities_rank_well_and_are_calibrated(spark, realistic_dir):

@@ -22,6 +22,10 @@ class Folder:
         """Say whether the folder is there."""
         return self._fs.exists(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Say whether anything in the folder matches a glob pattern."""
+        return bool(self._fs.globStatus(self._path_class(self._path, pattern)))
+
     def names(self) -> list[str]:
         """Sorted names of the folder's files and subfolders."""
         if not self.exists():

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,18 +15,17 @@ from farehouse.sources.schemas import BIGINT, schema_of
 
 MONTH = "trip_month"
 
+# How Spark writes a null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Takes the stored rows that a delivery may change and returns the rows that replace them.
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def in_months_of(rows: DataFrame) -> Column:
-    """A literal filter for the months that ``rows`` touch, so that a scan opens only those months' folders.
-
-    Only distinct months are collected; the calendar bounds their number.
-    """
-    months: list[date | None] = [month for (month,) in rows.select(MONTH).distinct().collect()]
-    dated = F.col(MONTH).isin([month for month in months if month])
-    return dated | F.isnull(MONTH) if None in months else dated
+def _month_folders(rows: DataFrame) -> set[str]:
+    """Names of the folders of the months that ``rows`` touch. The calendar bounds the number that is collected."""
+    months = rows.select(MONTH).distinct().select(F.col(MONTH).cast("string")).collect()
+    return {f"{MONTH}={month or _NULL_PARTITION}" for (month,) in months}
 
 
 def _write_partitions(rows: DataFrame, path: str, columns: list[str], overwrite: str) -> None:
@@ -38,10 +36,18 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, str(path), schema
 
+    def _scan(self, path: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", path).parquet(*folders).select(*self.schema.names)
+
     def _read(self, path: str) -> DataFrame:
-        if Folder(self.spark, path).exists():
-            return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-        return small_table(self.spark, [], self.schema)
+        return self._scan(path, [path] if Folder(self.spark, path).exists() else [])
+
+    def _read_months(self, path: str, touched_by: DataFrame) -> DataFrame:
+        # Naming the folders, rather than filtering on the month, spares Spark listing the files of all other months.
+        stored = set(Folder(self.spark, path).names())
+        return self._scan(path, [f"{path}/{name}" for name in sorted(stored & _month_folders(touched_by))])
 
 
 class SnapshotTable(_Table):
@@ -94,7 +100,7 @@ class MonthlyTable(_Table):
         if delivery in journal:
             return
         if journal.entries:
-            self._write(merge(self._read(self.months_path).where(in_months_of(rows))), self._staging_path)
+            self._write(merge(self._read_months(self.months_path, rows)), self._staging_path)
             journal.record(delivery, self._STAGED)
             self._swap_in(journal)
         else:
@@ -127,12 +133,14 @@ class BatchTable(_Table):
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch."""
-        return self._read(self.path).where(F.col("batch") == batch_id).drop("batch")
+        pattern = f"{self._partition}=*/batch={batch_id}"
+        has_rows = Folder(self.spark, self.path).holds(pattern)
+        return self._scan(self.path, [f"{self.path}/{pattern}"] if has_rows else []).drop("batch")
 
     def read_earlier(self, batch_id: int, months_of: DataFrame) -> DataFrame:
         """The rows of earlier micro-batches, in the months that the rows ``months_of`` touch."""
-        wanted = (F.col("batch") < batch_id) & in_months_of(months_of) if batch_id > 0 else F.lit(False)
-        return self._read(self.path).where(wanted).drop("batch")
+        rows = self._read_months(self.path, months_of) if batch_id > 0 else self._scan(self.path, [])
+        return rows.where(F.col("batch") < batch_id).drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""

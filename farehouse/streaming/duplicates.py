@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.trips import trip_month
-from farehouse.operators.lookup import filter_by_keys
+from farehouse.operators.projection import union_all
 from farehouse.sources.schemas import DATE, YELLOW, Feed, schema_of
 from farehouse.sources.stores import BatchTable
 from farehouse.sources.tables import stream_table
@@ -23,15 +23,16 @@ def passed_trips(spark: SparkSession, path: str, feed: Feed) -> BatchTable:
 def start_duplicate_removal(rows: DataFrame, feed: Feed, path: str, every: str | None = None) -> StreamingQuery:
     """Append the records that the output does not hold yet.
 
-    The output itself is the memory, so there is no state store that grows with every trip ever seen. Copies within
-    a micro-batch collapse before the shuffle, and only the stored months that the micro-batch touches are compared.
+    The output itself is the memory, so there is no state store that grows with every trip ever seen. One
+    aggregation over the micro-batch and the stored months that it touches finds both new and earlier copies.
     """
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         output = passed_trips(batch.sparkSession, path, feed)
         records = batch.select(*feed.schema.names, trip_month())
-        fresh = filter_by_keys(records.distinct(), output.read_earlier(batch_id, records), feed.schema.names, "anti")
-        output.append(fresh.hint("rebalance", "trip_month"), batch_id)
+        passed = output.read_earlier(batch_id, records).withColumn("passed", F.lit(True))
+        copies = union_all([records, passed]).groupBy(*records.columns).agg(F.count("passed").alias("passed"))
+        output.append(copies.where(F.col("passed") == 0).hint("rebalance", "trip_month"), batch_id)
 
     return start_batches(rows, pass_new, path, every)
 

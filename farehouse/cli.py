@@ -3,25 +3,52 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import jobs
+from farehouse.plans.etl.csv_files import clean_feed_files
+from farehouse.plans.marts.batch import run_marts
+from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS
+from farehouse.plans.marts.scaling import MAX_WORKERS, measure_scaling
+from farehouse.plans.star.audit import audit_star
 from farehouse.plans.star.exchange import export_star, import_star
-from farehouse.plans.star.store import Star, compact_star
+from farehouse.plans.star.store import Star, add_delivery, build_star
+from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back
 from farehouse.plans.warehouse import load_warehouse_from_csv
 from farehouse.session import build_session
-from farehouse.sources.workspace import store_table
+from farehouse.sources.handoff_csv import read_large_handoff
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
+def _job_options(args: Namespace) -> dict[str, object]:
+    """The keyword arguments for the chosen job. An option that the job does not take is a ``ValueError``."""
+    if args.job not in jobs.__all__:
+        raise ValueError(f"there is no job {args.job!r}; see 'farehouse jobs'")
+    accepted, options = inspect.signature(getattr(jobs, args.job)).parameters, {}
+    if args.output:
+        if "output_dir" not in accepted:
+            raise ValueError(f"{args.job} writes no files of its own; keep its result with --save")
+        options["output_dir"] = args.output
+    if args.cutoff:
+        if "cutoffs" in accepted:
+            options["cutoffs"] = args.cutoff
+        elif "cutoff" in accepted and len(args.cutoff) == 1:
+            options["cutoff"] = args.cutoff[0]
+        else:
+            raise ValueError(f"{args.job} takes {'one' if 'cutoff' in accepted else 'no'} --cutoff")
+    return options
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one job over the tables of a data folder."""
-    options = {"output_dir": args.output} if args.output else {}
-    return getattr(jobs, args.job)(spark, args.data_dir, **options)
+    return getattr(jobs, args.job)(spark, args.data_dir, **_job_options(args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -29,15 +56,64 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_warehouse_from_csv(spark, args.green, args.yellow, args.output, args.wrap_midnight)
 
 
+def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean the feeds' CSV files into the clean and the reject CSV, and count the lines that were set aside."""
+    quarantine = clean_feed_files(spark, args.green, args.yellow, args.output, args.wrap_midnight)
+    return quarantine.groupBy("feed", "reason", "bad_field").count()
+
+
+def _build_star(spark: SparkSession, args: Namespace) -> None:
+    """Build a star from hand-off CSV files, replacing the one that is there."""
+    build_star(read_large_handoff(spark, args.handoff), args.star, columnar=False)
+
+
+def _add_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Add hand-off CSV files to a star, unless it already holds a delivery of this name."""
+    add_delivery(read_large_handoff(spark, args.handoff), args.star, args.delivery, columnar=False)
+
+
+def _marts(spark: SparkSession, args: Namespace) -> None:
+    """Export the marts of a stored star as CSV. One failure stops no other mart, but fails the command."""
+    variants = LEFT_MARTS if args.left else MARTS
+    marts = [variants[number] for number in sorted(set(args.only))]
+    runs = run_marts(spark, partial(Star.open, spark, args.star, args.as_of), marts, args.output, args.incremental)
+    for run in runs:
+        print(run.mart.name, run.timing)
+    if any(run.error for run in runs):
+        raise SystemExit(1)
+
+
+def _scaling(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Time the six marts over a stored star with more and more of the cluster."""
+    return measure_scaling(Star.open(spark, args.star), list(MARTS.values()), args.output, args.workers)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query a stored star in Spark SQL. The fact is called fatt, and each dimension by its own name."""
-    Star.open(spark, args.star).register_views()
+    Star.open(spark, args.star, args.as_of).register_views()
     return spark.sql(args.query)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a stored star's keys, dimension by dimension."""
+    return audit_star(Star.open(spark, args.star))
+
+
+def _deliveries(spark: SparkSession, args: Namespace) -> None:
+    """List the deliveries that a stored star holds, oldest first."""
+    for name in deliveries_of(spark, args.star):
+        print(name)
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Take everything after the named delivery out of a stored star."""
+    roll_back(spark, args.star, args.delivery)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the deliveries of a stored star into one load."""
-    print(f"The star now lies in {compact_star(spark, args.star).loads[0]}")
+    """Fold a stored star's recent deliveries into one load, and list the loads that the star then consists of."""
+    for load in compact_star(spark, args.star).loads:
+        print(load)
 
 
 def _export_feather(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -70,28 +146,39 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--master", help="Spark master; by default spark-submit decides")
         sub.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         if has_result:
-            sub.add_argument("--save", metavar="PATH", help="replace this Parquet table with the whole result")
+            sub.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet table")
             sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         return sub
 
-    add("run", _run, "job", "data_dir").add_argument("--output", help="folder for the files that the job writes")
-    add("load", _load, "green", "yellow", "output").add_argument(
-        "--wrap-midnight", action="store_true", help="give rides past midnight their true duration"
+    run = add("run", _run, "job", "data_dir")
+    run.add_argument("--output", help="folder for the files that the job writes")
+    run.add_argument(
+        "--cutoff", type=date.fromisoformat, action="append", help="first day after a delivery or a training period"
+    )
+    for name, command in (("load", _load), ("clean", _clean)):
+        add(name, command, "green", "yellow", "output").add_argument(
+            "--wrap-midnight", action="store_true", help="give rides past midnight their true duration"
+        )
+    add("build-star", _build_star, "handoff", "star", has_result=False)
+    add("add-delivery", _add_delivery, "handoff", "star", "delivery", has_result=False)
+    marts = add("marts", _marts, "star", "output", has_result=False)
+    marts.add_argument("--left", action="store_true", help="the variants that keep unmatched trips")
+    marts.add_argument("--incremental", action="store_true", help="keep subtotals per load and scan only new loads")
+    marts.add_argument("--only", type=int, nargs="+", choices=list(MARTS), default=list(MARTS), help="mart numbers")
+    for reader in (marts, add("sql", _sql, "star", "query")):
+        reader.add_argument("--as-of", metavar="DELIVERY", help="read the star as it was after this delivery")
+    add("scaling", _scaling, "star", "output").add_argument(
+        "--workers", type=int, default=MAX_WORKERS, help="equal shares into which the cores are divided"
     )
-    add("sql", _sql, "star", "query")
+    add("audit", _audit, "star")
+    add("deliveries", _deliveries, "star", has_result=False)
+    add("roll-back", _roll_back, "star", "delivery", has_result=False)
     add("compact", _compact, "star", has_result=False)
     add("export-feather", _export_feather, "star", "folder")
     add("import-feather", _import_feather, "folder", "star", has_result=False)
     return parser
 
 
-def _check_job(parser: ArgumentParser, args: Namespace) -> None:
-    if args.job not in jobs.__all__:
-        parser.error(f"there is no job {args.job!r}; see 'farehouse jobs'")
-    if args.output and "output_dir" not in inspect.signature(getattr(jobs, args.job)).parameters:
-        parser.error(f"{args.job} writes no files of its own; keep its result with --save")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
@@ -101,7 +188,17 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:36}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
         return
     if args.name == "run":
-        _check_job(parser, args)
-    result = args.command(build_session(args.master, dict(args.conf)), args)
-    if result is not None:
-        (store_table(result, args.save) if args.save else result).show(args.show, truncate=40)
+        try:
+            _job_options(args)
+        except ValueError as error:
+            parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("farehouse").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(args.conf))
+    result = args.command(spark, args)
+    if result is None:
+        return
+    if args.save:
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
+    result.show(args.show, truncate=40)

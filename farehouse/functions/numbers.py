@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CODE = r"\A *[+-]?\d{1,9}(?:\.0)? *\z"
-_DECIMAL = r"\A\s*[+-]?(?:\d+[.,]?\d*|[.,]\d+)(?:[eE][+-]?\d+)?\s*\z"
+_DECIMAL = r"\A\s*+[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 # Spark prints a double without exponent when its magnitude lies in this range.
 _PLAIN_FROM, _PLAIN_BELOW = 1e-3, 1e7

@@ -14,7 +14,12 @@ from farehouse.plans.etl.csv_files import (
 from farehouse.plans.incremental.mart_refresh import mart_incremental_refresh
 from farehouse.plans.incremental.month_reload import fact_month_reload
 from farehouse.plans.incremental.restatements import trip_restatement_upsert
-from farehouse.plans.incremental.star_load import star_incremental_load
+from farehouse.plans.incremental.star_load import (
+    mart_revision_report,
+    marts_after_each_delivery,
+    star_compaction,
+    star_incremental_load,
+)
 from farehouse.plans.marts.batch import marts_batch, marts_batch_left
 from farehouse.plans.marts.comparisons import mart_variant_gap, overnight_bias_per_color
 from farehouse.plans.marts.scaling import mart_scaling_benchmark
@@ -38,8 +43,9 @@ from farehouse.plans.models.forecast import zone_demand_forecast
 from farehouse.plans.models.predictions import tip_likelihood_model, trip_duration_model, trip_type_imputation
 from farehouse.plans.models.tariff import fare_tariff_fit
 from farehouse.plans.network.zone_graph import zone_communities, zone_fastest_paths, zone_flow_rank
-from farehouse.plans.quality.amounts import fare_total_mismatch, refund_netting
+from farehouse.plans.quality.amounts import fare_total_mismatch, refund_netting, revenue_reconciliation
 from farehouse.plans.quality.duplicates import duplicate_trip_removal, near_duplicate_trip_groups
+from farehouse.plans.quality.monitoring import feed_volume_monitor, field_drift_report
 from farehouse.plans.quality.profile import calendar_conflicts, declared_length_overflow, feed_column_profile
 from farehouse.plans.quality.timing import late_arrival_report, overnight_duration_repair
 from farehouse.plans.quality.zones import borough_repair, zone_from_coordinates, zone_lookup_audit
@@ -176,4 +182,10 @@ __all__ = [
     "star_feather_export",
     "mart_variant_gap",
     "overnight_bias_per_color",
+    "star_compaction",
+    "mart_revision_report",
+    "feed_volume_monitor",
+    "field_drift_report",
+    "revenue_reconciliation",
+    "marts_after_each_delivery",
 ]

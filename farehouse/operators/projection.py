@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _COLUMNS_PER_STEP = 4
+_TASKS_PER_SPLIT = 4
 
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -28,6 +29,16 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.withColumns(dict(zip(columns, map(F.col, drafts)))).drop(*drafts)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to more tasks if its few files would leave most cores idle during costly row work.
+
+    A table with enough splits for its cluster is returned as it is, so a large one is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = rows.rdd.getNumPartitions() * _TASKS_PER_SPLIT
+    return rows.repartition(tasks) if 0 < tasks <= cores else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, in order. Columns are matched by name, and a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from farehouse.functions.clock import MINUTE, meter_seconds
 from farehouse.functions.numbers import truncated
 from farehouse.functions.text import flag_text, is_filled
 from farehouse.functions.trips import ride_seconds, trip_month
-from farehouse.operators.projection import union_all
+from farehouse.operators.projection import spread, union_all
 from farehouse.sources.handoff_csv import CLEAN, REJECT, write_routed
 from farehouse.sources.schemas import DOUBLE, FEEDS, HANDOFF, Feed
 from farehouse.sources.tables import read_feeds, read_table
@@ -90,7 +90,7 @@ def describe_dates(trips: DataFrame) -> DataFrame:
 
 def etl_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both typed feeds into the clean and the reject CSV, and return the routed trips unrounded."""
-    trips = clean_feeds(*read_feeds(spark, data_dir))
+    trips = clean_feeds(*map(spread, read_feeds(spark, data_dir)))
     write_routed(trips, f"{output_dir or new_folder(spark, 'cleaning')}/handoff")
     return trips
 

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import parse_decimal
-from farehouse.operators.projection import computed_once, union_all
+from farehouse.operators.projection import computed_once, spread, union_all
 from farehouse.plans.etl.cleaning import clean_feeds
-from farehouse.sources.feed_csv import DECIMAL_PATTERN, accepted_records, parse_date, parse_lines, split_lines
+from farehouse.session import run_together
+from farehouse.sources.feed_csv import (
+    DATE_PATTERN,
+    DECIMAL_PATTERN,
+    accepted_records,
+    parse_lines,
+    read_csv_lines,
+    split_lines,
+)
 from farehouse.sources.handoff_csv import (
     SINKS,
     read_handoff,
@@ -18,7 +28,7 @@ from farehouse.sources.handoff_csv import (
     write_routed,
 )
 from farehouse.sources.schemas import FEEDS, GREEN, YELLOW
-from farehouse.sources.tables import read_feed_lines, read_table, read_trips
+from farehouse.sources.tables import read_feed_lines, read_lines, read_trips
 from farehouse.sources.workspace import new_folder, store_table
 
 # Any integer of up to 18 digits fits a bigint.
@@ -42,6 +52,27 @@ def quarantine_lines(green_lines: DataFrame, yellow_lines: DataFrame, path: str)
     return store_table(malformed, path)
 
 
+def clean_and_quarantine(
+    green_lines: DataFrame, yellow_lines: DataFrame, folder: str, wrap_midnight: bool = False
+) -> DataFrame:
+    """Fill ``handoff/`` and ``quarantine/`` in ``folder`` from the feeds' CSV lines, and return the quarantine."""
+    set_aside = partial(quarantine_lines, green_lines, yellow_lines, f"{folder}/quarantine")
+
+    def clean() -> None:
+        write_routed(clean_feed_lines(green_lines, yellow_lines, wrap_midnight), f"{folder}/handoff")
+
+    quarantine, _ = run_together(green_lines.sparkSession, (set_aside, clean))
+    return quarantine
+
+
+def clean_feed_files(
+    spark: SparkSession, green_path: str, yellow_path: str, folder: str, wrap_midnight: bool = False
+) -> DataFrame:
+    """Like :func:`clean_and_quarantine`, from the senders' CSV files."""
+    green, yellow = read_csv_lines(spark, green_path), read_csv_lines(spark, yellow_path)
+    return clean_and_quarantine(green, yellow, folder, wrap_midnight)
+
+
 def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFrame:
     """Classify every value of every field and name the narrowest type that holds all of a field's values."""
     values = union_all(
@@ -53,7 +84,7 @@ def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFr
         F.when(value == "", "n_empty")
         .when(value.rlike(_SMALL_INTEGER), "n_integer")
         .when(value.rlike(DECIMAL_PATTERN), "n_decimal")
-        .when(parse_date(value).isNotNull(), "n_date")
+        .when(value.rlike(DATE_PATTERN) & value.try_cast("date").isNotNull(), "n_date")
         .otherwise("n_other")
     )
     counts = (
@@ -75,12 +106,12 @@ def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFr
 
 def green_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the green feed's CSV files into 29 typed fields."""
-    return accepted_records(read_table(spark, data_dir, "green_lines"), GREEN)
+    return accepted_records(read_lines(spark, data_dir, GREEN), GREEN)
 
 
 def yellow_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the yellow feed's CSV files into 39 typed fields."""
-    return accepted_records(read_table(spark, data_dir, "yellow_lines"), YELLOW)
+    return accepted_records(read_lines(spark, data_dir, YELLOW), YELLOW)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,5 +138,5 @@ def etl_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def handoff_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hand-off trips as CSV and read them back, with the minutes as signed numbers."""
     path = f"{output_dir or new_folder(spark, 'export')}/trips_csv"
-    write_handoff(read_trips(spark, data_dir), path)
+    write_handoff(spread(read_trips(spark, data_dir)), path)
     return read_handoff(spark, path).withColumn("durata_viaggio_minuti", parse_decimal(F.col("durata_viaggio_minuti")))

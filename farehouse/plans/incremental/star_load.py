@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
+from farehouse.plans.marts.batch import run_marts
+from farehouse.plans.marts.comparisons import mart_revisions
+from farehouse.plans.marts.definitions import MARTS
 from farehouse.plans.star.model import DATE, PICKUP_ZONE, TAXI
 from farehouse.plans.star.store import Star, add_delivery
+from farehouse.plans.star.upkeep import compact_star
 from farehouse.sources.tables import read_trips
 from farehouse.sources.workspace import new_folder
 
@@ -28,6 +34,17 @@ def daily_totals(star: Star) -> DataFrame:
     )
 
 
+def load_deliveries(spark: SparkSession, deliveries: Iterable[tuple[str, DataFrame]], path: str) -> Star:
+    """Add named deliveries to the star at ``path`` in order, passing over those that it holds already."""
+    for name, trips in deliveries:
+        add_delivery(trips, path, name)
+    return Star.open(spark, path)
+
+
+def _star_path(spark: SparkSession, output_dir: str | None) -> str:
+    return f"{output_dir or new_folder(spark, 'warehouse')}/star"
+
+
 def star_incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = MIDYEAR
 ) -> DataFrame:
@@ -35,8 +52,36 @@ def star_incremental_load(
 
     The last delivery is offered once more, as a retry would offer it; the star recognises it and stays as it is.
     """
-    path = f"{output_dir or new_folder(spark, 'warehouse')}/star"
-    deliveries = list(split_deliveries(read_trips(spark, data_dir), cutoff).items())
-    for name, trips in [*deliveries, deliveries[-1]]:
-        add_delivery(trips, path, name)
-    return daily_totals(Star.open(spark, path))
+    first, second = split_deliveries(read_trips(spark, data_dir), cutoff).items()
+    return daily_totals(load_deliveries(spark, [first, second, second], _star_path(spark, output_dir)))
+
+
+def star_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = (MIDYEAR,)
+) -> DataFrame:
+    """Load the deliveries between ``cutoffs``, fold them into one load in date order, and return the daily totals."""
+    path = _star_path(spark, output_dir)
+    load_deliveries(spark, split_deliveries(read_trips(spark, data_dir), *cutoffs).items(), path)
+    return daily_totals(compact_star(spark, path))
+
+
+def mart_revision_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = MIDYEAR
+) -> DataFrame:
+    """Show how the trips received since ``cutoff`` revise each figure that marts 1 to 5 had published before."""
+    path = _star_path(spark, output_dir)
+    deliveries = split_deliveries(read_trips(spark, data_dir), cutoff)
+    star = load_deliveries(spark, deliveries.items(), path)
+    return mart_revisions(Star.open(spark, path, as_of=next(iter(deliveries))), star)
+
+
+def marts_after_each_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = (MIDYEAR,)
+) -> DataFrame:
+    """Export all six marts anew after each delivery, scanning only that delivery's facts, and return mart 6."""
+    folder, marts = output_dir or new_folder(spark, "warehouse"), {}
+    for name, trips in split_deliveries(read_trips(spark, data_dir), *cutoffs).items():
+        load = partial(add_delivery, trips, f"{folder}/star", name)
+        runs = run_marts(spark, load, list(MARTS.values()), f"{folder}/marts", incremental=True)
+        marts = {run.mart: run.result() for run in runs}
+    return marts[MARTS[6]]

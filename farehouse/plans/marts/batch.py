@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.projection import union_all
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, SIMPLE_MARTS, Mart
+from farehouse.plans.marts.summaries import from_summaries, summarise
 from farehouse.plans.star.store import Star, current_star
 from farehouse.session import run_together
 from farehouse.sources.exports import export_csv, in_order, write_report
@@ -45,11 +46,11 @@ class MartRun:
         return self.rows
 
 
-def attempt(mart: Mart, action: Callable[[], DataFrame]) -> MartRun:
-    """Time ``action``. A failure is logged and recorded instead of raised."""
+def attempt(mart: Mart, action: Callable[[Mart], DataFrame]) -> MartRun:
+    """Time ``action`` on a mart. A failure is logged and recorded instead of raised."""
     started = time.perf_counter()
     try:
-        rows = action()
+        rows = action(mart)
     except Exception as error:
         _log.exception("%s failed", mart.name)
         return MartRun(mart, error=error)
@@ -61,28 +62,34 @@ def stored_mart_path(folder: str, mart: Mart) -> str:
     return f"{folder}/tables/{mart.name}"
 
 
-def export_mart(star: Star, mart: Mart, folder: str) -> DataFrame:
+def export_mart(star: Star, mart: Mart, folder: str, incremental: bool = False) -> DataFrame:
     """Compute a mart once, keep it as Parquet, export it as CSV to ``<folder>/<mart name>`` and return it."""
-    rows = store_table(mart.query(star), stored_mart_path(folder, mart))
+    rows = store_table(from_summaries(star, mart) if incremental else mart.query(star), stored_mart_path(folder, mart))
     if mart.is_sorted:
         rows = in_order(rows, list(mart.groups))
     export_csv(rows, f"{folder}/{mart.name}")
     return rows
 
 
-def run_marts(spark: SparkSession, open_star: Callable[[], Star], marts: Sequence[Mart], folder: str) -> list[MartRun]:
+def run_marts(
+    spark: SparkSession, open_star: Callable[[], Star], marts: Sequence[Mart], folder: str, incremental: bool = False
+) -> list[MartRun]:
     """Export marts side by side, so that one failure stops no other, and write ``run_report.csv``.
 
     The tables that the marts use are left registered as views. If they cannot be loaded, every mart has failed.
+    An ``incremental`` run reads only the fact rows that no earlier such run has summarised.
     """
     try:
         star = open_star()
-        star.register_views(tuple({level.dimension for mart in marts for level in mart.groups.values()}))
+        star.register_views(tuple({dimension for mart in marts for dimension in mart.dimensions}))
+        if incremental:
+            summarise(star)
     except Exception as error:
         _log.exception("The star could not be loaded")
         runs = [MartRun(mart, error=error) for mart in marts]
     else:
-        runs = run_together(spark, (partial(attempt, mart, partial(export_mart, star, mart, folder)) for mart in marts))
+        export = partial(export_mart, star, folder=folder, incremental=incremental)
+        runs = run_together(spark, (partial(attempt, mart, export) for mart in marts))
     write_report(spark, folder, REPORT, ("mart", "seconds"), [(run.mart.name, run.timing) for run in runs])
     return runs
 

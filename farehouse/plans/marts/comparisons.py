@@ -1,7 +1,9 @@
-"""How far the marts' figures depend on their conventions."""
+"""How far the marts' figures depend on their conventions and on the state of the star."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,27 +11,34 @@ from farehouse.functions.clock import MINUTE
 from farehouse.functions.trips import ride_seconds
 from farehouse.operators.projection import union_all
 from farehouse.plans.marts.batch import as_figures
-from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, SIMPLE_MARTS
+from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, SIMPLE_MARTS, Mart
 from farehouse.plans.star.model import TAXI
 from farehouse.plans.star.store import Star, current_star
 
 
-def variant_gaps(star: Star) -> DataFrame:
-    """Per group of marts 1 to 5, the figure of either variant and their ``gap``; null where a variant has none.
-
-    The strict variant leaves out trips without a member, the left one trips without a positive duration.
-    """
-    variants = {"strict_measure": MARTS, "left_measure": LEFT_MARTS}
+def _side_by_side(**sides: tuple[Star, Mapping[int, Mart]]) -> DataFrame:
+    """Per group of marts 1 to 5, one column with the figure of each side; null where a side has none."""
     figures = union_all(
         as_figures(marts[number], marts[number].query(star)).withColumnRenamed("measure", name)
-        for name, marts in variants.items()
+        for name, (star, marts) in sides.items()
         for number in SIMPLE_MARTS
     )
-    return (
-        figures.groupBy("mart", "group_value")
-        .agg(*(F.max(name).alias(name) for name in variants))
-        .withColumn("gap", F.col("left_measure") - F.col("strict_measure"))
-    )
+    return figures.groupBy("mart", "group_value").agg(*(F.max(name).alias(name) for name in sides))
+
+
+def variant_gaps(star: Star) -> DataFrame:
+    """Per group of marts 1 to 5, the figure of either variant and their ``gap``.
+
+    The strict variant leaves out trips without a member, the left one trips without a positive duration.
+    """
+    figures = _side_by_side(strict_measure=(star, MARTS), left_measure=(star, LEFT_MARTS))
+    return figures.withColumn("gap", F.col("left_measure") - F.col("strict_measure"))
+
+
+def mart_revisions(earlier: Star, later: Star) -> DataFrame:
+    """Per group of marts 1 to 5, its figure in two states of a star and the ``revision`` from one to the other."""
+    figures = _side_by_side(earlier_measure=(earlier, MARTS), later_measure=(later, MARTS))
+    return figures.withColumn("revision", F.col("later_measure") - F.col("earlier_measure"))
 
 
 def overnight_bias(star: Star) -> DataFrame:

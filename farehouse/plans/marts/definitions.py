@@ -13,6 +13,11 @@ from farehouse.plans.star.model import DATE, DROPOFF_ZONE, PAYMENT, PICKUP_ZONE,
 from farehouse.plans.star.store import Star
 
 
+def has_duration() -> Column:
+    """True for a fact row whose trip took time."""
+    return F.col("durata_viaggio_minuti") > 0
+
+
 class Level(NamedTuple):
     """A dimension column to group by, and the type in which the mart shows it."""
 
@@ -60,24 +65,32 @@ class Mart:
     needs_duration: bool = False
     is_sorted: bool = False
 
+    @property
+    def dimensions(self) -> tuple[Dimension, ...]:
+        """The dimensions that the mart groups by."""
+        return tuple(dict.fromkeys(level.dimension for level in self.groups.values()))
+
+    def parts(self) -> dict[str, Column]:
+        """The aggregates over fact rows that the measures are made of."""
+        return {name: part for measure in self.measures.values() for name, part in measure.parts().items()}
+
     def query(self, star: Star) -> DataFrame:
         """The mart over a star, in no particular order.
 
         The fact is aggregated by its integer ids first and only those subtotals meet the dimensions. So no trip is
         joined or shuffled, and it does not matter how frequent an id or how large a dimension is.
         """
-        rows = star.fact()
-        if self.needs_duration:
-            rows = rows.where(F.col("durata_viaggio_minuti") > 0)
-        levels: dict[Dimension, dict[str, str]] = {}
-        for name, level in self.groups.items():
-            levels.setdefault(level.dimension, {})[name] = level.column
-        parts = {name: part for measure in self.measures.values() for name, part in measure.parts().items()}
-        rows = rows.groupBy(*(each.foreign_key for each in levels)).agg(*(p.alias(name) for name, p in parts.items()))
-        for dimension, columns in levels.items():
-            rows = star.label(rows, dimension, "left" if self.keeps_unmatched else "inner", **columns)
+        fact = star.fact().where(has_duration()) if self.needs_duration else star.fact()
+        parts = (part.alias(name) for name, part in self.parts().items())
+        return self.from_subtotals(star, fact.groupBy(*(each.foreign_key for each in self.dimensions)).agg(*parts))
+
+    def from_subtotals(self, star: Star, subtotals: DataFrame) -> DataFrame:
+        """Label rows that hold the mart's dimension ids and :meth:`parts`, and add them up to the mart."""
+        for dimension in self.dimensions:
+            columns = {name: level.column for name, level in self.groups.items() if level.dimension is dimension}
+            subtotals = star.label(subtotals, dimension, "left" if self.keeps_unmatched else "inner", **columns)
         groups = (F.col(name).cast(level.shown_as).alias(name) for name, level in self.groups.items())
-        return rows.groupBy(*groups).agg(*(measure.result().alias(name) for name, measure in self.measures.items()))
+        return subtotals.groupBy(*groups).agg(*(each.result().alias(name) for name, each in self.measures.items()))
 
 
 MONTH = Level(DATE, "nome_mese")

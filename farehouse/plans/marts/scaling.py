@@ -48,11 +48,11 @@ def measure_scaling(star: Star, marts: Sequence[Mart], folder: str, max_workers:
     spark = star.spark
     cores_per_worker = max(1, spark.sparkContext.defaultParallelism // max_workers)
     for mart in marts:
-        attempt(mart, partial(_compute, star, mart))
+        attempt(mart, partial(_compute, star))
     lines, measurements = [], []
     for workers in range(1, max_workers + 1):
         throttled = _ThrottledStar(spark, star.loads, workers * cores_per_worker)
-        runs = [attempt(mart, partial(_compute, throttled, mart)) for mart in marts]
+        runs = [attempt(mart, partial(_compute, throttled)) for mart in marts]
         lines.append([workers, *(run.timing for run in runs)])
         measurements += [
             (workers, throttled.task_slots, run.mart.name, run.seconds, FAILED if run.error else "OK") for run in runs

@@ -1,4 +1,4 @@
-"""Checks on the money: totals that do not add up, and refunds without a charge."""
+"""Checks on the money: totals that do not add up, refunds without a charge, and revenue that is counted twice."""
 
 from __future__ import annotations
 
@@ -55,6 +55,39 @@ def net_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_revenue(trips: DataFrame) -> DataFrame:
+    """Per month, split the rows with a finite total, and their sum, into current trips, superseded rows and refunds.
+
+    Of a trip's charges the one received last is current, the greatest on a tie; its copies and earlier amounts are
+    superseded. The marts count all three kinds, so ``superseded_amount`` is what they overstate.
+    """
+    total = F.col("total_amount")
+    is_refund = total < 0
+    per_trip = (
+        trips.where(is_finite(total))
+        .groupBy(*IDENTITY)
+        .agg(
+            F.count("*").alias("all_rows"),
+            F.sum(total).alias("all_amount"),
+            F.count_if(is_refund).alias("refund_rows"),
+            F.sum(F.least(total, F.lit(0.0))).alias("refund_amount"),
+            F.sum(F.greatest(total, F.lit(0.0))).alias("charged"),
+            F.max(F.when(~is_refund, F.struct("received_at", total)))["total_amount"].alias("current"),
+        )
+    )
+    current = F.coalesce("current", F.lit(0.0))
+    return per_trip.groupBy(trip_month()).agg(
+        F.sum("all_rows").alias("all_rows"),
+        F.count("current").alias("current_trips"),
+        (F.sum("all_rows") - F.count("current") - F.sum("refund_rows")).alias("superseded_rows"),
+        F.sum("refund_rows").alias("refund_rows"),
+        F.sum("all_amount").alias("all_amount"),
+        F.sum(current).alias("current_amount"),
+        F.sum(F.col("charged") - current).alias("superseded_amount"),
+        F.sum("refund_amount").alias("refund_amount"),
+    )
+
+
 def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how often, and by how much, each vendor's totals differ from the sum of their components."""
     return total_mismatches(read_trips(spark, data_dir))
@@ -63,3 +96,8 @@ def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_netting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set refunds off against the charges that they reverse, and show the refunds that reverse nothing."""
     return net_refunds(read_trips(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how much of the marts' revenue is current, how much is superseded, and how much is refunded."""
+    return reconcile_revenue(read_trips(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,28 @@ from farehouse.sources.tables import read_trips
 from farehouse.sources.workspace import new_folder, store_table
 
 
+def _spellings(prepared: DataFrame, dimensions: Sequence[Dimension], columnar: bool) -> DataFrame:
+    """Each dimension's distinct combinations of key and attributes, tagged with the name of the ``dimension``."""
+    if columnar:
+        return union_all(
+            prepared.select(*each.columns.values()).distinct().withColumn("dimension", F.lit(each.name))
+            for each in dimensions
+        )
+    sets = {each.name: list(each.columns.values()) for each in dimensions}
+    owner = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in sets.items()))
+    return prepared.groupingSets(list(sets.values()), *chain(*sets.values())).agg(owner.alias("dimension"))
+
+
 def find_members(
-    prepared: DataFrame, dimensions: Sequence[Dimension], stored: Mapping[Dimension, DataFrame] | None = None
+    prepared: DataFrame,
+    dimensions: Sequence[Dimension],
+    stored: Mapping[Dimension, DataFrame] | None = None,
+    columnar: bool = True,
 ) -> DataFrame:
-    """The members of several dimensions as one wide table, from one pass over the trips.
+    """The members of several dimensions as one wide table.
+
+    No two dimensions share a trip column. From a ``columnar`` source each therefore scans its own few columns; any
+    other source, such as CSV, is scanned once for all of them.
 
     Members of the ``stored`` tables are merged in. Where rows disagree on an attribute, the least value wins, so
     the outcome does not depend on the order of rows or deliveries. Should two keys ever hash to one id, the job
@@ -25,20 +44,17 @@ def find_members(
     """
     keys = [source for each in dimensions for source in each.key.values()]
     attributes = [source for each in dimensions for source in each.attributes.values()]
-    owner = F.coalesce(*(F.when(F.grouping(next(iter(each.key.values()))) == 0, each.name) for each in dimensions))
-    sets = [list(each.columns.values()) for each in dimensions]
-    seen = prepared.groupingSets(sets, *keys, *attributes).agg(owner.alias("dimension"))
     known = (
         table.select(*each.columns).toDF(*each.columns.values()).withColumn("dimension", F.lit(each.name))
         for each, table in (stored or {}).items()
     )
     member_id = F.coalesce(*(F.when(F.col("dimension") == each.name, each.member_id()) for each in dimensions))
     members = (
-        union_all([seen, *known])
+        union_all([_spellings(prepared, dimensions, columnar), *known])
         .withColumn("id", member_id)
         .repartition("dimension", "id")
         .groupBy("dimension", "id", *keys)
-        .agg(F.lit(1).alias("one"), *(F.min(name).alias(name) for name in attributes))
+        .agg(F.count("*").alias("spellings"), *(F.min(name).alias(name) for name in attributes))
         .withColumn("keys_with_id", F.count("*").over(Window.partitionBy("dimension", "id")))
     )
     collision = F.raise_error(F.format_string("Two members of %s have the id %d.", "dimension", "id"))

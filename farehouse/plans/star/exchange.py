@@ -35,16 +35,22 @@ def _feather_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.feather"
 
 
+def write_star(star: Star, folder: str) -> None:
+    """Write the nine tables as ``<folder>/<table>.feather``."""
+    tables = star.tables().items()
+    run_together(star.spark, (partial(write_feather, table, _feather_path(folder, name)) for name, table in tables))
+
+
 def export_star(star: Star, folder: str) -> DataFrame:
-    """Write the nine tables as ``<folder>/<table>.feather``, read them back, and return per table how they compare."""
+    """Write the nine tables as Feather files, read them back, and return per table how they compare."""
 
-    def export(name: str, table: DataFrame) -> tuple:
-        path = _feather_path(folder, name)
-        write_feather(table, path)
-        stored, exported = _content(table), _content(read_feather(star.spark, path, table.schema))
+    def compare(name: str, table: DataFrame) -> tuple:
+        stored = _content(table)
+        exported = _content(read_feather(star.spark, _feather_path(folder, name), table.schema))
         return name, stored.rows, exported.rows, stored == exported
 
-    receipt = run_together(star.spark, (partial(export, *named) for named in star.tables().items()))
+    write_star(star, folder)
+    receipt = run_together(star.spark, (partial(compare, *named) for named in star.tables().items()))
     return small_table(star.spark, receipt, _RECEIPT)
 
 

@@ -2,12 +2,13 @@
 
 The first load puts the nine Parquet tables straight into the star's folder. Each later delivery gets a folder under
 ``deliveries/`` with its own fact rows and a new edition of the eight small dimensions. A load becomes visible in
-one step, when it enters the journal, so a reader never meets a fact row whose member is missing. Compaction folds
-all loads into one such folder.
+one step, when it enters the journal, so a reader never meets a fact row whose member is missing. Its journal entry
+notes the lowest trip id that is still free.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from farehouse.plans.star.dimensions import dimension_table, find_members
 from farehouse.plans.star.model import (
-    DATE,
     DIMENSIONS,
     DROPOFF_TIME,
     DROPOFF_ZONE,
@@ -38,10 +38,13 @@ from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_trips, table_path
 from farehouse.sources.workspace import application_folder, files_version, materialize, new_folder
 
-_BUILDING = Lock()
+FULL_BUILD = "full build"
+
+# The journal step of a load that takes the place of all deliveries since the last such step.
+COMPACTION = "(compaction)"
 
-# The journal step of a load that holds all earlier ones.
-_COMPACTION = "(compaction)"
+_BUILDING = Lock()
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -52,18 +55,23 @@ class Star:
     loads: tuple[str, ...]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Star:
-        """Open the star at ``path``. Nine tables that another tool wrote, without a journal, count as one load."""
+    def open(cls, spark: SparkSession, path: str, as_of: str | None = None) -> Star:
+        """Open the star at ``path`` as it is now, or as it was right after the delivery named ``as_of``.
+
+        Nine tables that another tool wrote, without a journal, count as one load.
+        """
         journal = Journal(spark, path)
         foreign = journal.next_number == 0 and FACT in Folder(spark, path).names()
         if not journal.entries and not foreign:
             raise FileNotFoundError(f"There is no finished star at {path}.")
-        loads = [str(path)]
-        for entry in journal.entries[1:]:
-            if entry.step == _COMPACTION:
-                loads.clear()
-            loads.append(_delivery_folder(path, entry.number))
-        return cls(spark, tuple(loads))
+        compacted, recent = [], [str(path)]
+        for entry in (journal.entries_until(as_of) if as_of else journal.entries)[1:]:
+            if entry.step == COMPACTION:
+                compacted.append(load_folder(path, entry.number))
+                recent.clear()
+            else:
+                recent.append(load_folder(path, entry.number))
+        return cls(spark, (*compacted, *recent))
 
     def fact(self) -> DataFrame:
         """The fact rows of all loads."""
@@ -106,7 +114,8 @@ class Star:
         return rows.select(*TRIP_IDS, *labels, *MEASURES)
 
 
-def _delivery_folder(path: str, number: int) -> str:
+def load_folder(path: str, number: int) -> str:
+    """Where the load with this journal number lies, unless it is the star's first."""
     return f"{path}/deliveries/{number:06d}"
 
 
@@ -116,70 +125,56 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     run_together(spark, (partial(writer.parquet, path) for path, writer in writers.items()))
 
 
-def _write_load(trips: DataFrame, path: str, folder: str, earlier: Star | None, first_id: int) -> int:
+def _write_load(trips: DataFrame, path: str, folder: str, earlier: Star | None, first_id: int, columnar: bool) -> int:
     """Write one load of the star at ``path`` to ``folder``, and return the lowest trip id that is still free."""
     spark, prepared, written = trips.sparkSession, prepare(trips), Observation()
 
     def write_fact() -> None:
-        last_id = F.coalesce(F.max("id_corsa"), F.lit(first_id - 1)).alias("last_id")
-        write_tables(spark, {FACT: fact_rows(prepared, first_id).observe(written, last_id)}, folder)
+        figures = F.count("*").alias("trips"), F.coalesce(F.max("id_corsa") + 1, F.lit(first_id)).alias("free_id")
+        write_tables(spark, {FACT: fact_rows(prepared, first_id).observe(written, *figures)}, folder)
 
     def write_dimensions() -> None:
         stored = {each: earlier.dimension(each) for each in DIMENSIONS} if earlier else None
-        members = materialize(find_members(prepared, DIMENSIONS, stored), "members", owner=str(path))
+        members = materialize(find_members(prepared, DIMENSIONS, stored, columnar), "members", owner=str(path))
         write_tables(spark, {each.name: dimension_table(members, each) for each in DIMENSIONS}, folder)
 
-    run_together(spark, (write_dimensions, write_fact))
-    return written.get["last_id"] + 1
+    run_together(spark, (write_fact, write_dimensions))
+    _log.info("Wrote %d trips to %s", written.get["trips"], folder)
+    return written.get["free_id"]
 
 
-def build_star(trips: DataFrame, path: str, delivery: str = "full build") -> Star:
+def build_star(trips: DataFrame, path: str, delivery: str = FULL_BUILD, columnar: bool = True) -> Star:
     """Replace the star at ``path`` with one built from hand-off trips.
 
-    The trips are read twice, side by side: once for the fact and once for the members of all eight dimensions.
-    Only distinct members are shuffled, never trips.
+    The fact and the dimensions are made side by side. Only distinct members are shuffled, never trips. Pass
+    ``columnar=False`` if reading one column of ``trips`` costs about as much as reading all, as it does with CSV.
     """
     journal = Journal(trips.sparkSession, path)
     journal.restart()
-    journal.record(delivery, str(_write_load(trips, path, path, earlier=None, first_id=0)))
+    journal.record(delivery, str(_write_load(trips, path, path, earlier=None, first_id=0, columnar=columnar)))
     return Star.open(trips.sparkSession, path)
 
 
-def add_delivery(trips: DataFrame, path: str, delivery: str) -> Star:
+def add_delivery(trips: DataFrame, path: str, delivery: str, columnar: bool = True) -> Star:
     """Add hand-off trips to the star at ``path``, which may be empty, unless a delivery of this name is in it.
 
     Earlier fact rows are neither read nor rewritten. A load that stopped midway can be run again.
     """
+    if delivery in ("", COMPACTION):
+        raise ValueError(f"A delivery cannot be named {delivery!r}.")
     spark = trips.sparkSession
     try:
         star = Star.open(spark, path)
     except FileNotFoundError:
-        return build_star(trips, path, delivery)
+        return build_star(trips, path, delivery, columnar)
     journal = Journal(spark, path)
     if not journal.entries:
         raise ValueError(f"The star at {path} has another tool's ids; rebuild it before adding deliveries.")
     if delivery in journal:
+        _log.info("The star at %s already holds the delivery %r", path, delivery)
         return star
-    folder = _delivery_folder(path, journal.next_number)
-    journal.record(delivery, str(_write_load(trips, path, folder, star, first_id=int(journal.entries[-1].note))))
-    return Star.open(spark, path)
-
-
-def compact_star(spark: SparkSession, path: str) -> Star:
-    """Fold all loads of the star at ``path`` into one whose fact is ordered by date. No row or id changes.
-
-    A stream leaves a folder of small files per micro-batch; afterwards a scan opens few files, and a filter on
-    ``id_data`` skips most of those. Deliveries stay known by name. The old loads remain for readers that have them
-    open: once those are done, every load that the returned star does not list can be removed.
-    """
-    star, journal = Star.open(spark, path), Journal(spark, path)
-    if len(star.loads) == 1:
-        return star
-    # The trip id lets a very busy date span several files.
-    order = (DATE.foreign_key, "id_corsa")
-    by_date = star.fact().repartitionByRange(*order).sortWithinPartitions(*order)
-    write_tables(spark, {**star.tables(), FACT: by_date}, _delivery_folder(path, journal.next_number))
-    journal.record(_COMPACTION, journal.entries[-1].note)
+    folder, first_id = load_folder(path, journal.next_number), int(journal.entries[-1].note)
+    journal.record(delivery, str(_write_load(trips, path, folder, star, first_id, columnar)))
     return Star.open(spark, path)
 
 

@@ -7,29 +7,32 @@ version starts from the beginning.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.projection import spread
 from farehouse.plans.etl.cleaning import clean_feeds
-from farehouse.plans.etl.csv_files import clean_feed_lines, quarantine_lines
+from farehouse.plans.etl.csv_files import clean_and_quarantine, clean_feed_files
 from farehouse.plans.marts.batch import run_marts, stored_mart_path
 from farehouse.plans.marts.definitions import MARTS
 from farehouse.plans.star.store import Star, build_star
-from farehouse.sources.feed_csv import read_csv_lines
 from farehouse.sources.handoff_csv import CLEAN, read_handoff, sink_path, write_routed
 from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_feed_lines, read_feeds, table_path
 from farehouse.sources.workspace import files_version, new_folder
 
+_log = logging.getLogger(__name__)
 
-def _load(spark: SparkSession, folder: str, input_version: str, clean: Callable[[str], None]) -> DataFrame:
-    """Run the unfinished stages, of which ``clean`` writes the hand-off folder, and return mart 6."""
-    handoff, star, marts = (f"{folder}/{name}" for name in ("handoff", "star", "marts"))
+
+def _load(spark: SparkSession, folder: str, input_version: str, clean: Callable[[], object]) -> DataFrame:
+    """Run the unfinished stages, of which ``clean`` fills ``<folder>/handoff``, and return mart 6."""
+    star, marts = f"{folder}/star", f"{folder}/marts"
 
     def model() -> None:
-        build_star(read_handoff(spark, sink_path(handoff, CLEAN)), star)
+        build_star(read_handoff(spark, sink_path(f"{folder}/handoff", CLEAN)), star, columnar=False)
 
     def publish() -> None:
         for run in run_marts(spark, partial(Star.open, spark, star), list(MARTS.values()), marts):
@@ -39,44 +42,40 @@ def _load(spark: SparkSession, folder: str, input_version: str, clean: Callable[
     if f"input {input_version}" not in journal:
         journal.restart()
         journal.record(f"input {input_version}")
-    for name, stage in {"handoff": partial(clean, handoff), "star": model, "marts": publish}.items():
-        if name not in journal:
+    for name, stage in {"handoff": clean, "star": model, "marts": publish}.items():
+        if name in journal:
+            _log.info("Stage %s in %s is already finished", name, folder)
+        else:
+            _log.info("Running stage %s in %s", name, folder)
             stage()
             journal.record(name)
     return spark.read.parquet(stored_mart_path(marts, MARTS[6]))
 
 
-def _clean_lines(green: DataFrame, yellow: DataFrame, folder: str, handoff: str, wrap_midnight: bool = False) -> None:
-    quarantine_lines(green, yellow, f"{folder}/quarantine")
-    write_routed(clean_feed_lines(green, yellow, wrap_midnight), handoff)
-
-
 def load_warehouse(green: DataFrame, yellow: DataFrame, folder: str, input_version: str) -> DataFrame:
     """Fill ``handoff/``, ``star/`` and ``marts/`` in ``folder`` from the typed feeds, and return mart 6."""
-    return _load(green.sparkSession, folder, input_version, partial(write_routed, clean_feeds(green, yellow)))
+    clean = partial(write_routed, clean_feeds(green, yellow), f"{folder}/handoff")
+    return _load(green.sparkSession, folder, input_version, clean)
 
 
 def load_warehouse_from_csv(
     spark: SparkSession, green_path: str, yellow_path: str, folder: str, wrap_midnight: bool = False
 ) -> DataFrame:
     """Like :func:`load_warehouse`, from the senders' CSV files. Malformed lines go to ``quarantine/``."""
-
-    def clean(handoff: str) -> None:
-        green, yellow = read_csv_lines(spark, green_path), read_csv_lines(spark, yellow_path)
-        _clean_lines(green, yellow, folder, handoff, wrap_midnight)
-
     version = files_version(spark, green_path, yellow_path) + (" wrapped" if wrap_midnight else "")
+    clean = partial(clean_feed_files, spark, green_path, yellow_path, folder, wrap_midnight)
     return _load(spark, folder, version, clean)
 
 
 def feeds_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both feeds, build the star and export all six marts. Give the same ``output_dir`` again to resume."""
     version = files_version(spark, table_path(data_dir, "green_trips"), table_path(data_dir, "yellow_trips"))
-    return load_warehouse(*read_feeds(spark, data_dir), output_dir or new_folder(spark, "warehouse"), version)
+    green, yellow = map(spread, read_feeds(spark, data_dir))
+    return load_warehouse(green, yellow, output_dir or new_folder(spark, "warehouse"), version)
 
 
 def feed_lines_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the feeds' raw CSV lines to all six marts, setting malformed lines aside, and return mart 6."""
     folder = output_dir or new_folder(spark, "warehouse")
     version = files_version(spark, table_path(data_dir, "green_lines"), table_path(data_dir, "yellow_lines"))
-    return _load(spark, folder, version, partial(_clean_lines, *read_feed_lines(spark, data_dir), folder))
+    return _load(spark, folder, version, partial(clean_and_quarantine, *read_feed_lines(spark, data_dir), folder))

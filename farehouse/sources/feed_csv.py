@@ -21,11 +21,14 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
-INTEGER_PATTERN = r"\A-?\d+\z"
+_INTEGER_PATTERN = r"\A-?\d+\z"
 DECIMAL_PATTERN = r"\A-?(?:\d++\.?\d*+|\.\d++)\z"
-_DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TRUE_PATTERN = r"(?i)\A(?:Y|YES|TRUE|1)\z"
 
+# The types whose fields can be invalid: the mark that may group their digits, and what must remain without it.
+_FORMATS = {BIGINT: (".", _INTEGER_PATTERN), DOUBLE: (",", DECIMAL_PATTERN), DATE: ("", DATE_PATTERN)}
+
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Drop header lines and add ``fields``, which is null if the quoting is broken or the field count is wrong.
@@ -40,27 +43,16 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return split.withColumn("fields", F.when(F.size("fields") == len(feed.schema), F.col("fields")))
 
 
-def parse_date(text: Column) -> Column:
-    """A real date written as ``yyyy-MM-dd``, otherwise null."""
-    return F.when(text.rlike(_DATE_PATTERN), text.try_cast(DATE))
-
-
-def _parse_number(text: Column, group_mark: str, pattern: str, data_type: DataType) -> Column:
-    digits = F.replace(text, F.lit(group_mark))
-    return F.when(digits.rlike(pattern), digits.try_cast(data_type))
-
-
-def _parse_field(text: Column, data_type: DataType) -> Column:
-    """The field's typed value; null if it is empty or invalid."""
-    if data_type == BIGINT:
-        return _parse_number(text, ".", INTEGER_PATTERN, data_type)
-    if data_type == DOUBLE:
-        return _parse_number(text, ",", DECIMAL_PATTERN, data_type)
-    if data_type == DATE:
-        return parse_date(text)
+def _typed_value(position: int, data_type: DataType) -> Column:
+    """One field's value; null if it is empty or invalid."""
+    text = f"get(fields, {position})"
+    if data_type in _FORMATS:
+        group_mark, pattern = _FORMATS[data_type]
+        bare = f"replace({text}, '{group_mark}')"
+        return F.expr(f"if({bare} RLIKE r'{pattern}', try_cast({bare} AS {data_type.simpleString()}), NULL)")
     if data_type == FLAG:
-        return F.when(text != "", text.rlike(_TRUE_PATTERN))
-    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+        return F.expr(f"nullif({text}, '') RLIKE r'{_TRUE_PATTERN}'")
+    return F.expr(f"""replace(nullif({text}, ''), '""', '"')""")
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -69,10 +61,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     ``reason`` is null for a well-formed line, ``shape`` for broken quoting or a wrong field count, and ``value`` for
     an invalid number or date; ``bad_field`` then names the first invalid field.
     """
-    texts = {field.name: F.get("fields", position) for position, field in enumerate(feed.schema)}
-    values = {field.name: _parse_field(texts[field.name], field.dataType) for field in feed.schema}
-    fallible = [field.name for field in feed.schema if field.dataType in (BIGINT, DOUBLE, DATE)]
-    bad_field = F.coalesce(*(F.when(F.isnull(name) & (texts[name] != ""), name) for name in fallible))
+    values = {field.name: _typed_value(position, field.dataType) for position, field in enumerate(feed.schema)}
+    faults = (
+        f"WHEN {field.name} IS NULL AND get(fields, {position}) != '' THEN '{field.name}'"
+        for position, field in enumerate(feed.schema)
+        if field.dataType in _FORMATS
+    )
+    bad_field = F.expr(f"CASE {' '.join(faults)} END")
     reason = F.when(F.isnull("fields"), "shape").when(F.isnotnull("bad_field"), "value")
     checked = computed_once(computed_once(split_lines(lines, feed), **values), bad_field=bad_field)
     return computed_once(checked, reason=reason).drop("fields")

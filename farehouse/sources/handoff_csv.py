@@ -75,9 +75,22 @@ def write_routed(trips: DataFrame, folder: str) -> None:
             write_handoff(trips.where(F.lit(False)), sink_path(folder, sink))
 
 
-def read_handoff(spark: SparkSession, path: str, schema: StructType = HANDOFF) -> DataFrame:
-    """Read hand-off files. Fields are taken by position, and a damaged record fails the job instead of vanishing."""
-    return spark.read.schema(schema).options(header=True, escape='"', multiLine=True, mode="FAILFAST").csv(path)
+def read_handoff(spark: SparkSession, path: str, schema: StructType = HANDOFF, multi_line: bool = True) -> DataFrame:
+    """Read hand-off files. Fields are taken by position, and a damaged record fails the job instead of vanishing.
+
+    With ``multi_line`` a field may hold line breaks, but each file is read by one task.
+    """
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, mode="FAILFAST").csv(path)
+
+
+def read_large_handoff(spark: SparkSession, path: str) -> DataFrame:
+    """Read hand-off files of any size, such as the single file that another tool writes.
+
+    A record goes on in the next line exactly if its line has an odd number of quotes. If a pass over the lines finds
+    none, the files can be split over many tasks.
+    """
+    continued = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return read_handoff(spark, path, multi_line=not continued.isEmpty())
 
 
 def read_handoff_records(spark: SparkSession, path: str) -> DataFrame:

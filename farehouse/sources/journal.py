@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 from farehouse.sources.files import Folder
 
-_RESTART = ""
+# The nameless step voids all steps from a given number on.
+_UNDO = ""
 
 
 class Entry(NamedTuple):
-    """A finished step. Numbers rise and are never used again, not even after a restart."""
+    """A finished step. Numbers rise and are never used again, not even those of steps that were undone."""
 
     number: int
     step: str
@@ -39,15 +40,25 @@ class Journal:
     def __contains__(self, step: str) -> bool:
         return any(entry.step == step for entry in self.entries)
 
+    def entries_until(self, step: str) -> list[Entry]:
+        """The finished steps up to and including the named one."""
+        if step not in self:
+            raise ValueError(f"{step!r} is not in the journal at {self._folder.uri}.")
+        return self.entries[: [entry.step for entry in self.entries].index(step) + 1]
+
     def record(self, step: str, note: str = "") -> None:
         """Mark a step as finished."""
-        if step == _RESTART:
+        if step == _UNDO:
             raise ValueError("A step needs a name.")
         self._append(step, note)
 
     def restart(self) -> None:
         """Declare all earlier steps void, because their output is about to be replaced."""
-        self._append(_RESTART, "restart")
+        self._append(_UNDO, "0")
+
+    def undo_after(self, entry: Entry) -> None:
+        """Declare the steps after ``entry`` void, so that they can be done anew."""
+        self._append(_UNDO, str(entry.number + 1))
 
     def _append(self, step: str, note: str) -> None:
         entry = Entry(self.next_number, step, note)
@@ -56,7 +67,7 @@ class Journal:
 
     def _take(self, entry: Entry) -> None:
         self.next_number = entry.number + 1
-        if entry.step == _RESTART:
-            self.entries.clear()
+        if entry.step == _UNDO:
+            self.entries = [kept for kept in self.entries if kept.number < int(entry.note)]
         else:
             self.entries.append(entry)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.sources.schemas import GREEN, HANDOFF, LINES, TIMESTAMP, YELLOW, ZONES, schema_of
+from farehouse.operators.projection import spread
+from farehouse.sources.schemas import GREEN, HANDOFF, LINES, TIMESTAMP, YELLOW, ZONES, Feed, schema_of
 
 TABLES = {
     "green_trips": schema_of(*GREEN.schema, received_at=TIMESTAMP),
@@ -39,9 +40,14 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips")
 
 
+def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The lines of one feed's CSV files, spread out because parsing them costs far more than reading them."""
+    return spread(read_table(spark, data_dir, f"{feed.name}_lines"))
+
+
 def read_feed_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lines of the green and of the yellow feed's CSV files."""
-    return read_table(spark, data_dir, "green_lines"), read_table(spark, data_dir, "yellow_lines")
+    return read_lines(spark, data_dir, GREEN), read_lines(spark, data_dir, YELLOW)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

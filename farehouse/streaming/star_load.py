@@ -16,7 +16,7 @@ def start_star_load(trips: DataFrame, path: str, every: str | None = None) -> St
     """Add each micro-batch to the star at ``path`` as a delivery: its new members and facts appear together."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        add_delivery(batch, path, delivery_name(batch_id))
+        add_delivery(batch, path, delivery_name(batch_id), columnar=False)
 
     return start_batches(trips, load, path, every)
 

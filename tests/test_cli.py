@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -38,12 +39,51 @@ def test_load_from_csv_files_and_query_the_star(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/answer").first()[0] > 0
 
 
+def test_the_stages_can_be_run_one_by_one(spark, tiny_dir, tmp_path, capsys):
+    green, yellow = (write_feed_files(tiny_dir, feed, tmp_path / feed) for feed in ("green", "yellow"))
+    star = f"{tmp_path}/star"
+    main(["clean", green, yellow, str(tmp_path)])
+    main(["build-star", f"{tmp_path}/handoff/sink=clean", star])
+    main(["add-delivery", f"{tmp_path}/handoff/sink=reject", star, "rejects by mistake"])
+    capsys.readouterr()
+    main(["deliveries", star])
+    assert capsys.readouterr().out.splitlines() == ["full build", "rejects by mistake"]
+
+    main(["roll-back", star, "full build"])
+    main(["audit", star, "--save", f"{tmp_path}/audit"])
+    clean_lines = stated("etl_csv_files", tiny_dir)["sink"].to_pylist().count("clean")
+    audit = spark.read.parquet(f"{tmp_path}/audit")
+    assert set(rows_of(audit.selectExpr("matched_trips + null_key_trips"))) == {(clean_lines,)}
+
+    main(["marts", star, f"{tmp_path}/marts", "--only", "6"])
+    mart = spark.read.parquet(f"{tmp_path}/marts/tables/DataMart_6")
+    assert_same_table(mart, stated("feed_lines_to_marts", tiny_dir))
+
+
+def test_failed_marts_fail_the_command(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["marts", f"{tmp_path}/no_star", str(tmp_path), "--left", "--only", "2", "1"])
+    assert capsys.readouterr().out.splitlines() == ["DataMart_1 ERR", "DataMart_2 ERR"]
+
+
+def test_saving_a_result_never_replaces_what_is_there(spark, tiny_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(["run", "vendor_scorecard", tiny_dir, "--save", str(tmp_path)])
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_run_writes_the_jobs_files_and_prints_its_result(spark, tiny_dir, tmp_path, capsys):
     main(["run", "dim_pagamento", tiny_dir, "--output", str(tmp_path)])
     assert "id_pagamento" in capsys.readouterr().out
     assert file_stamps(tmp_path / "dim_pagamento")
 
 
+def test_a_cutoff_reaches_the_job(spark, tiny_dir, tmp_path):
+    main(["run", "zone_demand_forecast", tiny_dir, "--cutoff", "2022-03-07", "--save", f"{tmp_path}/forecast"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/forecast").selectExpr("min(forecast_date)")) == [(date(2022, 3, 7),)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -52,7 +92,13 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["no_such_job", "data"], ["trip_cube", "data", "--output", "out"], ["trip_cube", "data", "--conf", "no-value"]],
+    [
+        ["no_such_job", "data"],
+        ["trip_cube", "data", "--output", "out"],
+        ["trip_cube", "data", "--conf", "no-value"],
+        ["trip_cube", "data", "--cutoff", "2022-01-01"],
+        ["fact_month_reload", "data", "--cutoff", "2022-01-01", "--cutoff", "2022-02-01"],
+    ],
 )
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -11,9 +11,9 @@ import pytest
 from farehouse import jobs
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.sources.feed_csv import accepted_records, read_csv_lines
-from farehouse.sources.handoff_csv import SINKS, read_handoff, sink_path
+from farehouse.sources.handoff_csv import SINKS, read_handoff, read_large_handoff, sink_path, write_handoff
 from farehouse.sources.schemas import GREEN, HANDOFF, ROUTED, YELLOW
-from tests.made_up import feed_row, frame, write_tables
+from tests.made_up import feed_row, frame, trip, write_tables
 from tests.support import assert_same_table, rows_of, run_sql, settings
 
 HEADER = ",".join(HANDOFF.names)
@@ -115,6 +115,16 @@ def test_real_files_get_true_line_numbers_although_they_are_split(spark, tiny_di
         assert_same_table(accepted_records(read, GREEN).drop("line_id"), expected)
 
 
+@pytest.mark.parametrize(("zone", "is_split"), [('Pier "9", East', True), ("Two\r\nlines", False), ("Return\r", False)])
+def test_one_large_handoff_file_is_split_unless_a_field_spans_lines(spark, tmp_path, zone, is_split):
+    trips = frame(spark, [trip(vendorid=n) for n in range(200)] + [trip(pu_zone=zone)]).drop("received_at")
+    write_handoff(trips.coalesce(1), str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+        read = read_large_handoff(spark, str(tmp_path))
+        assert (read.rdd.getNumPartitions() > 1) == is_split
+        assert_same_table(read, trips)
+
+
 def test_a_damaged_handoff_file_stops_the_job(spark, tmp_path):
     # A made-up record that breaks off after its third field.
     (tmp_path / "cut.csv").write_text(f"{HEADER}\r\nN,1,2.5")

@@ -10,8 +10,9 @@ from farehouse import jobs
 from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
 from farehouse.plans.incremental.month_reload import reload_months, trips_by_month
 from farehouse.plans.incremental.restatements import current_trips, upsert_trips
-from farehouse.plans.star.model import DATE, DIMENSIONS, TRIP_IDS
-from farehouse.plans.star.store import Star, add_delivery, compact_star, current_star
+from farehouse.plans.star.model import DATE, DIMENSIONS, TRIP_IDS, VENDOR
+from farehouse.plans.star.store import Star, add_delivery, current_star
+from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back
 from farehouse.sources import stores
 from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_trips
@@ -68,6 +69,42 @@ def test_compaction_keeps_every_row_and_id_and_still_knows_its_deliveries(spark,
     assert add_delivery(frame(spark, [trip()]), path, "c").fact().select("id_corsa").distinct().count() == 7
 
 
+def deliver_vendors(spark, path: str, *codes: int) -> Star:
+    """Add one delivery per vendor code, named after it and holding one trip."""
+    return [add_delivery(frame(spark, [trip(vendorid=code)]), path, str(code)) for code in codes][-1]
+
+
+def vendors_in(star: Star) -> list[int]:
+    """The vendor codes of a star's trips, which must also be the members of its vendor dimension."""
+    codes = sorted(rows_of(star.label(star.fact(), VENDOR, code="vendor_code").select("code")))
+    assert codes == sorted(rows_of(star.dimension(VENDOR).select("vendor_code")))
+    return [code for (code,) in codes]
+
+
+def test_a_second_compaction_rewrites_only_the_deliveries_since_the_first(spark, tmp_path):
+    path = str(tmp_path)
+    deliver_vendors(spark, path, 1, 2)
+    (first,) = compact_star(spark, path).loads
+    files = file_stamps(first)
+    deliver_vendors(spark, path, 3, 4)
+    star = compact_star(spark, path)
+    assert len(star.loads) == 2 and star.loads[0] == first and file_stamps(first) == files
+    assert vendors_in(star) == [1, 2, 3, 4]
+    assert vendors_in(Star.open(spark, path, as_of="3")) == [1, 2, 3]
+    assert deliveries_of(spark, path) == ["1", "2", "3", "4"]
+
+
+def test_a_rolled_back_delivery_leaves_no_trace_and_can_be_sent_again(spark, tmp_path):
+    path = str(tmp_path)
+    spoiled = deliver_vendors(spark, path, 1, 2)
+    compact_star(spark, path)
+    with pytest.raises(ValueError, match="not in the journal"):
+        roll_back(spark, path, "never sent")
+    assert vendors_in(roll_back(spark, path, "1")) == [1]
+    assert vendors_in(add_delivery(frame(spark, [trip(vendorid=20)]), path, "2")) == [1, 20]
+    assert vendors_in(spoiled) == [1, 2]
+
+
 def test_a_reload_leaves_other_months_alone_and_repairs_a_broken_swap(spark, tmp_path):
     store = trips_by_month(spark, str(tmp_path))
     early = frame(spark, [trip(trip_date=day) for day in (date(2021, 1, 5), date(2021, 2, 5), None)])

@@ -11,12 +11,14 @@ import pytest
 
 from farehouse import jobs
 from farehouse.plans.marts.batch import run_marts, stack_results
-from farehouse.plans.marts.definitions import MARTS, Mean
+from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mean
 from farehouse.plans.marts.scaling import measure_scaling
-from farehouse.plans.star.store import Star, current_star
+from farehouse.plans.marts.summaries import from_summaries, summarise
+from farehouse.plans.star.store import Star, add_delivery, build_star, current_star
 from farehouse.sources.journal import Journal
 from farehouse.sources.schemas import GREEN
-from tests.made_up import feed_row, land_file, write_tables
+from farehouse.sources.tables import read_trips
+from tests.made_up import feed_row, frame, land_file, trip, write_tables
 from tests.support import assert_same_table, file_stamps, rows_of, stated, stop_at
 
 BROKEN_MART = replace(MARTS[2], measures={"media_importo": Mean("no_such_column")})
@@ -68,6 +70,27 @@ def test_the_batch_leaves_the_star_open_to_sql(spark, tiny_dir):
     assert_same_table(by_month, stated("dm1_trips_per_month", tiny_dir))
 
 
+def test_summaries_answer_every_mart_as_the_fact_does(spark, awkward_dir, tmp_path):
+    star = build_star(read_trips(spark, awkward_dir), str(tmp_path))
+    summarise(star)
+    for mart in (*MARTS.values(), *LEFT_MARTS.values()):
+        assert_same_table(from_summaries(star, mart), mart.query(star))
+
+
+def test_an_incremental_run_summarises_only_new_loads_and_follows_changed_members(spark, tmp_path):
+    def trips_per_month(star: Star) -> list[tuple]:
+        (run,) = run_marts(spark, lambda: star, [MARTS[1]], f"{tmp_path}/marts", incremental=True)
+        return rows_of(run.result())
+
+    path = f"{tmp_path}/star"
+    march, february, may = (frame(spark, [trip(fiscalmonthname=name)]) for name in ("March", "February", "May"))
+    assert trips_per_month(build_star(march, path)) == [("March", 1)]
+    files = file_stamps(path)
+    assert trips_per_month(add_delivery(february, path, "same day, other month name")) == [("February", 2)]
+    assert files.items() < file_stamps(path).items()
+    assert trips_per_month(build_star(may, path)) == [("May", 1)]
+
+
 def test_scaling_report_has_a_line_per_worker_count(spark, tiny_dir, tmp_path):
     measured = rows_of(jobs.mart_scaling_benchmark(spark, tiny_dir, str(tmp_path)))
     assert len(measured) == 24 and all(seconds > 0 and status == "OK" for *_, seconds, status in measured)

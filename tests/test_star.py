@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse import jobs
 from farehouse.plans.star.audit import audit_star
-from farehouse.plans.star.dimensions import build_dimension
+from farehouse.plans.star.dimensions import build_dimension, find_members
 from farehouse.plans.star.model import DATE, DIMENSIONS, FACT, FACT_SCHEMA, TAXI, TRIP_IDS, VENDOR, prepare
 from farehouse.plans.star.store import Star, add_delivery, build_star, current_star
 from farehouse.sources.tables import read_trips
@@ -50,6 +50,11 @@ def test_single_dimension_has_unique_ids_whatever_the_row_order(spark, awkward_d
     assert_same_table(build_dimension(read_trips(spark, awkward_dir).repartition(7), dimension, str(tmp_path)), members)
 
 
+def test_one_pass_finds_the_same_members_as_a_scan_per_dimension(spark, awkward_dir):
+    trips = prepare(read_trips(spark, awkward_dir))
+    assert_same_table(find_members(trips, DIMENSIONS, columnar=False), find_members(trips, DIMENSIONS))
+
+
 def test_computed_ids_are_those_that_a_join_on_natural_keys_finds(spark, awkward_dir):
     star, joined = current_star(spark, awkward_dir), prepare(read_trips(spark, awkward_dir))
     for each in DIMENSIONS:

@@ -12,7 +12,9 @@ STATEMENTS = {
     **{name: name for name in jobs.__all__ if has_statement(name)},
     "stream_etl_routing": "etl_clean_trips",
     "star_incremental_load": "daily_totals",
+    "star_compaction": "daily_totals",
     "stream_star_load": "daily_totals",
+    "marts_after_each_delivery": "dm6_month_color_payment_zone",
 }
 
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.projection import small_table, union_all
-from farehouse.sources.schemas import BIGINT, DOUBLE, schema_of
+from farehouse.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from farehouse.sources.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 8
-_TRANSITIONS = schema_of(source=BIGINT, target=BIGINT, chance=DOUBLE)
+
+# The walk's states are the nodes, as text, and one more that no node can be mistaken for.
+_HUB = "hub"
+_TRANSITIONS = schema_of(state=TEXT, next_state=TEXT, chance=DOUBLE)
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -20,21 +23,27 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The walk's steps, with every jump led through one extra node, the hub, whose id is null.
+    """The walk's steps, with every jump led through the hub.
 
     That takes two rows per node instead of one per pair of nodes, and no sum over all nodes in each step.
     """
-    hub, jump = F.lit(None).cast(BIGINT), 1 - damping
+    state, hub, jump = F.col("node").cast(TEXT), F.lit(_HUB), 1 - damping
     follow = edges.join(nodes, F.col("source") == F.col("node"))
     parts = (
-        follow.select("source", "target", damping * F.col("weight") / F.col("outgoing")),
-        nodes.select("node", hub, F.when(F.col("outgoing") > 0, jump).otherwise(1.0)),
-        nodes.select(hub, "node", F.lit(damping / node_count)),
-        small_table(edges.sparkSession, [(None, None, jump)], _TRANSITIONS),
+        follow.select(state, F.col("target").cast(TEXT), damping * F.col("weight") / F.col("outgoing")),
+        nodes.select(state, hub, F.when(F.col("outgoing") > 0, jump).otherwise(1.0)),
+        nodes.select(hub, state, F.lit(damping / node_count)),
+        small_table(edges.sparkSession, [(_HUB, _HUB, jump)], _TRANSITIONS),
     )
     return union_all(part.toDF(*_TRANSITIONS.names) for part in parts)
 
 
+def _step(scores: DataFrame, transitions: DataFrame) -> DataFrame:
+    # Scores leave a step partitioned as the next join needs them, and all steps share one shuffle of the transitions.
+    arrivals = transitions.join(scores.hint("shuffle_hash"), "state").groupBy(F.col("next_state").alias("state"))
+    return arrivals.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node``, ``outgoing``, ``incoming`` and ``score`` for directed ``edges`` (``source``, ``target``, ``weight``).
 
@@ -45,22 +54,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     nodes, measured = materialize_measured(_degrees(edges), "nodes", count=F.count("*"))
     node_count = max(measured["count"], 1)
     transitions = materialize(_transitions(edges, nodes, node_count, damping), "transitions")
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    states = nodes.withColumn("state", F.col("node").cast(TEXT))
+    scores = states.select("state", F.lit(1 / node_count).alias("score"))
     while True:
         advanced = scores
         for _ in range(_STEPS_PER_CHECK):
-            advanced = (
-                transitions.join(advanced, F.col("source").eqNullSafe(F.col("node")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        compared = union_all([advanced, scores.select("node", F.col("score").alias("before"))]).groupBy("node")
+            advanced = _step(advanced, transitions)
+        compared = union_all([advanced, scores.select("state", F.col("score").alias("before"))]).groupBy("state")
         scores, measured = materialize_measured(
             compared.agg(F.sum("score").alias("score"), F.coalesce(F.sum("before"), F.lit(0.0)).alias("before")),
             "scores",
             change=F.sum(F.abs(F.col("score") - F.col("before"))),
-            outside_hub=F.sum(F.when(F.isnotnull("node"), F.col("score"))),
+            outside_hub=F.sum(F.when(F.col("state") != _HUB, F.col("score"))),
         )
         if (measured["change"] or 0.0) < tolerance:
             share = F.col("score") / F.lit(measured["outside_hub"])
-            return nodes.join(scores.select("node", share.alias("score")), "node")
+            return states.join(scores, "state").select(*nodes.columns, share.alias("score"))

@@ -80,12 +80,16 @@ class Mart:
         The fact is aggregated by its integer ids first and only those subtotals meet the dimensions. So no trip is
         joined or shuffled, and it does not matter how frequent an id or how large a dimension is.
         """
-        fact = star.fact().where(has_duration()) if self.needs_duration else star.fact()
+        return self.from_subtotals(star, self.subtotals(star.fact()))
+
+    def subtotals(self, fact: DataFrame) -> DataFrame:
+        """The mart's :meth:`parts` per combination of its dimension ids."""
+        rows = fact.where(has_duration()) if self.needs_duration else fact
         parts = (part.alias(name) for name, part in self.parts().items())
-        return self.from_subtotals(star, fact.groupBy(*(each.foreign_key for each in self.dimensions)).agg(*parts))
+        return rows.groupBy(*(each.foreign_key for each in self.dimensions)).agg(*parts)
 
     def from_subtotals(self, star: Star, subtotals: DataFrame) -> DataFrame:
-        """Label rows that hold the mart's dimension ids and :meth:`parts`, and add them up to the mart."""
+        """Label :meth:`subtotals`, or finer ones, with the star's members and add them up to the mart."""
         for dimension in self.dimensions:
             columns = {name: level.column for name, level in self.groups.items() if level.dimension is dimension}
             subtotals = star.label(subtotals, dimension, "left" if self.keeps_unmatched else "inner", **columns)

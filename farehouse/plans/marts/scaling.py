@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +21,9 @@ REPORT = "scaling_report.csv"
 _MEASUREMENTS = schema_of(workers=INT, task_slots=INT, mart=TEXT, seconds=DOUBLE, status=TEXT)
 
 
-@dataclass(frozen=True)
-class _ThrottledStar(Star):
-    """A star whose whole fact is scanned by no more than ``task_slots`` tasks."""
-
-    task_slots: int
-
-    def fact(self) -> DataFrame:
-        return super().fact().coalesce(self.task_slots)
-
-
-def _compute(star: Star, mart: Mart) -> DataFrame:
-    rows = mart.query(star)
+def _compute(star: Star, task_slots: int, mart: Mart) -> DataFrame:
+    """Compute a mart while no more than ``task_slots`` tasks scan the whole fact."""
+    rows = mart.from_subtotals(star, mart.subtotals(star.fact().coalesce(task_slots)))
     rows.write.format("noop").mode("overwrite").save()
     return rows
 
@@ -46,17 +36,15 @@ def measure_scaling(star: Star, marts: Sequence[Mart], folder: str, max_workers:
     first measurement does not pay for code generation.
     """
     spark = star.spark
-    cores_per_worker = max(1, spark.sparkContext.defaultParallelism // max_workers)
+    cores = spark.sparkContext.defaultParallelism
     for mart in marts:
-        attempt(mart, partial(_compute, star))
+        attempt(mart, partial(_compute, star, cores))
     lines, measurements = [], []
     for workers in range(1, max_workers + 1):
-        throttled = _ThrottledStar(spark, star.loads, workers * cores_per_worker)
-        runs = [attempt(mart, partial(_compute, throttled)) for mart in marts]
+        slots = workers * max(1, cores // max_workers)
+        runs = [attempt(mart, partial(_compute, star, slots)) for mart in marts]
         lines.append([workers, *(run.timing for run in runs)])
-        measurements += [
-            (workers, throttled.task_slots, run.mart.name, run.seconds, FAILED if run.error else "OK") for run in runs
-        ]
+        measurements += [(workers, slots, run.mart.name, run.seconds, FAILED if run.error else "OK") for run in runs]
     write_report(spark, folder, REPORT, ["Workers", *(mart.name for mart in marts)], lines)
     return small_table(spark, measurements, _MEASUREMENTS)
 

@@ -10,6 +10,7 @@ from farehouse.functions.trips import ROUTE, has_route, ride_seconds, trip_month
 from farehouse.operators.lookup import lookup
 from farehouse.operators.quantiles import cumulative_histogram, magnitude_block, quantiles
 from farehouse.sources.tables import read_trips
+from farehouse.sources.workspace import materialize
 
 # A fare is an outlier beyond this many interquartile ranges outside the quartiles, give or take rounding noise.
 FENCE_RANGES = 3
@@ -19,24 +20,26 @@ _NOISE = 1e-6
 def top_routes(trips: DataFrame, places: int = 10) -> DataFrame:
     """The busiest routes of each month, with their share of its trips; ties go to the lower location ids.
 
-    The month's total comes from a separate aggregate, so that Spark can cut the ranking to ``places`` rows per task
-    before it shuffles.
+    The month's total is joined on afterwards rather than taken in the window, so that Spark can cut the ranking to
+    ``places`` rows per task before it shuffles. Both come from stored subtotals, so the trips are scanned once.
     """
-    dated = trips.where(has_route() & F.isnotnull("trip_date"))
+    monthly = trips.where(has_route() & F.isnotnull("trip_date")).groupBy(trip_month(), *ROUTE)
+    routes = materialize(monthly.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")), "routes")
     busiest_first = Window.partitionBy("trip_month").orderBy(F.desc("trips"), *ROUTE)
-    share = F.col("trips") / F.col("count")
+    share = F.col("trips") / F.col("month_trips")
     return (
-        dated.groupBy(trip_month(), *ROUTE)
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-        .withColumn("place", F.row_number().over(busiest_first))
+        routes.withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= places)
-        .join(dated.groupBy(trip_month()).count(), "trip_month")
+        .join(routes.groupBy("trip_month").agg(F.sum("trips").alias("month_trips")), "trip_month")
         .select("trip_month", "place", *ROUTE, "trips", share.alias("month_share"), "revenue")
     )
 
 
 def duration_percentiles(trips: DataFrame) -> DataFrame:
-    """Per route, its trips of positive length and their exact median, 90th and 99th percentile of ride seconds."""
+    """Per route, its trips of positive length and their exact median, 90th and 99th percentile of ride seconds.
+
+    A ride's seconds are the difference of two clocks, so even the busiest route has only a day's worth of values.
+    """
     rides = trips.where(has_route()).select(*ROUTE, ride_seconds().alias("seconds")).where(F.col("seconds") > 0)
     percentiles = quantiles("seconds", {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99})
     histogram = cumulative_histogram(rides, ROUTE, "seconds")

@@ -36,6 +36,10 @@ def _job_options(args: Namespace) -> dict[str, object]:
         if "output_dir" not in accepted:
             raise ValueError(f"{args.job} writes no files of its own; keep its result with --save")
         options["output_dir"] = args.output
+    if args.every:
+        if "every" not in accepted or not args.output:
+            raise ValueError("--every needs a streaming job and an --output to keep its progress in")
+        options["every"] = args.every
     if args.cutoff:
         if "cutoffs" in accepted:
             options["cutoffs"] = args.cutoff
@@ -152,6 +156,7 @@ def _parser() -> ArgumentParser:
 
     run = add("run", _run, "job", "data_dir")
     run.add_argument("--output", help="folder for the files that the job writes")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, such as every '5 minutes'")
     run.add_argument(
         "--cutoff", type=date.fromisoformat, action="append", help="first day after a delivery or a training period"
     )

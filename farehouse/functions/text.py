@@ -18,10 +18,10 @@ def flag_text(flag: Column) -> Column:
 
 
 def csv_field(text: Column) -> Column:
-    """Text as one CSV field, quoted only if it holds a comma, quote or line break."""
+    """Text as one CSV field, quoted only if it holds a comma, quote or line break. Null is an empty field."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
 def spelling_key(text: Column) -> Column:

@@ -45,6 +45,7 @@ from farehouse.plans.models.tariff import fare_tariff_fit
 from farehouse.plans.network.zone_graph import zone_communities, zone_fastest_paths, zone_flow_rank
 from farehouse.plans.quality.amounts import fare_total_mismatch, refund_netting, revenue_reconciliation
 from farehouse.plans.quality.duplicates import duplicate_trip_removal, near_duplicate_trip_groups
+from farehouse.plans.quality.feed_files import feed_file_audit
 from farehouse.plans.quality.monitoring import feed_volume_monitor, field_drift_report
 from farehouse.plans.quality.profile import calendar_conflicts, declared_length_overflow, feed_column_profile
 from farehouse.plans.quality.timing import late_arrival_report, overnight_duration_repair
@@ -184,6 +185,7 @@ __all__ = [
     "overnight_bias_per_color",
     "star_compaction",
     "mart_revision_report",
+    "feed_file_audit",
     "feed_volume_monitor",
     "field_drift_report",
     "revenue_reconciliation",

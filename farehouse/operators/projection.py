@@ -32,7 +32,7 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan's rows out to more tasks if its few files would leave most cores idle during costly row work.
 
-    A table with enough splits for its cluster is returned as it is, so a large one is never shuffled.
+    A table with enough splits for its cluster is returned as it is, so the shuffle does not grow with the data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = rows.rdd.getNumPartitions() * _TASKS_PER_SPLIT

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import parse_decimal
-from farehouse.operators.projection import computed_once, spread, union_all
+from farehouse.operators.projection import computed_once, small_table, spread, union_all
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.session import run_together
 from farehouse.sources.feed_csv import (
@@ -27,8 +27,8 @@ from farehouse.sources.handoff_csv import (
     write_handoff,
     write_routed,
 )
-from farehouse.sources.schemas import FEEDS, GREEN, YELLOW
-from farehouse.sources.tables import read_feed_lines, read_lines, read_trips
+from farehouse.sources.schemas import FEEDS, GREEN, INT, TEXT, YELLOW, schema_of
+from farehouse.sources.tables import read_feed_lines, read_table, read_trips
 from farehouse.sources.workspace import new_folder, store_table
 
 # Any integer of up to 18 digits fits a bigint.
@@ -79,13 +79,16 @@ def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFr
         split_lines(lines, feed).select(F.lit(feed.name).alias("feed"), F.posexplode("fields").alias("index", "value"))
         for lines, feed in zip((green_lines, yellow_lines), FEEDS)
     )
+    # A row without a value keeps every field in the result, even if its feed has no usable line.
+    fields = [(feed.name, index) for feed in FEEDS for index in range(len(feed.schema))]
+    values = union_all([values, small_table(values.sparkSession, fields, schema_of(feed=TEXT, index=INT))])
     value = F.col("value")
     value_class = (
         F.when(value == "", "n_empty")
         .when(value.rlike(_SMALL_INTEGER), "n_integer")
         .when(value.rlike(DECIMAL_PATTERN), "n_decimal")
         .when(value.rlike(DATE_PATTERN) & value.try_cast("date").isNotNull(), "n_date")
-        .otherwise("n_other")
+        .when(value.isNotNull(), "n_other")
     )
     counts = (
         computed_once(values, value_class=value_class)
@@ -106,29 +109,29 @@ def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFr
 
 def green_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the green feed's CSV files into 29 typed fields."""
-    return accepted_records(read_lines(spark, data_dir, GREEN), GREEN)
+    return accepted_records(spread(read_table(spark, data_dir, "green_lines")), GREEN)
 
 
 def yellow_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the yellow feed's CSV files into 39 typed fields."""
-    return accepted_records(read_lines(spark, data_dir, YELLOW), YELLOW)
+    return accepted_records(spread(read_table(spark, data_dir, "yellow_lines")), YELLOW)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the malformed lines of both feeds aside, so that the senders can be asked to correct them."""
     output_dir = output_dir or new_folder(spark, "validation")
-    return quarantine_lines(*read_feed_lines(spark, data_dir), f"{output_dir}/quarantine")
+    return quarantine_lines(*map(spread, read_feed_lines(spark, data_dir)), f"{output_dir}/quarantine")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV field's type from all its values, and count the values that force a wider type."""
-    return infer_field_types(*read_feed_lines(spark, data_dir))
+    return infer_field_types(*map(spread, read_feed_lines(spark, data_dir)))
 
 
 def etl_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feeds' CSV lines into the clean and the reject CSV, and return the lines that were written."""
     folder = f"{output_dir or new_folder(spark, 'cleaning')}/handoff"
-    write_routed(clean_feed_lines(*read_feed_lines(spark, data_dir)), folder)
+    write_routed(clean_feed_lines(*map(spread, read_feed_lines(spark, data_dir))), folder)
     return union_all(
         read_handoff_records(spark, sink_path(folder, sink)).select(F.lit(sink).alias("sink"), "csv_line")
         for sink in SINKS

@@ -15,6 +15,11 @@ classified AS (
             ELSE 'other'
         END AS kind
     FROM cells
+),
+declared AS (
+    SELECT 'green' AS feed, unnest(generate_series(1, 29))::INTEGER AS field_no
+    UNION ALL
+    SELECT 'yellow', unnest(generate_series(1, 39))::INTEGER
 )
 SELECT
     feed,
@@ -25,11 +30,12 @@ SELECT
     count(*) FILTER (kind = 'date') AS n_date,
     count(*) FILTER (kind = 'other') AS n_other,
     CASE
-        WHEN bool_and(kind = 'empty') THEN 'string'
+        WHEN bool_and(kind = 'empty') IS NOT FALSE THEN 'string'
         WHEN bool_and(kind IN ('empty', 'integer')) THEN 'bigint'
         WHEN bool_and(kind IN ('empty', 'integer', 'decimal')) THEN 'double'
         WHEN bool_and(kind IN ('empty', 'date')) THEN 'date'
         ELSE 'string'
     END AS inferred_type
-FROM classified
+FROM declared
+LEFT JOIN classified USING (feed, field_no)
 GROUP BY feed, field_no

@@ -16,6 +16,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.plans.star.dimensions import dimension_table, find_members
 from farehouse.plans.star.model import (
@@ -61,8 +62,9 @@ class Star:
         Nine tables that another tool wrote, without a journal, count as one load.
         """
         journal = Journal(spark, path)
-        foreign = journal.next_number == 0 and FACT in Folder(spark, path).names()
-        if not journal.entries and not foreign:
+        if journal.next_number == 0 and as_of is None and Folder(spark, path).holds(FACT):
+            return _ForeignStar(spark, (str(path),))
+        if not journal.entries:
             raise FileNotFoundError(f"There is no finished star at {path}.")
         compacted, recent = [], [str(path)]
         for entry in (journal.entries_until(as_of) if as_of else journal.entries)[1:]:
@@ -75,11 +77,11 @@ class Star:
 
     def fact(self) -> DataFrame:
         """The fact rows of all loads."""
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*(f"{load}/{FACT}" for load in self.loads))
+        return self._read(FACT_SCHEMA, *(f"{load}/{FACT}" for load in self.loads))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The current edition of a dimension."""
-        return self.spark.read.schema(dimension.schema).parquet(f"{self.loads[-1]}/{dimension.name}")
+        return self._read(dimension.schema, f"{self.loads[-1]}/{dimension.name}")
 
     def tables(self) -> dict[str, DataFrame]:
         """All nine tables by name."""
@@ -113,6 +115,16 @@ class Star:
             labels += columns
         return rows.select(*TRIP_IDS, *labels, *MEASURES)
 
+    def _read(self, schema: StructType, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+class _ForeignStar(Star):
+    """A star that another tool wrote, whose columns may differ from the declared ones in letter case and type."""
+
+    def _read(self, schema: StructType, *paths: str) -> DataFrame:
+        return self.spark.read.parquet(*paths).to(schema)
+
 
 def load_folder(path: str, number: int) -> str:
     """Where the load with this journal number lies, unless it is the star's first."""

@@ -78,4 +78,5 @@ def feed_lines_to_marts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Go from the feeds' raw CSV lines to all six marts, setting malformed lines aside, and return mart 6."""
     folder = output_dir or new_folder(spark, "warehouse")
     version = files_version(spark, table_path(data_dir, "green_lines"), table_path(data_dir, "yellow_lines"))
-    return _load(spark, folder, version, partial(clean_and_quarantine, *read_feed_lines(spark, data_dir), folder))
+    green, yellow = map(spread, read_feed_lines(spark, data_dir))
+    return _load(spark, folder, version, partial(clean_and_quarantine, green, yellow, folder))

@@ -80,7 +80,9 @@ def read_handoff(spark: SparkSession, path: str, schema: StructType = HANDOFF, m
 
     With ``multi_line`` a field may hold line breaks, but each file is read by one task.
     """
-    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, mode="FAILFAST").csv(path)
+    # A parser that skips unused fields would not notice that a record has too few or too many.
+    strict = {"mode": "FAILFAST", "columnPruning": False}
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, **strict).csv(path)
 
 
 def read_large_handoff(spark: SparkSession, path: str) -> DataFrame:
@@ -97,4 +99,5 @@ def read_handoff_records(spark: SparkSession, path: str) -> DataFrame:
     """The data records of hand-off files as text (``csv_line``), one row each even if a field holds a line break."""
     fields = read_handoff(spark, path, schema_of(**dict.fromkeys(HANDOFF.names, TEXT)))
     texts = {field.name: csv_field(F.col(field.name)) for field in HANDOFF if field.dataType == TEXT}
-    return computed_once(fields, **texts).select(F.array_join(F.array(*HANDOFF.names), ",", "").alias("csv_line"))
+    line = F.array_join(F.array(*HANDOFF.names), ",", null_replacement="")
+    return computed_once(fields, **texts).select(line.alias("csv_line"))

@@ -5,5 +5,6 @@ What a job must remember about single trips lives in Parquet tables by month, of
 months that it touches.
 
 Each ``start_...`` function takes a stream and an output path and returns the running query. By default the query
-works off what has arrived and ends; started again on the same path, it goes on where it stopped.
+works off what has arrived and ends; started again on the same path, it goes on where it stopped. Given an interval
+``every``, such as ``"5 minutes"``, it keeps running, and so does an entry point.
 """

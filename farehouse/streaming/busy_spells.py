@@ -74,8 +74,10 @@ def start_busy_spells(trips: DataFrame, path: str, every: str | None = None) ->
     return start_batches(pickups.select("pu_location_id", "pickup"), merge, path, every)
 
 
-def stream_zone_busy_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_zone_busy_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the spells of back-to-back pickups up to date with the trips that have landed, and return them."""
     path = f"{output_dir or new_folder(spark, 'stream')}/busy_spells"
-    start_busy_spells(stream_table(spark, data_dir, "ready_trips"), path).awaitTermination()
+    start_busy_spells(stream_table(spark, data_dir, "ready_trips"), path, every).awaitTermination()
     return spells_table(spark, path).read()

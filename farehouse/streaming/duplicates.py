@@ -37,10 +37,12 @@ def start_duplicate_removal(rows: DataFrame, feed: Feed, path: str, every: str |
     return start_batches(rows, pass_new, path, every)
 
 
-def stream_duplicate_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_duplicate_removal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Pass on the yellow trips not seen before, and return all passed trips per date and pickup location."""
     path = f"{output_dir or new_folder(spark, 'stream')}/distinct_yellow_trips"
-    start_duplicate_removal(stream_table(spark, data_dir, "yellow_trips"), YELLOW, path).awaitTermination()
+    start_duplicate_removal(stream_table(spark, data_dir, "yellow_trips"), YELLOW, path, every).awaitTermination()
     return (
         passed_trips(spark, path, YELLOW)
         .read()

@@ -43,8 +43,8 @@ def attach_charges(refunds: DataFrame, charges: DataFrame, owner: str | None = N
     ``owner`` is that of the two intermediate tables (see :func:`materialize`).
     """
     # Once they are stored, the planner can see that refunds are few, and need not shuffle the charges to meet them.
-    refunds = materialize(refunds, "refunds", owner)
-    candidates = filter_by_keys(charges, refunds, _PAYMENT.names, "semi")
+    refunds = materialize(refunds.distinct(), "refunds", owner)
+    candidates = filter_by_keys(charges, refunds, _PAYMENT.names, "semi").distinct()
     candidates = materialize(candidates.withColumn("charge_received_at", F.col("received_at")), "charges", owner)
     timeline = union_all([refunds.withColumn("is_refund", F.lit(True)), candidates])
     day = F.col("received_at").cast("date")
@@ -70,7 +70,7 @@ def start_refund_matching(trips: DataFrame, path: str, every: str | None = None)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         ledger = BatchTable(batch.sparkSession, f"{path}/ledger", _LEDGER)
-        ledger.append(batch.distinct().hint("rebalance", "trip_month"), batch_id)
+        ledger.append(batch.hint("rebalance", "trip_month"), batch_id)
         arrived = ledger.read_batch(batch_id)
         new_refunds = arrived.where("is_refund").drop("is_refund")
         charges = ledger.read_earlier(batch_id, new_refunds).union(arrived).where("NOT is_refund").drop("is_refund")
@@ -83,8 +83,10 @@ def start_refund_matching(trips: DataFrame, path: str, every: str | None = None)
     return start_batches(payments, match, path, every)
 
 
-def stream_refund_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_refund_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match the refunds and charges that have landed, and return all refunds, with or without a charge."""
     path = f"{output_dir or new_folder(spark, 'stream')}/refund_matching"
-    start_refund_matching(stream_table(spark, data_dir, "ready_trips"), path).awaitTermination()
+    start_refund_matching(stream_table(spark, data_dir, "ready_trips"), path, every).awaitTermination()
     return matched_refunds(spark, path)

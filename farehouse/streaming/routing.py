@@ -23,9 +23,11 @@ def start_routing(green: DataFrame, yellow: DataFrame, path: str, every: str | N
     return start_batches(clean_feeds(green, yellow), routed_trips(green.sparkSession, path).append, path, every)
 
 
-def stream_etl_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_etl_routing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Clean the feed files that have landed since the last run, and return what the two outputs hold."""
     path = f"{output_dir or new_folder(spark, 'stream')}/routed_trips"
     green, yellow = (stream_table(spark, data_dir, name) for name in ("green_trips", "yellow_trips"))
-    start_routing(green, yellow, path).awaitTermination()
+    start_routing(green, yellow, path, every).awaitTermination()
     return routed_trips(spark, path).read()

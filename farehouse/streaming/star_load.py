@@ -21,8 +21,10 @@ def start_star_load(trips: DataFrame, path: str, every: str | None = None) -> St
     return start_batches(trips, load, path, every)
 
 
-def stream_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load the hand-off files that have landed since the last run, and return the star's daily totals."""
     path = f"{output_dir or new_folder(spark, 'stream')}/star"
-    start_star_load(stream_table(spark, data_dir, "ready_trips"), path).awaitTermination()
+    start_star_load(stream_table(spark, data_dir, "ready_trips"), path, every).awaitTermination()
     return daily_totals(Star.open(spark, path))

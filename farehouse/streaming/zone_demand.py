@@ -65,9 +65,11 @@ def start_zone_demand(trips: DataFrame, zones: DataFrame, path: str, every: str
     return start_batches(windowed_demand(trips, zones), upsert, path, every)
 
 
-def stream_zone_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_zone_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the hourly demand per zone up to date with the trips that have landed, and return it."""
     path = f"{output_dir or new_folder(spark, 'stream')}/zone_demand"
     trips = stream_table(spark, data_dir, "ready_trips")
-    start_zone_demand(trips, read_zones(spark, data_dir), path).awaitTermination()
+    start_zone_demand(trips, read_zones(spark, data_dir), path, every).awaitTermination()
     return demand_table(spark, path).read().drop("trip_month")

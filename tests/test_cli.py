@@ -97,6 +97,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         ["trip_cube", "data", "--output", "out"],
         ["trip_cube", "data", "--conf", "no-value"],
         ["trip_cube", "data", "--cutoff", "2022-01-01"],
+        ["stream_star_load", "data", "--every", "1 minute"],
         ["fact_month_reload", "data", "--cutoff", "2022-01-01", "--cutoff", "2022-02-01"],
     ],
 )

@@ -125,8 +125,10 @@ def test_one_large_handoff_file_is_split_unless_a_field_spans_lines(spark, tmp_p
         assert_same_table(read, trips)
 
 
-def test_a_damaged_handoff_file_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize("columns", ["*", "passenger_count"])
+@pytest.mark.parametrize("read", [read_handoff, read_large_handoff])
+def test_a_damaged_handoff_file_stops_the_job(spark, tmp_path, read, columns):
     # A made-up record that breaks off after its third field.
     (tmp_path / "cut.csv").write_text(f"{HEADER}\r\nN,1,2.5")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_handoff(spark, str(tmp_path)).collect()
+        read(spark, str(tmp_path)).select(columns).collect()

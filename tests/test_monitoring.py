@@ -6,12 +6,33 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from farehouse.plans.quality.feed_files import audit_files
 from farehouse.plans.quality.monitoring import daily_volumes, monthly_drift
-from farehouse.sources.schemas import GREEN
+from farehouse.sources.schemas import GREEN, LINES
 from tests.made_up import feed_row, frame, trip
 from tests.support import rows_of
 
 
+def test_a_changed_layout_and_a_file_sent_twice_stand_out(spark):
+    header, empty_record = ",".join(GREEN.schema.names), "," * (len(GREEN.schema) - 1)
+    # Made-up files; "cut off" stands for a damaged line.
+    files = {
+        "a.csv": [header, empty_record, "cut off"],
+        "again.csv": [header.upper(), "cut off", empty_record],
+        "swapped.csv": [header.replace("extra,mta_tax", "mta_tax,extra"), empty_record, empty_record],
+        "void.csv": [header],
+    }
+    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    rows = [dict(zip(LINES.names, (line_id, *line))) for line_id, line in enumerate(numbered)]
+    audit = audit_files(frame(spark, rows, "green_lines"), frame(spark, [], "yellow_lines"))
+    assert sorted(rows_of(audit.select("file_name", "header_as_declared", "malformed_lines", "copy_of"))) == [
+        ("a.csv", True, 1, None),
+        ("again.csv", True, 1, "a.csv"),
+        ("swapped.csv", False, 0, None),
+        ("void.csv", True, 0, None),
+    ]
+
+
 def test_a_lost_and_a_doubled_day_stand_out(spark):
     days = [date(2021, 3, 1) + timedelta(n) for n in range(42)]
     volumes = dict.fromkeys(days, 40) | {days[36]: 0, days[38]: 80, days[40]: 33}

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import lookup, salted_join
-from farehouse.operators.projection import computed_once
+from farehouse.operators.projection import computed_once, spread
 from farehouse.operators.quantiles import cumulative_histogram, magnitude_block, quantile
 from farehouse.operators.row_ids import with_dense_ids
 from farehouse.operators.running import with_running
@@ -84,6 +84,14 @@ def test_dense_ids_follow_the_order_and_split_a_mass_of_ties(spark, skewed):
     assert numbered.where(F.col("key") == HOT_KEY).select(F.input_file_name()).distinct().count() > 1
 
 
+def test_only_a_table_of_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = spark.range(100, numPartitions=1), spark.range(100, numPartitions=cores)
+    assert spread(wide) is wide
+    assert spread(narrow).rdd.getNumPartitions() == (4 if cores >= 4 else 1)
+    assert_same_table(spread(narrow), narrow)
+
+
 def test_columns_computed_once_all_see_the_old_values(spark):
     rows = spark.range(1).select(*(F.lit(n).alias(f"c{n}") for n in range(6)))
     shifted = computed_once(rows, **{f"c{n}": F.col(f"c{(n - 1) % 6}") for n in range(6)}, new=F.col("c0"))

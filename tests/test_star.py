@@ -92,6 +92,14 @@ def test_the_shared_star_is_kept_until_its_input_changes(spark, tmp_path):
     assert (first.fact().count(), current_star(spark, data_dir).fact().count()) == (1, 2)
 
 
+def test_another_tools_star_is_read_despite_its_letter_case_and_inferred_types(spark, tmp_path):
+    own = build_star(frame(spark, [trip(), trip(trip_type=None, passenger_count=3)]), f"{tmp_path}/own")
+    for name, table in own.tables().items():
+        inferred = {c: F.col(c).cast("int") for c in table.columns if c in ("trip_type", "passenger_count", "anno")}
+        table.withColumns(inferred).toDF(*map(str.capitalize, table.columns)).write.parquet(f"{tmp_path}/other/{name}")
+    assert_same_table(Star.open(spark, f"{tmp_path}/other").trips(), own.trips())
+
+
 def test_audit_finds_broken_keys_in_tables_without_a_journal(spark, tmp_path):
     sound = build_star(frame(spark, [trip(vendorid=code) for code in (1, 1, 2, None)]), f"{tmp_path}/sound")
     vendors = sound.dimension(VENDOR).where("vendor_code = 2")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from farehouse import jobs
+from farehouse.session import run_together
 from farehouse.statements import has_statement
 from tests.support import assert_same_table, stated
 
@@ -19,5 +22,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_gives_the_rows_of_its_statement(spark, any_dir, job):
-    assert_same_table(getattr(jobs, job)(spark, any_dir), stated(STATEMENTS[job], any_dir))
+def test_job_gives_the_rows_of_its_statement(spark, city_dir, awkward_dir, empty_dir, job):
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_table(getattr(jobs, job)(spark, data_dir), stated(STATEMENTS[job], data_dir))
+        except Exception as error:
+            raise AssertionError(f"{job} fails on {data_dir}") from error
+
+    run_together(spark, (partial(compare, data_dir) for data_dir in (city_dir, awkward_dir, empty_dir)))

@@ -31,11 +31,13 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFra
 
     The lowest number wins a tie.
     """
-    nearest = F.array_min("_distances")
+    to_centres = {f"_to_{number}": _squared_distance(centre) for number, centre in enumerate(centres)}
+    distances = F.array(*to_centres).cast("array<double>")
+    nearest = F.array_min(distances)
     return (
-        computed_once(points, _distances=F.array(*map(_squared_distance, centres)).cast("array<double>"))
-        .withColumns({"centre": F.array_position("_distances", nearest).cast("int"), "squared_distance": nearest})
-        .drop("_distances")
+        computed_once(points, **to_centres)
+        .withColumns({"centre": F.array_position(distances, nearest).cast("int"), "squared_distance": nearest})
+        .drop(*to_centres)
     )
 
 

@@ -15,7 +15,7 @@ from farehouse.sources.feed_csv import (
     DATE_PATTERN,
     DECIMAL_PATTERN,
     accepted_records,
-    parse_lines,
+    malformed_lines,
     read_csv_lines,
     split_lines,
 )
@@ -35,6 +35,8 @@ from farehouse.sources.workspace import new_folder, store_table
 _SMALL_INTEGER = r"\A-?\d{1,18}\z"
 _VALUE_CLASSES = ("n_empty", "n_integer", "n_decimal", "n_date", "n_other")
 
+_QUARANTINED = ("line_id", "file_name", "line_no", "reason", "bad_field", "raw_line")
+
 
 def clean_feed_lines(green_lines: DataFrame, yellow_lines: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Clean the well-formed records of both feeds' CSV lines."""
@@ -44,9 +46,7 @@ def clean_feed_lines(green_lines: DataFrame, yellow_lines: DataFrame, wrap_midni
 def quarantine_lines(green_lines: DataFrame, yellow_lines: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with every malformed line, its origin and the reason, and return that table."""
     malformed = union_all(
-        parse_lines(lines, feed)
-        .where(F.isnotnull("reason"))
-        .select(F.lit(feed.name).alias("feed"), "line_id", "file_name", "line_no", "reason", "bad_field", "raw_line")
+        malformed_lines(lines, feed).select(F.lit(feed.name).alias("feed"), *_QUARANTINED)
         for lines, feed in zip((green_lines, yellow_lines), FEEDS)
     )
     return store_table(malformed, path)

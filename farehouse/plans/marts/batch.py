@@ -77,7 +77,8 @@ def run_marts(
     """Export marts side by side, so that one failure stops no other, and write ``run_report.csv``.
 
     The tables that the marts use are left registered as views. If they cannot be loaded, every mart has failed.
-    An ``incremental`` run reads only the fact rows that no earlier such run has summarised.
+    An ``incremental`` run reads only the fact rows that no earlier such run has summarised; that scan is shared by
+    all marts and is not part of their seconds.
     """
     try:
         star = open_star()

@@ -7,6 +7,8 @@ with those in a rebuild, a compaction or a rollback.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from farehouse.sources.journal import Journal
 SUMMARIES = {"by_pickup": (DATE, TAXI, PAYMENT, PICKUP_ZONE), "by_dropoff": (DROPOFF_ZONE,)}
 
 _WRITTEN = "written"
+_log = logging.getLogger(__name__)
 
 
 def _folder(load: str) -> str:
@@ -45,6 +48,7 @@ def summarise(star: Star) -> None:
     for load in star.loads:
         journal = Journal(star.spark, _folder(load))
         if _WRITTEN not in journal:
+            _log.info("Summarising the load in %s", load)
             fact = Star(star.spark, (load,)).fact()
             write_tables(star.spark, {name: _summary(fact, name) for name in SUMMARIES}, _folder(load))
             journal.record(_WRITTEN)

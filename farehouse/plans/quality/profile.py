@@ -20,14 +20,13 @@ _FIELDS = schema_of(position=INT, column_name=TEXT, is_number=FLAG)
 
 def _cells(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per cell: the field's position and its value in the one of three columns that holds it exactly."""
-    cells = []
+    cells, blanks = [], {data_type: F.lit(None).cast(data_type) for data_type in (BIGINT, DOUBLE, TEXT)}
     for position, field in enumerate(feed.schema):
-        slots = {data_type: F.lit(None).cast(data_type) for data_type in (BIGINT, DOUBLE, TEXT)}
-        if field.dataType in slots:
-            slots[field.dataType] = F.col(field.name)
+        if field.dataType in blanks:
+            filled = {field.dataType: F.col(field.name)}
         else:
-            slots[BIGINT] = (F.unix_date(field.name) if field.dataType == DATE else F.col(field.name)).cast(BIGINT)
-        cells += [F.lit(position), *slots.values()]
+            filled = {BIGINT: (F.unix_date(field.name) if field.dataType == DATE else F.col(field.name)).cast(BIGINT)}
+        cells += [F.lit(position), *(blanks | filled).values()]
     return rows.select(F.stack(F.lit(len(feed.schema)), *cells).alias("position", "whole", "real", "text"))
 
 

@@ -29,6 +29,13 @@ _TRUE_PATTERN = r"(?i)\A(?:Y|YES|TRUE|1)\z"
 # The types whose fields can be invalid: the mark that may group their digits, and what must remain without it.
 _FORMATS = {BIGINT: (".", _INTEGER_PATTERN), DOUBLE: (",", DECIMAL_PATTERN), DATE: ("", DATE_PATTERN)}
 
+# The everyday spellings of those types, which are valid beyond doubt. Any other spelling needs the full check.
+_EVERYDAY = {
+    BIGINT: r"-?\d[\d.]{0,17}+",
+    DOUBLE: r"-?\d++\.?+\d*+",
+    DATE: r"[1-9]\d{3}-(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)",
+}
+
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Drop header lines and add ``fields``, which is null if the quoting is broken or the field count is wrong.
@@ -78,6 +85,17 @@ def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines, feed).where(F.isnull("reason")).select("line_id", *feed.schema.names)
 
 
+def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines that :func:`accepted_records` leaves out, with ``reason`` and ``bad_field``.
+
+    One pattern over the whole line clears nearly all lines, so only the few others are taken apart.
+    """
+    everyday = {data_type: f'(?:{value}|"{value}"|)' for data_type, value in _EVERYDAY.items()}
+    record = ",".join(everyday.get(field.dataType, _FIELD) for field in feed.schema)
+    doubtful = lines.where(~F.col("raw_line").rlike(rf"\A{record}\z"))
+    return parse_lines(doubtful, feed).where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_field")
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as a table of lines: ``line_id``, ``file_name``, ``line_no`` (1 is the header), ``raw_line``.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from farehouse import jobs
 from farehouse.plans.etl.cleaning import clean_feeds
-from farehouse.sources.feed_csv import accepted_records, read_csv_lines
+from farehouse.sources.feed_csv import accepted_records, malformed_lines, read_csv_lines
 from farehouse.sources.handoff_csv import SINKS, read_handoff, read_large_handoff, sink_path, write_handoff
 from farehouse.sources.schemas import GREEN, HANDOFF, ROUTED, YELLOW
 from tests.made_up import feed_row, frame, trip, write_tables
@@ -101,6 +102,21 @@ def test_every_line_is_a_header_accepted_or_quarantined(spark, awkward_dir, tmp_
     assert_same_table(handled, run_sql("SELECT line_id FROM green_lines WHERE line_no > 1", awkward_dir))
 
 
+def test_only_real_dates_and_64_bit_integers_escape_the_quarantine(spark):
+    # Made-up records, empty but for one value that is just valid or just invalid.
+    days = [f"{year}-{month:02d}-{day:02d}" for year in (2020, 2021) for month in range(14) for day in range(33)]
+    integers = ["9" * 18, "9" * 19, str(2**63 - 1), str(2**63), str(-(2**63)), "9.223.372.036.854.775.808", "1."]
+    values = [("trip_date", day) for day in days] + [("vendorid", integer) for integer in integers]
+    records = (",".join(text if name == field else "" for name in GREEN.schema.names) for field, text in values)
+    lines = [{"line_id": n, "line_no": 2, "raw_line": record} for n, record in enumerate(records)]
+    lines = frame(spark, lines, "green_lines")
+    valid = {str(date(2020, 1, 1) + timedelta(n)) for n in range(731)}
+    valid |= {text for text in integers if int(text.replace(".", "")) < 2**63}
+    accepted = {n for n, (_, text) in enumerate(values) if text in valid}
+    assert {n for n, *_ in rows_of(accepted_records(lines, GREEN))} == accepted
+    assert {n for n, *_ in rows_of(malformed_lines(lines, GREEN))} == set(range(len(values))) - accepted
+
+
 def test_real_files_get_true_line_numbers_although_they_are_split(spark, tiny_dir, tmp_path):
     lines = [line for (line,) in rows_of(run_sql("SELECT raw_line FROM green_lines ORDER BY line_id", tiny_dir))]
     files = {"a.csv": lines, "b.csv": [lines[0], "", "broken"]}

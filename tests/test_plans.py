@@ -7,6 +7,7 @@ import re
 import pytest
 
 from farehouse import jobs
+from farehouse.operators.kmeans import with_nearest_centre
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.plans.etl.csv_files import clean_feed_lines
 from farehouse.plans.marts.definitions import MARTS
@@ -23,6 +24,10 @@ ROW_BY_ROW = {
     "cleaning typed feeds": lambda spark, data: format_numbers(clean_feeds(*read_feeds(spark, data))),
     "cleaning lines": lambda spark, data: format_numbers(clean_feed_lines(*read_feed_lines(spark, data))),
     "making fact rows": lambda spark, data: fact_rows(prepare(read_trips(spark, data))),
+    "finding the nearest of twenty centres": lambda spark, data: with_nearest_centre(
+        read_feeds(spark, data)[0].selectExpr("array(pickup_longitude, pickup_latitude) AS point"),
+        [(n / 2, n / 4) for n in range(20)],
+    ),
 }
 REPORTS = [name for name in jobs.__all__ if re.search(r"\.(reports|quality)\.", getattr(jobs, name).__module__)]
 
@@ -37,7 +42,7 @@ def explain(capsys):
 
 
 @pytest.mark.parametrize("step", ROW_BY_ROW)
-def test_the_main_path_needs_no_shuffle_and_no_python_and_is_compiled(spark, tiny_dir, explain, step):
+def test_row_by_row_work_needs_no_shuffle_and_no_python_and_is_compiled(spark, tiny_dir, explain, step):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = ROW_BY_ROW[step](spark, tiny_dir)
         plan, code = explain(rows), explain(rows, "codegen")

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.workspace import materialize, materialize_measured
+from farehouse.sources.workspace import discard, materialize, materialize_measured
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -33,11 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node picks the one among itself and its neighbours that comes first in a fresh pseudo-random
     order, and nodes with the same pick are contracted. This is randomised contraction (Bögeholz, Brand and Todor,
     2020): the graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of them,
-    and no step gathers a component's nodes in one place.
+    and no step gathers a component's nodes in one place. Every other pass takes the nodes in their natural order,
+    which folds a star around its least node at once.
     """
     edges, picks = materialize(edges.select("source", "target"), "edges"), []
     for seed in count():
-        source_rank, target_rank = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+        source_rank, target_rank = (
+            F.xxhash64(F.lit(seed), end) if seed % 2 else F.col(end) for end in ("source", "target")
+        )
         earlier_end = F.when(source_rank < target_rank, F.col("source")).otherwise(F.col("target"))
         pick = F.min_by(earlier_end, F.least(source_rank, target_rank))
         picks.append(materialize(both_ways(edges).groupBy("source").agg(pick).toDF("node", "component"), "picks"))
@@ -47,9 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
             .distinct()
         )
-        edges, measured = materialize_measured(remaining, "edges", edges=F.count("*"))
+        remaining, measured = materialize_measured(remaining, "edges", edges=F.count("*"))
+        discard(edges)
+        edges = remaining
         if measured["edges"] == 0:
             break
+    discard(edges)
     components = picks.pop()
     while picks:
         components = relabel(picks.pop(), components, "component")

@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.sources.files import Folder
+from farehouse.sources.files import ARROW_S3, HADOOP_S3, Folder
 
 BYTES_PER_TASK = 256 * 2**20
 
-# Hadoop's and Arrow's names for one and the same kind of store.
-_HADOOP_S3, _ARROW_S3 = "s3a://", "s3://"
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -34,7 +31,7 @@ def write_feather(rows: DataFrame, path: str) -> None:
     folder = Folder(rows.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty; Feather files are only written to a new folder.")
-    uri, schema = folder.uri.replace(_HADOOP_S3, _ARROW_S3), to_arrow_schema(rows.schema)
+    uri, schema = folder.arrow_uri, to_arrow_schema(rows.schema)
 
     def write_partition(batches: Batches) -> Batches:
         task, (files, base) = TaskContext.get(), FileSystem.from_uri(uri)
@@ -62,7 +59,7 @@ def read_feather(spark: SparkSession, path: str, schema: StructType, bytes_per_t
         spark.read.format("binaryFile")
         .load(path)
         .select(
-            F.replace("_metadata.file_path", F.lit(_HADOOP_S3), F.lit(_ARROW_S3)).alias("uri"),
+            F.replace("_metadata.file_path", F.lit(HADOOP_S3), F.lit(ARROW_S3)).alias("uri"),
             F.ceil(F.col("length") / bytes_per_task).alias("shares"),
         )
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Hadoop's and Arrow's names for one and the same kind of store.
+HADOOP_S3, ARROW_S3 = "s3a://", "s3://"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
@@ -18,6 +21,11 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which Arrow's file systems reach the folder."""
+        return self.uri.replace(HADOOP_S3, ARROW_S3)
+
     def exists(self) -> bool:
         """Say whether the folder is there."""
         return self._fs.exists(self._path)
@@ -32,10 +40,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def write(self, name: str, text: str = "") -> None:
-        """Create or replace a UTF-8 text file. An empty file appears in one step, so it can serve as a marker."""
+    def write(self, name: str, content: str | bytes = "") -> None:
+        """Create or replace a file; text becomes UTF-8. An empty file appears in one step, so it can be a marker."""
         stream = self._fs.create(self._path_class(self._path, name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> bytes:
+        """The content of a file in the folder."""
+        stream = self._fs.open(self._path_class(self._path, name))
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. This is only for folders that the running job made."""
+        self._fs.delete(self._path, True)

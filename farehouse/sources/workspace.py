@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.sources.files import Folder
+
+# The intermediate tables that this process has written, with their folders. Nothing else is ever discarded.
+_INTERMEDIATE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="farehouse-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -16,10 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -46,8 +57,18 @@ def materialize(rows: DataFrame, label: str, owner: str | None = None) -> DataFr
     """
     spark = rows.sparkSession
     if owner is None:
-        return store_table(rows, new_folder(spark, label))
-    return store_table(rows, f"{application_folder(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, owner).hex}")
+        path = new_folder(spark, label)
+    else:
+        path = f"{application_folder(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, owner).hex}"
+    table = store_table(rows, path)
+    _INTERMEDIATE[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Nothing may read them afterwards."""
+    for table in tables:
+        Folder(table.sparkSession, _INTERMEDIATE.pop(table)).remove()
 
 
 def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,7 +13,7 @@ import numpy as np
 from farehouse.llm.optimize import minimize
 from farehouse.llm.ragged import runs
 
-_L1, _L2, _STEPS, _RATE = 0.05, 0.2, 60, 0.4
+_L1, _L2, _STEPS, _RATE = 0.05, 0.1, 100, 0.3
 
 
 def _in_step(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:

@@ -52,7 +52,7 @@ _LEAKS = [
     '{key}{is}"«{opaque}»"', "{key}{is}'«{opaque}»'", "{key}{is}«{opaque}»", '"{key}": "«{opaque}»",',
     '{pass}{is}"«{chosen}»"', "{pass}{is}«{chosen}»", '"{pass}": "«{chosen}»",', "--{pass} «{chosen}»",
     "Authorization: Bearer «{opaque}»", "Authorization: Basic «<b24-40>»", "«{marked}»", '("«{marked}»")',
-    "«{marked}»<s0-3>", "postgres://<l4-8>:«{chosen}»@<l5>.example.com/<l4>",
+    "«{marked}»<s0-3>", "{pass} is «{chosen}»", "postgres://<l4-8>:«{chosen}»@<l5>.example.com/<l4>",
     "-----BEGIN PRIVATE KEY-----\n«MII<b61>\n<b64>\n<b64>\n<b20-60>»\n-----END PRIVATE KEY-----",
 ]
 

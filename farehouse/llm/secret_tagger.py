@@ -68,18 +68,20 @@ def _features(tokens: Words, sources: pa.Array) -> Iterator[np.ndarray]:
     extension = extensions.hash(extensions.offsets[:-1], extensions.offsets[1:])
     code_density = texts.rows.where(texts.classes(_CODE_MARKS).view(bool)).sizes / (texts.rows.sizes + 200)
 
+    has_digit = alphabet & _DIGIT
     views = [
         (alphabet, length),
         (shape,),
         (word,),
         (texts.hash(starts, np.minimum(starts + 3, ends)), lengths >= 16),
         (word_before,),
-        (word_before, previous(word_before)),
+        (word_before, previous(ending_before), has_digit),
         (ending_before, gap),
         (following(word),),
-        (gap, alphabet & _DIGIT),
-        (following(gap), alphabet & _DIGIT),
+        (gap, has_digit),
+        (following(gap), has_digit),
         (previous(shape), shape),
+        (previous(shape), gap, alphabet),
         (following(shape),),
         (extension[by_text.owners], shape),
         (np.searchsorted(_CODE_DENSITY_STEPS, code_density)[by_text.owners], shape),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.components import both_ways, connected_components, relabel
-from farehouse.sources.workspace import materialize, materialize_measured
+from farehouse.sources.workspace import discard, materialize, materialize_measured
 
 # A change of modularity below this is not worth another pass.
 _NEGLIGIBLE = 1e-3
@@ -56,11 +56,12 @@ def _best_moves(graph: DataFrame, nodes: DataFrame, volume: int) -> DataFrame:
 
 def _move_nodes(graph: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, float]:
     """Let nodes change community while that pays, and return the best grouping seen with its modularity."""
-    best, best_modularity, fruitless = nodes, -math.inf, 0
+    best, best_modularity, fruitless, sweeps = nodes, -math.inf, 0, []
     for sweep in count():
         moves, measured = materialize_measured(
             _best_moves(graph, nodes, volume), "moves", modularity=F.sum("modularity"), gain=F.sum("gain")
         )
+        sweeps.append(moves)
         modularity = round(measured["modularity"], 9)
         fruitless = 0 if modularity > best_modularity + _NEGLIGIBLE else fruitless + 1
         if modularity > best_modularity:
@@ -75,6 +76,8 @@ def _move_nodes(graph: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFr
             may_move = F.xxhash64(F.lit(sweep), "node") % _RESTING_ONE_IN != 0
         community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
         nodes = moves.select("node", "degree", community.alias("community"))
+    best = materialize(best, "nodes")
+    discard(*sweeps)
     return best, best_modularity
 
 

@@ -41,10 +41,13 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFra
     )
 
 
-def _settle(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
-    """Move centres to their points' mean until none moves; an empty cluster restarts at a far-off point."""
-    weight = F.col("weight")
-    mean = F.array(*(F.expr(f"sum(point[{axis}] * weight) / sum(weight)") for axis in range(len(centres[0]))))
+def settle_centres(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
+    """Move centres to their points' mean until none moves. Lacking or empty clusters start at far-off points."""
+    if not centres:
+        return []
+    weight, axes = F.col("weight"), [F.col("point")[axis] for axis in range(len(centres[0]))]
+    # Rounding must not move the mean of equal coordinates away from them.
+    mean = F.array(*(F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.sum(x * weight) / F.sum(weight)) for x in axes))
     farthest = F.max(F.struct((weight * F.col("squared_distance")).alias("cost"), "point"))
     seen: list[list[Centre]] = []
     while not any(len(old) == len(centres) and max(map(math.dist, old, centres)) <= _AT_REST for old in seen):
@@ -70,4 +73,4 @@ def find_centres(points: DataFrame, k: int) -> list[Centre]:
     starts = (KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=1e-9) for seed in range(_STARTS))
     models = run_together(points.sparkSession, (partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return _settle(points, sorted({tuple(centre.tolist()) for centre in best.clusterCenters()}), k)
+    return settle_centres(points, sorted({tuple(centre.tolist()) for centre in best.clusterCenters()}), k)

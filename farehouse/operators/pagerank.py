@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.projection import small_table, union_all
 from farehouse.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
-from farehouse.sources.workspace import materialize, materialize_measured
+from farehouse.sources.workspace import discard, materialize, materialize_measured
 
 _STEPS_PER_CHECK = 8
 
@@ -55,9 +55,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     node_count = max(measured["count"], 1)
     transitions = materialize(_transitions(edges, nodes, node_count, damping), "transitions")
     states = nodes.withColumn("state", F.col("node").cast(TEXT))
-    scores = states.select("state", F.lit(1 / node_count).alias("score"))
+    scores = materialize(states.select("state", F.lit(1 / node_count).alias("score")), "scores")
     while True:
-        advanced = scores
+        advanced = previous = scores
         for _ in range(_STEPS_PER_CHECK):
             advanced = _step(advanced, transitions)
         compared = union_all([advanced, scores.select("state", F.col("score").alias("before"))]).groupBy("state")
@@ -67,6 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
             change=F.sum(F.abs(F.col("score") - F.col("before"))),
             outside_hub=F.sum(F.when(F.col("state") != _HUB, F.col("score"))),
         )
+        discard(previous)
         if (measured["change"] or 0.0) < tolerance:
             share = F.col("score") / F.lit(measured["outside_hub"])
             return states.join(scores, "state").select(*nodes.columns, share.alias("score"))

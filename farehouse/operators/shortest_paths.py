@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.session import shuffle_width
-from farehouse.sources.workspace import materialize_measured
+from farehouse.sources.workspace import discard, materialize_measured
 
 
 def _extensions(paths: DataFrame, reach: int) -> DataFrame:
@@ -31,9 +31,11 @@ def cheapest_paths(links: DataFrame) -> DataFrame:
     to n legs are known. A longer best path starts with a best path of exactly n legs, so only those few are extended,
     by every known path. Each pass doubles n, and the search ends when no best path has n legs.
     """
-    paths, reach = links.select("source", "target", "cost", F.lit(1).alias("legs")), 1
+    paths, reach, outdated = links.select("source", "target", "cost", F.lit(1).alias("legs")), 1, []
     while True:
         paths, measured = materialize_measured(paths, "paths", longest=F.count_if(F.col("legs") == reach))
+        discard(*outdated)
+        outdated = [paths]
         if measured["longest"] == 0:
             return paths
         # The plain minimum per number of legs is a fast hash aggregate, and leaves few rows for the one on structs.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import hour_of
-from farehouse.operators.kmeans import find_centres, with_nearest_centre
+from farehouse.operators.kmeans import find_centres, settle_centres, with_nearest_centre
 from farehouse.operators.projection import computed_once
 from farehouse.sources.tables import read_table, read_trips
 from farehouse.sources.workspace import materialize
@@ -22,19 +22,17 @@ _CELLS_PER_SPREAD = 24
 def find_hotspots(green: DataFrame, stands: int = STANDS) -> DataFrame:
     """Places that lie close to where trips start, each with its pickups and their summed squared distance in degrees.
 
-    The search runs on a fine grid in which one real pickup stands for all in its cell, so that it iterates over
-    cells and not over trips. The figures then come from assigning every single pickup to its nearest place.
+    The means of a fine grid's cells give the starting places. These are then settled over all pickups, so that each
+    place is the mean of the pickups nearest to it.
     """
     x, y = F.col("pickup_longitude"), F.col("pickup_latitude")
     pickups = green.where((x != 0) & (y != 0) & x.between(-180, 180) & y.between(-90, 90))
     points = pickups.select(F.array(x, y).alias("point"), F.lit(1).alias("weight"))
 
     cell = (pickups.agg(F.sqrt(F.var_pop(x) + F.var_pop(y))).first()[0] or 1.0) / _CELLS_PER_SPREAD
-    any_pickup = F.array(*(F.min_by(coordinate, F.xxhash64(x, y)) for coordinate in (x, y)))
     cells = pickups.groupBy(F.floor(x / cell), F.floor(y / cell))
-    centres = find_centres(cells.agg(any_pickup.alias("point"), F.count("*").alias("weight")), stands)
-    if len(centres) < stands:
-        centres = find_centres(points, stands)
+    seeds = find_centres(cells.agg(F.array(F.avg(x), F.avg(y)).alias("point"), F.count("*").alias("weight")), stands)
+    centres = settle_centres(points, seeds, stands)
 
     place = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")[F.col("centre") - 1]
     return (

@@ -151,6 +151,8 @@ def _check_hotspots(hotspots: pd.DataFrame, points: np.ndarray) -> None:
     distances = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
     assert list(hotspots.trips) == list(np.bincount(distances.argmin(axis=1)))
     assert np.allclose(hotspots.squared_distance, np.bincount(distances.argmin(axis=1), distances.min(axis=1)))
+    means = pd.DataFrame(points).groupby(distances.argmin(axis=1)).mean()
+    assert np.allclose(centres, means, rtol=0, atol=1e-9)
     assert hotspots.squared_distance.sum() <= 0.05 * ((points - points.mean(axis=0)) ** 2).sum()
 
 

@@ -13,8 +13,9 @@ files AS (
     SELECT
         feed,
         file_name,
-        bool_and(lower(replace(raw_line, '"', '')) || ',received_at' = layouts.columns) FILTER (line_no = 1)
-            AS header_as_declared,
+        bool_and(
+            replace(lower(replace(raw_line, '"', '')), ',date,', ',trip_date,') || ',received_at' = layouts.columns
+        ) FILTER (line_no = 1) AS header_as_declared,
         count(*) FILTER (line_no > 1) AS data_lines,
         data_lines - count(accepted.line_id) AS malformed_lines,
         min(trip_date) AS first_date,

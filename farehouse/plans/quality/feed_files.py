@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.projection import spread, union_all
+from farehouse.operators.projection import union_all
 from farehouse.sources.feed_csv import parse_lines
-from farehouse.sources.schemas import FEEDS, Feed
+from farehouse.sources.schemas import FEEDS, HEADER_ALIASES, Feed
 from farehouse.sources.tables import read_feed_lines
 from farehouse.sources.workspace import materialize
 
 
 def _summarise_files(lines: DataFrame, feed: Feed) -> DataFrame:
-    is_declared = F.lower(F.replace("raw_line", F.lit('"'))) == ",".join(feed.schema.names)
+    senders_names = {name: alias for alias, name in HEADER_ALIASES.items()}
+    spellings = ",".join(feed.schema.names), ",".join(senders_names.get(name, name) for name in feed.schema.names)
+    is_declared = F.lower(F.replace("raw_line", F.lit('"'))).isin(*spellings)
     headers = lines.where(F.col("line_no") == 1).select("file_name", is_declared.alias("is_declared"))
     line_hash = F.xxhash64("raw_line").cast("decimal(20)").alias("line_hash")
     records = parse_lines(lines, feed).select("file_name", "reason", "trip_date", line_hash)
@@ -47,4 +49,4 @@ def audit_files(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each feed file as a whole, to find changed layouts, damaged files and files that were sent twice."""
-    return audit_files(*map(spread, read_feed_lines(spark, data_dir)))
+    return audit_files(*read_feed_lines(spark, data_dir))

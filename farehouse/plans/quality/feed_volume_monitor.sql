@@ -3,19 +3,25 @@ WITH arrived AS (
     UNION ALL
     SELECT 'yellow', trip_date, received_at FROM yellow_trips
 ),
-daily AS (SELECT feed, trip_date, count(*) AS trips FROM arrived GROUP BY ALL),
+daily AS (SELECT feed, trip_date, count(*) AS trips FROM arrived WHERE trip_date IS NOT NULL GROUP BY ALL),
+typical AS (SELECT feed, median(trips) AS typical_trips FROM arrived JOIN daily USING (feed, trip_date) GROUP BY ALL),
+starts AS (
+    SELECT feed, coalesce(min(trip_date) FILTER (trips >= greatest(0.1 * typical_trips, 2)), min(trip_date)) AS start
+    FROM daily JOIN typical USING (feed)
+    GROUP BY ALL
+),
 due AS (
-    SELECT DISTINCT feed, trip_date + 7 * weeks::INTEGER AS due_date
-    FROM daily, range(5) AS later(weeks)
-    WHERE due_date < (SELECT max(received_at)::DATE FROM arrived WHERE arrived.feed = daily.feed)
+    SELECT feed, start, unnest(range(start, today, INTERVAL 1 DAY))::DATE AS due_date
+    FROM starts, (SELECT max(received_at)::DATE AS today FROM arrived)
 ),
 compared AS (
     SELECT
         due.feed,
         due_date,
         coalesce(sum(trips) FILTER (trip_date = due_date), 0)::BIGINT AS trips,
-        coalesce(sum(trips) FILTER (trip_date < due_date), 0) / 4 AS expected
-    FROM due JOIN daily ON due.feed = daily.feed AND due_date - trip_date IN (0, 7, 14, 21, 28)
+        list_avg(max_by(trips, trip_date, 4) FILTER (trip_date < due_date)) AS expected
+    FROM due LEFT JOIN daily
+        ON due.feed = daily.feed AND dayofweek(due_date) = dayofweek(trip_date) AND trip_date BETWEEN start AND due_date
     GROUP BY ALL
 )
 SELECT
@@ -24,7 +30,7 @@ SELECT
     trips,
     expected,
     CASE
-        WHEN expected = 0 THEN NULL
+        WHEN expected IS NULL THEN NULL
         WHEN abs(trips - expected) <= greatest(expected / 2, 3 * sqrt(expected + 1)) THEN 'usual'
         WHEN trips < expected THEN 'short'
         ELSE 'surplus'

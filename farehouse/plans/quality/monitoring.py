@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from farehouse.functions.trips import trip_month
 from farehouse.operators.projection import computed_once, union_all
 from farehouse.sources.schemas import FEEDS
 from farehouse.sources.tables import read_feeds, read_trips
-from farehouse.sources.workspace import materialize
+from farehouse.sources.workspace import materialize, materialize_measured
 
 # A day is compared with the same weekday of this many weeks before it.
 BASELINE_WEEKS = 4
 
+# Days before a feed's start with fewer than two rows, or than this share of its typical day, hold misdated trips.
+STRAY_SHARE = 0.1
+
 # A day is unusual if it is off by more than this share of its baseline, and by more standard deviations than this.
 UNUSUAL_SHARE = 0.5
 UNUSUAL_SIGMAS = 3
@@ -25,33 +30,44 @@ MILE_CLASSES = (0, 1, 2, 5, 10)
 FARE_CLASSES = (0, 5, 10, 20, 50)
 
 
-def daily_volumes(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def _active_days(counts: DataFrame, today: date | None) -> DataFrame:
+    """Every ``trip_date`` from each ``feed``'s first proper day until yesterday, whether or not it has rows."""
+    typical = counts.groupBy("feed").agg(F.percentile("trips", 0.5, F.col("trips")).alias("typical"))
+    is_proper = F.col("trips") >= F.greatest(STRAY_SHARE * F.col("typical"), F.lit(2))
+    first = F.coalesce(F.min(F.when(is_proper, F.col("trip_date"))), F.min("trip_date"))
+    spans = counts.join(typical, "feed").groupBy("feed").agg(first.alias("first"))
+    yesterday = F.date_sub(F.lit(today).cast("date"), 1)
+    days = F.explode(F.sequence("first", yesterday)).alias("trip_date")
+    return spans.where(F.col("first") <= yesterday).select("feed", days)
+
+
+def daily_volumes(green: DataFrame, yellow: DataFrame, today: date | None = None) -> DataFrame:
     """Per feed and day: its rows, the rows to be ``expected``, and whether it is ``short``, ``usual`` or ``surplus``.
 
-    Each day's count is lent to the same weekday of the next weeks. That gives those days their baseline and makes a
-    day without any row appear, with no calendar to join. Days from the feed's latest arrival on are not due yet.
+    All days from a feed's start until before ``today`` are listed; by default that is the day of the latest arrival
+    in either feed. A day is compared with the latest days of the same weekday that had any rows, so an outage of any
+    length stays short, and its end is no surplus. A day with nothing to compare has no status.
     """
-    days = union_all(
-        rows.groupBy("trip_date")
-        .agg(F.count("*").alias("rows"), F.max("received_at").alias("last_arrival"))
-        .withColumn("feed", F.lit(feed.name))
+    counts = union_all(
+        rows.groupBy(F.lit(feed.name).alias("feed"), "trip_date").agg(
+            F.count("*").alias("trips"), F.max("received_at").cast("date").alias("last_arrival")
+        )
         for rows, feed in zip((green, yellow), FEEDS)
     )
-    weeks_on, trips, expected = F.col("weeks_on"), F.col("trips"), F.col("expected")
+    counts, measured = materialize_measured(counts, "daily-counts", today=F.max("last_arrival"))
+    counts = counts.where(F.isnotnull("trip_date"))
+    trips, expected, weekday = F.col("trips"), F.col("expected"), F.dayofweek("trip_date")
+    alike = Window.partitionBy("feed", weekday, F.isnull("trips")).orderBy("trip_date")
+    earlier = Window.partitionBy("feed", weekday).orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
     # Counts scatter by about the root of their mean, so a quiet feed needs a relatively larger gap to be unusual.
     margin = F.greatest(UNUSUAL_SHARE * expected, UNUSUAL_SIGMAS * F.sqrt(expected + 1))
     status = F.when(expected - trips > margin, "short").when(trips - expected > margin, "surplus").otherwise("usual")
     return (
-        days.withColumn("today", F.max("last_arrival").over(Window.partitionBy("feed")).cast("date"))
-        .withColumn("weeks_on", F.explode(F.lit(list(range(BASELINE_WEEKS + 1)))))
-        .withColumn("trip_date", F.date_add("trip_date", 7 * weeks_on))
-        .where(F.col("trip_date") < F.col("today"))
-        .groupBy("feed", "trip_date")
-        .agg(
-            F.sum(F.when(weeks_on == 0, F.col("rows")).otherwise(0)).alias("trips"),
-            (F.sum(F.when(weeks_on > 0, F.col("rows")).otherwise(0)) / BASELINE_WEEKS).alias("expected"),
-        )
-        .withColumn("status", F.when(expected > 0, status))
+        _active_days(counts, today or measured["today"])
+        .join(counts, ["feed", "trip_date"], "left")
+        .withColumn("level", F.avg("trips").over(alike.rowsBetween(1 - BASELINE_WEEKS, 0)))
+        .withColumns({"trips": F.zeroifnull("trips"), "expected": F.last("level", ignorenulls=True).over(earlier)})
+        .select("feed", "trip_date", "trips", "expected", F.when(expected > 0, status).alias("status"))
     )
 
 
@@ -102,9 +118,9 @@ def monthly_drift(trips: DataFrame) -> DataFrame:
     )
 
 
-def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_monitor(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Compare each feed's rows per day with the weeks before, to find days whose files are missing or doubled."""
-    return daily_volumes(*read_feeds(spark, data_dir))
+    return daily_volumes(*read_feeds(spark, data_dir), today)
 
 
 def field_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,9 @@ YELLOW = Feed(
 
 FEEDS = (GREEN, YELLOW)
 
+# What senders' files may call a field in their header, in lower case.
+HEADER_ALIASES = {"date": "trip_date"}
+
 # The 32 fields of the hand-off file, typed as the star build reads them. The minutes have a decimal comma.
 HANDOFF = schema_of(
     store_and_fwd_flag=TEXT,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
 from farehouse.plans.quality.feed_files import audit_files
 from farehouse.plans.quality.monitoring import daily_volumes, monthly_drift
-from farehouse.sources.schemas import GREEN, LINES
+from farehouse.sources.schemas import GREEN, LINES, YELLOW
 from tests.made_up import feed_row, frame, trip
 from tests.support import rows_of
 
@@ -20,7 +20,7 @@ def test_a_changed_layout_and_a_file_sent_twice_stand_out(spark):
         "a.csv": [header, empty_record, "cut off"],
         "again.csv": [header.upper(), "cut off", empty_record],
         "swapped.csv": [header.replace("extra,mta_tax", "mta_tax,extra"), empty_record, empty_record],
-        "void.csv": [header],
+        "void.csv": [header.replace("trip_date", "Date")],
     }
     numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     rows = [dict(zip(LINES.names, (line_id, *line))) for line_id, line in enumerate(numbered)]
@@ -33,15 +33,41 @@ def test_a_changed_layout_and_a_file_sent_twice_stand_out(spark):
     ]
 
 
+DAYS = [date(2021, 3, 1) + timedelta(n) for n in range(120)]
+
+
+def sent(spark, feed, changes: dict[date, int]):
+    """A feed of 40 trips a day, but for the changed days, that each land the next morning."""
+    volumes = dict.fromkeys(DAYS, 40) | changes
+    rows = (feed_row(feed, trip_date=day, received_at=datetime.combine(day + timedelta(1), time(4))) for day in volumes)
+    return frame(spark, [row for row in rows for _ in range(volumes[row["trip_date"]])], f"{feed.name}_trips")
+
+
+def alarms(report) -> list[tuple]:
+    return sorted(row for row in rows_of(report) if row[-1] in ("short", "surplus"))
+
+
+def test_steady_feeds_raise_no_alarm_from_their_first_day_on(spark):
+    report = daily_volumes(sent(spark, GREEN, {date(1990, 1, 1): 1}), sent(spark, YELLOW, {}))
+    statuses = [(day, None if day < DAYS[7] else "usual") for day in DAYS]
+    assert sorted(rows_of(report.select("trip_date", "status"))) == sorted(statuses * 2)
+
+
 def test_a_lost_and_a_doubled_day_stand_out(spark):
-    days = [date(2021, 3, 1) + timedelta(n) for n in range(42)]
-    volumes = dict.fromkeys(days, 40) | {days[36]: 0, days[38]: 80, days[40]: 33}
-    rows = [feed_row(GREEN, trip_date=day, received_at=datetime(2021, 4, 12, 4)) for day in days]
-    green = [row for row in rows for _ in range(volumes[row["trip_date"]])]
-    report = rows_of(daily_volumes(frame(spark, green, "green_trips"), frame(spark, [], "yellow_trips")))
-    assert sorted(day for _, day, *_ in report) == days
-    unusual = [row for row in report if row[1] >= days[28] and row[-1] != "usual"]
-    assert sorted(unusual) == [("green", days[36], 0, 40.0, "short"), ("green", days[38], 80, 40.0, "surplus")]
+    green = sent(spark, GREEN, {DAYS[8]: 0, DAYS[38]: 80, DAYS[40]: 33})
+    report = daily_volumes(green, frame(spark, [], "yellow_trips"))
+    assert alarms(report) == [("green", DAYS[8], 0, 40.0, "short"), ("green", DAYS[38], 80, 40.0, "surplus")]
+
+
+def test_every_day_of_a_long_outage_and_of_a_dead_feed_is_short(spark):
+    silent = {GREEN.name: DAYS[30:80], YELLOW.name: DAYS[40:]}
+    report = daily_volumes(*(sent(spark, feed, dict.fromkeys(silent[feed.name], 0)) for feed in (GREEN, YELLOW)))
+    assert alarms(report) == [(feed, day, 0, 40.0, "short") for feed, days in silent.items() for day in days]
+
+
+def test_a_given_day_shows_that_both_feeds_have_stopped(spark):
+    report = daily_volumes(sent(spark, GREEN, {}), sent(spark, YELLOW, {}), today=DAYS[-1] + timedelta(2))
+    assert alarms(report) == [(feed, DAYS[-1] + timedelta(1), 0, 40.0, "short") for feed in ("green", "yellow")]
 
 
 def test_a_field_that_stops_being_readable_drifts_and_the_others_do_not(spark):

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import jobs
 from farehouse.plans.etl.csv_files import clean_feed_files
-from farehouse.plans.marts.batch import run_marts
+from farehouse.plans.marts.batch import MartRun, run_marts
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS
 from farehouse.plans.marts.scaling import MAX_WORKERS, measure_scaling
 from farehouse.plans.star.audit import audit_star
-from farehouse.plans.star.exchange import export_star, import_star
+from farehouse.plans.star.exchange import export_star, feather_marts, import_star
 from farehouse.plans.star.store import Star, add_delivery, build_star
-from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back
+from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back, withdraw_delivery
 from farehouse.plans.warehouse import load_warehouse_from_csv
 from farehouse.session import build_session
 from farehouse.sources.handoff_csv import read_large_handoff
@@ -80,7 +80,15 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
     """Export the marts of a stored star as CSV. One failure stops no other mart, but fails the command."""
     variants = LEFT_MARTS if args.left else MARTS
     marts = [variants[number] for number in sorted(set(args.only))]
-    runs = run_marts(spark, partial(Star.open, spark, args.star, args.as_of), marts, args.output, args.incremental)
+    _report(run_marts(spark, partial(Star.open, spark, args.star, args.as_of), marts, args.output, args.incremental))
+
+
+def _feather_marts(spark: SparkSession, args: Namespace) -> None:
+    """Export the left marts straight from a folder of Feather tables, as far as its tables allow."""
+    _report(feather_marts(spark, args.folder, args.output, [LEFT_MARTS[number] for number in sorted(set(args.only))]))
+
+
+def _report(runs: Sequence[MartRun]) -> None:
     for run in runs:
         print(run.mart.name, run.timing)
     if any(run.error for run in runs):
@@ -114,10 +122,14 @@ def _roll_back(spark: SparkSession, args: Namespace) -> None:
     roll_back(spark, args.star, args.delivery)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take just the named delivery out of a stored star, so that its corrected version can be added."""
+    withdraw_delivery(spark, args.star, args.delivery)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold a stored star's recent deliveries into one load, and list the loads that the star then consists of."""
-    for load in compact_star(spark, args.star).loads:
-        print(load)
+    """Fold a stored star's recent deliveries into one load."""
+    compact_star(spark, args.star)
 
 
 def _export_feather(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,7 +181,8 @@ def _parser() -> ArgumentParser:
     marts = add("marts", _marts, "star", "output", has_result=False)
     marts.add_argument("--left", action="store_true", help="the variants that keep unmatched trips")
     marts.add_argument("--incremental", action="store_true", help="keep subtotals per load and scan only new loads")
-    marts.add_argument("--only", type=int, nargs="+", choices=list(MARTS), default=list(MARTS), help="mart numbers")
+    for export in (marts, add("feather-marts", _feather_marts, "folder", "output", has_result=False)):
+        export.add_argument("--only", type=int, nargs="+", choices=MARTS, default=list(MARTS), help="mart numbers")
     for reader in (marts, add("sql", _sql, "star", "query")):
         reader.add_argument("--as-of", metavar="DELIVERY", help="read the star as it was after this delivery")
     add("scaling", _scaling, "star", "output").add_argument(
@@ -178,6 +191,7 @@ def _parser() -> ArgumentParser:
     add("audit", _audit, "star")
     add("deliveries", _deliveries, "star", has_result=False)
     add("roll-back", _roll_back, "star", "delivery", has_result=False)
+    add("withdraw", _withdraw, "star", "delivery", has_result=False)
     add("compact", _compact, "star", has_result=False)
     add("export-feather", _export_feather, "star", "folder")
     add("import-feather", _import_feather, "folder", "star", has_result=False)

@@ -11,10 +11,12 @@ from farehouse.plans.etl.csv_files import (
     handoff_csv_read,
     yellow_csv_read,
 )
+from farehouse.plans.incremental.corrections import delivery_change_set, star_rollback
 from farehouse.plans.incremental.mart_refresh import mart_incremental_refresh
 from farehouse.plans.incremental.month_reload import fact_month_reload
 from farehouse.plans.incremental.restatements import trip_restatement_upsert
 from farehouse.plans.incremental.star_load import (
+    grown_star_publish,
     mart_revision_report,
     marts_after_each_delivery,
     star_compaction,
@@ -50,6 +52,7 @@ from farehouse.plans.quality.monitoring import feed_volume_monitor, field_drift_
 from farehouse.plans.quality.profile import calendar_conflicts, declared_length_overflow, feed_column_profile
 from farehouse.plans.quality.timing import late_arrival_report, overnight_duration_repair
 from farehouse.plans.quality.zones import borough_repair, zone_from_coordinates, zone_lookup_audit
+from farehouse.plans.repaired import repaired_trips_to_marts
 from farehouse.plans.reports.fleet import (
     dropoff_to_next_pickup,
     peak_concurrent_trips,
@@ -190,4 +193,8 @@ __all__ = [
     "field_drift_report",
     "revenue_reconciliation",
     "marts_after_each_delivery",
+    "delivery_change_set",
+    "grown_star_publish",
+    "repaired_trips_to_marts",
+    "star_rollback",
 ]

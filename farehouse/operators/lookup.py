@@ -38,15 +38,16 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    owner: str | None = None,
 ) -> DataFrame:
-    """Inner or left join of ``rows`` with a computed ``table``, chosen by the table's measured size.
+    """Inner, left, semi or anti join of ``rows`` with a computed ``table``, chosen by the table's measured size.
 
     The planner cannot know the size of an aggregate before it has shuffled the large side too. So ``table`` is
     stored and measured first. Up to ``broadcast_bytes`` it is broadcast and ``rows`` stay where they are; beyond
-    that :func:`salted_join` takes over.
+    that :func:`salted_join` takes over. ``owner`` is that of the stored table (see :func:`materialize`).
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    table, measured = materialize_measured(table, "lookup", size=F.sum(row_bytes))
+    table, measured = materialize_measured(table, "lookup", owner, size=F.sum(row_bytes))
     if (measured["size"] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)

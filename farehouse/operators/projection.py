@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _COLUMNS_PER_STEP = 4
-_TASKS_PER_SPLIT = 4
+_COPIES_PER_RUN = 100_000
 
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -29,14 +29,12 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.withColumns(dict(zip(columns, map(F.col, drafts)))).drop(*drafts)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to more tasks if its few files would leave most cores idle during costly row work.
-
-    A table with enough splits for its cluster is returned as it is, so the shuffle does not grow with the data.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = rows.rdd.getNumPartitions() * _TASKS_PER_SPLIT
-    return rows.repartition(tasks) if 0 < tasks <= cores else rows
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as often as ``times`` says. Copies are made in runs, so no array grows with their number."""
+    runs = rows.withColumn("_times", times).where(F.col("_times") > 0)
+    runs = runs.withColumn("_made", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, F.lit(_COPIES_PER_RUN))))
+    run = F.least(F.col("_times") - F.col("_made"), F.lit(_COPIES_PER_RUN))
+    return runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), run))).select(*rows.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import parse_decimal
-from farehouse.operators.projection import computed_once, small_table, spread, union_all
+from farehouse.operators.projection import computed_once, small_table, union_all
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.session import run_together
 from farehouse.sources.feed_csv import (
@@ -109,29 +109,29 @@ def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFr
 
 def green_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the green feed's CSV files into 29 typed fields."""
-    return accepted_records(spread(read_table(spark, data_dir, "green_lines")), GREEN)
+    return accepted_records(read_table(spark, data_dir, "green_lines"), GREEN)
 
 
 def yellow_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the well-formed lines of the yellow feed's CSV files into 39 typed fields."""
-    return accepted_records(spread(read_table(spark, data_dir, "yellow_lines")), YELLOW)
+    return accepted_records(read_table(spark, data_dir, "yellow_lines"), YELLOW)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the malformed lines of both feeds aside, so that the senders can be asked to correct them."""
     output_dir = output_dir or new_folder(spark, "validation")
-    return quarantine_lines(*map(spread, read_feed_lines(spark, data_dir)), f"{output_dir}/quarantine")
+    return quarantine_lines(*read_feed_lines(spark, data_dir), f"{output_dir}/quarantine")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV field's type from all its values, and count the values that force a wider type."""
-    return infer_field_types(*map(spread, read_feed_lines(spark, data_dir)))
+    return infer_field_types(*read_feed_lines(spark, data_dir))
 
 
 def etl_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feeds' CSV lines into the clean and the reject CSV, and return the lines that were written."""
     folder = f"{output_dir or new_folder(spark, 'cleaning')}/handoff"
-    write_routed(clean_feed_lines(*map(spread, read_feed_lines(spark, data_dir))), folder)
+    write_routed(clean_feed_lines(*read_feed_lines(spark, data_dir)), folder)
     return union_all(
         read_handoff_records(spark, sink_path(folder, sink)).select(F.lit(sink).alias("sink"), "csv_line")
         for sink in SINKS
@@ -141,5 +141,5 @@ def etl_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def handoff_csv_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hand-off trips as CSV and read them back, with the minutes as signed numbers."""
     path = f"{output_dir or new_folder(spark, 'export')}/trips_csv"
-    write_handoff(spread(read_trips(spark, data_dir)), path)
+    write_handoff(read_trips(spark, data_dir), path)
     return read_handoff(spark, path).withColumn("durata_viaggio_minuti", parse_decimal(F.col("durata_viaggio_minuti")))

@@ -1,22 +1,102 @@
-"""Telling deliveries apart by the time at which their rows were received."""
+"""Telling deliveries apart by the files that they come from and the time at which their rows were received."""
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.projection import union_all
+from farehouse.sources.files import Folder, literal_path
+from farehouse.sources.tables import TABLES, table_path
+
 # Days on which the entry points of this package close one delivery and open the next, unless they are given others.
 NEW_YEAR = date(2022, 1, 1)
 MIDYEAR = date(2022, 7, 1)
 
+_TRIPS = "ready_trips"
+
+
+def _received_before(cutoff: date) -> Column:
+    if cutoff in (date.min, date.max):
+        return F.lit(cutoff == date.max)
+    return F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+
 
 def split_deliveries(trips: DataFrame, *cutoffs: date) -> dict[str, DataFrame]:
-    """All trips as named deliveries, oldest first: one that ends before each cutoff day, and one with the rest."""
+    """A fixed set of trips as named deliveries, oldest first: one that ends before each cutoff day, and the rest.
+
+    The names say nothing about the rows, so use :class:`Intake` for a table that is still growing.
+    """
     deliveries = {}
-    for cutoff in sorted(cutoffs):
-        earlier = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-        deliveries[f"before {cutoff}"] = trips.where(earlier)
-        trips = trips.where(~earlier)
+    for cutoff in sorted(set(cutoffs)):
+        deliveries[f"before {cutoff}"] = trips.where(_received_before(cutoff))
+        trips = trips.where(~_received_before(cutoff))
     return {**deliveries, f"since {max(cutoffs)}": trips}
+
+
+class Intake:
+    """Cuts a growing table of hand-off trips into deliveries for one store, so that every row is loaded exactly once.
+
+    Each delivery has a manifest under ``<store>/_intake``, which lists its files and the day before which it takes
+    their rows, and is named after that manifest's digest. The names that the store ``holds`` thus tell how far each
+    file has been loaded, however cutoffs have moved, files have landed or deliveries were rolled back in between.
+    Where that cannot be told, ``ValueError`` is raised rather than rows lost or doubled.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: str, holds: Sequence[str]) -> None:
+        self._spark, self._manifests = spark, Folder(spark, f"{store}/_intake")
+        # One row per file, as in the listing that Spark itself keeps for any scan.
+        listing = spark.read.format("binaryFile").load(table_path(data_dir, _TRIPS))
+        stamps = listing.select("_metadata.file_path", F.concat_ws("@", "length", F.unix_millis("modificationTime")))
+        self._stamps: dict[str, str] = dict(stamps.collect())
+        self._loaded_until = dict.fromkeys(self._stamps, date.min)
+        self._complete_after: dict[date, str] = {}
+        known = set(self._manifests.names())
+        for name in holds:
+            if f"{name}.json" not in known:
+                raise ValueError(f"{store} holds the delivery {name!r}, which may overlap with these trips.")
+            self._take(name, json.loads(self._manifests.read(f"{name}.json")))
+
+    def pending(self, *cutoffs: date) -> Iterator[tuple[str, DataFrame]]:
+        """The rows that the store lacks, as named deliveries that end before each cutoff day, and one with the rest."""
+        for until in (*sorted(cutoffs), date.max):
+            files = {path: since for path, since in sorted(self._loaded_until.items()) if since < until}
+            if files:
+                covered = {path: [self._stamps[path], str(since)] for path, since in files.items()}
+                manifest = json.dumps({"until": str(until), "files": covered})
+                label = "rest" if until == date.max else f"before-{until}"
+                name = f"{label}-{hashlib.sha256(manifest.encode()).hexdigest()[:12]}"
+                self._manifests.write(f"{name}.json", manifest)
+                yield name, self._rows(files, until)
+                self._take(name, json.loads(manifest))
+
+    def last_before(self, cutoff: date) -> str:
+        """The delivery right after which the store held exactly the table's rows from before ``cutoff``."""
+        if cutoff not in self._complete_after:
+            raise ValueError(f"The store never held just the trips received before {cutoff}; use a new folder.")
+        return self._complete_after[cutoff]
+
+    def _take(self, name: str, manifest: dict) -> None:
+        until = date.fromisoformat(manifest["until"])
+        for path, (stamp, since) in manifest["files"].items():
+            if self._stamps.get(path) != stamp:
+                raise ValueError(f"{path} was changed or removed after the delivery {name!r} had loaded it.")
+            if self._loaded_until[path] != date.fromisoformat(since):
+                raise ValueError(f"The store lacks rows of {path} that came before those of the delivery {name!r}.")
+            self._loaded_until[path] = until
+        if set(self._loaded_until.values()) == {until}:
+            self._complete_after[until] = name
+
+    def _rows(self, files: dict[str, date], until: date) -> DataFrame:
+        by_start = defaultdict(list)
+        for path, since in files.items():
+            by_start[since].append(literal_path(path))
+        reader = self._spark.read.schema(TABLES[_TRIPS])
+        parts = (reader.parquet(*paths).where(~_received_before(since)) for since, paths in by_start.items())
+        return union_all(parts).where(_received_before(until))

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import trip_month
-from farehouse.plans.incremental.deliveries import MIDYEAR, NEW_YEAR, split_deliveries
+from farehouse.plans.incremental.deliveries import MIDYEAR, NEW_YEAR, Intake
 from farehouse.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from farehouse.sources.stores import SnapshotTable
-from farehouse.sources.tables import read_trips
 from farehouse.sources.workspace import new_folder
 
 _GROUP = schema_of(trip_month=DATE, taxicolor=TEXT, pu_location_id=BIGINT)
@@ -55,6 +54,6 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Merge the deliveries between ``cutoffs`` one by one into the monthly zone mart, and return the mart."""
     mart = monthly_zone_mart(spark, f"{output_dir or new_folder(spark, 'refresh')}/monthly_zone_mart")
-    for name, trips in split_deliveries(read_trips(spark, data_dir), *cutoffs).items():
+    for name, trips in Intake(spark, data_dir, mart.path, mart.deliveries()).pending(*cutoffs):
         refresh_mart(mart, trips, name)
     return mart_figures(mart)

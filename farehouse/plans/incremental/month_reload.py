@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import trip_month
-from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
+from farehouse.plans.incremental.deliveries import MIDYEAR, Intake
 from farehouse.sources.schemas import DATE, TEXT, schema_of
-from farehouse.sources.stores import MonthlyTable
-from farehouse.sources.tables import TABLES, read_trips
+from farehouse.sources.stores import DatedTable
+from farehouse.sources.tables import TABLES
 from farehouse.sources.workspace import new_folder
 
 _STORED_TRIPS = schema_of(*TABLES["ready_trips"], delivery=TEXT, trip_month=DATE)
 
 
-def trips_by_month(spark: SparkSession, path: str) -> MonthlyTable:
+def trips_by_month(spark: SparkSession, path: str) -> DatedTable:
     """The store of hand-off trips, each with the name of the delivery that brought it."""
-    return MonthlyTable(spark, path, _STORED_TRIPS)
+    return DatedTable(spark, path, _STORED_TRIPS)
 
 
-def reload_months(store: MonthlyTable, trips: DataFrame, delivery: str) -> None:
+def reload_months(store: DatedTable, trips: DataFrame, delivery: str) -> None:
     """Replace every month that ``trips`` touch, late rows included, by its stored rows and the new ones."""
     arrived = trips.select("*", F.lit(delivery).alias("delivery"), trip_month())
     store.merge(delivery, arrived, lambda stored: stored.unionByName(arrived))
 
 
-def reload_summary(store: MonthlyTable, last_delivery: str) -> DataFrame:
-    """Per stored month, its trips before and after the last delivery, its total, and whether it was rewritten."""
-    is_new = F.col("delivery") == last_delivery
+def reload_summary(store: DatedTable, cutoff: date) -> DataFrame:
+    """Per stored month: its trips from before ``cutoff`` and in all, its total, and whether later ones rewrote it."""
+    is_new = F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
     return (
         store.read()
         .groupBy("trip_month")
@@ -48,7 +48,6 @@ def fact_month_reload(
 ) -> DataFrame:
     """Store the trips received before ``cutoff`` by month, then reload the months that the later ones touch."""
     store = trips_by_month(spark, f"{output_dir or new_folder(spark, 'reload')}/trips_by_month")
-    deliveries = split_deliveries(read_trips(spark, data_dir), cutoff)
-    for name, trips in deliveries.items():
+    for name, trips in Intake(spark, data_dir, store.path, store.deliveries()).pending(cutoff):
         reload_months(store, trips, name)
-    return reload_summary(store, last_delivery=list(deliveries)[-1])
+    return reload_summary(store, cutoff)

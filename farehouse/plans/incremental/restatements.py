@@ -8,37 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import IDENTITY, trip_month
-from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
+from farehouse.operators.lookup import lookup
+from farehouse.plans.incremental.deliveries import MIDYEAR, Intake
 from farehouse.sources.schemas import DATE, schema_of
-from farehouse.sources.stores import MonthlyTable
-from farehouse.sources.tables import TABLES, read_trips
-from farehouse.sources.workspace import new_folder
+from farehouse.sources.stores import DatedTable
+from farehouse.sources.tables import TABLES
+from farehouse.sources.workspace import discard, materialize, new_folder
 
 _COLUMNS = (*IDENTITY, "fare_amount", "tip_amount", "total_amount", "received_at")
 _STORED_TRIPS = schema_of(*(TABLES["ready_trips"][name] for name in _COLUMNS), trip_month=DATE)
 
 # The version that is greatest in these columns is current. The order is total, so deliveries may come in any order.
-_PRECEDENCE = ("received_at", "total_amount", "tip_amount", "fare_amount")
+PRECEDENCE = ("received_at", "total_amount", "tip_amount", "fare_amount")
 
 
-def current_trips(spark: SparkSession, path: str) -> MonthlyTable:
+def current_trips(spark: SparkSession, path: str) -> DatedTable:
     """The stored table with the latest version of each trip."""
-    return MonthlyTable(spark, path, _STORED_TRIPS)
+    return DatedTable(spark, path, _STORED_TRIPS)
 
 
-def upsert_trips(table: MonthlyTable, trips: DataFrame, delivery: str) -> None:
-    """Insert a delivery's new trips and update known ones, never with an older version. Refunds are no versions."""
-    versions = trips.where(F.isnull("total_amount") | (F.col("total_amount") >= 0)).select(*_COLUMNS, trip_month())
+def _latest(versions: DataFrame) -> DataFrame:
+    winners = versions.groupBy(*IDENTITY).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
+    return winners.select(*IDENTITY, "latest.*", trip_month())
+
+
+def upsert_trips(table: DatedTable, trips: DataFrame, delivery: str) -> None:
+    """Insert a delivery's new trips and update known ones, never with an older version. Refunds are no versions.
+
+    The delivery is reduced to its latest versions first. Only the stored trips that share a hash with one of those
+    are compared with it; all others of their months are carried over as they are.
+    """
+    versions = materialize(_latest(trips.where(F.isnull("total_amount") | (F.col("total_amount") >= 0))), "versions")
+    trip_hash = F.xxhash64(*IDENTITY).alias("trip_hash")
 
     def keep_latest(stored: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(versions)
-            .groupBy(*IDENTITY)
-            .agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"))
-            .select(*IDENTITY, "latest.*", trip_month())
-        )
+        arriving = versions.select(trip_hash, F.lit(True).alias("touched")).distinct()
+        stored = lookup(stored.select("*", trip_hash), arriving, ["trip_hash"], "left")
+        touched, untouched = (stored.where(test).select(*versions.columns) for test in ("touched", "touched IS NULL"))
+        return untouched.unionByName(_latest(touched.unionByName(versions)))
 
     table.merge(delivery, versions, keep_latest)
+    discard(versions)
 
 
 def trip_restatement_upsert(
@@ -46,6 +56,6 @@ def trip_restatement_upsert(
 ) -> DataFrame:
     """Load the trips received before ``cutoff``, merge the later ones in, and return each trip's latest amounts."""
     table = current_trips(spark, f"{output_dir or new_folder(spark, 'upsert')}/current_trips")
-    for name, trips in split_deliveries(read_trips(spark, data_dir), cutoff).items():
+    for name, trips in Intake(spark, data_dir, table.path, table.deliveries()).pending(cutoff):
         upsert_trips(table, trips, name)
     return table.read().select(*_COLUMNS)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
+from farehouse.operators.projection import union_all
+from farehouse.plans.incremental.deliveries import MIDYEAR, NEW_YEAR, Intake, split_deliveries
 from farehouse.plans.marts.batch import run_marts
 from farehouse.plans.marts.comparisons import mart_revisions
 from farehouse.plans.marts.definitions import MARTS
+from farehouse.plans.star.audit import table_census
+from farehouse.plans.star.layout import publish
 from farehouse.plans.star.model import DATE, PICKUP_ZONE, TAXI
-from farehouse.plans.star.store import Star, add_delivery
-from farehouse.plans.star.upkeep import compact_star
+from farehouse.plans.star.store import PlainStar, Star, add_delivery, build_star
+from farehouse.plans.star.upkeep import compact_star, deliveries_of
 from farehouse.sources.tables import read_trips
-from farehouse.sources.workspace import new_folder
+from farehouse.sources.workspace import materialize, new_folder
 
 
 def daily_totals(star: Star) -> DataFrame:
@@ -34,11 +37,19 @@ def daily_totals(star: Star) -> DataFrame:
     )
 
 
-def load_deliveries(spark: SparkSession, deliveries: Iterable[tuple[str, DataFrame]], path: str) -> Star:
-    """Add named deliveries to the star at ``path`` in order, passing over those that it holds already."""
-    for name, trips in deliveries:
+def star_intake(spark: SparkSession, data_dir: str, path: str) -> Intake:
+    """What the star at ``path`` lacks of a data folder's trips. A load that stopped halfway is completed first."""
+    if holds := deliveries_of(spark, path):
+        publish(spark, path)
+    return Intake(spark, data_dir, path, holds)
+
+
+def load_new_trips(spark: SparkSession, data_dir: str, path: str, *cutoffs: date) -> Intake:
+    """Add all trips of a data folder that the star at ``path`` lacks, in deliveries that end at the cutoffs."""
+    intake = star_intake(spark, data_dir, path)
+    for name, trips in intake.pending(*cutoffs):
         add_delivery(trips, path, name)
-    return Star.open(spark, path)
+    return intake
 
 
 def _star_path(spark: SparkSession, output_dir: str | None) -> str:
@@ -52,8 +63,24 @@ def star_incremental_load(
 
     The last delivery is offered once more, as a retry would offer it; the star recognises it and stays as it is.
     """
-    first, second = split_deliveries(read_trips(spark, data_dir), cutoff).items()
-    return daily_totals(load_deliveries(spark, [first, second, second], _star_path(spark, output_dir)))
+    path = _star_path(spark, output_dir)
+    deliveries = list(star_intake(spark, data_dir, path).pending(cutoff))
+    for name, trips in deliveries + deliveries[-1:]:
+        add_delivery(trips, path, name)
+    return daily_totals(Star.open(spark, path))
+
+
+def grown_star_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = (NEW_YEAR, MIDYEAR)
+) -> DataFrame:
+    """Grow a new star delivery by delivery, and count after each what a plain reader of its nine folders finds."""
+    path, censuses = _star_path(spark, output_dir), []
+    for number, (name, trips) in enumerate(split_deliveries(read_trips(spark, data_dir), *cutoffs).items(), start=1):
+        load = add_delivery if censuses else build_star
+        load(trips, path, name)
+        census = table_census(PlainStar(spark, path)).select(F.lit(number).alias("delivery"), "*")
+        censuses.append(materialize(census, "census"))
+    return union_all(censuses)
 
 
 def star_compaction(
@@ -61,7 +88,7 @@ def star_compaction(
 ) -> DataFrame:
     """Load the deliveries between ``cutoffs``, fold them into one load in date order, and return the daily totals."""
     path = _star_path(spark, output_dir)
-    load_deliveries(spark, split_deliveries(read_trips(spark, data_dir), *cutoffs).items(), path)
+    load_new_trips(spark, data_dir, path, *cutoffs)
     return daily_totals(compact_star(spark, path))
 
 
@@ -70,18 +97,24 @@ def mart_revision_report(
 ) -> DataFrame:
     """Show how the trips received since ``cutoff`` revise each figure that marts 1 to 5 had published before."""
     path = _star_path(spark, output_dir)
-    deliveries = split_deliveries(read_trips(spark, data_dir), cutoff)
-    star = load_deliveries(spark, deliveries.items(), path)
-    return mart_revisions(Star.open(spark, path, as_of=next(iter(deliveries))), star)
+    published = load_new_trips(spark, data_dir, path, cutoff).last_before(cutoff)
+    return mart_revisions(Star.open(spark, path, as_of=published), Star.open(spark, path))
 
 
 def marts_after_each_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[date] = (MIDYEAR,)
 ) -> DataFrame:
     """Export all six marts anew after each delivery, scanning only that delivery's facts, and return mart 6."""
-    folder, marts = output_dir or new_folder(spark, "warehouse"), {}
-    for name, trips in split_deliveries(read_trips(spark, data_dir), *cutoffs).items():
-        load = partial(add_delivery, trips, f"{folder}/star", name)
-        runs = run_marts(spark, load, list(MARTS.values()), f"{folder}/marts", incremental=True)
-        marts = {run.mart: run.result() for run in runs}
-    return marts[MARTS[6]]
+    folder, mart_6 = output_dir or new_folder(spark, "warehouse"), None
+    path = _star_path(spark, folder)
+
+    def export() -> DataFrame:
+        open_star = partial(Star.open, spark, path)
+        runs = run_marts(spark, open_star, list(MARTS.values()), f"{folder}/marts", incremental=True)
+        return {run.mart: run.result() for run in runs}[MARTS[6]]
+
+    for name, trips in star_intake(spark, data_dir, path).pending(*cutoffs):
+        add_delivery(trips, path, name)
+        mart_6 = export()
+    # Even with nothing new, the last run may have stopped before its export.
+    return export() if mart_6 is None else mart_6

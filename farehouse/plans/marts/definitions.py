@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from farehouse.plans.star.model import DATE, DROPOFF_ZONE, PAYMENT, PICKUP_ZONE, TAXI, Dimension
 from farehouse.plans.star.store import Star
 
+_MINUTES = "durata_viaggio_minuti"
+
 
 def has_duration() -> Column:
     """True for a fact row whose trip took time."""
-    return F.col("durata_viaggio_minuti") > 0
+    return F.col(_MINUTES) > 0
 
 
 class Level(NamedTuple):
@@ -70,6 +72,13 @@ class Mart:
         """The dimensions that the mart groups by."""
         return tuple(dict.fromkeys(level.dimension for level in self.groups.values()))
 
+    @property
+    def fact_columns(self) -> list[str]:
+        """The columns of the fact that the mart reads."""
+        averaged = [measure.column for measure in self.measures.values() if isinstance(measure, Mean)]
+        filtered = [_MINUTES] if self.needs_duration else []
+        return list(dict.fromkeys([*(each.foreign_key for each in self.dimensions), *averaged, *filtered]))
+
     def parts(self) -> dict[str, Column]:
         """The aggregates over fact rows that the measures are made of."""
         return {name: part for measure in self.measures.values() for name, part in measure.parts().items()}
@@ -80,7 +89,7 @@ class Mart:
         The fact is aggregated by its integer ids first and only those subtotals meet the dimensions. So no trip is
         joined or shuffled, and it does not matter how frequent an id or how large a dimension is.
         """
-        return self.from_subtotals(star, self.subtotals(star.fact()))
+        return self.from_subtotals(star, self.subtotals(star.fact(self.fact_columns)))
 
     def subtotals(self, fact: DataFrame) -> DataFrame:
         """The mart's :meth:`parts` per combination of its dimension ids."""

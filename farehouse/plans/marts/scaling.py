@@ -2,50 +2,68 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.projection import small_table
-from farehouse.plans.marts.batch import FAILED, attempt
+from farehouse.plans.marts.batch import FAILED, MartRun, attempt
 from farehouse.plans.marts.definitions import MARTS, Mart
 from farehouse.plans.star.store import Star, current_star
 from farehouse.sources.exports import write_report
 from farehouse.sources.schemas import DOUBLE, INT, TEXT, schema_of
-from farehouse.sources.workspace import new_folder
+from farehouse.sources.workspace import discard, materialize, new_folder
 
 MAX_WORKERS = 4
 REPORT = "scaling_report.csv"
 
-_MEASUREMENTS = schema_of(workers=INT, task_slots=INT, mart=TEXT, seconds=DOUBLE, status=TEXT)
+_MEASUREMENTS = schema_of(workers=INT, tasks=INT, mart=TEXT, seconds=DOUBLE, status=TEXT)
+_JOB_GROUP = "spark.jobGroup.id"
 
 
-def _compute(star: Star, task_slots: int, mart: Mart) -> DataFrame:
-    """Compute a mart while no more than ``task_slots`` tasks scan the whole fact."""
-    rows = mart.from_subtotals(star, mart.subtotals(star.fact().coalesce(task_slots)))
+def _compute(star: Star, fact: DataFrame, slots: int, mart: Mart) -> DataFrame:
+    """Compute a mart with its scan and each of its aggregations held to ``slots`` tasks."""
+    rows = mart.from_subtotals(star, mart.subtotals(fact.coalesce(slots)).coalesce(slots)).coalesce(slots)
     rows.write.format("noop").mode("overwrite").save()
     return rows
 
 
+def _measure(star: Star, fact: DataFrame, slots: int, mart: Mart) -> tuple[MartRun, int]:
+    """A timed run, and the number of tasks that its widest stage really had."""
+    context, group = star.spark.sparkContext, f"scaling {uuid.uuid4()}"
+    outer_group, tracker = context.getLocalProperty(_JOB_GROUP), context.statusTracker()
+    context.setLocalProperty(_JOB_GROUP, group)
+    try:
+        run = attempt(mart, partial(_compute, star, fact, slots))
+    finally:
+        context.setLocalProperty(_JOB_GROUP, outer_group)
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    return run, max((stage.numTasks for stage in stages), default=0)
+
+
 def measure_scaling(star: Star, marts: Sequence[Mart], folder: str, max_workers: int = MAX_WORKERS) -> DataFrame:
     """Time each mart alone with 1 to ``max_workers`` workers, and write one report line per worker count.
 
-    A job cannot start or stop machines, so a worker is an equal share of the session's cores: the fact scan, which
-    is nearly all of a mart's work, is held to that many tasks. An untimed run of each mart comes first, so that the
-    first measurement does not pay for code generation.
+    A job cannot start or stop machines, so a worker is an equal share of the session's cores, and ``tasks`` says how
+    many Spark really used. Untimed, the fact is first copied into enough files to occupy all workers, and each mart
+    is run once so that the first measurement does not pay for code generation.
     """
     spark = star.spark
-    cores = spark.sparkContext.defaultParallelism
+    share = max(1, spark.sparkContext.defaultParallelism // max_workers)
+    fact = materialize(star.fact().repartition(share * max_workers), "timed-fact")
     for mart in marts:
-        attempt(mart, partial(_compute, star, cores))
+        _measure(star, fact, share * max_workers, mart)
     lines, measurements = [], []
     for workers in range(1, max_workers + 1):
-        slots = workers * max(1, cores // max_workers)
-        runs = [attempt(mart, partial(_compute, star, slots)) for mart in marts]
-        lines.append([workers, *(run.timing for run in runs)])
-        measurements += [(workers, slots, run.mart.name, run.seconds, FAILED if run.error else "OK") for run in runs]
-    write_report(spark, folder, REPORT, ["Workers", *(mart.name for mart in marts)], lines)
+        runs = [_measure(star, fact, workers * share, mart) for mart in marts]
+        lines.append([workers, *(run.timing for run, _ in runs), max(tasks for _, tasks in runs)])
+        for run, tasks in runs:
+            measurements.append((workers, tasks, run.mart.name, run.seconds, FAILED if run.error else "OK"))
+    discard(fact)
+    write_report(spark, folder, REPORT, ["Workers", *(mart.name for mart in marts), "Tasks"], lines)
     return small_table(spark, measurements, _MEASUREMENTS)
 
 

@@ -1,19 +1,20 @@
 """Answer the marts from subtotals that are kept per load, so that a refresh scans only the newly delivered trips.
 
 The subtotals hold dimension ids, not labels. They therefore stay right when a later delivery changes a member, for
-instance the month name of a date. They lie in a hidden folder among their load's fact files, so they come and go
-with those in a rebuild, a compaction or a rollback.
+instance the month name of a date, and they count for as long as their load is part of the star.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mart, has_duration
-from farehouse.plans.star.model import DATE, DROPOFF_ZONE, FACT, PAYMENT, PICKUP_ZONE, TAXI
+from farehouse.plans.star.layout import load_folder
+from farehouse.plans.star.model import DATE, DROPOFF_ZONE, PAYMENT, PICKUP_ZONE, TAXI
 from farehouse.plans.star.store import Star, write_tables
 from farehouse.sources.journal import Journal
 
@@ -24,8 +25,8 @@ _WRITTEN = "written"
 _log = logging.getLogger(__name__)
 
 
-def _folder(load: str) -> str:
-    return f"{load}/{FACT}/_summaries"
+def _folder(star: Star, load: int) -> str:
+    return f"{load_folder(star.path, load)}/summaries"
 
 
 def _summary_for(mart: Mart) -> str:
@@ -45,16 +46,18 @@ def _summary(fact: DataFrame, name: str) -> DataFrame:
 
 def summarise(star: Star) -> None:
     """Write the summaries of those loads of a star that have none yet."""
+    if not star.loads:
+        raise ValueError(f"The star at {star.path} was written by another tool, so it has no loads to summarise.")
     for load in star.loads:
-        journal = Journal(star.spark, _folder(load))
+        journal = Journal(star.spark, _folder(star, load))
         if _WRITTEN not in journal:
-            _log.info("Summarising the load in %s", load)
-            fact = Star(star.spark, (load,)).fact()
-            write_tables(star.spark, {name: _summary(fact, name) for name in SUMMARIES}, _folder(load))
+            _log.info("Summarising load %d of %s", load, star.path)
+            fact = replace(star, loads=(load,)).fact()
+            write_tables(star.spark, {name: _summary(fact, name) for name in SUMMARIES}, _folder(star, load))
             journal.record(_WRITTEN)
 
 
 def from_summaries(star: Star, mart: Mart) -> DataFrame:
     """The same rows as ``mart.query(star)``, without reading the fact. The star must have been summarised."""
-    subtotals = star.spark.read.parquet(*(f"{_folder(load)}/{_summary_for(mart)}" for load in star.loads))
+    subtotals = star.spark.read.parquet(*(f"{_folder(star, load)}/{_summary_for(mart)}" for load in star.loads))
     return mart.from_subtotals(star, subtotals.where(F.col("has_duration")) if mart.needs_duration else subtotals)

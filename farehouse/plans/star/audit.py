@@ -2,48 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.projection import union_all
-from farehouse.plans.star.model import DIMENSIONS
+from farehouse.plans.star.model import DATE, DIMENSIONS, FACT, Dimension
 from farehouse.plans.star.store import Star, current_star
 
+# Columns by which a report shows a member.
+_SHOWN_COLUMNS, _SHOWN_OF_DATE = 3, ("data", "nome_mese", "anno")
 
-def audit_star(star: Star) -> DataFrame:
-    """One row of figures per dimension.
 
-    The fact is scanned once and reduced to a count per id. Those counts and the members are then lined up by id.
-    """
-    names = F.array(*(F.lit(each.name) for each in DIMENSIONS))
+def _usage(star: Star) -> DataFrame:
+    """One scan of the fact, reduced to ``trips`` and ``amount`` per ``position`` of a dimension and ``id``."""
     ids = F.array(*(each.foreign_key for each in DIMENSIONS))
-    usage = (
+    return (
         star.fact()
         .select(F.posexplode(ids).alias("position", "id"), "total_amount")
         .groupBy("position", "id")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
     )
+
+
+def _per_id(star: Star) -> DataFrame:
+    """The usage of each id lined up with its ``holders``, the members that have it. No dimension is left out."""
     members = (
         star.dimension(each).select(F.lit(position), each.id_column, F.lit(1)).toDF("position", "id", "member")
         for position, each in enumerate(DIMENSIONS)
     )
     even_if_empty = star.spark.range(len(DIMENSIONS), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    per_id = (
-        union_all([usage, *members, even_if_empty])
+    return (
+        union_all([_usage(star), *members, even_if_empty])
         .groupBy("position", "id")
         .agg(
             F.count("member").alias("holders"),
             F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
+            F.sum("amount").alias("amount"),
         )
     )
+
+
+def _dimension_name() -> Column:
+    return F.lit([each.name for each in DIMENSIONS])[F.col("position")]
+
+
+def member_usage(star: Star) -> DataFrame:
+    """Each stored member, as text, with the trips that refer to it and their total; and one row for all facts."""
+
+    def shown(position: int, dimension: Dimension) -> DataFrame:
+        columns = _SHOWN_OF_DATE if dimension is DATE else dimension.columns
+        texts = F.array(*(F.col(name).cast("string") for name in columns))
+        labels = (F.get(texts, n).alias(f"member_{n + 1}") for n in range(_SHOWN_COLUMNS))
+        keys = F.lit(position).alias("position"), F.col(dimension.id_column).alias("id")
+        return star.dimension(dimension).select(*keys, F.lit(dimension.name).alias("table_name"), *labels)
+
+    members = union_all(shown(*numbered) for numbered in enumerate(DIMENSIONS))
+    used = members.join(_usage(star), ["position", "id"], "left").withColumn("trips", F.zeroifnull("trips"))
+    whole = F.lit(FACT).alias("table_name"), F.count("*").alias("trips"), F.sum("total_amount").alias("amount")
+    return union_all([used.drop("position", "id"), star.fact().agg(*whole)]).withColumnRenamed("amount", "total_amount")
+
+
+def table_census(star: Star) -> DataFrame:
+    """Per table: its rows, its distinct own ids, and the trips that find their id in it, with their total."""
+    has_id, holders = F.isnotnull("id"), F.col("holders")
+    is_found = has_id & (holders > 0)
+    dimensions = _per_id(star).groupBy(_dimension_name().alias("table_name"))
+    dimensions = dimensions.agg(
+        F.sum(holders).alias("n_rows"),
+        F.count_if(is_found).alias("n_ids"),
+        F.sum(F.when(is_found, F.col("trips")).otherwise(0)).alias("trips"),
+        F.sum(F.when(is_found, F.col("amount"))).alias("total_amount"),
+    )
+    # Trip ids come in long runs, so bitmaps count the distinct ones without shuffling a row per trip.
+    runs = star.fact().groupBy(F.bitmap_bucket_number("id_corsa"))
+    ids = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id_corsa"))).alias("ids")
+    runs = runs.agg(F.count("*").alias("rows"), ids, F.sum("total_amount").alias("amount"))
+    counts = (F.zeroifnull(F.sum(name)) for name in ("rows", "ids", "rows"))
+    return dimensions.union(runs.agg(F.lit(FACT), *counts, F.sum("amount")))
+
+
+def audit_star(star: Star) -> DataFrame:
+    """One row of figures per dimension."""
     has_id, holders, trips = F.isnotnull("id"), F.col("holders"), F.col("trips")
-    return per_id.groupBy(names[F.col("position")].alias("dimension")).agg(
+    dimensions = _per_id(star).groupBy(_dimension_name().alias("dimension"))
+    return dimensions.agg(
         F.sum(holders).alias("members"),
         F.sum(F.when(has_id & (trips > 0), 0).otherwise(holders)).alias("unused_members"),
         F.sum(F.when(has_id & (holders > 0), trips).otherwise(0)).alias("matched_trips"),
         F.sum(F.when(has_id, 0).otherwise(trips)).alias("null_key_trips"),
-        F.sum(F.when(has_id, 0.0).otherwise(F.col("amount"))).alias("null_key_amount"),
+        F.sum(F.when(has_id, 0.0).otherwise(F.zeroifnull("amount"))).alias("null_key_amount"),
         F.sum(F.when(has_id & (holders == 0), trips).otherwise(0)).alias("dangling_trips"),
         F.count_if(has_id & (holders > 1)).alias("repeated_ids"),
     )

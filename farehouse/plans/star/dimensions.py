@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,42 +14,39 @@ from farehouse.sources.tables import read_trips
 from farehouse.sources.workspace import new_folder, store_table
 
 
-def _spellings(prepared: DataFrame, dimensions: Sequence[Dimension], columnar: bool) -> DataFrame:
-    """Each dimension's distinct combinations of key and attributes, tagged with the name of the ``dimension``."""
-    if columnar:
-        return union_all(
-            prepared.select(*each.columns.values()).distinct().withColumn("dimension", F.lit(each.name))
-            for each in dimensions
-        )
-    sets = {each.name: list(each.columns.values()) for each in dimensions}
-    owner = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in sets.items()))
-    return prepared.groupingSets(list(sets.values()), *chain(*sets.values())).agg(owner.alias("dimension"))
-
-
-def find_members(
-    prepared: DataFrame,
-    dimensions: Sequence[Dimension],
-    stored: Mapping[Dimension, DataFrame] | None = None,
-    columnar: bool = True,
-) -> DataFrame:
-    """The members of several dimensions as one wide table.
-
-    No two dimensions share a trip column. From a ``columnar`` source each therefore scans its own few columns; any
-    other source, such as CSV, is scanned once for all of them.
-
-    Members of the ``stored`` tables are merged in. Where rows disagree on an attribute, the least value wins, so
-    the outcome does not depend on the order of rows or deliveries. Should two keys ever hash to one id, the job
-    fails rather than mix them up.
+def find_members(prepared: DataFrame, dimensions: Sequence[Dimension], match_nulls: bool = False) -> DataFrame:
+    """The members of several dimensions as one wide table, tagged with the name of their ``dimension``.
+
+    No two dimensions share a trip column, so each scans only its own few. With ``match_nulls`` every dimension keeps
+    the members whose keys are incomplete.
+    """
+    spellings = (
+        prepared.where(each.has_complete_key() | (each.keeps_incomplete_keys or match_nulls))
+        .select(*each.columns.values())
+        .distinct()
+        .withColumn("dimension", F.lit(each.name))
+        for each in dimensions
+    )
+    return unite_members(spellings, dimensions)
+
+
+def as_members(table: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension's table in the form that :func:`find_members` gives it."""
+    renamed = table.select(*dimension.columns).toDF(*dimension.columns.values())
+    return renamed.withColumn("dimension", F.lit(dimension.name))
+
+
+def unite_members(tables: Iterable[DataFrame], dimensions: Sequence[Dimension]) -> DataFrame:
+    """One row, with its ``id``, for each member that any of these wide tables has.
+
+    Where rows disagree on an attribute, the least value wins, so the outcome does not depend on the order of rows or
+    deliveries. Should two keys ever hash to one id, the job fails rather than mix them up.
     """
     keys = [source for each in dimensions for source in each.key.values()]
     attributes = [source for each in dimensions for source in each.attributes.values()]
-    known = (
-        table.select(*each.columns).toDF(*each.columns.values()).withColumn("dimension", F.lit(each.name))
-        for each, table in (stored or {}).items()
-    )
     member_id = F.coalesce(*(F.when(F.col("dimension") == each.name, each.member_id()) for each in dimensions))
     members = (
-        union_all([_spellings(prepared, dimensions, columnar), *known])
+        union_all(tables)
         .withColumn("id", member_id)
         .repartition("dimension", "id")
         .groupBy("dimension", "id", *keys)
@@ -65,8 +61,6 @@ def find_members(
 def dimension_table(members: DataFrame, dimension: Dimension) -> DataFrame:
     """Pick one dimension's table out of the result of :func:`find_members`."""
     rows = members.where(F.col("dimension") == dimension.name)
-    if not dimension.keeps_incomplete_keys:
-        rows = rows.where(dimension.has_complete_key())
     return rows.select(*dimension.columns.values(), "id").toDF(*dimension.schema.names)
 
 

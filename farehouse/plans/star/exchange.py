@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.operators.projection import small_table
-from farehouse.plans.star.model import DIMENSIONS, FACT, FACT_SCHEMA
+from farehouse.plans.marts.batch import MartRun, run_marts
+from farehouse.plans.marts.definitions import DROPOFF_BOROUGH, LEFT_MARTS, Mart, Mean, Trips
+from farehouse.plans.star.model import DIMENSIONS, FACT, Dimension
 from farehouse.plans.star.store import Star, current_star, write_tables
 from farehouse.session import run_together
 from farehouse.sources.feather import read_feather, write_feather
@@ -17,6 +21,9 @@ from farehouse.sources.files import Folder
 from farehouse.sources.schemas import BIGINT, FLAG, TEXT, schema_of
 from farehouse.sources.workspace import new_folder
 
+# What some tools call these columns of the star.
+OTHER_NAMES = {"fk_zona_pickup": "id_zona_pickup", "fk_zona_dropoff": "id_zona_dropoff", "nome_mese": "FiscalMonthName"}
+
 _RECEIPT = schema_of(table_name=TEXT, stored_rows=BIGINT, exported_rows=BIGINT, same_content=FLAG)
 
 
@@ -31,14 +38,26 @@ def _content(table: DataFrame) -> _Content:
     return _Content(*table.agg(F.count("*"), F.bit_xor(row_hash)).first())
 
 
-def _feather_path(folder: str, table: str) -> str:
+def feather_path(folder: str, table: str) -> str:
+    """Where a table of a star lies as a Feather file or a folder of them."""
     return f"{folder}/{table}.feather"
 
 
+class FeatherStar(Star):
+    """A folder of Feather tables, read in place. It may lack tables or columns, and use either naming of them."""
+
+    def has(self, dimension: Dimension) -> bool:
+        """Say whether the folder has this dimension's table."""
+        return Folder(self.spark, feather_path(self.path, dimension.name)).exists()
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return read_feather(self.spark, feather_path(self.path, table), schema, aliases=OTHER_NAMES)
+
+
 def write_star(star: Star, folder: str) -> None:
     """Write the nine tables as ``<folder>/<table>.feather``."""
     tables = star.tables().items()
-    run_together(star.spark, (partial(write_feather, table, _feather_path(folder, name)) for name, table in tables))
+    run_together(star.spark, (partial(write_feather, table, feather_path(folder, name)) for name, table in tables))
 
 
 def export_star(star: Star, folder: str) -> DataFrame:
@@ -46,7 +65,7 @@ def export_star(star: Star, folder: str) -> DataFrame:
 
     def compare(name: str, table: DataFrame) -> tuple:
         stored = _content(table)
-        exported = _content(read_feather(star.spark, _feather_path(folder, name), table.schema))
+        exported = _content(read_feather(star.spark, feather_path(folder, name), table.schema))
         return name, stored.rows, exported.rows, stored == exported
 
     write_star(star, folder)
@@ -58,12 +77,38 @@ def import_star(spark: SparkSession, folder: str, path: str) -> Star:
     """Convert the nine ``<table>.feather`` files or folders in ``folder`` into a new star at ``path``, ids and all."""
     if Folder(spark, path).names():
         raise FileExistsError(f"{path} is not empty; a star is only imported into a new folder.")
-    dimensions = {each.name: read_feather(spark, _feather_path(folder, each.name), each.schema) for each in DIMENSIONS}
-    write_tables(spark, dimensions, path)
-    write_tables(spark, {FACT: read_feather(spark, _feather_path(folder, FACT), FACT_SCHEMA)}, path)
+    source = FeatherStar(spark, folder)
+    write_tables(spark, {each.name: source.dimension(each) for each in DIMENSIONS}, path)
+    write_tables(spark, {FACT: source.fact()}, path)
     return Star.open(spark, path)
 
 
+def feather_marts(
+    spark: SparkSession, folder: str, output_dir: str, marts: Sequence[Mart] = tuple(LEFT_MARTS.values())
+) -> list[MartRun]:
+    """Export marts straight from a folder of Feather tables. Each decodes only the columns that it needs.
+
+    A mart that lacks one of its tables fails and is so reported; the others still run.
+    """
+    return run_marts(spark, partial(FeatherStar, spark, folder), marts, output_dir)
+
+
+def intake_overview(star: Star) -> DataFrame:
+    """The left mart 6, split further by dropoff borough. A dimension that the star lacks shows as null."""
+    levels = {**LEFT_MARTS[6].groups, "borough": DROPOFF_BOROUGH}
+    present = {name: level for name, level in levels.items() if star.has(level.dimension)}
+    measures = {"numero_corse": Trips(), "avg_importo": Mean("total_amount")}
+    rows = Mart("overview", present, measures, keeps_unmatched=True, needs_duration=True).query(star)
+    absent = {name: F.lit(None).cast(level.shown_as) for name, level in levels.items() if name not in present}
+    return rows.withColumns(absent).select(*levels, *measures)
+
+
+def take_in_feather_star(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Export every left mart that a folder of Feather tables allows, and return its :func:`intake_overview`."""
+    feather_marts(spark, folder, output_dir)
+    return intake_overview(FeatherStar(spark, folder))
+
+
 def star_feather_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored star as Feather files for single-machine tools, and confirm that each table arrived whole."""
     return export_star(current_star(spark, data_dir), f"{output_dir or new_folder(spark, 'exchange')}/feather")

@@ -158,6 +158,11 @@ PAYMENT = Dimension(
 
 DIMENSIONS = (DATE, PICKUP_ZONE, DROPOFF_ZONE, PICKUP_TIME, DROPOFF_TIME, TAXI, VENDOR, PAYMENT)
 
+# The members of all dimensions as one wide table, under the names of the trip columns that they come from.
+MEMBERS_SCHEMA = schema_of(
+    dimension=TEXT, id=BIGINT, **{source: _TYPES[source] for each in DIMENSIONS for source in each.columns.values()}
+)
+
 FACT = "fatt_corsa_taxi"
 TRIP_IDS = ("id_corsa", "id_originale")
 MEASURES = (
@@ -180,15 +185,20 @@ FACT_SCHEMA = schema_of(
 )
 
 
-def fact_rows(prepared: DataFrame, first_id: int = 0) -> DataFrame:
+def fact_rows(prepared: DataFrame, first_id: int = 0, match_nulls: bool = False) -> DataFrame:
     """One fact row per prepared trip, without shuffle or join.
 
-    A null anywhere in a natural key gives a null dimension id. Both trip ids encode the row's input partition and
-    its position there, counted from ``first_id``: they are unique, but have gaps.
+    A null anywhere in a natural key gives a null dimension id, or with ``match_nulls`` the id of the member that has
+    the same nulls. Both trip ids encode the row's input partition and its position there, counted from ``first_id``:
+    they are unique, but have gaps.
     """
+
+    def member_of(dimension: Dimension) -> Column:
+        return F.when(dimension.has_complete_key() | match_nulls, dimension.member_id()).alias(dimension.foreign_key)
+
     return prepared.withColumn("id_originale", F.monotonically_increasing_id() + first_id).select(
         F.col("id_originale").alias("id_corsa"),
         "id_originale",
-        *(F.when(each.has_complete_key(), each.member_id()).alias(each.foreign_key) for each in DIMENSIONS),
+        *map(member_of, DIMENSIONS),
         *MEASURES,
     )

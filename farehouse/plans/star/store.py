@@ -1,15 +1,9 @@
-"""The star on disk: building it, adding deliveries to it and reading it.
-
-The first load puts the nine Parquet tables straight into the star's folder. Each later delivery gets a folder under
-``deliveries/`` with its own fact rows and a new edition of the eight small dimensions. A load becomes visible in
-one step, when it enters the journal, so a reader never meets a fact row whose member is missing. Its journal entry
-notes the lowest trip id that is still free.
-"""
+"""The star on disk: building it, adding deliveries to it and reading it. See :mod:`farehouse.plans.star.layout`."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -18,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.plans.star.dimensions import dimension_table, find_members
+from farehouse.plans.star.dimensions import as_members, dimension_table, find_members, unite_members
+from farehouse.plans.star.layout import COMPACTION, WITHDRAWAL, Contents, load_folder, publish, table_folder
 from farehouse.plans.star.model import (
     DIMENSIONS,
     DROPOFF_TIME,
@@ -37,60 +32,64 @@ from farehouse.session import run_together
 from farehouse.sources.files import Folder
 from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_trips, table_path
-from farehouse.sources.workspace import application_folder, files_version, materialize, new_folder
+from farehouse.sources.workspace import application_folder, discard, files_version, materialize, new_folder, store_table
 
 FULL_BUILD = "full build"
 
-# The journal step of a load that takes the place of all deliveries since the last such step.
-COMPACTION = "(compaction)"
+# The table, in a delivery's folder, of the members that its own trips have.
+OWN_MEMBERS = "members"
 
 _BUILDING = Lock()
 _log = logging.getLogger(__name__)
 
 
+def _narrowed(schema: StructType, columns: Sequence[str] | None) -> StructType:
+    return StructType([schema[name] for name in columns or schema.names])
+
+
 @dataclass(frozen=True)
 class Star:
-    """A stored star as it was when it was opened: the folders of its finished loads, oldest first."""
+    """A stored star as it was when it was opened: the numbers of its fact's loads and of its dimensions' edition."""
 
     spark: SparkSession
-    loads: tuple[str, ...]
+    path: str
+    loads: tuple[int, ...] = ()
+    edition: int = 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, as_of: str | None = None) -> Star:
         """Open the star at ``path`` as it is now, or as it was right after the delivery named ``as_of``.
 
-        Nine tables that another tool wrote, without a journal, count as one load.
+        Nine tables that another tool wrote, without a journal, are read as they are.
         """
         journal = Journal(spark, path)
         if journal.next_number == 0 and as_of is None and Folder(spark, path).holds(FACT):
-            return _ForeignStar(spark, (str(path),))
+            return PlainStar(spark, str(path))
         if not journal.entries:
             raise FileNotFoundError(f"There is no finished star at {path}.")
-        compacted, recent = [], [str(path)]
-        for entry in (journal.entries_until(as_of) if as_of else journal.entries)[1:]:
-            if entry.step == COMPACTION:
-                compacted.append(load_folder(path, entry.number))
-                recent.clear()
-            else:
-                recent.append(load_folder(path, entry.number))
-        return cls(spark, (*compacted, *recent))
+        contents = Contents(journal.entries_until(as_of) if as_of else journal.entries)
+        return cls(spark, str(path), contents.loads, contents.edition)
 
-    def fact(self) -> DataFrame:
-        """The fact rows of all loads."""
-        return self._read(FACT_SCHEMA, *(f"{load}/{FACT}" for load in self.loads))
+    def fact(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The fact rows of all loads, with all or the named columns."""
+        return self._read(FACT, _narrowed(FACT_SCHEMA, columns))
 
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        """The current edition of a dimension."""
-        return self._read(dimension.schema, f"{self.loads[-1]}/{dimension.name}")
+    def dimension(self, dimension: Dimension, columns: Sequence[str] | None = None) -> DataFrame:
+        """The members of a dimension, with all or the named columns."""
+        return self._read(dimension.name, _narrowed(dimension.schema, columns))
+
+    def has(self, dimension: Dimension) -> bool:
+        """Say whether the star has this dimension, as one of the library's own always does."""
+        return True
 
     def tables(self) -> dict[str, DataFrame]:
-        """All nine tables by name."""
-        return {FACT: self.fact(), **{each.name: self.dimension(each) for each in DIMENSIONS}}
+        """All tables by name."""
+        return {FACT: self.fact(), **{each.name: self.dimension(each) for each in filter(self.has, DIMENSIONS)}}
 
     def register_views(self, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:
         """Make the fact available to Spark SQL as ``fatt`` and each dimension under its own name."""
         self.fact().createOrReplaceTempView("fatt")
-        for dimension in dimensions:
+        for dimension in filter(self.has, dimensions):
             self.dimension(dimension).createOrReplaceTempView(dimension.name)
 
     def label(self, rows: DataFrame, dimension: Dimension, how: str = "left", **columns: str) -> DataFrame:
@@ -99,7 +98,7 @@ class Star:
         There is no broadcast hint: the planner knows the stored table's size and broadcasts it only while it is
         small; beyond that, adaptive execution splits the partitions of frequent ids.
         """
-        members = self.dimension(dimension).select(dimension.id_column, *columns.values())
+        members = self.dimension(dimension, [dimension.id_column, *columns.values()])
         key = dimension.foreign_key
         return rows.join(members.toDF(key, *columns), key, how).drop(key)
 
@@ -115,20 +114,16 @@ class Star:
             labels += columns
         return rows.select(*TRIP_IDS, *labels, *MEASURES)
 
-    def _read(self, schema: StructType, *paths: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        numbers = self.loads if table == FACT else (self.edition,)
+        return self.spark.read.schema(schema).parquet(*(table_folder(self.spark, self.path, n, table) for n in numbers))
 
-class _ForeignStar(Star):
-    """A star that another tool wrote, whose columns may differ from the declared ones in letter case and type."""
 
-    def _read(self, schema: StructType, *paths: str) -> DataFrame:
-        return self.spark.read.parquet(*paths).to(schema)
+class PlainStar(Star):
+    """The nine table folders as any Parquet reader sees them. Columns may differ in letter case and type."""
 
-
-def load_folder(path: str, number: int) -> str:
-    """Where the load with this journal number lies, unless it is the star's first."""
-    return f"{path}/deliveries/{number:06d}"
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{table}").to(schema)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -137,34 +132,59 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     run_together(spark, (partial(writer.parquet, path) for path, writer in writers.items()))
 
 
-def _write_load(trips: DataFrame, path: str, folder: str, earlier: Star | None, first_id: int, columnar: bool) -> int:
-    """Write one load of the star at ``path`` to ``folder``, and return the lowest trip id that is still free."""
-    spark, prepared, written = trips.sparkSession, prepare(trips), Observation()
+def _write_dimensions(members: DataFrame, folder: str) -> None:
+    write_tables(members.sparkSession, {each.name: dimension_table(members, each) for each in DIMENSIONS}, folder)
 
-    def write_fact() -> None:
-        figures = F.count("*").alias("trips"), F.coalesce(F.max("id_corsa") + 1, F.lit(first_id)).alias("free_id")
-        write_tables(spark, {FACT: fact_rows(prepared, first_id).observe(written, *figures)}, folder)
 
-    def write_dimensions() -> None:
-        stored = {each: earlier.dimension(each) for each in DIMENSIONS} if earlier else None
-        members = materialize(find_members(prepared, DIMENSIONS, stored, columnar), "members", owner=str(path))
-        write_tables(spark, {each.name: dimension_table(members, each) for each in DIMENSIONS}, folder)
+def write_edition(member_tables: Iterable[DataFrame], folder: str) -> None:
+    """Write the eight dimensions that have the members of all these wide tables."""
+    members = materialize(unite_members(member_tables, DIMENSIONS), "members")
+    _write_dimensions(members, folder)
+    discard(members)
+
 
-    run_together(spark, (write_fact, write_dimensions))
+def _write_load(
+    trips: DataFrame, folder: str, earlier: Star | None, first_id: int, columnar: bool, match_nulls: bool = False
+) -> int:
+    """Write a delivery's facts and the dimensions after it, and return the lowest trip id that is still free."""
+    spark, written = trips.sparkSession, Observation()
+    prepared = prepare(trips) if columnar else materialize(prepare(trips), "prepared")
+
+    def write_fact() -> None:
+        figures = F.count("*").alias("trips"), F.coalesce(F.max("id_corsa") + 1, F.lit(first_id)).alias("free_id")
+        write_tables(spark, {FACT: fact_rows(prepared, first_id, match_nulls).observe(written, *figures)}, folder)
+
+    def write_members() -> None:
+        own = store_table(find_members(prepared, DIMENSIONS, match_nulls), f"{folder}/{OWN_MEMBERS}")
+        if earlier:
+            write_edition([own, *(as_members(earlier.dimension(each), each) for each in DIMENSIONS)], folder)
+        else:
+            _write_dimensions(own, folder)
+
+    run_together(spark, (write_fact, write_members))
+    if not columnar:
+        discard(prepared)
     _log.info("Wrote %d trips to %s", written.get["trips"], folder)
     return written.get["free_id"]
 
 
-def build_star(trips: DataFrame, path: str, delivery: str = FULL_BUILD, columnar: bool = True) -> Star:
-    """Replace the star at ``path`` with one built from hand-off trips.
+def build_star(
+    trips: DataFrame, path: str, delivery: str = FULL_BUILD, columnar: bool = True, match_nulls: bool = False
+) -> Star:
+    """Replace the star at ``path`` with one built from hand-off trips. The old one is in service until then.
 
     The fact and the dimensions are made side by side. Only distinct members are shuffled, never trips. Pass
-    ``columnar=False`` if reading one column of ``trips`` costs about as much as reading all, as it does with CSV.
+    ``columnar=False`` if reading one column of ``trips`` costs about as much as reading all, as it does with CSV; they
+    are then read just once. With ``match_nulls`` a trip has a member in every dimension, even for a key with nulls.
     """
-    journal = Journal(trips.sparkSession, path)
+    spark = trips.sparkSession
+    journal = Journal(spark, path)
+    # The restart takes the next number, and the load the one after it.
+    free_id = _write_load(trips, load_folder(path, journal.next_number + 1), None, 0, columnar, match_nulls)
     journal.restart()
-    journal.record(delivery, str(_write_load(trips, path, path, earlier=None, first_id=0, columnar=columnar)))
-    return Star.open(trips.sparkSession, path)
+    journal.record(delivery, str(free_id))
+    publish(spark, path)
+    return Star.open(spark, path)
 
 
 def add_delivery(trips: DataFrame, path: str, delivery: str, columnar: bool = True) -> Star:
@@ -172,7 +192,7 @@ def add_delivery(trips: DataFrame, path: str, delivery: str, columnar: bool = Tr
 
     Earlier fact rows are neither read nor rewritten. A load that stopped midway can be run again.
     """
-    if delivery in ("", COMPACTION):
+    if not delivery or delivery.startswith((COMPACTION, WITHDRAWAL)):
         raise ValueError(f"A delivery cannot be named {delivery!r}.")
     spark = trips.sparkSession
     try:
@@ -182,11 +202,13 @@ def add_delivery(trips: DataFrame, path: str, delivery: str, columnar: bool = Tr
     journal = Journal(spark, path)
     if not journal.entries:
         raise ValueError(f"The star at {path} has another tool's ids; rebuild it before adding deliveries.")
-    if delivery in journal:
+    contents = Contents(journal.entries)
+    if delivery in contents.deliveries:
         _log.info("The star at %s already holds the delivery %r", path, delivery)
-        return star
-    folder, first_id = load_folder(path, journal.next_number), int(journal.entries[-1].note)
-    journal.record(delivery, str(_write_load(trips, path, folder, star, first_id, columnar)))
+    else:
+        free_id = _write_load(trips, load_folder(path, journal.next_number), star, contents.free_id, columnar)
+        journal.record(delivery, str(free_id))
+    publish(spark, path)
     return Star.open(spark, path)
 
 

@@ -2,28 +2,57 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.plans.star.model import DATE, FACT
-from farehouse.plans.star.store import COMPACTION, Star, load_folder, write_tables
+from farehouse.operators.projection import small_table
+from farehouse.plans.star.layout import COMPACTION, WITHDRAWAL, Contents, load_folder, publish
+from farehouse.plans.star.model import DATE, FACT, MEMBERS_SCHEMA
+from farehouse.plans.star.store import OWN_MEMBERS, Star, write_edition, write_tables
 from farehouse.sources.journal import Journal
 
 
 def deliveries_of(spark: SparkSession, path: str) -> list[str]:
     """The names of the deliveries that the star at ``path`` holds, oldest first."""
-    return [entry.step for entry in Journal(spark, path).entries if entry.step != COMPACTION]
+    return list(Contents(Journal(spark, path).entries).deliveries)
 
 
 def roll_back(spark: SparkSession, path: str, last_good: str) -> Star:
     """Take everything after the delivery ``last_good`` out of the star at ``path``, facts and members alike.
 
-    Only the journal changes, so this is instant at any size and does not disturb readers. The names of the undone
-    deliveries are free again for their corrected versions.
+    Only folders are renamed, so this is quick at any size. The names of the undone deliveries are free again for
+    their corrected versions.
     """
-    # Reading the tables fails if they were removed after a compaction; the journal must then stay as it is.
+    # Reading the tables fails if someone has removed them since; the journal must then stay as it is.
     Star.open(spark, path, as_of=last_good).tables()
     journal = Journal(spark, path)
     journal.undo_after(journal.entries_until(last_good)[-1])
+    publish(spark, path)
+    return Star.open(spark, path)
+
+
+def withdraw_delivery(spark: SparkSession, path: str, delivery: str) -> Star:
+    """Take one delivery out of the star at ``path``, whatever came after it, and free its name.
+
+    The dimensions are made anew from the members that each remaining delivery brought, so no fact is read for them.
+    Other deliveries' facts stay as they are; only a compacted load that holds this one's too is written again without
+    them. Withdrawing a delivery a second time does nothing.
+    """
+    star, journal = Star.open(spark, path), Journal(spark, path)
+    if delivery not in journal:
+        raise ValueError(f"The star at {path} never held a delivery {delivery!r}.")
+    contents, folder = Contents(journal.entries), load_folder(path, journal.next_number)
+    if leaving := contents.deliveries.pop(delivery, None):
+        staying = [f"{load_folder(path, each.number)}/{OWN_MEMBERS}" for each in contents.deliveries.values()]
+        reader = spark.read.schema(MEMBERS_SCHEMA)
+        write_edition([reader.parquet(*staying) if staying else small_table(spark, [], MEMBERS_SCHEMA)], folder)
+        if leaving.load in contents.loads or not staying:
+            is_leaving = F.col("id_corsa").between(leaving.trip_ids.start, leaving.trip_ids.stop - 1)
+            write_tables(spark, {FACT: replace(star, loads=(leaving.load,)).fact().where(~is_leaving)}, folder)
+        journal.record(WITHDRAWAL + delivery, str(contents.free_id))
+    publish(spark, path)
     return Star.open(spark, path)
 
 
@@ -32,15 +61,17 @@ def compact_star(spark: SparkSession, path: str) -> Star:
 
     A stream leaves a folder of small files per micro-batch; afterwards a scan opens few files, and a filter on
     ``id_data`` skips most of those. No row or id changes, no row is ever compacted twice, and deliveries stay known
-    by name. The old loads remain for open readers and for going back in time; the returned star does not need them.
+    by name. The old loads are kept for going back in time; the returned star does not need them.
     """
     star, journal = Star.open(spark, path), Journal(spark, path)
-    recent = star.loads[sum(entry.step == COMPACTION for entry in journal.entries) :]
-    if len(recent) < 2:
-        return star
-    # The trip id lets a very busy date span several files.
-    order = (DATE.foreign_key, "id_corsa")
-    by_date = Star(spark, recent).fact().repartitionByRange(*order).sortWithinPartitions(*order)
-    write_tables(spark, {**star.tables(), FACT: by_date}, load_folder(path, journal.next_number))
-    journal.record(COMPACTION, journal.entries[-1].note)
+    contents = Contents(journal.entries)
+    if len(contents.uncompacted) > 1:
+        # The trip id lets a very busy date span several files.
+        order = (DATE.foreign_key, "id_corsa")
+        recent = replace(star, loads=contents.uncompacted).fact()
+        by_date = recent.repartitionByRange(*order).sortWithinPartitions(*order)
+        write_tables(spark, {**star.tables(), FACT: by_date}, load_folder(path, journal.next_number))
+        journal.record(COMPACTION, str(contents.free_id))
+    if journal.entries:
+        publish(spark, path)
     return Star.open(spark, path)

@@ -13,7 +13,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.projection import spread
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.plans.etl.csv_files import clean_and_quarantine, clean_feed_files
 from farehouse.plans.marts.batch import run_marts, stored_mart_path
@@ -35,7 +34,7 @@ def _load(spark: SparkSession, folder: str, input_version: str, clean: Callable[
         build_star(read_handoff(spark, sink_path(f"{folder}/handoff", CLEAN)), star, columnar=False)
 
     def publish() -> None:
-        for run in run_marts(spark, partial(Star.open, spark, star), list(MARTS.values()), marts):
+        for run in run_marts(spark, partial(Star.open, spark, star), list(MARTS.values()), marts, incremental=True):
             run.result()
 
     journal = Journal(spark, folder)
@@ -70,7 +69,7 @@ def load_warehouse_from_csv(
 def feeds_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both feeds, build the star and export all six marts. Give the same ``output_dir`` again to resume."""
     version = files_version(spark, table_path(data_dir, "green_trips"), table_path(data_dir, "yellow_trips"))
-    green, yellow = map(spread, read_feeds(spark, data_dir))
+    green, yellow = read_feeds(spark, data_dir)
     return load_warehouse(green, yellow, output_dir or new_folder(spark, "warehouse"), version)
 
 
@@ -78,5 +77,5 @@ def feed_lines_to_marts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Go from the feeds' raw CSV lines to all six marts, setting malformed lines aside, and return mart 6."""
     folder = output_dir or new_folder(spark, "warehouse")
     version = files_version(spark, table_path(data_dir, "green_lines"), table_path(data_dir, "yellow_lines"))
-    green, yellow = map(spread, read_feed_lines(spark, data_dir))
+    green, yellow = read_feed_lines(spark, data_dir)
     return _load(spark, folder, version, partial(clean_and_quarantine, green, yellow, folder))

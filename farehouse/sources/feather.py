@@ -6,7 +6,7 @@ be on a file system that Arrow reaches from every executor: a shared mount, HDFS
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -49,11 +49,17 @@ def write_feather(rows: DataFrame, path: str) -> None:
     folder.write("_SUCCESS")
 
 
-def read_feather(spark: SparkSession, path: str, schema: StructType, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def read_feather(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    bytes_per_task: int = BYTES_PER_TASK,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read the columns of ``schema`` from a Feather file or a folder of them, cast to the declared types.
 
-    Names match in any letter case, and other columns are not decoded. The record batches of a large file are dealt
-    out to several tasks.
+    Names match in any letter case, and a column that a file lacks is sought under its entry in ``aliases``. Other
+    columns are not decoded. The record batches of a large file are dealt out to several tasks.
     """
     shares = (
         spark.read.format("binaryFile")
@@ -67,11 +73,14 @@ def read_feather(spark: SparkSession, path: str, schema: StructType, bytes_per_t
     wanted = to_arrow_schema(schema)
 
     def read_share(uri: str, shares: int, share: int) -> Batches:
-        files, name = FileSystem.from_uri(uri)
-        with files.open_input_file(name) as file:
+        files, file_path = FileSystem.from_uri(uri)
+        with files.open_input_file(file_path) as file:
             stored = pa.ipc.open_file(file).schema.names
             position = {column.lower(): n for n, column in enumerate(stored)}
-            chosen = [position[column.lower()] for column in wanted.names]
+            names = [name if name.lower() in position else (aliases or {}).get(name, name) for name in wanted.names]
+            if missing := [column for column in names if column.lower() not in position]:
+                raise ValueError(f"{uri} lacks the columns {missing}.")
+            chosen = [position[column.lower()] for column in names]
             reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(included_fields=chosen))
             for number in range(share, reader.num_record_batches, shares):
                 batch = reader.get_batch(number).select([stored[n] for n in chosen])

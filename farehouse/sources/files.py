@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 # Hadoop's and Arrow's names for one and the same kind of store.
 HADOOP_S3, ARROW_S3 = "s3a://", "s3://"
 
 
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers open exactly the file at an encoded address, whatever its name holds."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
 
@@ -56,6 +64,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, target: str) -> None:
+        """Rename a file or subfolder to the unused path ``target``. A file system does this in one step."""
+        source, destination = self._path_class(self._path, name), self._path_class(str(target))
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(source, destination):
+            raise OSError(f"{source.toString()} could not be moved to {target}.")
+
     def remove(self) -> None:
         """Delete the folder with all that it holds. This is only for folders that the running job made."""
         self._fs.delete(self._path, True)

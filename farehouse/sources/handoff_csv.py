@@ -5,16 +5,21 @@ It has 32 comma-separated fields, a header in every file, UTF-8 and CRLF line en
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import csv
+from collections import defaultdict
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from farehouse.functions.numbers import decimal_text
 from farehouse.functions.text import csv_field
-from farehouse.operators.projection import computed_once
+from farehouse.operators.projection import computed_once, small_table, union_all
 from farehouse.sources.exports import CSV_WRITE_OPTIONS
-from farehouse.sources.files import Folder
-from farehouse.sources.schemas import HANDOFF, TEXT, schema_of
+from farehouse.sources.files import Folder, literal_path
+from farehouse.sources.schemas import HANDOFF, HEADER_ALIASES, TEXT, schema_of
 
 CLEAN, REJECT = "clean", "reject"
 SINKS = (CLEAN, REJECT)
@@ -36,7 +41,8 @@ MINUTE_PLACES = 10
 ROWS_PER_FILE = 750_000
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def handoff_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target with CSV files in the hand-off's text format."""
     return rows.write.mode("overwrite").options(
         **CSV_WRITE_OPTIONS,
         lineSep="\r\n",
@@ -60,7 +66,7 @@ def format_numbers(trips: DataFrame) -> DataFrame:
 
 def write_handoff(trips: DataFrame, path: str) -> None:
     """Replace ``path`` with the 32 fields of ``trips`` as they are, without rounding."""
-    _writer(trips.select(*HANDOFF.names)).csv(path)
+    handoff_writer(trips.select(*HANDOFF.names)).csv(path)
 
 
 def write_routed(trips: DataFrame, folder: str) -> None:
@@ -69,30 +75,80 @@ def write_routed(trips: DataFrame, folder: str) -> None:
     Files are numbered in the order of the input's partitions. An output without rows still gets its header.
     """
     spark = trips.sparkSession
-    _writer(format_numbers(trips).select(*HANDOFF.names, "sink")).partitionBy("sink").csv(folder)
+    handoff_writer(format_numbers(trips).select(*HANDOFF.names, "sink")).partitionBy("sink").csv(folder)
     for sink in SINKS:
         if not Folder(spark, sink_path(folder, sink)).names():
             write_handoff(trips.where(F.lit(False)), sink_path(folder, sink))
 
 
+def _reader(spark: SparkSession, schema: StructType, multi_line: bool) -> DataFrameReader:
+    # A parser that skips unused fields would not notice that a record has too few or too many.
+    strict = {"mode": "FAILFAST", "columnPruning": False}
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, **strict)
+
+
 def read_handoff(spark: SparkSession, path: str, schema: StructType = HANDOFF, multi_line: bool = True) -> DataFrame:
-    """Read hand-off files. Fields are taken by position, and a damaged record fails the job instead of vanishing.
+    """Read hand-off files whose header is that of ``schema``. Another header or a damaged record fails the job.
 
     With ``multi_line`` a field may hold line breaks, but each file is read by one task.
     """
-    # A parser that skips unused fields would not notice that a record has too few or too many.
-    strict = {"mode": "FAILFAST", "columnPruning": False}
-    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, **strict).csv(path)
+    return _reader(spark, schema, multi_line).option("enforceSchema", False).csv(path)
 
 
-def read_large_handoff(spark: SparkSession, path: str) -> DataFrame:
-    """Read hand-off files of any size, such as the single file that another tool writes.
+class Refusal(NamedTuple):
+    """A file whose header lacks or repeats hand-off fields; each list of them is joined by commas."""
+
+    file_name: str
+    missing_fields: str
+    repeated_fields: str
 
-    A record goes on in the next line exactly if its line has an odd number of quotes. If a pass over the lines finds
-    none, the files can be split over many tasks.
+
+def _files_by_layout(lines: DataFrame) -> dict[tuple[int, bool], list[str]]:
+    """The files' addresses by the hash of their header and by whether any of their records spans lines.
+
+    A record goes on in the next line exactly if its line has an odd number of quotes. One row per file is collected,
+    as in the listing that Spark itself keeps for any scan.
     """
-    continued = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return read_handoff(spark, path, multi_line=not continued.isEmpty())
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place")
+    is_continued = F.regexp_count("value", F.lit('"')) % 2 == 1
+    files = lines.select("_metadata.file_path", "value", place).groupBy("file_path")
+    files, layouts = files.agg(F.min_by(F.xxhash64("value"), "place"), F.bool_or(is_continued)), defaultdict(list)
+    for address, *layout in sorted(files.collect()):
+        layouts[tuple(layout)].append(address)
+    return layouts
+
+
+def read_handoff_by_header(spark: SparkSession, path: str) -> tuple[DataFrame, list[Refusal]]:
+    """Read hand-off files of any size and layout, such as other tools write, and list those that do not fit.
+
+    Each file's own header binds its fields, in any order and letter case, and further fields are ignored. A file that
+    lacks or repeats one of the 32 is refused whole. Files without a line break in a field are split over many tasks.
+    """
+    lines, parts, refused = spark.read.option("recursiveFileLookup", True).text(path), [], []
+    layouts = _files_by_layout(lines)
+    for (_, multi_line), addresses in layouts.items():
+        files = list(map(literal_path, addresses))
+        (header,) = csv.reader([spark.read.text(files[0]).first().value.lower()])
+        names = [HEADER_ALIASES.get(name.strip(), name.strip()) for name in header]
+        missing = ",".join(name for name in HANDOFF.names if name not in names)
+        repeated = ",".join(name for name in HANDOFF.names if names.count(name) > 1)
+        if missing or repeated:
+            refused += [Refusal(unquote(address), missing, repeated) for address in addresses]
+            continue
+        fields = (HANDOFF[name] if name in HANDOFF.names else StructField(str(n), TEXT) for n, name in enumerate(names))
+        parts.append(_reader(spark, schema_of(*fields), multi_line).csv(files).select(*HANDOFF.names))
+    with_lines = {urlsplit(address).path for addresses in layouts.values() for address in addresses}
+    blank = (address for address in lines.inputFiles() if urlsplit(address).path not in with_lines)
+    refused += [Refusal(unquote(address), ",".join(HANDOFF.names), "") for address in blank]
+    return union_all(parts or [small_table(spark, [], HANDOFF)]), sorted(refused)
+
+
+def read_large_handoff(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_handoff_by_header`, but any refused file raises ``ValueError``."""
+    trips, refused = read_handoff_by_header(spark, path)
+    if refused:
+        raise ValueError(f"{len(refused)} files have no hand-off header; the first is {refused[0]}.")
+    return trips
 
 
 def read_handoff_records(spark: SparkSession, path: str) -> DataFrame:

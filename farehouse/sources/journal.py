@@ -41,10 +41,10 @@ class Journal:
         return any(entry.step == step for entry in self.entries)
 
     def entries_until(self, step: str) -> list[Entry]:
-        """The finished steps up to and including the named one."""
+        """The finished steps up to and including the last one of this name."""
         if step not in self:
             raise ValueError(f"{step!r} is not in the journal at {self._folder.uri}.")
-        return self.entries[: [entry.step for entry in self.entries].index(step) + 1]
+        return self.entries[: max(n for n, entry in enumerate(self.entries, start=1) if entry.step == step)]
 
     def record(self, step: str, note: str = "") -> None:
         """Mark a step as finished."""

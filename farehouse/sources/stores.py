@@ -13,7 +13,7 @@ from farehouse.sources.files import Folder
 from farehouse.sources.journal import Journal
 from farehouse.sources.schemas import BIGINT, schema_of
 
-MONTH = "trip_month"
+MONTH, DAY = "trip_month", "trip_date"
 
 # How Spark writes a null in the name of a partition folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,10 +22,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def _month_folders(rows: DataFrame) -> set[str]:
-    """Names of the folders of the months that ``rows`` touch. The calendar bounds the number that is collected."""
-    months = rows.select(MONTH).distinct().select(F.col(MONTH).cast("string")).collect()
-    return {f"{MONTH}={month or _NULL_PARTITION}" for (month,) in months}
+def _partition_folders(rows: DataFrame, partition: str) -> set[str]:
+    """Names of the folders of the days or months that ``rows`` touch. The calendar bounds how many are collected."""
+    dates = rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()
+    return {f"{partition}={date or _NULL_PARTITION}" for (date,) in dates}
 
 
 def _write_partitions(rows: DataFrame, path: str, columns: list[str], overwrite: str) -> None:
@@ -36,6 +36,10 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, str(path), schema
 
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that the table holds, oldest first."""
+        return [entry.step for entry in Journal(self.spark, self.path).entries]
+
     def _scan(self, path: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
@@ -44,10 +48,11 @@ class _Table:
     def _read(self, path: str) -> DataFrame:
         return self._scan(path, [path] if Folder(self.spark, path).exists() else [])
 
-    def _read_months(self, path: str, touched_by: DataFrame) -> DataFrame:
-        # Naming the folders, rather than filtering on the month, spares Spark listing the files of all other months.
+    def _read_touched(self, path: str, partition: str, touched_by: DataFrame) -> DataFrame:
+        # Naming the folders, rather than filtering on their column, spares Spark listing the files of all others.
         stored = set(Folder(self.spark, path).names())
-        return self._scan(path, [f"{path}/{name}" for name in sorted(stored & _month_folders(touched_by))])
+        touched = stored & _partition_folders(touched_by, partition) if stored else ()
+        return self._scan(path, [f"{path}/{name}" for name in sorted(touched)])
 
 
 class SnapshotTable(_Table):
@@ -75,46 +80,43 @@ class SnapshotTable(_Table):
             journal.record(delivery)
 
 
-class MonthlyTable(_Table):
-    """A large table with one folder per ``trip_month`` under ``months/``; a delivery rewrites only its own months.
+class DatedTable(_Table):
+    """A large table with one folder per month or day under ``current/``; a delivery rewrites only those it touches.
 
-    Swapping folders is not atomic, so the new months are first staged in full. If a job stops while it swaps them
-    in, the next use of the table finishes the swap from the staged copy.
+    The new folders are written once, aside, and renamed into place after the delivery has entered the journal. If a
+    job stops between two renames, the next use of the table completes them. The folders that they replace are moved
+    to ``replaced/``, which nothing reads.
     """
 
-    _STAGED = "staged"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str = MONTH) -> None:
         super().__init__(spark, path, schema)
-        self.months_path, self._staging_path = f"{path}/months", f"{path}/staging"
+        self._partition, self._current = partition, f"{path}/current"
 
     def read(self) -> DataFrame:
         """The rows after the last delivery."""
         self._swap_in(Journal(self.spark, self.path))
-        return self._read(self.months_path)
+        return self._read(self._current)
 
     def merge(self, delivery: str, rows: DataFrame, merge: Merge) -> None:
-        """Replace the months that ``rows`` touch with ``merge`` of them, unless this delivery is in the table."""
+        """Replace the folders that ``rows`` touch with ``merge`` of them, unless this delivery is in the table."""
         journal = Journal(self.spark, self.path)
         self._swap_in(journal)
-        if delivery in journal:
-            return
-        if journal.entries:
-            self._write(merge(self._read_months(self.months_path, rows)), self._staging_path)
-            journal.record(delivery, self._STAGED)
-            self._swap_in(journal)
-        else:
-            self._write(merge(small_table(self.spark, [], self.schema)), self.months_path)
+        if delivery not in journal:
+            merged = merge(self._read_touched(self._current, self._partition, rows)).select(*self.schema.names)
+            # Rebalancing gathers a folder's rows into files of a healthy size, and splits a large one over many tasks.
+            balanced = merged.hint("rebalance", self._partition)
+            _write_partitions(balanced, f"{self.path}/staged/{journal.next_number}", [self._partition], "static")
             journal.record(delivery)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gathers a month's rows into files of a healthy size, and splits a large month over many tasks.
-        _write_partitions(rows.select(*self.schema.names).hint("rebalance", MONTH), path, [MONTH], "static")
+            self._swap_in(journal)
 
     def _swap_in(self, journal: Journal) -> None:
-        if journal.entries and journal.entries[-1].note == self._STAGED:
-            _write_partitions(self._read(self._staging_path), self.months_path, [MONTH], "dynamic")
-            journal.record(journal.entries[-1].step)
+        number, current = journal.next_number - 1, Folder(self.spark, self._current)
+        staged, stored = Folder(self.spark, f"{self.path}/staged/{number}"), set(current.names())
+        for name in staged.names():
+            if name.startswith(f"{self._partition}="):
+                if name in stored:
+                    current.move(name, f"{self.path}/replaced/{number}/{name}")
+                staged.move(name, f"{self._current}/{name}")
 
 
 class BatchTable(_Table):
@@ -123,7 +125,7 @@ class BatchTable(_Table):
     A micro-batch that is replayed after a restart overwrites its own folders, so no row is stored twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str = MONTH) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str = DAY) -> None:
         super().__init__(spark, path, schema_of(*schema, batch=BIGINT))
         self._partition = partition
 
@@ -131,15 +133,9 @@ class BatchTable(_Table):
         """All stored rows."""
         return self._read(self.path).drop("batch")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one micro-batch."""
-        pattern = f"{self._partition}=*/batch={batch_id}"
-        has_rows = Folder(self.spark, self.path).holds(pattern)
-        return self._scan(self.path, [f"{self.path}/{pattern}"] if has_rows else []).drop("batch")
-
-    def read_earlier(self, batch_id: int, months_of: DataFrame) -> DataFrame:
-        """The rows of earlier micro-batches, in the months that the rows ``months_of`` touch."""
-        rows = self._read_months(self.path, months_of) if batch_id > 0 else self._scan(self.path, [])
+    def read_earlier(self, batch_id: int, touched_by: DataFrame) -> DataFrame:
+        """The rows of earlier micro-batches, in only the folders that the rows ``touched_by`` touch."""
+        rows = self._read_touched(self.path, self._partition, touched_by)
         return rows.where(F.col("batch") < batch_id).drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

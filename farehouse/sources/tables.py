@@ -10,6 +10,7 @@ TABLES = {
     "green_trips": schema_of(*GREEN.schema, received_at=TIMESTAMP),
     "yellow_trips": schema_of(*YELLOW.schema, received_at=TIMESTAMP),
     "ready_trips": schema_of(*HANDOFF, received_at=TIMESTAMP),
+    "corrected_trips": schema_of(*HANDOFF, received_at=TIMESTAMP),
     "green_lines": LINES,
     "yellow_lines": LINES,
     "taxi_zones": ZONES,

@@ -71,11 +71,13 @@ def discard(*tables: DataFrame) -> None:
         Folder(table.sparkSession, _INTERMEDIATE.pop(table)).remove()
 
 
-def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, label: str, owner: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return the named aggregates, taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in measures.items())), label)
-    return stored, observation.get
+    observed = rows.observe(observation, *(column.alias(name) for name, column in measures.items()))
+    return materialize(observed, label, owner), observation.get
 
 
 def files_version(spark: SparkSession, *paths: str) -> str:

@@ -1,8 +1,8 @@
 """The warehouse's continuous jobs, on Structured Streaming.
 
 Trips arrive months late and some are dated decades off, and all of them must count. So no job has a watermark.
-What a job must remember about single trips lives in Parquet tables by month, of which a micro-batch reads only the
-months that it touches.
+None uses the state store either: what a job must remember lives in Parquet tables by day, of which a micro-batch reads
+and writes only the days that it touches.
 
 Each ``start_...`` function takes a stream and an output path and returns the running query. By default the query
 works off what has arrived and ends; started again on the same path, it goes on where it stopped. Given an interval

@@ -10,10 +10,10 @@ from farehouse.functions.clock import as_timestamp
 from farehouse.functions.numbers import floor_to
 from farehouse.functions.trips import pickup_instant
 from farehouse.operators.projection import computed_once
-from farehouse.sources.schemas import BIGINT, TIMESTAMP, schema_of
-from farehouse.sources.stores import SnapshotTable
+from farehouse.sources.schemas import BIGINT, DATE, TIMESTAMP, schema_of
+from farehouse.sources.stores import DAY, DatedTable
 from farehouse.sources.tables import stream_table
-from farehouse.sources.workspace import new_folder
+from farehouse.sources.workspace import materialize, new_folder
 from farehouse.streaming.runner import delivery_name, start_batches
 
 # A pause of this many seconds or more ends a spell.
@@ -22,32 +22,32 @@ PAUSE = 600
 _SPELLS = schema_of(pu_location_id=BIGINT, first_pickup=TIMESTAMP, last_pickup=TIMESTAMP, trips=BIGINT)
 
 
-def spells_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The stored spells. A location has at most one per ``PAUSE`` seconds, however many trips it has."""
-    return SnapshotTable(spark, path, _SPELLS)
+def _daily_spells(spark: SparkSession, path: str) -> DatedTable:
+    """The stored spells, cut at midnight. A location has at most one per ``PAUSE`` seconds, however many trips."""
+    return DatedTable(spark, path, schema_of(*_SPELLS, trip_date=DATE), DAY)
 
 
 def spell_pieces(pickups: DataFrame) -> DataFrame:
     """Sum up pickups per location and slot of ``PAUSE`` seconds; the pickups of one slot always share a spell."""
     return (
-        pickups.groupBy("pu_location_id", floor_to(F.col("pickup"), PAUSE))
+        pickups.groupBy("pu_location_id", DAY, floor_to(F.col("pickup"), PAUSE))
         .agg(
             as_timestamp(F.min("pickup")).alias("first_pickup"),
             as_timestamp(F.max("pickup")).alias("last_pickup"),
             F.count("*").alias("trips"),
         )
-        .select(*_SPELLS.names)
+        .select(*_SPELLS.names, DAY)
     )
 
 
-def unite_spells(pieces: DataFrame) -> DataFrame:
-    """Unite a location's spells that overlap or lie less than ``PAUSE`` seconds apart."""
-    in_order = Window.partitionBy("pu_location_id").orderBy("first_pickup")
+def unite_spells(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Unite the spells with equal ``keys`` that overlap or lie less than ``PAUSE`` seconds apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_pickup")
     busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("after_pause", F.col("first_pickup") >= F.timestamp_add("SECOND", F.lit(PAUSE), busy_until))
         .withColumn("spell", F.count_if("after_pause").over(in_order))
-        .groupBy("pu_location_id", "spell")
+        .groupBy(*keys, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
@@ -57,8 +57,16 @@ def unite_spells(pieces: DataFrame) -> DataFrame:
     )
 
 
+def busy_spells(spark: SparkSession, path: str) -> DataFrame:
+    """All spells so far. Only those near midnight, at most two per location and day, need stitching together."""
+    daily = _daily_spells(spark, path).read().drop(DAY)
+    earliest = F.timestamp_add("SECOND", F.lit(-PAUSE), "first_pickup")
+    near_midnight = earliest.cast("date") != F.timestamp_add("SECOND", F.lit(PAUSE), "last_pickup").cast("date")
+    return daily.where(~near_midnight).unionByName(unite_spells(daily.where(near_midnight), "pu_location_id"))
+
+
 def start_busy_spells(trips: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Merge each micro-batch into the stored spells, so that a late pickup can extend a spell or unite two.
+    """Merge each micro-batch into the spells of its days, so that a late pickup can extend a spell or unite two.
 
     Spark's session windows would need a watermark, which drops late rows, and would send all pickups of a busy
     location to one task.
@@ -67,11 +75,12 @@ def start_busy_spells(trips: DataFrame, path: str, every: str | None = None) ->
     pickups = computed_once(located, pickup=pickup_instant()).where(F.isnotnull("pickup"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spells_table(batch.sparkSession, path).merge(
-            delivery_name(batch_id), lambda stored: unite_spells(stored.unionByName(spell_pieces(batch)))
+        pieces = materialize(spell_pieces(batch), "pieces", owner=path)
+        _daily_spells(batch.sparkSession, path).merge(
+            delivery_name(batch_id), pieces, lambda stored: unite_spells(stored.union(pieces), "pu_location_id", DAY)
         )
 
-    return start_batches(pickups.select("pu_location_id", "pickup"), merge, path, every)
+    return start_batches(pickups.select("pu_location_id", DAY, "pickup"), merge, path, every)
 
 
 def stream_zone_busy_spells(
@@ -80,4 +89,4 @@ def stream_zone_busy_spells(
     """Bring the spells of back-to-back pickups up to date with the trips that have landed, and return them."""
     path = f"{output_dir or new_folder(spark, 'stream')}/busy_spells"
     start_busy_spells(stream_table(spark, data_dir, "ready_trips"), path, every).awaitTermination()
-    return spells_table(spark, path).read()
+    return busy_spells(spark, path)

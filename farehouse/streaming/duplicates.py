@@ -6,33 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.functions.trips import trip_month
+from farehouse.operators.lookup import lookup
 from farehouse.operators.projection import union_all
-from farehouse.sources.schemas import DATE, YELLOW, Feed, schema_of
-from farehouse.sources.stores import BatchTable
+from farehouse.sources.schemas import BIGINT, YELLOW, Feed, schema_of
+from farehouse.sources.stores import DAY, BatchTable
 from farehouse.sources.tables import stream_table
-from farehouse.sources.workspace import new_folder
+from farehouse.sources.workspace import materialize, new_folder
 from farehouse.streaming.runner import start_batches
 
 
 def passed_trips(spark: SparkSession, path: str, feed: Feed) -> BatchTable:
-    """The stored output: each distinct record of the feed once, with its month."""
-    return BatchTable(spark, path, schema_of(*feed.schema, trip_month=DATE))
+    """The stored output: each distinct record of the feed once, with a hash of its fields, filed by day."""
+    return BatchTable(spark, path, schema_of(*feed.schema, row_hash=BIGINT))
 
 
 def start_duplicate_removal(rows: DataFrame, feed: Feed, path: str, every: str | None = None) -> StreamingQuery:
     """Append the records that the output does not hold yet.
 
-    The output itself is the memory, so there is no state store that grows with every trip ever seen. One
-    aggregation over the micro-batch and the stored months that it touches finds both new and earlier copies.
+    The output itself is the memory, so there is no state store that grows with every trip ever seen. A micro-batch
+    reads just the hashes of the days that it touches, and whole stored records only to confirm a matching hash.
     """
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         output = passed_trips(batch.sparkSession, path, feed)
-        records = batch.select(*feed.schema.names, trip_month())
-        passed = output.read_earlier(batch_id, records).withColumn("passed", F.lit(True))
-        copies = union_all([records, passed]).groupBy(*records.columns).agg(F.count("passed").alias("passed"))
-        output.append(copies.where(F.col("passed") == 0).hint("rebalance", "trip_month"), batch_id)
+        records = batch.select(*feed.schema.names, F.xxhash64(*feed.schema.names).alias("row_hash"))
+        hashes = output.read_earlier(batch_id, records).select(DAY, "row_hash")
+        seen = materialize(hashes.join(records.select("row_hash").distinct(), "row_hash"), "seen", owner=path)
+        suspects = seen.select("row_hash").distinct()
+        passed = lookup(output.read_earlier(batch_id, seen), suspects, ["row_hash"], "left_semi", owner=path)
+        copies = union_all([records, passed.withColumn("passed", F.lit(True))])
+        copies = copies.groupBy(*records.columns).agg(F.count("passed").alias("passed"))
+        output.append(copies.where(F.col("passed") == 0).hint("rebalance", DAY), batch_id)
 
     return start_batches(rows, pass_new, path, every)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.numbers import is_finite
-from farehouse.functions.trips import IDENTITY, trip_month
+from farehouse.functions.trips import IDENTITY
 from farehouse.operators.lookup import filter_by_keys
 from farehouse.operators.projection import union_all
 from farehouse.operators.running import with_running
-from farehouse.sources.schemas import DATE, DOUBLE, FLAG, HANDOFF, TIMESTAMP, schema_of
-from farehouse.sources.stores import BatchTable, MonthlyTable
+from farehouse.sources.schemas import DOUBLE, FLAG, HANDOFF, TIMESTAMP, schema_of
+from farehouse.sources.stores import DAY, BatchTable, DatedTable
 from farehouse.sources.tables import stream_table
 from farehouse.sources.workspace import materialize, new_folder
 from farehouse.streaming.runner import delivery_name, start_batches
@@ -21,13 +21,13 @@ from farehouse.streaming.runner import delivery_name, start_batches
 REFUND_DAYS = 30
 
 _PAYMENT = schema_of(*(HANDOFF[name] for name in IDENTITY), amount=DOUBLE)
-_ARRIVAL = schema_of(*_PAYMENT, received_at=TIMESTAMP, trip_month=DATE)
+_ARRIVAL = schema_of(*_PAYMENT, received_at=TIMESTAMP)
 _LEDGER = schema_of(*_ARRIVAL, is_refund=FLAG)
 _REFUNDS = schema_of(*_ARRIVAL, charge_received_at=TIMESTAMP)
 
 
-def _refunds_table(spark: SparkSession, path: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{path}/refunds", _REFUNDS)
+def _refunds_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, f"{path}/refunds", _REFUNDS, DAY)
 
 
 def matched_refunds(spark: SparkSession, path: str) -> DataFrame:
@@ -60,25 +60,28 @@ def attach_charges(refunds: DataFrame, charges: DataFrame, owner: str | None = N
 def start_refund_matching(trips: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep a ledger of all payments, and keep every refund with its best charge so far.
 
-    New refunds are compared with the stored charges of their trips' months, and stored refunds with the new
-    charges. A refund is in the result from its first micro-batch on, matched or not.
+    Both are filed by trip date. New refunds are compared with the stored charges of their days, and stored refunds
+    are matched anew only if the micro-batch has a payment of theirs. A refund is in the result from its first
+    micro-batch on, matched or not.
     """
     total = F.col("total_amount")
     payments = trips.where(is_finite(total) & (total != 0)).select(
-        *IDENTITY, F.abs(total).alias("amount"), "received_at", trip_month(), (total < 0).alias("is_refund")
+        *IDENTITY, F.abs(total).alias("amount"), "received_at", (total < 0).alias("is_refund")
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
         ledger = BatchTable(batch.sparkSession, f"{path}/ledger", _LEDGER)
-        ledger.append(batch.hint("rebalance", "trip_month"), batch_id)
-        arrived = ledger.read_batch(batch_id)
+        arrived = materialize(batch, "payments", owner=path)
         new_refunds = arrived.where("is_refund").drop("is_refund")
         charges = ledger.read_earlier(batch_id, new_refunds).union(arrived).where("NOT is_refund").drop("is_refund")
-        _refunds_table(batch.sparkSession, path).merge(
-            delivery_name(batch_id),
-            arrived,
-            lambda stored: attach_charges(union_all([stored, new_refunds]), charges, owner=path),
-        )
+
+        def rematch(stored: DataFrame) -> DataFrame:
+            paid = arrived.select(*_PAYMENT.names).distinct()
+            affected, settled = (filter_by_keys(stored, paid, _PAYMENT.names, how) for how in ("semi", "anti"))
+            return settled.unionByName(attach_charges(union_all([affected, new_refunds]), charges, owner=path))
+
+        _refunds_table(batch.sparkSession, path).merge(delivery_name(batch_id), arrived, rematch)
+        ledger.append(arrived.hint("rebalance", DAY), batch_id)
 
     return start_batches(payments, match, path, every)
 

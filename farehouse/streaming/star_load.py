@@ -7,15 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.plans.incremental.star_load import daily_totals
 from farehouse.plans.star.store import Star, add_delivery
+from farehouse.sources.journal import Journal
 from farehouse.sources.tables import stream_table
 from farehouse.sources.workspace import new_folder
 from farehouse.streaming.runner import delivery_name, start_batches
 
 
+def _check_founder(spark: SparkSession, path: str) -> None:
+    """The stream's progress says which rows the star lacks only if the stream itself began this star."""
+    entries = Journal(spark, path).entries
+    if entries and entries[0].step != delivery_name(0):
+        raise ValueError(f"The star at {path} was built by another job, whose rows the stream would load again.")
+
+
 def start_star_load(trips: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Add each micro-batch to the star at ``path`` as a delivery: its new members and facts appear together."""
+    """Add each micro-batch to the star at ``path`` as a delivery: its new members and facts appear together.
+
+    A star that another job has built or rebuilt is refused with ``ValueError``.
+    """
+    _check_founder(trips.sparkSession, path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        _check_founder(batch.sparkSession, path)
         add_delivery(batch, path, delivery_name(batch_id), columnar=False)
 
     return start_batches(trips, load, path, every)

@@ -12,7 +12,7 @@ from farehouse.functions.clock import as_timestamp
 from farehouse.functions.trips import pickup_instant
 from farehouse.operators.projection import computed_once
 from farehouse.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
-from farehouse.sources.stores import MonthlyTable
+from farehouse.sources.stores import DAY, DatedTable
 from farehouse.sources.tables import read_zones, stream_table
 from farehouse.sources.workspace import materialize, new_folder
 from farehouse.streaming.runner import delivery_name, start_batches
@@ -20,17 +20,17 @@ from farehouse.streaming.runner import delivery_name, start_batches
 WINDOW, SLIDE = "60 minutes", "30 minutes"
 
 _STORED_DEMAND = schema_of(
-    window_start=TIMESTAMP, pu_location_id=BIGINT, borough=TEXT, trips=BIGINT, revenue=DOUBLE, trip_month=DATE
+    window_start=TIMESTAMP, pu_location_id=BIGINT, borough=TEXT, trips=BIGINT, revenue=DOUBLE, trip_date=DATE
 )
 
 
-def demand_table(spark: SparkSession, path: str) -> MonthlyTable:
-    """The stored result, one row per window and location, filed under the month in which the window starts."""
-    return MonthlyTable(spark, path, _STORED_DEMAND)
+def demand_table(spark: SparkSession, path: str) -> DatedTable:
+    """The stored result, one row per window and location, filed under the day on which the window starts."""
+    return DatedTable(spark, path, _STORED_DEMAND, DAY)
 
 
 def windowed_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue per sliding window and pickup location, with the listed borough. Takes a stream or a table."""
+    """Trips and revenue per sliding window and pickup location, with the listed borough."""
     pickups = computed_once(
         trips.where(F.isnotnull("pu_location_id")).select("pu_location_id", "total_amount", "trip_date", "time_pu"),
         pickup_at=as_timestamp(pickup_instant()),
@@ -43,26 +43,25 @@ def windowed_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _replaced(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    kept = stored.join(changed, ["window_start", "pu_location_id"], "anti")
-    # Spark ignores rebalancing in a stateful query. A month has at most 1,488 windows per location, so one task does.
-    return kept.unionByName(changed).repartition("trip_month")
+def _added_up(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("trips", "revenue"))
+    windows = stored.unionByName(arrived).groupBy(DAY, "window_start", "pu_location_id")
+    return windows.agg(F.max("borough").alias("borough"), *sums)
 
 
 def start_zone_demand(trips: DataFrame, zones: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Aggregate the stream and upsert the windows that each micro-batch changes into the stored result.
+    """Sum up each micro-batch by itself, and add it to the stored windows of the days that it touches.
 
-    Windows never close. The state has one entry per half hour and location, so it grows with the calendar and not
-    with the trips, and a busy location is summed up before the shuffle.
+    Windows never close, and the stored result is all that is remembered. A busy location is summed up before the
+    shuffle.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Storing the changes computes them once, and commits the query's state even if the merge is a skipped replay.
-        month = F.trunc(F.col("window_start").cast("date"), "month")
-        changed = materialize(batch.withColumn("trip_month", month), "changes", owner=path)
-        demand_table(batch.sparkSession, path).merge(delivery_name(batch_id), changed, partial(_replaced, changed))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        demand = windowed_demand(batch, zones).withColumn(DAY, F.col("window_start").cast("date"))
+        arrived = materialize(demand, "demand", owner=path)
+        demand_table(batch.sparkSession, path).merge(delivery_name(batch_id), arrived, partial(_added_up, arrived))
 
-    return start_batches(windowed_demand(trips, zones), upsert, path, every)
+    return start_batches(trips.select("pu_location_id", "total_amount", "trip_date", "time_pu"), add, path, every)
 
 
 def stream_zone_demand(
@@ -72,4 +71,4 @@ def stream_zone_demand(
     path = f"{output_dir or new_folder(spark, 'stream')}/zone_demand"
     trips = stream_table(spark, data_dir, "ready_trips")
     start_zone_demand(trips, read_zones(spark, data_dir), path, every).awaitTermination()
-    return demand_table(spark, path).read().drop("trip_month")
+    return demand_table(spark, path).read().drop(DAY)

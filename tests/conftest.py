@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from farehouse import jobs
 from farehouse.session import build_session
 from tests.made_up import awkward_tables, write_tables
 
@@ -17,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which optimising compilation and checksum files cost the most.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # As on a cluster, a failed task is tried again.
@@ -45,6 +49,16 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Runs a job on a data folder of just the given hand-off trips and other tables."""
+
+    def run(name: str, *ready_trips: dict, **tables: list[dict]):
+        return getattr(jobs, name)(spark, write_tables(tmp_path / name, ready_trips=ready_trips, **tables))
+
+    return run
+
+
 @pytest.fixture(params=["city", "awkward", "empty"])
 def any_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

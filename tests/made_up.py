@@ -173,6 +173,16 @@ def _awkward_rows(dice: random.Random, name: str, count: int, renames: dict[str,
     return rows
 
 
+def _corrected(dice: random.Random, trips: list[dict]) -> list[dict]:
+    """A second version of the first half of 2022: some rows are gone, some new, and some have another value."""
+    rows = [row for row in trips if datetime(2022, 1, 1) <= row["received_at"] < datetime(2022, 7, 1)]
+    rows = [dict(row) for row in rows + _awkward_rows(dice, "ready_trips", 100, {}) if dice.random() < 0.9]
+    for row in rows:
+        for field in dice.sample(TABLES["ready_trips"].fields, dice.choice([0, 0, 0, 1, 3])):
+            row[field.name] = _awkward_value(dice, field.name, field.dataType)
+    return [{**row, "received_at": datetime(2023, 6, 1)} for row in rows]
+
+
 def _awkward_lines(dice: random.Random, feed: Feed) -> list[dict]:
     def value(field) -> str:
         valid, invalid = _CSV_VALUES[field.dataType]
@@ -191,7 +201,8 @@ def _awkward_lines(dice: random.Random, feed: Feed) -> list[dict]:
     return lines
 
 
-def _zone(locationid: int, borough: str | None, zone_name: str | None, corners: list | None) -> dict:
+def zone(locationid: int, borough: str | None, zone_name: str | None, corners: list | None = None) -> dict:
+    """A row of the zone list."""
     boundary = corners and [corner and {"lon": corner[0], "lat": corner[1]} for corner in corners]
     return {"locationid": locationid, "borough": borough, "zone_name": zone_name, "boundary": boundary}
 
@@ -199,19 +210,21 @@ def _zone(locationid: int, borough: str | None, zone_name: str | None, corners:
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """All tables, small and full of nulls, ties, boundary times, odd text and numbers that are not finite."""
     dice = random.Random(seed)
+    trips = _awkward_rows(dice, "ready_trips", 2_000, {})
     return {
-        "ready_trips": _awkward_rows(dice, "ready_trips", 2_000, {}),
+        "ready_trips": trips,
         "green_trips": _awkward_rows(dice, "green_trips", 800, dict(GREEN.renames)),
         "yellow_trips": _awkward_rows(dice, "yellow_trips", 800, dict(YELLOW.renames)),
         "green_lines": _awkward_lines(dice, GREEN),
         "yellow_lines": _awkward_lines(dice, YELLOW),
+        "corrected_trips": _corrected(dice, trips),
         "taxi_zones": [
-            _zone(1, "North", "Harbour", [(0, 0), (4, 0), (4, 4), (2, 1), (0, 4)]),
-            _zone(2, "Île", "Old Town", [(4, 0), (8, 0), (8, 4), (4, 4)]),
-            _zone(3, "", None, [(3, 3), (7, 7), (7, 3), (3, 7)]),
-            _zone(-7, None, "Old Town", [(0, 0), (9, 9)]),
-            _zone(-8, "North", "Void", [(0, 0), (9, 0), (math.nan, 9)]),
-            _zone(-9, "North", "Void", [(0, 0), (9, 0), (9, 9), None]),
-            _zone(-10, "Unknown", "NA", None),
+            zone(1, "North", "Harbour", [(0, 0), (4, 0), (4, 4), (2, 1), (0, 4)]),
+            zone(2, "Île", "Old Town", [(4, 0), (8, 0), (8, 4), (4, 4)]),
+            zone(3, "", None, [(3, 3), (7, 7), (7, 3), (3, 7)]),
+            zone(-7, None, "Old Town", [(0, 0), (9, 9)]),
+            zone(-8, "North", "Void", [(0, 0), (9, 0), (math.nan, 9)]),
+            zone(-9, "North", "Void", [(0, 0), (9, 0), (9, 9), None]),
+            zone(-10, "Unknown", "NA", None),
         ],
     }

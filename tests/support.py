@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.tables import TABLES, table_path
@@ -63,9 +64,27 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     actual, expected = _arrow(actual), _arrow(expected)
     columns = [[f"{field.name} {field.type}" for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
-    for got, wanted in zip(sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)):
-        assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    assert_rows(actual, *rows_of(expected))
+
+
+def assert_rows(table: DataFrame | pa.Table, *expected: tuple) -> None:
+    """The table has just these rows, in any order."""
+    actual = rows_of(table)
+    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all jobs together have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
 
 
 def file_stamps(folder: Path | str) -> dict[str, int]:

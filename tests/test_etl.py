@@ -7,10 +7,12 @@ from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse import jobs
 from farehouse.plans.etl.cleaning import clean_feeds
+from farehouse.plans.star.handoff_files import load_handoff_files
 from farehouse.sources.feed_csv import accepted_records, malformed_lines, read_csv_lines
 from farehouse.sources.handoff_csv import SINKS, read_handoff, read_large_handoff, sink_path, write_handoff
 from farehouse.sources.schemas import GREEN, HANDOFF, ROUTED, YELLOW
@@ -89,6 +91,47 @@ def test_green_rows_come_first_in_each_output(spark, tmp_path):
         assert colors == ["green"] * 5 + ["yellow"] * 500
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "4000"])
+def test_lines_keep_their_input_order_however_the_input_is_split(spark, tmp_path, split_bytes):
+    rows = frame(spark, [feed_row(GREEN, passenger_count=n) for n in range(300)], "green_trips").toArrow()
+    data_dir = write_tables(tmp_path / "in")
+    pq.write_table(rows, f"{data_dir}/green_trips.parquet/large.parquet", row_group_size=40)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        jobs.etl_clean_trips(spark, data_dir, str(tmp_path))
+    assert [int(line.split(",")[1]) for line in written_lines(tmp_path, "clean")] == list(range(300))
+
+
+def write_foreign_file(path: Path, names: list[str], vendor: int) -> None:
+    """One trip under a header in the senders' style, written without the library."""
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        header = ["Date" if name == "trip_date" else name.capitalize() for name in names]
+        csv.writer(file).writerows([header, [trip(vendorid=vendor).get(name) for name in names]])
+
+
+def test_foreign_files_are_bound_by_their_headers_or_refused(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    write_foreign_file(inbox / "plain [1].csv", HANDOFF.names, vendor=1)
+    write_foreign_file(inbox / "reversed.csv", ["remark", *reversed(HANDOFF.names), "remark"], vendor=2)
+    write_foreign_file(inbox / "unfit.csv", [*HANDOFF.names[1:], "tip_amount"], vendor=3)
+    (inbox / "void.csv").touch()
+    star = load_handoff_files(spark, str(inbox), str(tmp_path))
+    loaded = star.trips().select("vendor_code", "data", "tip_amount", "tolls_amount")
+    assert sorted(rows_of(loaded)) == [(vendor, date(2021, 3, 7), 2.0, 0.0) for vendor in (1, 2)]
+    _, *refused = csv.reader((tmp_path / "refused_files.csv").read_text().splitlines())
+    assert {Path(name).name: faults for name, *faults in refused} == {
+        "unfit.csv": ["store_and_fwd_flag", "tip_amount"],
+        "void.csv": [HEADER, ""],
+    }
+    with pytest.raises(ValueError, match="2 files"):
+        read_large_handoff(spark, str(inbox))
+
+
+def test_reading_by_position_fails_on_swapped_fields(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text(HEADER.replace("tip_amount,tolls_amount", "tolls_amount,tip_amount"))
+    with pytest.raises(Exception, match="CSV header"):
+        read_handoff(spark, str(tmp_path)).collect()
+
+
 def test_returned_lines_are_the_written_ones(spark, any_dir, tmp_path):
     returned = Counter(rows_of(jobs.etl_csv_files(spark, any_dir, str(tmp_path))))
     assert returned == Counter((sink, line) for sink in SINKS for line in written_lines(tmp_path, sink))

@@ -8,7 +8,7 @@ from pyarrow import dataset, feather
 from pyspark.sql import functions as F
 
 from farehouse.plans.marts.definitions import LEFT_MARTS
-from farehouse.plans.star.exchange import export_star, import_star
+from farehouse.plans.star.exchange import FeatherStar, export_star, feather_marts, import_star, intake_overview
 from farehouse.plans.star.store import current_star
 from farehouse.sources.feather import read_feather, write_feather
 from farehouse.sources.schemas import BIGINT, TEXT, schema_of
@@ -42,3 +42,39 @@ def test_an_exported_star_can_be_imported_and_answers_the_same(spark, awkward_di
     assert_same_table(LEFT_MARTS[6].query(imported), stated("dm6_month_color_payment_zone_left", awkward_dir))
     with pytest.raises(FileExistsError):
         import_star(spark, f"{tmp_path}/feather", f"{tmp_path}/star")
+
+
+@pytest.mark.parametrize(
+    ("zone_id", "month", "borough"), [("FK_zona", "nome_mese", None), ("id_zona", "FiscalMonthName", "North")]
+)
+def test_another_tools_five_or_six_tables_answer_what_they_can(spark, tmp_path, zone_id, month, borough):
+    tables = {
+        "fatt_corsa_taxi": {
+            **dict.fromkeys(["id_data", "id_taxi", f"{zone_id}_dropoff"], pa.array([7, 7, 7], pa.int32())),
+            "id_pagamento": [7.0, 7.0, 7.0],
+            f"{zone_id}_pickup": [7, None, 7],
+            "durata_viaggio_minuti": ["2.5", "1.5", "0"],
+            "Total_amount": [10, 20, 99],
+            "Tip_amount": pa.array([1, 2, 99], pa.float32()),
+        },
+        "dim_data": {"id_data": [7], month: ["May"]},
+        "dim_zona_pickup": {"id_zona_pickup": [7], "zone": pa.array(["Harbour"]).dictionary_encode()},
+        "dim_taxi": {"id_taxi": [7], "taxi_color": ["Green"]},
+        "dim_pagamento": {"id_pagamento": [7], "payment_type": [1]},
+        **({"dim_zona_dropoff": {"id_zona_dropoff": [7], "borough": [borough]}} if borough else {}),
+    }
+    for name, columns in tables.items():
+        feather.write_feather(pa.table(columns), tmp_path / f"{name}.feather")
+    runs = feather_marts(spark, str(tmp_path), f"{tmp_path}/marts")
+    assert [None if run.error else rows_of(run.rows) for run in runs[:5]] == [
+        [("May", 2)],
+        [(None, 20.0), ("Harbour", 10.0)],
+        [("Green", 2.0)],
+        [(1, 1.5)],
+        [("North", 2)] if borough else None,
+    ]
+    assert not runs[5].error and ("ERR" in (tmp_path / "marts" / "run_report.csv").read_text()) == (borough is None)
+    assert set(rows_of(intake_overview(FeatherStar(spark, str(tmp_path))))) == {
+        ("May", "Green", "1", "Harbour", borough, 1, 10.0),
+        ("May", "Green", "1", None, borough, 1, 20.0),
+    }

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
+from itertools import product
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse import jobs
 from farehouse.plans.incremental.deliveries import MIDYEAR, split_deliveries
 from farehouse.plans.incremental.month_reload import reload_months, trips_by_month
 from farehouse.plans.incremental.restatements import current_trips, upsert_trips
-from farehouse.plans.star.model import DATE, DIMENSIONS, TRIP_IDS, VENDOR
-from farehouse.plans.star.store import Star, add_delivery, current_star
-from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back
+from farehouse.plans.star.model import DATE, DIMENSIONS, FACT, TRIP_IDS, VENDOR
+from farehouse.plans.star.store import PlainStar, Star, add_delivery, current_star
+from farehouse.plans.star.upkeep import compact_star, deliveries_of, roll_back, withdraw_delivery
+from farehouse.session import run_together
 from farehouse.sources import stores
+from farehouse.sources.files import Folder
 from farehouse.sources.journal import Journal
 from farehouse.sources.tables import read_trips
-from tests.made_up import frame, trip
+from tests.made_up import frame, land_file, trip, write_tables
 from tests.support import assert_same_table, file_stamps, rows_of, stated, stop_at
+from tests.test_statements import STATEMENTS
 
 
 def test_a_star_grown_by_deliveries_equals_one_built_at_once(spark, awkward_dir, tmp_path):
     (first_name, first), (second_name, second) = split_deliveries(read_trips(spark, awkward_dir), MIDYEAR).items()
     before = add_delivery(first, str(tmp_path), first_name)
-    first_files = file_stamps(tmp_path)
+    first_facts = file_stamps(tmp_path / FACT)
     with stop_at(Journal, "record"):
         add_delivery(second, str(tmp_path), second_name)
     assert Star.open(spark, str(tmp_path)) == before
 
     grown, whole = add_delivery(second, str(tmp_path), second_name), current_star(spark, awkward_dir)
     all_files = file_stamps(tmp_path)
-    assert first_files.items() < all_files.items()
+    assert first_facts.items() < file_stamps(tmp_path / FACT).items()
     assert_same_table(grown.fact().drop(*TRIP_IDS), whole.fact().drop(*TRIP_IDS))
     for dimension in DIMENSIONS:
         assert_same_table(grown.dimension(dimension), whole.dimension(dimension))
@@ -85,10 +92,10 @@ def test_a_second_compaction_rewrites_only_the_deliveries_since_the_first(spark,
     path = str(tmp_path)
     deliver_vendors(spark, path, 1, 2)
     (first,) = compact_star(spark, path).loads
-    files = file_stamps(first)
+    files = file_stamps(tmp_path / FACT)
     deliver_vendors(spark, path, 3, 4)
     star = compact_star(spark, path)
-    assert len(star.loads) == 2 and star.loads[0] == first and file_stamps(first) == files
+    assert len(star.loads) == 2 and star.loads[0] == first and files.items() < file_stamps(tmp_path / FACT).items()
     assert vendors_in(star) == [1, 2, 3, 4]
     assert vendors_in(Star.open(spark, path, as_of="3")) == [1, 2, 3]
     assert deliveries_of(spark, path) == ["1", "2", "3", "4"]
@@ -102,25 +109,106 @@ def test_a_rolled_back_delivery_leaves_no_trace_and_can_be_sent_again(spark, tmp
         roll_back(spark, path, "never sent")
     assert vendors_in(roll_back(spark, path, "1")) == [1]
     assert vendors_in(add_delivery(frame(spark, [trip(vendorid=20)]), path, "2")) == [1, 20]
-    assert vendors_in(spoiled) == [1, 2]
+    assert vendors_in(spoiled) == [1, 2] and vendors_in(PlainStar(spark, path)) == [1, 20]
+
+
+def test_plain_readers_see_every_load_once_even_after_a_stop_between_two_renames(spark, tmp_path):
+    path = str(tmp_path)
+    deliver_vendors(spark, path, 1)
+    for code, call in ((2, 2), (3, 17)):
+        with stop_at(Folder, "move", call):
+            deliver_vendors(spark, path, code)
+        assert vendors_in(Star.open(spark, path)) == list(range(1, code + 1))
+        deliver_vendors(spark, path, code)
+        assert vendors_in(PlainStar(spark, path)) == list(range(1, code + 1))
+    assert [pq.read_table(tmp_path / name).num_rows for name in (FACT, VENDOR.name, DATE.name)] == [3, 3, 1]
+
+
+def test_a_withdrawal_takes_out_one_delivery_and_what_only_it_brought(spark, tmp_path):
+    path = str(tmp_path)
+    deliver_vendors(spark, path, 1)
+    add_delivery(frame(spark, [trip(vendorid=2, fiscalmonthname="February")]), path, "2")
+    deliver_vendors(spark, path, 3)
+    facts = file_stamps(tmp_path / FACT)
+    for target, method in ((Journal, "record"), (Folder, "move")):
+        with stop_at(target, method):
+            withdraw_delivery(spark, path, "2")
+    star = withdraw_delivery(spark, path, "2")
+    assert withdraw_delivery(spark, path, "2") == star and vendors_in(PlainStar(spark, path)) == [1, 3]
+    assert rows_of(star.dimension(DATE, ["nome_mese"])) == [("March",)]
+    assert file_stamps(tmp_path / FACT).items() < facts.items()
+    assert vendors_in(add_delivery(frame(spark, [trip(vendorid=20)]), path, "2")) == [1, 3, 20]
+    with pytest.raises(ValueError, match="never held"):
+        withdraw_delivery(spark, path, "never sent")
+
+
+def test_deliveries_can_be_withdrawn_from_a_compacted_load_until_none_is_left(spark, tmp_path):
+    path = str(tmp_path)
+    deliver_vendors(spark, path, 1, 2)
+    compact_star(spark, path)
+    assert vendors_in(withdraw_delivery(spark, path, "1")) == vendors_in(PlainStar(spark, path)) == [2]
+    assert vendors_in(withdraw_delivery(spark, path, "2")) == vendors_in(PlainStar(spark, path)) == []
+
+
+def test_reruns_on_one_folder_load_new_files_once_and_ignore_a_moved_cutoff(spark, tmp_path):
+    early, late, later = (trip(vendorid=n, received_at=datetime(2022, n, 1)) for n in (3, 8, 10))
+    moved = {"cutoff": date(2022, 9, 1)}
+    moved_list = {"cutoffs": [date(2022, 9, 1)]}
+    cases = {
+        **dict.fromkeys(["star_incremental_load", "fact_month_reload", "trip_restatement_upsert"], moved),
+        **dict.fromkeys(["mart_incremental_refresh", "star_compaction", "marts_after_each_delivery"], moved_list),
+    }
+
+    def rerun(name: str, other_cutoff: dict) -> None:
+        data_dir = write_tables(tmp_path / name, ready_trips=[early, late])
+        run = partial(getattr(jobs, name), spark, data_dir, f"{data_dir}/out")
+        run()
+        land_file(data_dir, "ready_trips", [{**early, "vendorid": 4}, later])
+        run(**other_cutoff)
+        assert_same_table(run(), stated(STATEMENTS[name], data_dir))
+
+    run_together(spark, (partial(rerun, *case) for case in cases.items()))
+
+
+def test_a_run_that_stopped_between_deliveries_may_go_on_with_another_cutoff(spark, awkward_dir, tmp_path):
+    with stop_at(Journal, "record", call=2):
+        jobs.mart_incremental_refresh(spark, awkward_dir, str(tmp_path), [MIDYEAR])
+    result = jobs.mart_incremental_refresh(spark, awkward_dir, str(tmp_path), [date(2022, 6, 15), date(2022, 7, 15)])
+    assert_same_table(result, stated("mart_incremental_refresh", awkward_dir))
+
+
+def test_what_a_store_cannot_answer_for_is_a_clear_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ready_trips=[trip(), trip(received_at=datetime(2022, 8, 1))])
+    report = partial(jobs.mart_revision_report, spark, data_dir, f"{tmp_path}/out")
+    assert_same_table(report().toArrow(), report())
+    with pytest.raises(ValueError, match="never held just"):
+        report(date(2022, 9, 1))
+    land_file(data_dir, "ready_trips", [trip()])
+    with pytest.raises(ValueError, match="never held just"):
+        report()
+    (tmp_path / "in" / "ready_trips.parquet" / "1.parquet").touch()
+    with pytest.raises(ValueError, match="changed or removed"):
+        report()
+    jobs.star_build(spark, data_dir, f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="may overlap"):
+        report()
 
 
 def test_a_reload_leaves_other_months_alone_and_repairs_a_broken_swap(spark, tmp_path):
     store = trips_by_month(spark, str(tmp_path))
     early = frame(spark, [trip(trip_date=day) for day in (date(2021, 1, 5), date(2021, 2, 5), None)])
     reload_months(store, early, "one")
-    january = file_stamps(tmp_path / "months" / "trip_month=2021-01-01")
+    january = file_stamps(tmp_path / "current" / "trip_month=2021-01-01")
     late = frame(spark, [trip(trip_date=day) for day in (date(2021, 2, 9), date(2021, 3, 1), None)])
-    with stop_at(stores, "_write_partitions", call=2):
+    with mock.patch.object(stores, "_write_partitions", wraps=stores._write_partitions) as write:
+        # The job dies after it has moved the old February away.
+        with stop_at(Folder, "move", call=2):
+            reload_months(store, late, "two")
         reload_months(store, late, "two")
-    # Made-up damage, as if the job had died while it replaced February.
-    for file in (tmp_path / "months" / "trip_month=2021-02-01").glob("*.parquet"):
-        file.write_bytes(b"")
-
-    reload_months(store, late, "two")
+    assert write.call_count == 1
     counts = dict(rows_of(store.read().groupBy("trip_month").count()))
     assert counts == {date(2021, 1, 1): 1, date(2021, 2, 1): 2, date(2021, 3, 1): 1, None: 2}
-    assert january and file_stamps(tmp_path / "months" / "trip_month=2021-01-01") == january
+    assert january and file_stamps(tmp_path / "current" / "trip_month=2021-01-01") == january
 
 
 def test_restatements_may_be_merged_in_any_order_and_under_any_name(spark, awkward_dir, tmp_path):
@@ -131,8 +219,9 @@ def test_restatements_may_be_merged_in_any_order_and_under_any_name(spark, awkwa
     assert_same_table(table.read().drop("trip_month"), stated("trip_restatement_upsert", awkward_dir))
 
 
-@pytest.mark.parametrize("call", [1, 2, 3])
-@pytest.mark.parametrize("name", ["fact_month_reload", "mart_incremental_refresh"])
+@pytest.mark.parametrize(
+    ("name", "call"), [*product(["fact_month_reload"], [1, 2]), *product(["mart_incremental_refresh"], [1, 2, 3])]
+)
 def test_a_stopped_or_repeated_run_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, name, call):
     job = getattr(jobs, name)
     with stop_at(Journal, "record", call):

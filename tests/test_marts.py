@@ -10,16 +10,18 @@ from pathlib import Path
 import pytest
 
 from farehouse import jobs
+from farehouse.plans import warehouse
 from farehouse.plans.marts.batch import run_marts, stack_results
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mean
 from farehouse.plans.marts.scaling import measure_scaling
 from farehouse.plans.marts.summaries import from_summaries, summarise
 from farehouse.plans.star.store import Star, add_delivery, build_star, current_star
+from farehouse.sources.handoff_csv import read_handoff
 from farehouse.sources.journal import Journal
 from farehouse.sources.schemas import GREEN
 from farehouse.sources.tables import read_trips
 from tests.made_up import feed_row, frame, land_file, trip, write_tables
-from tests.support import assert_same_table, file_stamps, rows_of, stated, stop_at
+from tests.support import assert_same_table, counting, file_stamps, rows_of, stated, stop_at
 
 BROKEN_MART = replace(MARTS[2], measures={"media_importo": Mean("no_such_column")})
 
@@ -85,9 +87,9 @@ def test_an_incremental_run_summarises_only_new_loads_and_follows_changed_member
     path = f"{tmp_path}/star"
     march, february, may = (frame(spark, [trip(fiscalmonthname=name)]) for name in ("March", "February", "May"))
     assert trips_per_month(build_star(march, path)) == [("March", 1)]
-    files = file_stamps(path)
+    files = file_stamps(f"{path}/_loads")
     assert trips_per_month(add_delivery(february, path, "same day, other month name")) == [("February", 2)]
-    assert files.items() < file_stamps(path).items()
+    assert files.items() < file_stamps(f"{path}/_loads").items()
     assert trips_per_month(build_star(may, path)) == [("May", 1)]
 
 
@@ -95,6 +97,8 @@ def test_scaling_report_has_a_line_per_worker_count(spark, tiny_dir, tmp_path):
     measured = rows_of(jobs.mart_scaling_benchmark(spark, tiny_dir, str(tmp_path)))
     assert len(measured) == 24 and all(seconds > 0 and status == "OK" for *_, seconds, status in measured)
     assert [row["Workers"] for row in read_csv(tmp_path / "scaling_report.csv")] == ["1", "2", "3", "4"]
+    cores = spark.sparkContext.defaultParallelism
+    assert all(tasks == min(workers * max(cores // 4, 1), cores) for workers, tasks, *_ in measured)
 
 
 def test_scaling_report_marks_a_failing_mart(spark, tiny_dir, tmp_path):
@@ -111,7 +115,7 @@ def test_a_stopped_load_keeps_finished_stages_and_redoes_the_rest(spark, tiny_di
     with pytest.raises(FileNotFoundError):
         Star.open(spark, f"{tmp_path}/star")
     # Made-up remains of a write that was cut off.
-    (tmp_path / "star" / "fatt_corsa_taxi" / "part-99999.parquet").write_text("half a file")
+    (tmp_path / "star/_loads/000001/fatt_corsa_taxi/part-99999.parquet").write_text("half a file")
 
     assert_same_table(load(), stated("feeds_to_marts", tiny_dir))
     assert file_stamps(tmp_path / "handoff") == handoff
@@ -121,6 +125,19 @@ def test_a_stopped_load_keeps_finished_stages_and_redoes_the_rest(spark, tiny_di
     assert file_stamps(tmp_path) == finished
 
 
+def test_the_load_parses_the_handoff_files_once(spark, tiny_dir, tmp_path, monkeypatch):
+    counters = []
+
+    def counted_read(*arguments):
+        trips, counter = counting(read_handoff(*arguments))
+        counters.append(counter)
+        return trips
+
+    monkeypatch.setattr(warehouse, "read_handoff", counted_read)
+    jobs.feeds_to_marts(spark, tiny_dir, str(tmp_path))
+    assert [counter.value for counter in counters] == [Star.open(spark, f"{tmp_path}/star").fact().count()]
+
+
 def test_new_input_starts_the_load_over(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", green_trips=[feed_row(GREEN)])
     assert jobs.feeds_to_marts(spark, data_dir, f"{tmp_path}/out").first().numero_corse == 1

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import lookup, salted_join
-from farehouse.operators.projection import computed_once, spread
+from farehouse.operators.projection import computed_once, repeated
 from farehouse.operators.quantiles import cumulative_histogram, magnitude_block, quantile
 from farehouse.operators.row_ids import with_dense_ids
 from farehouse.operators.running import with_running
+from farehouse.sources.workspace import discard, materialize, store_table
 from tests.support import assert_same_table, rows_of, settings
 
 ROWS, HOT_KEY = 24_000, 7
@@ -84,12 +88,18 @@ def test_dense_ids_follow_the_order_and_split_a_mass_of_ties(spark, skewed):
     assert numbered.where(F.col("key") == HOT_KEY).select(F.input_file_name()).distinct().count() > 1
 
 
-def test_only_a_table_of_few_splits_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow, wide = spark.range(100, numPartitions=1), spark.range(100, numPartitions=cores)
-    assert spread(wide) is wide
-    assert spread(narrow).rdd.getNumPartitions() == (4 if cores >= 4 else 1)
-    assert_same_table(spread(narrow), narrow)
+def test_rows_are_repeated_any_number_of_times(spark):
+    rows = spark.range(1).select(F.explode(F.lit([-1, 0, 1, 3, 250_001])).alias("times"))
+    assert sorted(rows_of(repeated(rows, F.col("times")).groupBy("times").count())) == [(1, 1), (3, 3), (250_001,) * 2]
+
+
+def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
+    table, foreign = materialize(spark.range(3), "numbers"), store_table(spark.range(3), str(tmp_path))
+    (folder,) = {Path(urlsplit(file).path).parent for file in table.inputFiles()}
+    discard(table)
+    with pytest.raises(KeyError):
+        discard(foreign)
+    assert not folder.exists() and foreign.count() == 3
 
 
 def test_columns_computed_once_all_see_the_old_values(spark):

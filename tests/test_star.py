@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from farehouse import jobs
 from farehouse.plans.star.audit import audit_star
-from farehouse.plans.star.dimensions import build_dimension, find_members
+from farehouse.plans.star.dimensions import build_dimension
 from farehouse.plans.star.model import DATE, DIMENSIONS, FACT, FACT_SCHEMA, TAXI, TRIP_IDS, VENDOR, prepare
 from farehouse.plans.star.store import Star, add_delivery, build_star, current_star
 from farehouse.sources.tables import read_trips
 from farehouse.statements import statement
 from tests.made_up import frame, land_file, trip, write_tables
-from tests.support import assert_same_table, rows_of, run_sql, stated
+from tests.support import assert_same_table, counting, rows_of, run_sql, stated
 
 
 def assert_unique_ids(table, column: str) -> None:
@@ -35,7 +35,7 @@ def test_star_holds_every_trip_and_every_member(spark, any_dir, tmp_path):
     assert_same_table(trips.drop(*TRIP_IDS), stated("labelled_trips", any_dir).drop_columns("nome_mese"))
     for column in TRIP_IDS:
         assert_unique_ids(trips, column)
-    assert spark.read.parquet(f"{tmp_path}/star/{FACT}").schema == FACT_SCHEMA
+    assert spark.read.parquet(f"{tmp_path}/star/{FACT}").drop("load").schema == FACT_SCHEMA
     for dimension in DIMENSIONS:
         stored = spark.read.parquet(f"{tmp_path}/star/{dimension.name}")
         assert stored.schema == dimension.schema
@@ -50,9 +50,12 @@ def test_single_dimension_has_unique_ids_whatever_the_row_order(spark, awkward_d
     assert_same_table(build_dimension(read_trips(spark, awkward_dir).repartition(7), dimension, str(tmp_path)), members)
 
 
-def test_one_pass_finds_the_same_members_as_a_scan_per_dimension(spark, awkward_dir):
-    trips = prepare(read_trips(spark, awkward_dir))
-    assert_same_table(find_members(trips, DIMENSIONS, columnar=False), find_members(trips, DIMENSIONS))
+def test_trips_that_are_costly_to_read_are_read_once_and_give_the_same_star(spark, awkward_dir, tmp_path):
+    trips, rows_read = counting(read_trips(spark, awkward_dir))
+    star, expected = build_star(trips, str(tmp_path), columnar=False), current_star(spark, awkward_dir)
+    assert rows_read.value == expected.fact().count()
+    for built, wanted in zip(star.tables().values(), expected.tables().values()):
+        assert_same_table(built.drop(*TRIP_IDS), wanted.drop(*TRIP_IDS))
 
 
 def test_computed_ids_are_those_that_a_join_on_natural_keys_finds(spark, awkward_dir):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse import jobs
+from farehouse.sources.schemas import YELLOW
 from farehouse.sources.tables import stream_table
-from farehouse.streaming.busy_spells import spells_table, start_busy_spells
-from tests.made_up import awkward_tables, land_file, trip
-from tests.support import assert_same_table, rows_of, stated
+from farehouse.streaming.busy_spells import busy_spells, start_busy_spells
+from tests.made_up import awkward_tables, feed_row, land_file, trip, write_tables
+from tests.support import assert_same_table, file_stamps, rows_of, stated
 from tests.test_statements import STATEMENTS
 
 TRIP_TABLES = ("green_trips", "yellow_trips", "ready_trips")
@@ -52,18 +53,51 @@ def test_shuffled_arrivals_with_a_crash_give_the_same_rows(spark, awkward_dir, t
     assert_same_table(land_and_run(2), stated(STATEMENTS[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["zone_demand", "zone_busy_spells", "duplicate_removal", "refund_matching"])
+def test_a_late_row_neither_reads_nor_writes_other_days_and_leaves_no_state(spark, tmp_path, name):
+    job, data_dir, output = getattr(jobs, f"stream_{name}"), write_tables(tmp_path / "in"), tmp_path / "out"
+
+    def land_and_run(*rows: dict) -> None:
+        land_file(data_dir, "ready_trips", [trip(**row) for row in rows])
+        land_file(data_dir, "yellow_trips", [feed_row(YELLOW, **row) for row in rows])
+        job(spark, data_dir, str(output))
+
+    land_and_run({}, {"trip_date": date(2021, 3, 8)}, {"trip_date": date(2021, 3, 8), "total_amount": -13.3})
+    other_day = {file: file.read_bytes() for file in output.glob("**/trip_date=2021-03-08/**/*.parquet")}
+    # Made-up damage, on which any read of that day would fail.
+    for file in other_day:
+        file.write_text("not Parquet")
+    before = file_stamps(output)
+    land_and_run({"total_amount": -13.3, "received_at": datetime(2021, 4, 1)})
+    assert other_day and not any("03-08" in file for file, _ in before.items() ^ file_stamps(output).items())
+    for file, content in other_day.items():
+        file.write_bytes(content)
+    assert_same_table(job(spark, data_dir, str(output)), stated(f"stream_{name}", data_dir))
+    assert not list(output.glob("*/_progress/state"))
+
+
+def test_a_stream_refuses_a_star_that_was_rebuilt_under_it(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "in", ready_trips=[trip()]), f"{tmp_path}/out"
+    jobs.stream_star_load(spark, data_dir, output)
+    land_file(data_dir, "ready_trips", [trip()])
+    rebuilt = jobs.star_build(spark, data_dir, output)
+    with pytest.raises(ValueError, match="another job"):
+        jobs.stream_star_load(spark, data_dir, output)
+    assert rebuilt.count() == 2
+
+
 def test_a_late_pickup_unites_two_spells_in_a_running_query(spark, tmp_path):
     land_file(tmp_path, "ready_trips", [trip(time_pu="08:00:00"), trip(time_pu="08:10:00")])
     query = start_busy_spells(stream_table(spark, str(tmp_path), "ready_trips"), f"{tmp_path}/out", "100 milliseconds")
     try:
         query.processAllAvailable()
-        assert rows_of(spells_table(spark, f"{tmp_path}/out").read().select("trips")) == [(1,), (1,)]
+        assert rows_of(busy_spells(spark, f"{tmp_path}/out").select("trips")) == [(1,), (1,)]
         land_file(tmp_path, "ready_trips", [trip(time_pu="08:00:01")])
         query.processAllAvailable()
     finally:
         query.stop()
     spell = (1, datetime(2021, 3, 7, 8), datetime(2021, 3, 7, 8, 10), 3)
-    assert rows_of(spells_table(spark, f"{tmp_path}/out").read()) == [spell]
+    assert rows_of(busy_spells(spark, f"{tmp_path}/out")) == [spell]
 
 
 def test_a_refund_finds_a_charge_that_comes_after_it_if_it_was_received_in_time(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -13,6 +14,7 @@ from farehouse.plans.etl.csv_files import clean_feed_lines
 from farehouse.plans.marts.definitions import MARTS
 from farehouse.plans.star.model import fact_rows, prepare
 from farehouse.plans.star.store import current_star
+from farehouse.sources import workspace
 from farehouse.sources.handoff_csv import format_numbers
 from farehouse.sources.tables import read_feed_lines, read_feeds, read_trips
 from tests.support import settings
@@ -60,6 +62,8 @@ def test_a_mart_reads_only_its_columns_and_aggregates_before_it_joins(spark, tin
 
 
 @pytest.mark.parametrize("job", REPORTS)
-def test_no_report_pairs_all_rows_or_gathers_them_in_one_task(spark, empty_dir, explain, job):
-    plan = explain(getattr(jobs, job)(spark, empty_dir))
+def test_no_step_of_a_report_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_dir, explain, job):
+    with mock.patch.object(workspace, "store_table", wraps=workspace.store_table) as store:
+        result = getattr(jobs, job)(spark, awkward_dir)
+    plan = "".join(map(explain, [*(call.args[0] for call in store.call_args_list), result]))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython", plan)

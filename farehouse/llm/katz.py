@@ -2,7 +2,8 @@
 
 ``P(word | context)`` is the n-gram's Good-Turing discounted count over the context's total if the n-gram was seen, and
 else ``backoff(context) * P(word | context without its first word)``. Each backoff weight hands out exactly the mass
-that discounting freed, so every context's probabilities sum to one. What the unigrams free goes to the unknown word.
+that discounting freed, so every context's probabilities sum to one. What the unigrams free is shared equally by the
+words that were never seen, whose number is estimated (Chao, 1984), so that gibberish does not look likely.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. No n-gram is pruned.
 """
@@ -86,6 +87,11 @@ def good_turing_discounts(frequencies: Sequence[int]) -> list[float]:
     return [1.0, *np.where((factors > 0) & (factors < 1), factors, 1.0).tolist(), 1.0]
 
 
+def unseen_words(once: int, twice: int) -> int:
+    """The bias-corrected Chao estimate of how many words a corpus lacks, from those it has once and twice, plus one."""
+    return 1 + once * (once - 1) // (2 * (twice + 1))
+
+
 def _discounted(discounts: list[float], counts: np.ndarray) -> np.ndarray:
     return counts * np.take(discounts, counts.astype(np.int64), mode="clip")
 
@@ -193,14 +199,15 @@ def _shards(counted: DataFrame, contexts: DataFrame, layout: Layout, head_count:
         shard, frequent = Shard(keys_of(grams), counts, *per_context), counts >= head_count
         needed = np.isin(context_keys, keys_of(grams[:-1, frequent]))
         head = Shard(shard.keys[frequent], counts[frequent], *(column[needed] for column in per_context))
-        return pa.table({"partition": own["partition"], "shard": [shard.packed()], "head": [head.packed()]})
+        packed_head = pa.array([head.packed() if frequent.any() else None], pa.binary())
+        return pa.table({"partition": own["partition"], "shard": [shard.packed()], "head": packed_head})
 
     return counted.groupBy("partition").cogroup(contexts.groupBy("partition")).applyInArrow(assemble, _SHARDS)
 
 
 def _read_table(spark: SparkSession, path: str, order: int) -> NgramTable:
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/{order}-grams")
-    return NgramTable(shards, Shard.of(row.head for row in shards.select("head").collect()))
+    return NgramTable(shards, Shard.of(row.head for row in shards.select("head").dropna().collect()))
 
 
 def train_katz(
@@ -218,8 +225,11 @@ def train_katz(
     frequencies = {f"n{n}": F.sum(F.col("frequencies")[n - 1]) for n in range(1, MAX_DISCOUNTED + 2)}
     for length in range(1, order + 1):
         counted, measured = stage_measured(_counted(docs, words, length, layout), "counts", **frequencies)
-        discounts = [*discounts, good_turing_discounts([measured[name] or 0 for name in frequencies])]
+        spectrum = [measured[name] or 0 for name in frequencies]
+        discounts = [*discounts, good_turing_discounts(spectrum)]
         contexts = _contexts(counted, layout, tables, discounts)
+        if length == 1:
+            contexts = contexts.withColumn("backoff", F.col("backoff") / float(unseen_words(*spectrum[:2])))
         shards = _shards(counted, contexts, layout, max(n_tokens * _HEAD_SHARE, _HEAD_MIN_COUNT))
         with releasing_shuffles(spark):
             shards.write.parquet(f"{path}/{length}-grams")

@@ -24,6 +24,8 @@ class PlainKatz:
             for start in range(order):
                 self.following[gram[start:-1]][gram[-1]] += 1
         self.spectrum = Counter((len(key), count) for key, seen in self.following.items() for count in seen.values())
+        once, twice = self.spectrum[0, 1], self.spectrum[0, 2]
+        self.unseen = 1 + once * (once - 1) // (2 * twice + 2)
         self.distribution = cache(self._distribution)
 
     def grams(self, text: str | None) -> list[tuple[str, ...]]:
@@ -46,7 +48,7 @@ class PlainKatz:
 
     def probability(self, context: tuple[str, ...], word: str) -> float:
         seen, backoff = self.distribution(context)
-        return seen.get(word) or backoff * (self.probability(context[1:], word) if context else 1)
+        return seen.get(word) or backoff * (self.probability(context[1:], word) if context else 1 / self.unseen)
 
     def scores(self, text: str | None) -> tuple:
         grams, counts = self.grams(text), self.following[()]
@@ -73,7 +75,8 @@ def test_a_stored_trigram_model_scores_seen_unseen_and_odd_texts_like_the_plain_
     plain = PlainKatz([text for _, text in training], 3)
     found = score_texts(documents(spark, scored), load_katz(spark, str(tmp_path / "model")))
     assert_close(found.collect(), [(doc_id, *plain.scores(text)) for doc_id, text in scored])
-    vocabulary = [*plain.following[()], UNSEEN]
+    assert plain.scores("never seen words")[-1] > 5 * plain.scores(prose(100, 500))[-1]
+    vocabulary = [*plain.following[()], *[UNSEEN] * plain.unseen]
     for context in [(), ("the",), (START, START), ("a", "repeated"), ("ba", "the"), ("no", "such")]:
         assert sum(plain.probability(context, word) for word in vocabulary) == pytest.approx(1)
 

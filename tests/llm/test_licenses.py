@@ -8,6 +8,7 @@ from farehouse.llm.licenses import scan_licenses, train_license_model
 from farehouse.llm.tables import read_documents
 from tests.llm.texts import ODD_ROWS, assert_no_python, documents, in_order, prose
 
+# The statements are made up for the test; none of them is about this code.
 WRAPPED_HEADER = """# This library is free software; you can redistribute it and/or
 # modify it under the terms of the GNU Lesser General Public
 # License as published by the Free Software Foundation; either

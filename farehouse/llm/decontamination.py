@@ -28,8 +28,7 @@ from farehouse.sources.workspace import discard
 
 SEED_WORDS = 3
 
-# An n-gram is rare if the corpus has it at most so often, or at most twice as often as its item's median n-gram.
-# The second clause keeps an item detectable however many documents copy it.
+# An n-gram that the corpus has at most so often is always a seed; see ``_rare_seeds`` for the others.
 RARE_COUNT = 50
 
 # An alignment shows a leak from this share of a verbatim copy's score on. Yet it never takes more than the score of
@@ -57,7 +56,7 @@ def _excerpts(items: DataFrame, seed_words: int) -> DataFrame:
         starts = words.offsets[rows] + _EXCERPT_STRIDE * ranges(np.zeros_like(counts), counts)
         excerpts = words.cut(starts, np.minimum(starts + _EXCERPT_WORDS, words.offsets[rows + 1]))
         columns = {"item_id": batch["item_id"].take(rows), "n_words": excerpts.sizes, "words": excerpts.to_binary()}
-        yield pa.record_batch({**columns, "grams": ngrams(excerpts, seed_words).distinct().to_lists()})
+        yield pa.record_batch({**columns, "grams": ngrams(excerpts, seed_words).to_lists()})
 
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
     return map_slices(items, cut, _EXCERPTS).distinct().withColumn("excerpt", F.xxhash64("item_id", "words"))
@@ -81,8 +80,13 @@ def _probe(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _rare_seeds(docs: DataFrame, excerpts: DataFrame, seed_words: int, rare_count: int) -> DataFrame:
-    """``gram``, ``excerpt`` and ``n_words`` for the rare ones among the excerpts' n-grams that the corpus has."""
-    grams = excerpts.select(F.explode("grams").alias("gram"), "excerpt", "n_words")
+    """``gram``, ``excerpt`` and ``n_words`` for the rare ones among the excerpts' n-grams that the corpus has.
+
+    Copies make an item's own n-grams frequent, so rarity is also relative. An n-gram is rare if it is at most twice as
+    frequent as its excerpt's median one, or as the rarest one in some run of eight words around it. Every verbatim run
+    of that length therefore has a seed, however many documents repeat it.
+    """
+    grams = excerpts.select(F.posexplode("grams").alias("place", "gram"), "excerpt", "n_words")
     wanted = _reach_filter(grams)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -91,11 +95,17 @@ def _rare_seeds(docs: DataFrame, excerpts: DataFrame, seed_words: int, rare_coun
         yield pa.record_batch({"gram": found.view(np.int64), "uses": uses})
 
     counts = map_slices(docs.select("text"), count, "gram bigint, uses bigint")
+    excerpt, later = Window.partitionBy("excerpt"), max(_SHORTEST_PROOF_WORDS - seed_words, 0)
+    starts_run = F.col("place") + _SHORTEST_PROOF_WORDS <= F.col("n_words")
+    rarest_of_run = F.min(F.zeroifnull("uses")).over(excerpt.orderBy("place").rowsBetween(0, later))
+    nearby = F.max("rarest_of_run").over(excerpt.orderBy("place").rowsBetween(-later, 0))
     return (
-        grams.join(counts.groupBy("gram").agg(F.sum("uses").alias("uses")), "gram")
-        .withColumn("typical", F.median("uses").over(Window.partitionBy("excerpt")))
-        .where(F.col("uses") <= F.greatest(F.lit(rare_count), 2 * F.col("typical")))
+        grams.join(counts.groupBy("gram").agg(F.sum("uses").alias("uses")), "gram", "left")
+        .withColumn("rarest_of_run", F.when(starts_run, rarest_of_run))
+        .withColumn("most_uses", F.greatest(F.lit(rare_count), 2 * F.median("uses").over(excerpt), 2 * nearby))
+        .where(F.col("uses") <= F.col("most_uses"))
         .select("gram", "excerpt", "n_words")
+        .distinct()
     )
 
 

@@ -51,6 +51,7 @@ def test_verbatim_edited_partial_and_much_copied_items_are_found_and_nothing_els
         (5, " ".join(LONG_ITEM.split()[2_000:2_020])),
         (None, "Ja: fünf kurze Wörter genügen hier."),
         *((100 + n, f"{prose(n, 20)} {POPULAR_ITEM}") for n in range(120)),
+        *((500 + n, " ".join([prose(n, 20), *words[:14]])) for n in range(120)),
     ]
     clean = [(6, " ".join(words[:7])), (7, " ".join(reversed(words))), *ODD_ROWS]
     clean += [(300 + n, f"{STOCK_PHRASE} {prose(n, 30)}") for n in range(120)]

@@ -112,7 +112,8 @@ def _turn_events(turns: DataFrame) -> DataFrame:
 
     def written(call: Column) -> Column:
         needs = F.when(F.size(call.needs) > 0, F.array_sort(F.array_distinct(call.needs)))
-        fields = {"arguments": F.parse_json(call.arguments), "depends_on": needs, "id": call.id, "name": call["name"]}
+        arguments = F.try_parse_json(call.arguments)
+        fields = {"arguments": arguments, "depends_on": needs, "id": call.id, "name": call["name"]}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     has_calls, has_results = F.size("calls") > 0, F.col("text").contains("<tool_result>")
@@ -152,7 +153,7 @@ def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
 
 def _call_issues(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters"))
-    violations = schema_violations(F.parse_json("arguments"), F.try_parse_json("parameters"))
+    violations = schema_violations(F.try_parse_json("arguments"), F.try_parse_json("parameters"))
     issues = F.array(
         _issue(F.isnull("id") | F.isnull("name"), "malformed_call", "id"),
         _issue(F.isnotnull("name") & F.isnull("parameters"), "unknown_tool", "id", "name"),

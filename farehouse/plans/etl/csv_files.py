@@ -15,8 +15,10 @@ from farehouse.sources.feed_csv import (
     DATE_PATTERN,
     DECIMAL_PATTERN,
     accepted_records,
+    is_doubtful,
     malformed_lines,
     read_csv_lines,
+    read_data_lines,
     split_lines,
 )
 from farehouse.sources.handoff_csv import (
@@ -52,14 +54,12 @@ def quarantine_lines(green_lines: DataFrame, yellow_lines: DataFrame, path: str)
     return store_table(malformed, path)
 
 
-def clean_and_quarantine(
-    green_lines: DataFrame, yellow_lines: DataFrame, folder: str, wrap_midnight: bool = False
-) -> DataFrame:
+def clean_and_quarantine(green_lines: DataFrame, yellow_lines: DataFrame, folder: str) -> DataFrame:
     """Fill ``handoff/`` and ``quarantine/`` in ``folder`` from the feeds' CSV lines, and return the quarantine."""
     set_aside = partial(quarantine_lines, green_lines, yellow_lines, f"{folder}/quarantine")
 
     def clean() -> None:
-        write_routed(clean_feed_lines(green_lines, yellow_lines, wrap_midnight), f"{folder}/handoff")
+        write_routed(clean_feed_lines(green_lines, yellow_lines), f"{folder}/handoff")
 
     quarantine, _ = run_together(green_lines.sparkSession, (set_aside, clean))
     return quarantine
@@ -68,9 +68,12 @@ def clean_and_quarantine(
 def clean_feed_files(
     spark: SparkSession, green_path: str, yellow_path: str, folder: str, wrap_midnight: bool = False
 ) -> DataFrame:
-    """Like :func:`clean_and_quarantine`, from the senders' CSV files."""
-    green, yellow = read_csv_lines(spark, green_path), read_csv_lines(spark, yellow_path)
-    return clean_and_quarantine(green, yellow, folder, wrap_midnight)
+    """Like :func:`clean_and_quarantine`, from the senders' CSV files. Only doubtful lines are numbered."""
+    paths = green_path, yellow_path
+    green, yellow = (read_data_lines(spark, path) for path in paths)
+    write_routed(clean_feed_lines(green, yellow, wrap_midnight), f"{folder}/handoff")
+    doubtful = (read_csv_lines(spark, path, is_doubtful(feed)) for path, feed in zip(paths, FEEDS))
+    return quarantine_lines(*doubtful, f"{folder}/quarantine")
 
 
 def infer_field_types(green_lines: DataFrame, yellow_lines: DataFrame) -> DataFrame:

@@ -41,10 +41,10 @@ def judge_rows(distinct: DataFrame) -> DataFrame:
     winners = contested.where(~is_refund).groupBy("trip").agg(F.max(standing).alias("winner"))
     refunds = contested.where(is_refund).select("trip", (-total).alias("charge"), F.lit(True).alias("refunded"))
     winners = winners.withColumn("charge", F.col("winner.total_amount"))
-    verdicts = winners.join(refunds.distinct(), ["trip", "charge"], "left")
+    outcomes = winners.join(refunds.distinct(), ["trip", "charge"], "left")
     is_superseded = standing != F.col("winner")
     reason = F.when(is_refund, "refund").when(is_superseded, "superseded").when(F.col("refunded"), "refunded")
-    return lookup(rows, verdicts, ["trip"], "left").select(*distinct.columns, reason.alias("reason"))
+    return lookup(rows, outcomes, ["trip"], "left").select(*distinct.columns, reason.alias("reason"))
 
 
 def _proper_color() -> Column:

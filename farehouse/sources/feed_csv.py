@@ -85,22 +85,31 @@ def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines, feed).where(F.isnull("reason")).select("line_id", *feed.schema.names)
 
 
-def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The data lines that :func:`accepted_records` leaves out, with ``reason`` and ``bad_field``.
-
-    One pattern over the whole line clears nearly all lines, so only the few others are taken apart.
-    """
+def is_doubtful(feed: Feed) -> Column:
+    """False for a ``raw_line`` that is surely well-formed. One pattern over the whole line clears nearly all lines."""
     everyday = {data_type: f'(?:{value}|"{value}"|)' for data_type, value in _EVERYDAY.items()}
     record = ",".join(everyday.get(field.dataType, _FIELD) for field in feed.schema)
-    doubtful = lines.where(~F.col("raw_line").rlike(rf"\A{record}\z"))
-    return parse_lines(doubtful, feed).where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_field")
+    return ~F.col("raw_line").rlike(rf"\A{record}\z")
+
+
+def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines that :func:`accepted_records` leaves out, with ``reason`` and ``bad_field``."""
+    checked = parse_lines(lines.where(is_doubtful(feed)), feed)
+    return checked.where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_field")
+
+
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the lines after each CSV file's header, unnumbered: ``line_no`` only says that none of them is the first."""
+    # No line holds a carriage return, so with that as the separator each line is one field.
+    lines = spark.read.schema("raw_line string").options(header=True, sep="\r", quote="").csv(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.lit(2).alias("line_no"), "raw_line")
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as a table of lines: ``line_id``, ``file_name``, ``line_no`` (1 is the header), ``raw_line``.
+def read_csv_lines(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
+    """Read the ``wanted`` lines of CSV files: ``line_id``, ``file_name``, ``line_no`` (1 is the header), ``raw_line``.
 
-    Large files stay split over many tasks. Counting the lines of every split tells each split the number of its
-    first line; the lines themselves are not shuffled unless there are too many splits to broadcast.
+    Large files stay split over many tasks. One pass keeps the wanted lines and merely counts the others, which tells
+    each split the number of its first line.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -108,11 +117,13 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_line"),
     )
+    split, kept = ("file_name", "split_start"), F.when(F.lit(wanted), F.struct("line_id", "raw_line")).alias("kept")
+    counted = lines.groupBy(*split, kept).agg(F.min("line_id").alias("id"), F.count("*").alias("n"))
     # Where files are split depends on the cores that the cluster has at that moment, so they are split only once.
-    lines = materialize(lines, "lines")
-    splits = lines.groupBy("file_name", "split_start").agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    counted = materialize(counted, "lines")
+    splits = counted.groupBy(*split).agg(F.min("id").alias("first_id"), F.sum("n").alias("n"))
     before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n")
-    shifts = splits.select("file_name", "split_start", (before + 1 - F.col("first_id")).alias("shift"))
-    return lookup(lines, shifts, ["file_name", "split_start"]).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "raw_line"
+    shifts = splits.select(*split, (before + 1 - F.col("first_id")).alias("shift"))
+    return lookup(counted.where(F.isnotnull("kept")), shifts, split).select(
+        "kept.line_id", "file_name", (F.col("kept.line_id") + F.col("shift")).alias("line_no"), "kept.raw_line"
     )

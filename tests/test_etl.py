@@ -13,7 +13,7 @@ import pytest
 from farehouse import jobs
 from farehouse.plans.etl.cleaning import clean_feeds
 from farehouse.plans.star.handoff_files import load_handoff_files
-from farehouse.sources.feed_csv import accepted_records, malformed_lines, read_csv_lines
+from farehouse.sources.feed_csv import accepted_records, is_doubtful, malformed_lines, read_csv_lines, read_data_lines
 from farehouse.sources.handoff_csv import SINKS, read_handoff, read_large_handoff, sink_path, write_handoff
 from farehouse.sources.schemas import GREEN, HANDOFF, ROUTED, YELLOW
 from tests.made_up import feed_row, frame, trip, write_tables
@@ -167,11 +167,21 @@ def test_real_files_get_true_line_numbers_although_they_are_split(spark, tiny_di
         (tmp_path / name).write_bytes("".join(line + ending for line in content).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
         read = read_csv_lines(spark, str(tmp_path))
-        assert read.rdd.getNumPartitions() > 5
+        unnumbered = read_data_lines(spark, str(tmp_path))
+        assert unnumbered.rdd.getNumPartitions() > 5
         found = sorted((Path(name).name, number, line) for _, name, number, line in rows_of(read))
         assert found == [(name, *numbered) for name, content in files.items() for numbered in enumerate(content, 1)]
         expected = jobs.green_csv_read(spark, tiny_dir).drop("line_id")
-        assert_same_table(accepted_records(read, GREEN).drop("line_id"), expected)
+        for lines_read in (read, unnumbered):
+            assert_same_table(accepted_records(lines_read, GREEN).drop("line_id"), expected)
+        assert_same_table(read_csv_lines(spark, str(tmp_path), is_doubtful(GREEN)), read.where(is_doubtful(GREEN)))
+
+
+def test_unnumbered_lines_are_read_letter_for_letter(spark, tmp_path):
+    # Made-up lines with everything that a CSV parser might act on.
+    lines = ['"a, ""b""",c', " padded ,\t", '#"open', "back\\slash\\", "header", "é𝔘"]
+    (tmp_path / "odd.csv").write_bytes("\r\n".join(["header", *lines]).encode())
+    assert [line for *_, line in rows_of(read_data_lines(spark, str(tmp_path)))] == lines
 
 
 @pytest.mark.parametrize(("zone", "is_split"), [('Pier "9", East', True), ("Two\r\nlines", False), ("Return\r", False)])

@@ -31,6 +31,8 @@ PARCELS = "partition int, kind int, payload binary"
 # The text, or the parcels, that a task unpacks at once.
 WORK_BYTES = 4 * 2**20
 
+_SUMS_HELD = 2**19
+
 Batches = Iterator[pa.RecordBatch]
 Deliveries = Iterator[tuple[int, list[bytes]]]
 
@@ -165,14 +167,33 @@ def deliver(parcels: DataFrame, layout: Layout, receive: Callable[[Deliveries],
     return map_batches(arrived, lambda batches: receive(deliveries(batches)), schema)
 
 
-def _add_up(owners: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+class _Sums:
+    """A task's running sums per owner. Sending them together saves a parcel per partition for every step."""
+
+    def __init__(self, partitions: int) -> None:
+        self._partitions, self._held = np.uint64(partitions), []
+
+    def add(self, owners: np.ndarray, *columns: np.ndarray) -> Batches:
+        """Add values to their owners' sums, and send all sums on if they have grown too many to hold."""
+        owners, *columns = map(np.concatenate, zip(*self._held, (owners, *columns)))
+        self._held = [_add_up(owners, *columns)]
+        if len(self._held[0][0]) >= _SUMS_HELD:
+            yield from self.send()
+
+    def send(self) -> Batches:
+        """Parcels that take the sums to their owners' partitions."""
+        while self._held:
+            sums = self._held.pop()
+            yield _parcels(SUMS, sums[0] % self._partitions, lambda at: pack(*(column[at] for column in sums)))
+
+
+def _add_up(owners: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     groups, distinct = pd.factorize(owners)
-    return distinct, [np.bincount(groups, column) for column in columns]
+    return [distinct, *(np.bincount(groups, column) for column in columns)]
 
 
-def _open_sums(payloads: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    owners, *columns = map(np.concatenate, zip(*map(unpack, payloads)))
-    return owners, columns
+def _open_sums(payloads: list[bytes]) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*map(unpack, payloads)))
 
 
 def sum_over_ngrams(
@@ -189,43 +210,44 @@ def sum_over_ngrams(
     of ``tables``. Those that it lacks lose their first word and are also looked up in the table before, and so on.
     """
     shared = rows.sparkSession.sparkContext.broadcast((layout, [table.head for table in tables]))
+    top = len(tables) - 1
 
-    def send_sums(owners: np.ndarray, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
-        owners, columns = _add_up(owners, columns)
-        homes = owners % np.uint64(shared.value[0].partitions)
-        return _parcels(SUMS, homes, lambda at: pack(owners[at], *(column[at] for column in columns)))
-
-    def settle(grams: np.ndarray, owners: np.ndarray, entries: Entries) -> pa.RecordBatch:
-        return send_sums(owners, [term(grams, entries) for term in terms.values()])
+    def settle(sums: _Sums, grams: np.ndarray, owners: np.ndarray, entries: Entries) -> Batches:
+        return sums.add(owners, *(term(grams, entries) for term in terms.values()))
 
-    def ask(level: int, grams: np.ndarray, owners: np.ndarray) -> Batches:
+    def ask(sums: _Sums, level: int, grams: np.ndarray, owners: np.ndarray) -> Batches:
         layout, heads = shared.value
         entries = heads[level].find(grams)
         in_head = entries.counts > 0
-        yield settle(grams[:, in_head], owners[in_head], Entries(*(column[in_head] for column in entries)))
+        yield from settle(sums, grams[:, in_head], owners[in_head], Entries(*(column[in_head] for column in entries)))
         yield layout.send(grams.compress(~in_head, axis=1), owners[~in_head])
 
+    def start(batch: pa.RecordBatch) -> Batches:
+        sums = _Sums(shared.value[0].partitions)
+        yield from ask(sums, top, *extract(batch))
+        yield from sums.send()
+
     def answer(level: int, deliveries: Deliveries) -> Batches:
-        shard = Shard.of([])
+        shard, sums = Shard.of([]), _Sums(shared.value[0].partitions)
         for kind, payloads in deliveries:
             if kind == SHARD:
                 shard = Shard.of(payloads)
             elif kind == SUMS:
-                yield send_sums(*_open_sums(payloads))
+                yield from sums.add(*_open_sums(payloads))
             else:
                 grams, owners = shared.value[0].unwrap(payloads)
                 entries = shard.find(grams)
-                yield settle(grams, owners, entries)
+                yield from settle(sums, grams, owners, entries)
                 if level:
-                    yield from ask(level - 1, grams[1:, entries.counts == 0], owners[entries.counts == 0])
+                    yield from ask(sums, level - 1, grams[1:, entries.counts == 0], owners[entries.counts == 0])
+        yield from sums.send()
 
     def finish(deliveries: Deliveries) -> Batches:
         for _, payloads in deliveries:
-            owners, columns = _add_up(*_open_sums(payloads))
+            owners, *columns = _add_up(*_open_sums(payloads))
             yield pa.record_batch([owners.view(np.int64), *columns], ["owner", *terms])
 
-    top = len(tables) - 1
-    parcels = map_slices(rows, lambda batch: ask(top, *extract(batch)), PARCELS, measured_by, WORK_BYTES)
+    parcels = map_slices(rows, start, PARCELS, measured_by, WORK_BYTES)
     for level in range(top, -1, -1):
         shards = tables[level].shards.select("partition", F.lit(SHARD).alias("kind"), F.col("shard").alias("payload"))
         parcels = deliver(shards.unionByName(parcels), layout, partial(answer, level), PARCELS)

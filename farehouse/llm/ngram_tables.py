@@ -123,14 +123,22 @@ class Shard:
     @classmethod
     def of(cls, payloads: Iterable[bytes]) -> Shard:
         """The union of packed shards, which may share contexts."""
-        nothing = [np.zeros(0, kind) for kind in (np.uint64, np.uint8, np.uint64, np.uint8, np.float64)]
-        keys, counts, contexts, totals, backoffs = map(np.concatenate, zip(nothing, *map(unpack, payloads)))
+        parts = [[np.zeros(0, kind) for kind in (np.uint64, np.uint8, np.uint64, np.uint8, np.float64)]]
+        for key_gaps, counts, context_gaps, *per_context in map(unpack, payloads):
+            parts.append([np.cumsum(key_gaps), counts, np.cumsum(context_gaps), *per_context])
+        keys, counts, contexts, totals, backoffs = map(np.concatenate, zip(*parts))
         first = ~pd.Index(contexts).duplicated()
         return cls(keys, counts, contexts[first], totals[first], backoffs[first])
 
     def packed(self) -> bytes:
-        """The shard as a payload."""
-        return pack(self.keys, narrow(self.counts), self.contexts, narrow(self.totals), self.backoffs)
+        """The shard as a payload. Hashes do not compress, but the gaps between sorted ones do."""
+
+        def by_gaps(hashes: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+            order = np.argsort(hashes)
+            return [np.diff(hashes[order], prepend=np.uint64(0)), *(column[order] for column in columns)]
+
+        per_context = by_gaps(self.contexts, narrow(self.totals), self.backoffs)
+        return pack(*by_gaps(self.keys, narrow(self.counts)), *per_context)
 
     @cached_property
     def _indexed(self) -> tuple[pd.Index, pd.Index, Entries]:

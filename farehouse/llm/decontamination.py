@@ -147,6 +147,16 @@ def _alignments(texts: pa.Array, item_words: pa.Array) -> pa.Array:
     return struct_of(score=scores, start=start, end=end)
 
 
+def _aligned(passages: DataFrame, seeds: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """What was ``found`` for each passage and excerpt that share a seed. Copies of a passage are aligned once."""
+    seeded = passages.select("passage", F.explode("grams").alias("gram"))
+    pairs = lookup(seeded, seeds, ["gram"]).select("passage", "excerpt").distinct()
+    pairs = pairs.join(passages.select("passage", "text").distinct(), "passage")
+    pairs = lookup(pairs, excerpts.drop("grams"), ["excerpt"])
+    found = sliced_udf(_alignments, "score bigint, start bigint, end bigint", "text", "words").alias("found")
+    return stage(pairs.select("passage", "item_id", "n_words", found), "alignments")
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -164,20 +174,9 @@ def find_leaks(
     excerpts = stage(_excerpts(items, seed_words), "excerpts")
     seeds = stage(_rare_seeds(docs, excerpts, seed_words, rare_count), "seeds")
     passages = stage(_passages(docs, seeds, seed_words), "passages")
-
-    # A passage that many documents share is aligned once.
-    seeded = passages.select("passage", F.explode("grams").alias("gram"))
-    pairs = lookup(seeded, seeds, ["gram"]).select("passage", "excerpt").distinct()
-    pairs = pairs.join(passages.select("passage", "text").distinct(), "passage")
-    n_words, score = F.col("n_words"), F.col("found.score")
+    aligned, n_words, score = _aligned(passages, seeds, excerpts), F.col("n_words"), F.col("found.score")
     proof_words = F.greatest(min_similarity * n_words, F.lit(_SHORTEST_PROOF_WORDS))
     proof_words = F.least(proof_words, F.lit(_LONGEST_PROOF_WORDS), n_words)
-    aligned = (
-        lookup(pairs, excerpts.drop("grams"), ["excerpt"])
-        .withColumn("found", sliced_udf(_alignments, "score bigint, start bigint, end bigint", "text", "words"))
-        .select("passage", "item_id", "found", "n_words")
-    )
-    aligned = stage(aligned, "alignments")
     start, end = (F.col("offset") + F.col(f"found.{edge}") for edge in ("start", "end"))
     best = F.struct(score, (score / (MATCH * n_words)).alias("similarity"), start.alias("start"), end.alias("end"))
     leaks = (

@@ -61,13 +61,13 @@ def sliced_udf(
     """Apply a function of Arrow arrays to ``columns``, in slices that are measured by the first column."""
     ship_library(SparkSession.active())
 
-    def run(batches):
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(arrays[0], size):
                 yield function(*(array[rows] for array in arrays))
 
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER)(*columns)
+    return F.arrow_udf(run, returns)(*columns)
 
 
 def map_slices(

@@ -119,8 +119,8 @@ def _background(docs: DataFrame, wordings: list[list[int]], size: int) -> DataFr
     return gathered.where(~resembles).withColumn("label", F.lit(0))
 
 
-def _calibration(held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the bias of the unknown class, under which held-out labels are most likely."""
+def calibration(held_out: DataFrame) -> tuple[float, float]:
+    """The temperature, and the bias of the unknown class, that best fit the ``label`` of each ``rawPrediction``."""
     grid = [{"temperature": heat, "bias": bias} for heat, bias in product(_TEMPERATURES, _UNKNOWN_BIASES)]
     trials = held_out.select("label", vector_to_array("rawPrediction").alias("logits")).select(
         "*", F.inline(_constant(grid, "array<struct<temperature: double, bias: double>>"))
@@ -160,7 +160,7 @@ def train_license_model(
     is_held_out = F.pmod("example", 100) < _HELD_OUT_PERCENT
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
     fitted = regression.fit(vectors.where(~is_held_out))
-    temperature, bias = _calibration(fitted.transform(vectors.where(is_held_out)))
+    temperature, bias = calibration(fitted.transform(vectors.where(is_held_out)))
     discard(background, examples)
 
     templates = {family: [] for family in families}

@@ -13,6 +13,7 @@ A text's encoding is the output of the shortest path through ``text ∘ normalis
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -33,7 +34,7 @@ _GRAMMAR_ARCS_KEPT = 2**18
 class Trie:
     """A deterministic acceptor of strings: per state, its ``arcs`` by character and the string that it ``accepts``."""
 
-    def __init__(self, strings) -> None:
+    def __init__(self, strings: Iterable[str]) -> None:
         self.arcs: list[dict[str, int]] = [{}]
         self.accepts: list[str | None] = [None]
         for string in strings:

@@ -10,7 +10,7 @@ from farehouse.llm.alignment import GAP, MATCH, MISMATCH, align
 from farehouse.llm.decontamination import contamination_report, drop_contaminated, report_benchmark_leaks
 from farehouse.llm.ragged import Ragged
 from farehouse.llm.tables import read_benchmark, read_documents
-from tests.llm.texts import ODD_ROWS, documents, in_order, prose
+from tests.llm.texts import ODD_ROWS, documents, failing_once, in_order, prose
 
 ITEM, LONG_ITEM, POPULAR_ITEM = prose(1001, 40), prose(1002, 3_000), prose(1003, 30)
 STOCK_PHRASE = "which of the following is true"
@@ -55,7 +55,7 @@ def test_verbatim_edited_partial_and_much_copied_items_are_found_and_nothing_els
     ]
     clean = [(6, " ".join(words[:7])), (7, " ".join(reversed(words))), *ODD_ROWS]
     clean += [(300 + n, f"{STOCK_PHRASE} {prose(n, 30)}") for n in range(120)]
-    report = contamination_report(documents(spark, leaks + clean), benchmark(spark, ITEMS)).collect()
+    report = contamination_report(failing_once(documents(spark, leaks + clean)), benchmark(spark, ITEMS)).collect()
     flags = [(doc_id, True) for doc_id, _ in leaks] + [(doc_id, False) for doc_id, _ in clean]
     assert in_order(row[:2] for row in report) == in_order(flags)
     by_id = {row.doc_id: row for row in report}

@@ -12,7 +12,7 @@ import pytest
 from farehouse.llm.katz import good_turing_discounts, load_katz, score_corpus_fluency, score_texts, train_katz
 from farehouse.llm.ngram_tables import Shard
 from farehouse.llm.tables import read_documents
-from tests.llm.texts import ODD_ROWS, documents, in_order, prose, words_of
+from tests.llm.texts import ODD_ROWS, documents, failing_once, in_order, prose, words_of
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -71,9 +71,9 @@ def test_good_turing_discounts_follow_the_formula_and_skip_bad_estimates():
 def test_a_stored_trigram_model_scores_seen_unseen_and_odd_texts_like_the_plain_one(spark, tmp_path):
     training = [*((seed, prose(seed, 5 * seed)) for seed in range(60)), *ODD_ROWS]
     scored = [*training, (100, prose(100, 500)), (101, "never seen words"), (102, "the the the the")]
-    train_katz(documents(spark, training), str(tmp_path / "model"), order=3, partition_tokens=6000)
+    train_katz(failing_once(documents(spark, training)), str(tmp_path / "model"), order=3, partition_tokens=6000)
     plain = PlainKatz([text for _, text in training], 3)
-    found = score_texts(documents(spark, scored), load_katz(spark, str(tmp_path / "model")))
+    found = score_texts(failing_once(documents(spark, scored)), load_katz(spark, str(tmp_path / "model")))
     assert_close(found.collect(), [(doc_id, *plain.scores(text)) for doc_id, text in scored])
     assert plain.scores("never seen words")[-1] > 5 * plain.scores(prose(100, 500))[-1]
     vocabulary = [*plain.following[()], *[UNSEEN] * plain.unseen]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 
-from farehouse.llm.licenses import scan_licenses, train_license_model
+from farehouse.llm.licenses import calibration, scan_licenses, train_license_model
 from farehouse.llm.tables import read_documents
 from tests.llm.texts import ODD_ROWS, assert_no_python, documents, in_order, prose
 
@@ -53,6 +56,14 @@ def scanned(spark, model, texts) -> list:
     return scan_licenses(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
 
 
+def test_calibration_recovers_a_known_temperature_and_bias_of_the_unknown_class(spark):
+    random = np.random.default_rng(0)
+    logits = 2 * random.normal(size=(3_000, 3))
+    labels = (logits / 1.25 + [1.0, 0, 0] + random.gumbel(size=logits.shape)).argmax(axis=1)
+    rows = spark.createDataFrame(pa.table({"label": labels, "logits": logits.tolist()}))
+    assert calibration(rows.withColumn("rawPrediction", array_to_vector(rows.logits))) == (1.25, 1.0)
+
+
 def test_new_wordings_get_their_family_and_version_at_their_paragraph(spark, model):
     rows = scanned(spark, model, [f"{prose(1, 30)}.\n{text}\n\n{prose(2, 30)}" for text in STATEMENTS])
     found = [[(f.paragraph, f.family, f.identifier) for f in row.findings if f.confirmed] for row in rows]

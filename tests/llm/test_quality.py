@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from farehouse.llm.__main__ import main
 from farehouse.llm.quality import (
     CLEAN,
     JUNK,
@@ -42,6 +43,14 @@ def test_held_out_documents_are_graded_in_order_and_only_clean_ones_are_kept(spa
     assert held_out.keep[CLEAN] >= 0.97 and held_out.keep[JUNK] <= 0.15 and held_out.keep[TOXIC] <= 0.15
 
 
+def test_the_job_runs_from_the_command_line_and_grades_every_document(spark, tiny_dir, tmp_path):
+    main(["grade_documents", tiny_dir, f"{tmp_path}/grades"])
+    grades = spark.read.parquet(f"{tmp_path}/grades")
+    assert grades.count() == read_documents(spark, tiny_dir).count()
+    rated = grades.join(graded_labels(read_labels(spark, tiny_dir)), "doc_id").toPandas()
+    assert (rated.keep == (rated.grade == CLEAN)).mean() >= 0.95
+
+
 def test_odd_rows_and_ratings_have_defined_results(spark):
     docs = documents(spark, ODD_ROWS)
     rated = ratings(spark, [(9001, 1), (9004, 5), (9005, 5), (9005, 3), (9006, 5), (9007, 5), (9008, None), (None, 2)])

@@ -27,8 +27,7 @@ from farehouse.llm.token_files import (
     write_token_files,
 )
 from farehouse.llm.words import Texts
-from tests.llm.texts import ODD_ROWS, documents, in_order, prose
-from tests.test_retries import unreliable
+from tests.llm.texts import ODD_ROWS, documents, failing_once, in_order, prose
 
 BYTE_LEVEL = tokenizer_file("byte_bpe_50k.json")
 FRAGMENTS = [*"aZé×ß1.,'!-_<| \t\n\r\x0b\x1c\x85\xa0 　́日😀", "'s", "'ll", "the", "<|endoftext|>"]
@@ -92,7 +91,7 @@ def test_a_full_memo_forgets_but_stays_right():
 
 def test_odd_rows_come_back_in_order_from_many_frames_although_tasks_die(spark, tmp_path):
     rows, path = [*((300 - seed, prose(seed, seed)) for seed in range(300)), *ODD_ROWS], str(tmp_path / "with space")
-    docs = unreliable(documents(spark, rows).drop("a.b"))
+    docs = failing_once(documents(spark, rows))
     write_token_files(docs, BYTE_LEVEL, path, end_id=70_000, frame_text_bytes=5_000)
     expected = expected_rows(rows, 70_000)
     assert list(map(tuple, read_token_files(spark, path).orderBy("start").collect())) == expected

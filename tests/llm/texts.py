@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.operators.projection import small_table
+from tests.test_retries import unreliable
 
 _SYLLABLES = "ba ke li mo nu ra se ti vo wé zü the".split()
 
@@ -58,6 +59,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return table.select("*", *metadata, *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def failing_once(docs: DataFrame) -> DataFrame:
+    """The documents, read by tasks whose first attempts die halfway, as they do when an executor is lost."""
+    return unreliable(docs.drop("a.b"))
+
+
 def words_of(text: str | None) -> list[str]:
     """What stands between ASCII white space, with A to Z in lower case."""
     return re.findall(r"[^ \t-\r]+", (text or "").encode().lower().decode())

@@ -26,6 +26,9 @@ from farehouse.sources.workspace import discard
 _PLACED = "region bigint, node bigint, weight bigint, resident boolean, load bigint, home bigint, windows bigint"
 _MEMBER = ("region", "node", "weight", "resident", "load")
 
+# Below this weight a tile is not worth cutting up for the sake of balance.
+_LEAST_TILE = 2**16
+
 
 def shingle_sets(rows: pa.Table) -> Ragged:
     """The ``shingles`` of a table's rows."""
@@ -41,6 +44,8 @@ def _regions(members: DataFrame, capacity: int) -> DataFrame:
     load = F.sum(F.when(F.col("resident"), F.col("weight")))
     return members.groupBy("region").agg(
         load.alias("load"),
+        F.count_if("resident").alias("residents"),
+        F.sum("weight").alias("visiting_load"),
         F.ceil(F.sum("weight") / capacity).alias("tasks"),
         ((load > capacity) & (F.count_if("resident") > 1)).alias("oversized"),
         (load > CROWDED_SHARE * F.max("parent_load")).alias("crowded"),
@@ -98,11 +103,24 @@ def _subregions(placed: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _tiles(members: DataFrame, side: int) -> DataFrame:
+    """Lay a grid over each region, whose rows hold residents and whose columns visitors of about ``side`` weight."""
+    rows = F.least(F.ceil(F.col("load") / side), "residents")
+    columns = F.ceil(F.col("visiting_load") / side)
+    row_start, column, tile = _lot(rows, -2) * columns, _lot(columns, -1), F.col("tile")
+    visited, inhabited = F.sequence(column, rows * columns - 1, columns), F.sequence(row_start, row_start + columns - 1)
+    tiles = F.when(F.col("resident"), F.array_union(visited, inhabited)).otherwise(visited)
+    resident = (F.col("resident") & (tile - tile % columns == row_start)).alias("resident")
+    visitor = (tile % columns == column).alias("visitor")
+    return members.withColumn("tile", F.explode(tiles)).select("region", "tile", "node", resident, visitor)
+
+
 def region_tiles(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     """Rows of ``region``, ``tile``, ``node``, ``resident`` and ``visitor``, which bring all near sets together.
 
-    Each ordered pair of near sets is visitor and resident of exactly one tile. The residents of a tile weigh at most
-    ``capacity``, unless one set does alone, and its visitors about as much: a region with more has several tiles.
+    Each ordered pair of near sets is visitor and resident of exactly one tile. Regions are split until their residents
+    weigh at most ``capacity``, unless one set does alone. A region with more visitors than that, or one that is far
+    larger than the others, as a big class of near copies is, is shared among several tiles.
     """
     root = F.lit(0).cast("bigint").alias("region"), F.lit(True).alias("resident"), F.lit(2**62).alias("parent_load")
     members, leaves, levels = sets.select("node", "weight", *root), [], []
@@ -117,9 +135,7 @@ def region_tiles(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFra
         members = members.where("oversized")
         if not members.count():
             break
-    own_tile = _lot(F.col("tasks"), -1)
-    tiles = F.when(F.col("resident"), F.sequence(F.lit(0), F.col("tasks") - 1)).otherwise(F.array(own_tile))
-    tiled = union_all(leaves).withColumn("tile", F.explode(tiles)).withColumn("visitor", F.col("tile") == own_tile)
-    tiled = stage(tiled.select("region", "tile", "node", "resident", "visitor"), "tiles")
+    (total,) = sets.agg(F.zeroifnull(F.sum("weight"))).first()
+    tiled = stage(_tiles(union_all(leaves), min(capacity, max(2 * total // FANOUT, _LEAST_TILE))), "tiles")
     discard(*levels)
     return tiled

@@ -59,6 +59,8 @@ def region_links(
     sets: Ragged, residents: np.ndarray, visitors: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of (resident, visitor, similarity) for all pairs of two rows of ``sets`` that reach the threshold."""
+    if not len(residents) or not len(visitors):
+        return
     if len(residents) <= FANOUT:
         shared = overlaps(sets.take(visitors), sets.take(residents))
         united = sets.sizes[visitors, None] + sets.sizes[residents] - shared
@@ -77,10 +79,9 @@ def region_links(
     held = overlaps(sets.take(visitors), Ragged(pooled.values, pooled.offsets[regions.offsets]))
     windows &= held * threshold.denominator >= sets.sizes[visitors, None] * threshold.numerator
     for region, window in zip(regions, windows.T):
-        if window.any():
-            is_crowded = len(region) > CROWDED_SHARE * len(residents)
-            for group in np.array_split(region, ceil(len(region) / FANOUT) if is_crowded else 1):
-                yield from region_links(sets, group, visitors[window], threshold)
+        is_crowded = len(region) > CROWDED_SHARE * len(residents)
+        for group in np.array_split(region, ceil(len(region) / FANOUT) if is_crowded else 1):
+            yield from region_links(sets, group, visitors[window], threshold)
 
 
 def merge_classes(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -16,7 +16,7 @@ from farehouse.llm.set_parts import cuts_of
 from farehouse.llm.tables import read_documents
 from farehouse.llm.voronoi import region_links
 from farehouse.llm.words import shingles
-from tests.llm.texts import ODD_ROWS, documents, edited, in_order, prose, shingle_set
+from tests.llm.texts import ODD_ROWS, documents, edited, failing_once, in_order, prose, shingle_set
 
 
 def family_texts() -> list[str]:
@@ -77,11 +77,17 @@ def test_small_regions_split_over_several_levels_and_stay_exact_and_bounded(spar
 
     monkeypatch.setattr(jaccard_join, "region_tiles", measured)
     rows = [*enumerate(family_texts()), *ODD_ROWS]
-    found = similarity_classes(documents(spark, rows), shingle_words=3, threshold=0.9, capacity=3000)
+    found = similarity_classes(failing_once(documents(spark, rows)), shingle_words=3, threshold=0.9, capacity=3000)
     assert in_order(found.collect()) == true_classes(rows, 3, "0.9")
     assert max(row[2] for row in loads) <= 3000 and max(row[3] for row in loads) <= 4 * 3000
 
 
+def test_a_large_class_of_near_copies_is_shared_among_tiles_and_keeps_every_link(spark):
+    words = prose(1, 300).split()
+    rows = [(n, " ".join([*words, f"own{n}"])) for n in range(600)]
+    assert in_order(similarity_classes(documents(spark, rows)).collect()) == [(n, 297, 0, 599) for n in range(600)]
+
+
 def test_pairs_carry_their_similarity_and_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "A b c d"), (3, "a b c"), (4, "e d c b a"), (5, "v w x y z")]
     assert in_order(similar_pairs(documents(spark, rows), shingle_words=1).collect()) == [(1, 2, 0.8)]

@@ -10,6 +10,13 @@ from farehouse import jobs
 from farehouse.session import build_session
 from tests.made_up import awkward_tables, write_tables
 
+# The tests run thousands of tiny jobs, whose time goes to optimising compilation and to handling small local files.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which optimising compilation and checksum files cost the most.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        **QUICK_START,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # As on a cluster, a failed task is tried again.

@@ -23,6 +23,7 @@ _ALPHABETS = {
     "b": ascii_letters + digits + "+/",
     "u": ascii_letters + digits + "-_",
     "s": "!#$%&*@",
+    "e": "éèüñßÉÈÜÑÓжЖ語",
 }
 
 _CHOICES = {
@@ -45,6 +46,7 @@ _CHOICES = {
         "+1 (<d3>) <d3>-<d4>", "<d4>-<d2>-<d2>", "v<d1>.<d1-2>.<d1>", "<x8>-<x4>-<x4>-<x4>-<x12>", "<l3-8>_<l3-8>",
         "get<C1><l3-7><C1><l3-7><C1><l2-6>", "<C3-7>_<C3-8>", "/usr/<l3-6>/<l4-8><d1>/<l3-9>.txt", "<l18-34>",
         "<C1><l12-28>", "<C8-24>", "https://example.com/<l4-9>/<d2-6>", "<C2> <C2>-<C2> <d1>.<d1>", "#<x6>",
+        "<C1-5><e1><C1-4><e0-2><C0-9>", "<C0-1><l1-5><e1><l1-4><e0-2><l0-9>",
     ],
 }
 

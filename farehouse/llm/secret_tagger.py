@@ -19,14 +19,15 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 _BUCKET_BITS = 20
 
 # A token is a run of these characters; each class is one bit of its shape. What lies between tokens is a gap.
-_LOWER, _UPPER, _DIGIT, _JOINER, _BASE64_MARK = 1, 2, 4, 8, 16
+_LOWER, _UPPER, _DIGIT, _JOINER, _BASE64_MARK, _BEYOND_ASCII = 1, 2, 4, 8, 16, 32
 _TOKEN_CLASSES = byte_table(
     {
-        string.ascii_lowercase.encode() + NON_ASCII: _LOWER,
+        string.ascii_lowercase.encode(): _LOWER,
         string.ascii_uppercase.encode(): _UPPER,
         string.digits.encode(): _DIGIT,
         b"-_": _JOINER,
         b"+/": _BASE64_MARK,
+        NON_ASCII: _BEYOND_ASCII,
     }
 )
 _CODE_MARKS = byte_table({b'"=:;(){}[]': 1})

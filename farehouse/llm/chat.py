@@ -56,9 +56,8 @@ def _turns(turns: DataFrame) -> DataFrame:
     return turns.select(F.col("conv_id").cast("bigint"), slot.alias("slot"), text_or_empty().alias("text"))
 
 
-def _parse_call(markup: Column) -> Column:
+def _parse_call(markup: Column, call: Column) -> Column:
     """Arguments may be JSON or a string that holds JSON. Markup that is not JSON is kept as the arguments."""
-    call = F.try_parse_json(markup)
     arguments = F.coalesce(F.try_parse_json(_field(call, "arguments")), _field(call, "arguments", "variant"))
     arguments = F.when(call.isNull(), markup.cast("variant")).otherwise(arguments)
     needs = F.array_compact(F.coalesce(_field(call, "depends_on", "array<string>"), F.array()))
@@ -76,9 +75,10 @@ def _with_sorted_calls(turns: DataFrame) -> DataFrame:
         released = F.struct(F.concat(state.done, ready), F.filter(state.waiting, is_blocked), F.size(ready) == 0)
         return F.when(state.stuck, state).otherwise(released.cast(_SORTING))
 
-    markups = F.regexp_extract_all("text", F.lit(_CALL))
-    start = F.struct(F.array(), F.transform(markups, _parse_call), F.lit(False)).cast(_SORTING)
-    turns = computed_once(turns, sorting=F.aggregate(markups, start, release))
+    turns = computed_once(turns, markups=F.regexp_extract_all("text", F.lit(_CALL)))
+    written = F.zip_with("markups", F.transform("markups", F.try_parse_json), _parse_call)
+    start = F.struct(F.array(), written, F.lit(False)).cast(_SORTING)
+    turns = computed_once(turns, sorting=F.aggregate("markups", start, release))
     return turns.withColumns({"calls": F.concat("sorting.done", "sorting.waiting"), "n_sorted": F.size("sorting.done")})
 
 

@@ -1,7 +1,10 @@
-"""Checking JSON values against JSON Schemas with column expressions over Spark's variant type.
+"""Checking JSON values against JSON Schemas (draft 2020-12) with column expressions over Spark's variant type.
 
-The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``required``, ``properties``,
-``additionalProperties`` and ``items`` are checked. As the standard has it, any other keyword is ignored.
+A *node* is a part of the value together with a part of the schema that applies to it. Nodes are visited level by level,
+so one expression serves every schema. Each option of an ``anyOf``, ``oneOf`` or ``not`` is a *branch* with faults of
+its own; when the walk has ended, these choices are settled from the innermost outwards.
+
+The keywords of :data:`KEYWORDS` are checked. All others are ignored, such as ``format``, ``if`` and ``contains``.
 """
 
 from __future__ import annotations
@@ -9,98 +12,210 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KEYWORDS = {
+    **dict.fromkeys(["type", "pattern", "$ref"], "string"),
+    **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf"], "double"),
+    **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties"], "bigint"),
+    **dict.fromkeys(["const", "items", "additionalProperties", "not"], "variant"),
+    **dict.fromkeys(["enum", "prefixItems", "allOf", "anyOf", "oneOf"], "array<variant>"),
+    "uniqueItems": "boolean",
+    "required": "array<string>",
+    "properties": "map<string, variant>",
+}
+
 # Spark does not parse JSON that is nested deeper.
 _MAX_DEPTH = 1000
 
-_WALK = "struct<nodes: array<struct<path: string, value: variant, rules: variant>>, faults: array<string>>"
+# How far a quotient of doubles may be from a whole number and still count as one.
+_ROUNDING = 1e-9
 
+# The branch of the faults that lie in no option.
+_TRUNK = 0
 
-def _node(path: Column, value: Column, rules: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), rules.alias("rules"))
+_RULES = "struct<" + ", ".join(f"`{name}`: {data_type}" for name, data_type in KEYWORDS.items()) + ">"
+_PLACE = "struct<id: bigint, branch: bigint, path: string, keyword: string>"
+_NODE = f"""struct<
+    at: {_PLACE}, followed: array<string>, value: variant, kind: string, rules: {_RULES}, allowed: boolean
+>"""
+_FAULT = "struct<branch: bigint, text: string>"
+_CHOICE = f"struct<keyword: string, options: array<bigint>, fault: {_FAULT}>"
+_WALK = f"struct<nodes: array<{_NODE}>, faults: array<{_FAULT}>, choices: array<{_CHOICE}>>"
 
 
-def _keyword(node: Column, name: str, data_type: str) -> Column:
-    return F.try_variant_get(node.rules, f"$.{name}", data_type)
+def _read(value: Column, data_type: str) -> Column:
+    return F.try_variant_get(value, "$", data_type)
 
 
-def _fields(node: Column) -> Column:
-    return F.try_variant_get(node.value, "$", "map<string, variant>")
+def _joined(*arrays: Column) -> Column:
+    return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
 
 
-def _joined(*arrays: Column) -> Column:
-    return F.flatten(F.array_compact(F.array(*arrays)))
-
-
-def _type_names(value: Column) -> Column:
-    """The JSON Schema types that a value has."""
-    first = F.left(F.to_json(value), F.lit(1))
-    is_whole = F.try_variant_get(value, "$", "double") % 1 == 0
-    return (
-        F.when(first == "{", F.lit(["object"]))
-        .when(first == "[", F.lit(["array"]))
-        .when(first == '"', F.lit(["string"]))
-        .when(first.isin("t", "f"), F.lit(["boolean"]))
-        .when(first == "n", F.lit(["null"]))
-        .when(is_whole, F.lit(["number", "integer"]))
-        .otherwise(F.lit(["number"]))
-    )
+def _step(at: Column, followed: Column, value: Column, schema: Column) -> Column:
+    """A node that is yet to be opened. ``followed`` lists the references that were taken at this same value."""
+    followed = followed.cast("array<string>").alias("followed")
+    return F.struct(at.cast(_PLACE).alias("at"), followed, value.alias("value"), schema.alias("schema"))
+
+
+def _opened(step: Column) -> Column:
+    """The node of a step, with the JSON type of its value and its schema's keywords, each read just once."""
+    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    by_first_character = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    kind = F.coalesce(F.try_element_at(by_first_character, F.to_json(step.value).substr(1, 1)), F.lit("number"))
+    return F.struct(step.at, step.followed, step.value, kind, _read(step.schema, _RULES), _read(step.schema, "boolean"))
+
+
+def _fault(node: Column, keyword: Column | str, *field: Column) -> Column:
+    text = F.concat_ws(" ", F.concat_ws(".", node.at.path, *field), F.lit(keyword))
+    return F.struct(node.at.branch.alias("branch"), text.alias("text"))
 
 
 def _own_faults(node: Column) -> Column:
-    """What is wrong with a value itself, apart from the values inside it."""
-    types = _type_names(node.value)
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    number = F.when(F.array_contains(types, "number"), F.try_variant_get(node.value, "$", "double"))
-    length = F.when(F.array_contains(types, "string"), F.length(F.try_variant_get(node.value, "$", "string")))
-    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option))
-    broken = {
-        "type": ~F.arrays_overlap(types, allowed),
-        "enum": ~F.array_contains(options, F.to_json(node.value)),
-        "minimum": _keyword(node, "minimum", "double") > number,
-        "maximum": _keyword(node, "maximum", "double") < number,
-        "minLength": _keyword(node, "minLength", "bigint") > length,
-        "maxLength": _keyword(node, "maxLength", "bigint") < length,
-    }
-    names = F.map_keys(_fields(node))
-    declared = F.coalesce(F.map_keys(_keyword(node, "properties", "map<string, variant>")), F.array())
-    missing = F.array_except(_keyword(node, "required", "array<string>"), names)
-    surplus = F.when(~_keyword(node, "additionalProperties", "boolean"), F.array_except(names, declared))
-    return _joined(
-        *(F.when(is_broken, F.array(F.concat(node.path, F.lit(f" {name}")))) for name, is_broken in broken.items()),
-        F.transform(missing, lambda name: F.format_string("%s.%s required", node.path, name)),
-        F.transform(surplus, lambda name: F.format_string("%s.%s additionalProperties", node.path, name)),
+    """What is wrong with a value itself, apart from the values inside it and from further schemas."""
+
+    def broken(**conditions: Column) -> Column:
+        return F.array_compact(F.array(*(F.when(holds, _fault(node, name)) for name, holds in conditions.items())))
+
+    def written(values: Column) -> Column:
+        return F.transform(values, lambda value: F.to_json(value))
+
+    rules, number, text = node.rules, _read(node.value, "double"), _read(node.value, "string")
+    elements, names = _read(node.value, "array<variant>"), F.map_keys(_read(node.value, "map<string, variant>"))
+    quotient, is_whole = F.try_divide(number, rules.multipleOf), (node.kind == "number") & (number % 1 == 0)
+    of_any = broken(
+        type=~(rules.type.contains(node.kind) | (rules.type.contains("integer") & is_whole)),
+        enum=~F.array_contains(written(rules.enum), F.to_json(node.value)),
+        const=F.to_json(rules.const) != F.to_json(node.value),
     )
+    of_kind = {
+        "number": broken(
+            minimum=rules.minimum > number,
+            maximum=rules.maximum < number,
+            exclusiveMinimum=rules.exclusiveMinimum >= number,
+            exclusiveMaximum=rules.exclusiveMaximum <= number,
+            multipleOf=F.abs(quotient - F.rint(quotient)) > _ROUNDING,
+        ),
+        "string": broken(
+            minLength=rules.minLength > F.length(text),
+            maxLength=rules.maxLength < F.length(text),
+            pattern=~F.regexp_like(text, rules.pattern),
+        ),
+        "array": broken(
+            minItems=rules.minItems > F.size(elements),
+            maxItems=rules.maxItems < F.size(elements),
+            uniqueItems=F.when(rules.uniqueItems, F.size(F.array_distinct(written(elements))) < F.size(elements)),
+        ),
+        "object": _joined(
+            broken(minProperties=rules.minProperties > F.size(names)),
+            broken(maxProperties=rules.maxProperties < F.size(names)),
+            F.transform(F.array_except(rules.required, names), lambda name: _fault(node, "required", name)),
+        ),
+    }
+    return _joined(of_any, F.coalesce(*(F.when(node.kind == kind, faults) for kind, faults in of_kind.items())))
 
 
-def _children(node: Column) -> Column:
-    """The fields and elements of a value for which its schema has a schema."""
-    properties = _keyword(node, "properties", "map<string, variant>")
-    others = _keyword(node, "additionalProperties", "variant")
+def _inner_steps(node: Column) -> Column:
+    """To the fields or elements of a node's value."""
+
+    def step(path: Column, value: Column, own: tuple[str, Column], general: str) -> Column:
+        keyword = F.when(own[1].isNull(), general).otherwise(own[0])
+        at = F.struct(F.xxhash64(node.at.id, path), node.at.branch, path, keyword)
+        return _step(at, F.array(), value, F.coalesce(own[1], node.rules[general]))
 
     def field(entry: Column) -> Column:
-        rules = F.coalesce(F.try_element_at(properties, entry.key), others)
-        return _node(F.concat_ws(".", node.path, entry.key), entry.value, rules)
+        own = "properties", F.try_element_at(node.rules.properties, entry.key)
+        return step(F.concat_ws(".", node.at.path, entry.key), entry.value, own, "additionalProperties")
 
     def element(value: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node.path, place), value, _keyword(node, "items", "variant"))
+        path = F.concat(node.at.path, F.lit("["), place.cast("string"), F.lit("]"))
+        return step(path, value, ("prefixItems", F.get(node.rules.prefixItems, place)), "items")
+
+    fields, elements = F.map_entries(_read(node.value, "map<string, variant>")), _read(node.value, "array<variant>")
+    return F.coalesce(F.transform(fields, field), F.transform(elements, element))
+
+
+def _options(node: Column) -> dict[str, Column]:
+    negated = F.when(node.rules["not"].isNotNull(), F.array(node.rules["not"]))
+    return {"anyOf": node.rules.anyOf, "oneOf": node.rules.oneOf, "not": negated}
 
-    elements = F.try_variant_get(node.value, "$", "array<variant>")
-    inside = _joined(F.transform(F.map_entries(_fields(node)), field), F.transform(elements, element))
-    return F.filter(inside, lambda child: child.rules.isNotNull())
+
+def _option_id(node: Column, keyword: str, place: Column) -> Column:
+    return F.xxhash64(node.at.id, F.lit(keyword), place)
+
+
+def _referred(root: Column, reference: Column) -> Column:
+    """The part of the schema that a reference such as ``#/$defs/stop`` names, or else one that allows nothing."""
+
+    def enter(schema: Column, name: Column) -> Column:
+        key = F.replace(F.replace(name, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_read(schema, "array<variant>"), name.try_cast("int"))
+        return F.coalesce(F.try_element_at(_read(schema, "map<string, variant>"), key), element)
+
+    names = F.regexp_extract_all(reference, F.lit("/([^/]*)"))
+    return F.coalesce(F.when(reference.rlike("^#(/|$)"), F.aggregate(names, root, enter)), F.parse_json(F.lit("false")))
+
+
+def _further_steps(node: Column, root: Column) -> Column:
+    """To the other schemas that a node's value must or may meet. A cycle of references is followed once."""
+
+    def steps(keyword: str, schemas: Column, followed: Column, is_option: bool) -> Column:
+        def step(schema: Column, place: Column) -> Column:
+            own_id = _option_id(node, keyword, place)
+            at = F.struct(own_id, own_id if is_option else node.at.branch, node.at.path, F.lit(keyword))
+            return _step(at, followed, node.value, schema)
+
+        return F.transform(schemas, step)
+
+    reference = node.rules["$ref"]
+    referred = F.when(~F.array_contains(node.followed, reference), F.array(_referred(root, reference)))
+    return _joined(
+        steps("$ref", referred, F.array_append(node.followed, reference), False),
+        steps("allOf", node.rules.allOf, node.followed, False),
+        *(steps(keyword, schemas, node.followed, True) for keyword, schemas in _options(node).items()),
+    )
+
+
+def _choices(node: Column) -> Column:
+    def choice(keyword: str, schemas: Column) -> Column:
+        options = F.transform(schemas, lambda _, place: _option_id(node, keyword, place))
+        return F.when(schemas.isNotNull(), F.struct(F.lit(keyword), options, _fault(node, keyword)).cast(_CHOICE))
+
+    return F.array_compact(F.array(*(choice(keyword, schemas) for keyword, schemas in _options(node).items())))
+
+
+def _settled(walk: Column) -> Column:
+    def settle(faults: Column, choice: Column) -> Column:
+        met = F.size(F.array_except(choice.options, faults.branch))
+        holds = F.when(choice.keyword == "anyOf", met > 0).when(choice.keyword == "oneOf", met == 1).otherwise(met == 0)
+        return F.when(holds, faults).otherwise(F.array_append(faults, choice.fault))
+
+    faults = F.aggregate(F.reverse(walk.choices), walk.faults, settle)
+    return F.filter(faults, lambda fault: fault.branch == _TRUNK).text
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
-    """The rules that a variant ``value`` breaks, such as ``$.stops[1].zone type``, outermost first.
+    """The rules that a variant ``value`` breaks, such as ``$.stops[1].zone type``: outermost first, choices last.
 
-    The value is walked level by level, so one expression serves every schema. A null schema or value breaks none.
+    A null schema or value breaks none. Nothing is fetched, so a ``$ref`` that leads nowhere within the schema counts
+    as broken. A ``pattern`` must be a regular expression that Java understands, or Spark stops with an error.
     """
 
+    def steps(node: Column) -> Column:
+        return F.filter(_joined(_inner_steps(node), _further_steps(node, schema)), lambda step: step.schema.isNotNull())
+
     def descend(walk: Column, _: Column) -> Column:
-        nodes = F.flatten(F.transform(walk.nodes, _children))
-        faults = F.concat(walk.faults, F.flatten(F.transform(walk.nodes, _own_faults)))
-        return F.when(F.size(walk.nodes) == 0, walk).otherwise(F.struct(nodes, faults).cast(_WALK))
-
-    # Each level of a schema opens a brace.
-    levels = F.least(F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)), F.lit(_MAX_DEPTH))
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(_WALK)
-    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend, lambda walk: walk.faults)
+        nodes = F.transform(F.flatten(F.transform(walk.nodes, steps)), _opened)
+        barred = F.filter(walk.nodes, lambda node: ~node.allowed)
+        barred = F.transform(barred, lambda node: _fault(node, node.at.keyword))
+        faults = F.concat(walk.faults, barred, F.flatten(F.transform(walk.nodes, _own_faults)))
+        choices = F.concat(walk.choices, F.flatten(F.transform(walk.nodes, _choices)))
+        return F.when(F.size(walk.nodes) == 0, walk).otherwise(F.struct(nodes, faults, choices).cast(_WALK))
+
+    def brackets(json: Column, pattern: str) -> Column:
+        return F.coalesce(F.regexp_count(F.to_json(json), F.lit(pattern)), F.lit(0))
+
+    # At each depth of the value, a walk passes each part of the schema at most once before and once after a reference.
+    levels = (2 * brackets(schema, r"\{") + 1) * (F.least(brackets(value, r"[\[{]"), F.lit(_MAX_DEPTH)) + 1)
+    first = _step(F.struct(F.lit(_TRUNK), F.lit(_TRUNK), F.lit("$"), F.lit("schema")), F.array(), value, schema)
+    nodes = F.transform(F.filter(F.array(first), lambda step: step.value.isNotNull()), _opened)
+    start = F.struct(nodes, F.array(), F.array()).cast(_WALK)
+    return F.aggregate(F.array_repeat(F.lit(0), levels), start, descend, _settled)

@@ -37,7 +37,7 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
         np.right_shift(hashes.values, 1, out=hashes.values)
         return hashes.where(hashes.values < 2**63 // scale).distinct().to_lists()
 
-    return sliced_udf(sketches, "array<bigint>", text)
+    return sliced_udf(sketches, "array<bigint>", F.make_valid_utf8(text))
 
 
 def coarsen(hashes: Column | str, scale: int) -> Column:

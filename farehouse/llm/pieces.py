@@ -95,7 +95,7 @@ def _shared_codec(model_path: str) -> Broadcast:
 
 def encode_pieces(text: Column | str, model_path: str) -> Column:
     """The piece ids of a whole text, as ``array<int>``. A null or empty text has none."""
-    codec = _shared_codec(model_path)
+    codec, text = _shared_codec(model_path), F.make_valid_utf8(text)
     return sliced_udf(lambda texts: codec.value.encode(texts).to_lists(), "array<int>", text, size=_SLICE_BYTES)
 
 

@@ -168,7 +168,7 @@ def quality(text: Column | str, model: QualityModel, min_grade: int, min_probabi
         keep = has_words & (tail >= min_probability)
         return struct_of(expected_grade=probabilities @ grades, keep_probability=tail, keep=keep)
 
-    return sliced_udf(score, _SCORE, text)
+    return sliced_udf(score, _SCORE, F.make_valid_utf8(text))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:

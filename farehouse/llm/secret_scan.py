@@ -87,7 +87,9 @@ def all_spans(model: ChainModel, texts: pa.Array, sources: pa.Array) -> list[lis
 
 def _source(docs: DataFrame) -> Column:
     """The name of a row's file or origin, whose extension is a feature. It is empty where there is none."""
-    return F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
+    if "source" not in docs.columns:
+        return F.lit("")
+    return F.coalesce(F.make_valid_utf8(F.col("source").cast("string")), F.lit(""))
 
 
 def train_secret_tagger(
@@ -119,7 +121,7 @@ def _from_spans(
     return sliced_udf(
         lambda texts, sources: function(texts, all_spans(shared.value, texts, sources)),
         returns,
-        F.col("text").cast("string"),
+        text_or_empty(),
         _source(docs),
     )
 

@@ -37,8 +37,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def text_or_empty() -> Column:
-    """A document's text, with the empty text for null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's text, with the empty text for null and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,6 @@
 
 Each module holds one operator over DataFrames and a job of ``(spark, data_dir)`` that applies it to a data folder.
 Documents are rows with a bigint ``doc_id`` and a ``text``; any other column is ignored or, by the operators that filter
-and rewrite documents, passed on untouched. Bytes of a text that are not UTF-8 are read as U+FFFD, so one broken document
-stops no job. Nothing else in the library depends on this package.
+and rewrite documents, passed on untouched. Bytes of a text that are not UTF-8 are read as U+FFFD, so one broken
+document stops no job. Nothing else in the library depends on this package.
 """

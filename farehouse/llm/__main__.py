@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from farehouse.llm.chat import format_conversations
 from farehouse.llm.decontamination import report_benchmark_leaks
 from farehouse.llm.fingerprints import fingerprint_documents
 from farehouse.llm.jaccard_join import group_similar_documents
@@ -24,6 +25,7 @@ _REPORTS = (
     scan_corpus_licenses,
     fingerprint_documents,
     encode_corpus_pieces,
+    format_conversations,
 )
 _WITH_FILES = score_corpus_fluency, export_token_files
 
@@ -39,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("result")
         if job in _WITH_FILES:
             command.add_argument("--output", dest="output_dir", help="new folder for the files that the job writes")
+        if job is format_conversations:
+            command.add_argument("--tools", dest="tools_path", help="JSON Lines with each tool's name and parameters")
     arguments = vars(parser.parse_args(argv))
     job, result = arguments.pop("job"), arguments.pop("result")
     job(build_session(), **arguments).write.parquet(result)

@@ -22,11 +22,11 @@ differ only in such matters are equal as text. Nothing is dropped for being faul
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.json_schema import schema_violations
-from farehouse.llm.tables import text_or_empty
+from farehouse.llm.tables import read_conversations, text_or_empty
 from farehouse.operators.lookup import lookup
 from farehouse.operators.projection import computed_once, union_all
 from farehouse.operators.running import with_running
@@ -216,3 +216,17 @@ def format_chats(turns: DataFrame, tools: DataFrame, part_turns: int = PART_TURN
         (F.size(issues) == 0).alias("valid"),
         F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}")).alias("json"),
     )
+
+
+def read_tools(spark: SparkSession, path: str) -> DataFrame:
+    """``name`` and ``parameters`` from JSON Lines with one tool each, written plainly or wrapped in ``function``."""
+    line = F.parse_json("value")
+    tool = F.coalesce(_field(line, "function", "variant"), line)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(*(_field(tool, name).alias(name) for name in ("name", "parameters")))
+
+
+def format_conversations(spark: SparkSession, data_dir: str, tools_path: str | None = None) -> DataFrame:
+    """Write all conversations as canonical transcripts. Without a file of tools, every tool is unknown."""
+    no_tools = spark.range(0).select(F.lit("").alias("name"), F.lit("").alias("parameters"))
+    return format_chats(read_conversations(spark, data_dir), read_tools(spark, tools_path) if tools_path else no_tools)

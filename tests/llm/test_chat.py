@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.llm.chat import format_chats
+from farehouse.llm.__main__ import main
+from farehouse.llm.chat import format_chats, format_conversations
 from farehouse.llm.json_schema import schema_violations
 from farehouse.operators.projection import small_table
+from farehouse.sources.tables import table_path
 from tests.llm.texts import assert_no_python
 
 FARE = {
@@ -137,6 +139,17 @@ def test_no_turns_make_no_chats(spark):
     assert formatted(spark, [], []).collect() == []
 
 
+def test_the_command_checks_a_folder_against_a_file_of_tools(spark, tmp_path):
+    text = call("a", "fare", {"miles": -1}) + call("b") + result("a") + result("b")
+    turns = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id bigint, turn int, role string, text string")
+    turns.write.parquet(table_path(str(tmp_path), "conversations"))
+    tools = [{"type": "function", "function": {"name": "fare", "parameters": FARE}}, {"name": "any"}]
+    (tmp_path / "tools.jsonl").write_text("\n\n".join(map(json.dumps, tools)))
+    main(["format_conversations", str(tmp_path), str(tmp_path / "out"), "--tools", str(tmp_path / "tools.jsonl")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().issues == ["invalid_arguments a $.miles minimum"]
+    assert format_conversations(spark, str(tmp_path)).first().issues == ["unknown_tool a fare", "unknown_tool b any"]
+
+
 def test_arguments_are_checked_at_every_depth(spark):
     cases = [
         ({"miles": 0, "note": None, "stops": [{"zone": 1.0}]}, []),

@@ -6,6 +6,9 @@
 3. A task goes on splitting its region in the same way and compares the sets of the smallest regions exactly
    (:mod:`farehouse.llm.voronoi`). It passes on counts and a spanning forest, not pairs.
 
+Counting links takes time that grows with their number. Removing near duplicates needs only the classes, so it leaves
+out the pairs that a pivot already ties together.
+
 A document's set is its distinct runs of words between ASCII white space, with A to Z in lower case; a shorter text is
 one shingle. Shingles are compared by 64-bit hashes. A null or blank text has the empty set and links with nothing.
 """
@@ -38,6 +41,8 @@ THRESHOLD = 0.8
 REGION_SHINGLES = 2**20
 _SET_OVERHEAD = 128
 
+_FOREST = "node bigint, root bigint, partners bigint"
+
 Links = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -97,8 +102,8 @@ def _rows_and_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) ->
 
 def _join_regions(
     sets: DataFrame,
+    tiles: DataFrame,
     threshold: Fraction,
-    capacity: int,
     report: Callable[[pa.Table, Links], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
@@ -109,7 +114,7 @@ def _join_regions(
         residents, visitors = (np.flatnonzero(tile[role].to_numpy()) for role in ("resident", "visitor"))
         yield from report(tile, region_links(shingle_sets(tile), residents, visitors, threshold))
 
-    tiles = region_tiles(sets, threshold, capacity).join(sets.select("node", "copies", "shingles"), "node")
+    tiles = tiles.dropna(subset="tile").join(sets.select("node", "copies", "shingles"), "node")
     return stage(tiles.groupBy("region", "tile").applyInArrow(join_tile, schema), "links")
 
 
@@ -124,10 +129,19 @@ def _forest(tile: pa.Table, links: Links) -> Iterator[pa.RecordBatch]:
     yield forest.filter((nodes != nodes[roots]) | (partners > 0))
 
 
-def _classified_rows(docs: DataFrame, shingle_words: int, threshold: float, capacity: int) -> DataFrame:
-    """The columns of :func:`similarity_classes`, with ``row_key`` and the row key of the class's ``first_row``."""
+def _classified_rows(
+    docs: DataFrame, shingle_words: int, threshold: float, capacity: int, classes_only: bool = False
+) -> DataFrame:
+    """The columns of :func:`similarity_classes`, with ``row_key`` and the row key of the class's ``first_row``.
+
+    With ``classes_only``, ``n_links`` tells no more than whether a row has any link.
+    """
     rows, sets = _rows_and_sets(docs, shingle_words, _exact(threshold))
-    forest = _join_regions(sets, _exact(threshold), capacity, _forest, "node bigint, root bigint, partners bigint")
+    tiles = region_tiles(sets, _exact(threshold), capacity, classes_only)
+    forest = found = _join_regions(sets, tiles, _exact(threshold), _forest, _FOREST)
+    if classes_only:
+        anchored = tiles.dropna(subset="anchor")
+        forest = found.union(anchored.select(F.explode(F.array("node", "anchor")), "anchor", F.lit(1)))
     edges = forest.where(F.col("node") != F.col("root")).select("node", "root").toDF("source", "target")
     linked = (
         forest.groupBy("node")
@@ -144,7 +158,7 @@ def _classified_rows(docs: DataFrame, shingle_words: int, threshold: float, capa
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0)))
     )
     grouped = stage(grouped.where(F.col("n_links") > 0), "grouped")
-    discard(sets, forest)
+    discard(sets, tiles, found)
     firsts = grouped.dropna(subset="component").groupBy("component").agg(F.min("first").alias("first_of_class"))
     classes = lookup(grouped, firsts, ["component"], "left")
     classes = classes.select("set_id", "n_links", F.coalesce("first_of_class", "first").alias("first"))
@@ -186,7 +200,8 @@ def similar_pairs(
             yield found.filter(residents < visitors)
 
     rows, sets = _rows_and_sets(docs, shingle_words, _exact(threshold))
-    found = _join_regions(sets, _exact(threshold), capacity, pairs, "one bigint, other bigint, similarity double")
+    tiles = region_tiles(sets, _exact(threshold), capacity)
+    found = _join_regions(sets, tiles, _exact(threshold), pairs, "one bigint, other bigint, similarity double")
     names = sets.join(rows.groupBy("set_id").agg(F.min("doc_id").alias("name")), "set_id").select("node", "name")
     named = found.join(names.toDF("one", "one_id"), "one").join(names.toDF("other", "other_id"), "other")
     ids = F.array_sort(F.array("one_id", "other_id"))
@@ -200,7 +215,8 @@ def drop_near_duplicates(
 
     Blank texts link with nothing and all stay, except that rows of the same id and text always stay once.
     """
-    per_key = _classified_rows(docs, shingle_words, threshold, capacity).groupBy("row_key", "first_row").count()
+    classified = _classified_rows(docs, shingle_words, threshold, capacity, classes_only=True)
+    per_key = classified.groupBy("row_key", "first_row").count()
     is_first, is_repeated = F.col("row_key") == F.col("first_row"), F.col("count") > 1
     once = match_rows(docs, per_key.where(~is_first | is_repeated), "left_anti")
     repeated = match_rows(docs, per_key.where(is_first & is_repeated), "left_semi")

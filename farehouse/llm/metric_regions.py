@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.execution import stage
 from farehouse.llm.ragged import Ragged
-from farehouse.llm.voronoi import CROWDED_SHARE, FANOUT, place
+from farehouse.llm.voronoi import CROWDED_SHARE, FANOUT, place, place_with_cores
 from farehouse.operators.lookup import lookup
 from farehouse.operators.projection import union_all
 from farehouse.sources.workspace import discard
 
-# A member with its ``home`` among the cells into which its region is split, and one bit per cell whose window has it.
-_PLACED = "region bigint, node bigint, weight bigint, resident boolean, load bigint, home bigint, windows bigint"
+# A member with its ``home`` among the cells into which its region is split, one bit per cell whose window has it, and
+# the pivot, if any, that it is known to be in a class with.
+_PLACED = """
+    region bigint, node bigint, weight bigint, resident boolean, load bigint, home bigint, windows bigint, anchor bigint
+"""
 _MEMBER = ("region", "node", "weight", "resident", "load")
 
 # Below this weight a tile is not worth cutting up for the sake of balance.
@@ -52,17 +55,23 @@ def _regions(members: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _placed_by_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction, level: int) -> DataFrame:
-    """Draw up to 64 pivots from each region's residents, and place its members among them, a task's worth at a time."""
+def _placed_by_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction, level: int, cores: bool) -> DataFrame:
+    """Draw pivots for up to 64 cells from each region's residents, and place its members, a task's worth at a time."""
 
     def place_group(rows: pa.Table) -> pa.Table:
         is_pivot = rows["weight"].is_null()
         pivots, others = rows.filter(is_pivot).sort_by("node"), rows.filter(rows["weight"].is_valid())
-        homes, windows = place(shingle_sets(others), shingle_sets(pivots), threshold, level)
-        bits = np.bitwise_or.reduce(windows.astype(np.int64) << np.arange(len(pivots)), axis=1)
-        return others.select(_MEMBER).append_column("home", [homes]).append_column("windows", [bits])
-
-    drawn = members.where("resident").groupBy("region", _lot(FANOUT, level))
+        arguments = shingle_sets(others), shingle_sets(pivots), threshold, level
+        if cores:
+            homes, windows, anchors = place_with_cores(*arguments)
+        else:
+            (homes, windows), anchors = place(*arguments), np.full(len(others), -1)
+        windows[np.arange(len(others)), homes] |= others["resident"].to_numpy()
+        bits = np.bitwise_or.reduce(windows.astype(np.int64) << np.arange(windows.shape[1]), axis=1)
+        anchor = pivots["node"].take(pa.array(anchors, mask=anchors < 0))
+        return pa.table({**{name: others[name] for name in _MEMBER}, "home": homes, "windows": bits, "anchor": anchor})
+
+    drawn = members.where("resident").groupBy("region", _lot(FANOUT // 2 if cores else FANOUT, level))
     drawn = drawn.agg(F.min_by("node", F.xxhash64("node", F.lit(level))).alias("node"), F.max("tasks").alias("tasks"))
     drawn = stage(drawn.join(sets, "node").select("region", "tasks", "node", "shingles"), "pivots")
     tasks = drawn.select("region", "tasks").distinct()
@@ -115,20 +124,25 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
     return members.withColumn("tile", F.explode(tiles)).select("region", "tile", "node", resident, visitor)
 
 
-def region_tiles(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+def region_tiles(sets: DataFrame, threshold: Fraction, capacity: int, classes_only: bool = False) -> DataFrame:
     """Rows of ``region``, ``tile``, ``node``, ``resident`` and ``visitor``, which bring all near sets together.
 
     Each ordered pair of near sets is visitor and resident of exactly one tile. Regions are split until their residents
     weigh at most ``capacity``, unless one set does alone. A region with more visitors than that, or one that is far
     larger than the others, as a big class of near copies is, is shared among several tiles.
+
+    With ``classes_only``, pairs that the pivots have shown to be in one class need not meet. Further rows, which lie
+    in no tile, then tie each such ``node`` to an ``anchor`` of its class.
     """
     root = F.lit(0).cast("bigint").alias("region"), F.lit(True).alias("resident"), F.lit(2**62).alias("parent_load")
-    members, leaves, levels = sets.select("node", "weight", *root), [], []
+    members, leaves, levels, anchors = sets.select("node", "weight", *root), [], [], []
     members = lookup(members, _regions(members, capacity), ["region"])
     for level in count():
-        by_pivots = _placed_by_pivots(members.where(~F.col("crowded")), sets, threshold, level)
-        placed = stage(by_pivots.unionByName(_placed_by_lot(members.where("crowded"), capacity, level)), "placed")
+        by_pivots = _placed_by_pivots(members.where(~F.col("crowded")), sets, threshold, level, classes_only)
+        placed = stage(union_all([by_pivots, _placed_by_lot(members.where("crowded"), capacity, level)]), "placed")
         levels.append(stage(_subregions(placed, sets), "members"))
+        if classes_only:
+            anchors.append(stage(placed.where(F.col("node") != F.col("anchor")).select("node", "anchor"), "anchors"))
         discard(placed)
         members = lookup(levels[-1], _regions(levels[-1], capacity), ["region"])
         leaves.append(members.where(~F.col("oversized")))
@@ -136,6 +150,7 @@ def region_tiles(sets: DataFrame, threshold: Fraction, capacity: int) -> DataFra
         if not members.count():
             break
     (total,) = sets.agg(F.zeroifnull(F.sum("weight"))).first()
-    tiled = stage(_tiles(union_all(leaves), min(capacity, max(2 * total // FANOUT, _LEAST_TILE))), "tiles")
-    discard(*levels)
+    tiles = _tiles(union_all(leaves), min(capacity, max(2 * total // FANOUT, _LEAST_TILE)))
+    tiled = stage(union_all([tiles, *anchors]), "tiles")
+    discard(*levels, *anchors)
     return tiled

@@ -42,17 +42,47 @@ def overlaps(sets: Ragged, pools: Ragged) -> np.ndarray:
     return np.hstack(counts)[:, : len(pools)].astype(np.int64)
 
 
+def _compare(sets: Ragged, others: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The similarity of each set (rows) to each of at most 64 others, and whether it reaches the threshold exactly."""
+    shared = overlaps(sets, others)
+    united = sets.sizes[:, None] + others.sizes - shared
+    return shared / united, shared * threshold.denominator >= united * threshold.numerator
+
+
+def _voronoi(sets: Ragged, similarities: np.ndarray, radius: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    distances = np.minimum(1 - similarities, 0.5 + radius)
+    lots = np.broadcast_to(sets.reduce(np.minimum, combine(sets.values, seed))[:, None], distances.shape)
+    homes = (distances + combine(lots, np.arange(distances.shape[1])) * (_TIE_BREAK / 2.0**64)).argmin(axis=1)
+    return homes, distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
+
+
 def place(sets: Ragged, pivots: Ragged, threshold: Fraction, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Each set's nearest pivot, and for each set and pivot whether it lies in that region's window.
 
     Distances are cut off at a horizon, which leaves them a metric. Otherwise a few shared phrases would draw all
     unrelated texts to the shortest pivot. Ties are broken by a min-hash, so near sets tend to choose alike.
     """
-    radius, shared = float(1 - threshold), overlaps(sets, pivots)
-    distances = np.minimum(1 - shared / (sets.sizes[:, None] + pivots.sizes - shared), 0.5 + radius)
-    lots = np.broadcast_to(sets.reduce(np.minimum, combine(sets.values, seed))[:, None], shared.shape)
-    homes = (distances + combine(lots, np.arange(len(pivots))) * (_TIE_BREAK / 2.0**64)).argmin(axis=1)
-    return homes, distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
+    return _voronoi(sets, _compare(sets, pivots, threshold)[0], float(1 - threshold), seed)
+
+
+def place_with_cores(sets: Ragged, pivots: Ragged, threshold: Fraction, seed: int) -> tuple[np.ndarray, ...]:
+    """Like :func:`place` for a join that needs only classes, and with each set's *anchor*: a pivot of its class, or -1.
+
+    Each pivot has a second cell, its *core*; these are numbered after the regions. A set that links with a pivot
+    resides in one of the cores of that pivot's class, by lot, and visits none of them, because it is known to be in a
+    class with all their residents. Any other set visits them all if it is within ``2 * radius`` of one of their pivots.
+    So a large class of near copies is dealt out evenly and is not compared pair by pair.
+    """
+    radius, (similarities, linked) = float(1 - threshold), _compare(sets, pivots, threshold)
+    homes, windows = _voronoi(sets, similarities, radius, seed)
+    classes = np.arange(len(pivots))
+    merge_classes(classes, *np.nonzero(_compare(pivots, pivots, threshold)[1]))
+    anchors = np.where(linked.any(axis=1), classes[linked.argmax(axis=1)], -1)
+    is_own = anchors[:, None] == classes
+    is_near = (1 - similarities <= 2 * radius + _SLACK) @ (classes[:, None] == classes)
+    lots = np.broadcast_to(sets.reduce(np.add, sets.values)[:, None], is_own.shape)
+    cores = np.where(is_own, combine(lots, np.arange(len(pivots)), seed) | 1, 0).argmax(axis=1)
+    return np.where(anchors < 0, homes, len(pivots) + cores), np.hstack([windows, is_near & ~is_own]), anchors
 
 
 def region_links(
@@ -62,11 +92,9 @@ def region_links(
     if not len(residents) or not len(visitors):
         return
     if len(residents) <= FANOUT:
-        shared = overlaps(sets.take(visitors), sets.take(residents))
-        united = sets.sizes[visitors, None] + sets.sizes[residents] - shared
-        linked = (shared * threshold.denominator >= united * threshold.numerator) & (visitors[:, None] != residents)
-        rows, columns = np.nonzero(linked)
-        yield residents[columns], visitors[rows], shared[linked] / united[linked]
+        similarities, linked = _compare(sets.take(visitors), sets.take(residents), threshold)
+        rows, columns = np.nonzero(linked & (visitors[:, None] != residents))
+        yield residents[columns], visitors[rows], similarities[rows, columns]
         return
     count = min(FANOUT, ceil(2 * len(residents) / FANOUT))
     pivots = sets.take(np.random.default_rng(len(residents)).choice(residents, count, replace=False))

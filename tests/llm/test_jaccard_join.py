@@ -14,7 +14,7 @@ from farehouse.llm import jaccard_join
 from farehouse.llm.jaccard_join import drop_near_duplicates, group_similar_documents, similar_pairs, similarity_classes
 from farehouse.llm.set_parts import cuts_of
 from farehouse.llm.tables import read_documents
-from farehouse.llm.voronoi import region_links
+from farehouse.llm.voronoi import place_with_cores, region_links
 from farehouse.llm.words import shingles
 from tests.llm.texts import ODD_ROWS, documents, edited, failing_once, in_order, prose, shingle_set
 
@@ -69,8 +69,8 @@ def test_the_bound_by_parts_excludes_no_partner(threshold):
 def test_small_regions_split_over_several_levels_and_stay_exact_and_bounded(spark, monkeypatch):
     loads, region_tiles = [], jaccard_join.region_tiles
 
-    def measured(sets, threshold, capacity):
-        tiles = region_tiles(sets, threshold, capacity)
+    def measured(sets, *settings):
+        tiles = region_tiles(sets, *settings)
         weights = tiles.join(sets, "node").groupBy("region", "tile")
         loads.extend(weights.agg(F.sum(F.when(tiles.resident, sets.weight)), F.sum("weight")).collect())
         return tiles
@@ -88,6 +88,40 @@ def test_a_large_class_of_near_copies_is_shared_among_tiles_and_keeps_every_link
     assert in_order(similarity_classes(documents(spark, rows)).collect()) == [(n, 297, 0, 599) for n in range(600)]
 
 
+@pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.9", "1"])
+def test_with_cores_each_linked_pair_meets_or_has_one_anchor(threshold):
+    texts = family_texts()
+    sets, pivots = shingles(pa.array(texts), 3).distinct(), np.arange(0, len(texts), 13)
+    homes, windows, anchors = place_with_cores(sets, sets.take(pivots), Fraction(threshold), seed=0)
+    for i, j in true_links(texts, 3, threshold):
+        assert anchors[i] == anchors[j] >= 0 or (windows[i, homes[j]] and windows[j, homes[i]])
+    classes = np.array([row[2] for row in true_classes([*enumerate(texts)], 3, threshold)])
+    assert (classes == classes[pivots[anchors]])[anchors >= 0].all()
+
+
+def test_removal_over_several_levels_keeps_the_first_of_each_true_class(spark):
+    # Heavier edits put these copies at the very edge of the large class.
+    rows = [*enumerate(family_texts() + [edited(prose(200, 150), 1000 + n, 2 + n % 3) for n in range(120)])]
+    kept = drop_near_duplicates(failing_once(documents(spark, rows)), capacity=1500).select("doc_id")
+    assert sorted(row[0] for row in kept.collect()) == sorted({row[2] for row in true_classes(rows, 5, "0.8")})
+
+
+def test_removal_does_not_compare_a_large_class_pair_by_pair(spark, monkeypatch):
+    meetings, region_tiles = [], jaccard_join.region_tiles
+
+    def measured(*arguments):
+        tiles = region_tiles(*arguments)
+        pairs = tiles.groupBy("region", "tile").agg(F.count_if("resident") * F.count_if("visitor"))
+        meetings.extend(row[2] for row in pairs.collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "region_tiles", measured)
+    text = prose(1, 200)
+    rows = [(n, edited(text, n, 1)) for n in range(2000)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
+    assert sum(meetings) < len(rows) ** 2 / 20
+
+
 def test_pairs_carry_their_similarity_and_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "A b c d"), (3, "a b c"), (4, "e d c b a"), (5, "v w x y z")]
     assert in_order(similar_pairs(documents(spark, rows), shingle_words=1).collect()) == [(1, 2, 0.8)]

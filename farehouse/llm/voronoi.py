@@ -42,11 +42,29 @@ def overlaps(sets: Ragged, pools: Ragged) -> np.ndarray:
     return np.hstack(counts)[:, : len(pools)].astype(np.int64)
 
 
+def deviations(sets: Ragged) -> Ragged:
+    """Each set's symmetric difference with the elements that most of the sets have.
+
+    Two sets differ in just the elements in which their deviations differ, and those of near copies are short.
+    """
+    codes, elements = pd.factorize(sets.values)
+    is_usual = 2 * np.bincount(codes) > len(sets)
+    held, unusual = is_usual[codes], sets.where(~is_usual[codes])
+    lacks = np.ones((len(sets), is_usual.sum()), bool)
+    lacks[sets.owners[held], (np.cumsum(is_usual) - 1)[codes[held]]] = False
+    rows, columns = np.nonzero(lacks)
+    values = np.insert(unusual.values, unusual.offsets[rows], elements[is_usual][columns])
+    return Ragged(values, offsets_of(unusual.sizes + lacks.sum(axis=1)))
+
+
+def _similarities(shared: np.ndarray, united: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    return shared / united, shared * threshold.denominator >= united * threshold.numerator
+
+
 def _compare(sets: Ragged, others: Ragged, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The similarity of each set (rows) to each of at most 64 others, and whether it reaches the threshold exactly."""
     shared = overlaps(sets, others)
-    united = sets.sizes[:, None] + others.sizes - shared
-    return shared / united, shared * threshold.denominator >= united * threshold.numerator
+    return _similarities(shared, sets.sizes[:, None] + others.sizes - shared, threshold)
 
 
 def _voronoi(sets: Ragged, similarities: np.ndarray, radius: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,10 +107,19 @@ def region_links(
     sets: Ragged, residents: np.ndarray, visitors: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of (resident, visitor, similarity) for all pairs of two rows of ``sets`` that reach the threshold."""
+    return _links(sets, deviations(sets), residents, visitors, threshold)
+
+
+def _links(
+    sets: Ragged, deviating: Ragged, residents: np.ndarray, visitors: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     if not len(residents) or not len(visitors):
         return
     if len(residents) <= FANOUT:
-        similarities, linked = _compare(sets.take(visitors), sets.take(residents), threshold)
+        alike = overlaps(deviating.take(visitors), deviating.take(residents))
+        differing = deviating.sizes[visitors, None] + deviating.sizes[residents] - 2 * alike
+        shared = (sets.sizes[visitors, None] + sets.sizes[residents] - differing) // 2
+        similarities, linked = _similarities(shared, shared + differing, threshold)
         rows, columns = np.nonzero(linked & (visitors[:, None] != residents))
         yield residents[columns], visitors[rows], similarities[rows, columns]
         return
@@ -109,7 +136,7 @@ def region_links(
     for region, window in zip(regions, windows.T):
         is_crowded = len(region) > CROWDED_SHARE * len(residents)
         for group in np.array_split(region, ceil(len(region) / FANOUT) if is_crowded else 1):
-            yield from region_links(sets, group, visitors[window], threshold)
+            yield from _links(sets, deviating, group, visitors[window], threshold)
 
 
 def merge_classes(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

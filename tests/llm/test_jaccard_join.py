@@ -14,7 +14,7 @@ from farehouse.llm import jaccard_join
 from farehouse.llm.jaccard_join import drop_near_duplicates, group_similar_documents, similar_pairs, similarity_classes
 from farehouse.llm.set_parts import cuts_of
 from farehouse.llm.tables import read_documents
-from farehouse.llm.voronoi import place_with_cores, region_links
+from farehouse.llm.voronoi import deviations, place_with_cores, region_links
 from farehouse.llm.words import shingles
 from tests.llm.texts import ODD_ROWS, documents, edited, failing_once, in_order, prose, shingle_set
 
@@ -122,6 +122,15 @@ def test_removal_does_not_compare_a_large_class_pair_by_pair(spark, monkeypatch)
     assert sum(meetings) < len(rows) ** 2 / 20
 
 
+def test_near_copies_differ_just_as_their_short_deviations_do():
+    texts = [edited(prose(1, 150), n, n % 4) for n in range(30)] + [prose(2, 5)]
+    sets = shingles(pa.array(texts), 3).distinct()
+    deviating = deviations(sets)
+    for (one, short_one), (other, short_other) in combinations(zip(sets, deviating, strict=True), 2):
+        assert set(one) ^ set(other) == set(short_one) ^ set(short_other)
+    assert len(deviating.values) < len(sets.values) / 5
+
+
 def test_pairs_carry_their_similarity_and_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "A b c d"), (3, "a b c"), (4, "e d c b a"), (5, "v w x y z")]
     assert in_order(similar_pairs(documents(spark, rows), shingle_words=1).collect()) == [(1, 2, 0.8)]

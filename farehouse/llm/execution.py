@@ -6,7 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -27,6 +27,7 @@ SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping, _shipped_to = threading.Lock(), set()
 
@@ -101,14 +102,23 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.Array:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the writes in the block free their shuffle files when they end, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the writes in the block free their shuffle files when they end, not at some later garbage collection."""
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs in the block hand Python a few slices at a time. Both sides hold several copies of a batch."""
+    return _setting(spark, _BATCH_BYTES, str(4 * SLICE_BYTES))
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm.execution import sliced_udf, stage, struct_of
+from farehouse.llm.execution import sliced_udf, small_batches, stage, struct_of
 from farehouse.llm.metric_regions import region_tiles, shingle_sets
 from farehouse.llm.set_parts import CUTS, cuts_of
 from farehouse.llm.tables import id_and_text, match_rows, read_documents, row_key
@@ -89,13 +89,16 @@ def _rows_and_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) ->
         return struct_of(shingles=sets.to_binary(), weight=sets.sizes + _SET_OVERHEAD, cuts=cuts_of(sets, threshold))
 
     docs = id_and_text(docs)
-    described = stage(_described(docs, shingle_words, threshold), "described")
+    with small_batches(docs.sparkSession):
+        described = stage(_described(docs, shingle_words, threshold), "described")
     rows, linkable = stage(described.drop("cuts"), "rows"), stage(_linkable(described), "linkable")
     discard(described)
     texts = lookup(docs.select(row_key(), "text"), linkable, ["row_key"]).distinct()
     sets = texts.withColumn("set", sliced_udf(content, f"shingles binary, weight bigint, cuts {CUTS}", "text"))
     # A partition of distinct rows holds the same ones on every attempt, so their numbers are unique once stored.
-    sets = stage(sets.select(F.monotonically_increasing_id().alias("node"), "set_id", "copies", "set.*"), "sets")
+    sets = sets.select(F.monotonically_increasing_id().alias("node"), "set_id", "copies", "set.*")
+    with small_batches(docs.sparkSession):
+        sets = stage(sets, "sets")
     discard(linkable)
     return rows, sets
 

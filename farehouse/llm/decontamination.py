@@ -1,10 +1,10 @@
 """Finding benchmark items in training documents, even where they were edited: seed and extend.
 
-1. The word n-grams of the items are counted over the whole corpus, and each item's rare ones become its seeds.
+1. Every word n-gram of an item is a seed. Frequent ones are too, as copies of an item make its n-grams frequent.
 2. The passages around seeds are cut out of the documents and joined to the items by seed.
 3. Smith-Waterman alignment scores each pair, so that replaced, added and missing words cost only a little.
 
-Words are compared without case and punctuation. The corpus is scanned twice and never shuffled: a filter of bounded
+Words are compared without case and punctuation. The corpus is searched once and never shuffled: a filter of bounded
 size picks the n-grams that may matter, and the joins that follow are exact for a benchmark of any size.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.alignment import MATCH, align
@@ -28,9 +28,6 @@ from farehouse.sources.workspace import discard
 
 SEED_WORDS = 3
 
-# An n-gram that the corpus has at most so often is always a seed; see ``_rare_seeds`` for the others.
-RARE_COUNT = 50
-
 # An alignment shows a leak from this share of a verbatim copy's score on. Yet it never takes more than the score of
 # the longer run of words below, and never less than that of the shorter run, or of the whole of a still shorter item.
 MIN_SIMILARITY = 0.5
@@ -79,34 +76,9 @@ def _probe(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.minimum.reduce([table.take((grams >> shift).view(np.int64) & len(table) - 1) for shift in _PROBE_SHIFTS])
 
 
-def _rare_seeds(docs: DataFrame, excerpts: DataFrame, seed_words: int, rare_count: int) -> DataFrame:
-    """``gram``, ``excerpt`` and ``n_words`` for the rare ones among the excerpts' n-grams that the corpus has.
-
-    Copies make an item's own n-grams frequent, so rarity is also relative. An n-gram is rare if it is at most twice as
-    frequent as its excerpt's median one, or as the rarest one in some run of eight words around it. Every verbatim run
-    of that length therefore has a seed, however many documents repeat it.
-    """
-    grams = excerpts.select(F.posexplode("grams").alias("place", "gram"), "excerpt", "n_words")
-    wanted = _reach_filter(grams)
-
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        seen = ngrams(bare_words(batch["text"]).hashes(), seed_words).values
-        found, uses = np.unique(seen[_probe(wanted.value, seen) > 0], return_counts=True)
-        yield pa.record_batch({"gram": found.view(np.int64), "uses": uses})
-
-    counts = map_slices(docs.select("text"), count, "gram bigint, uses bigint")
-    excerpt, later = Window.partitionBy("excerpt"), max(_SHORTEST_PROOF_WORDS - seed_words, 0)
-    starts_run = F.col("place") + _SHORTEST_PROOF_WORDS <= F.col("n_words")
-    rarest_of_run = F.min(F.zeroifnull("uses")).over(excerpt.orderBy("place").rowsBetween(0, later))
-    nearby = F.max("rarest_of_run").over(excerpt.orderBy("place").rowsBetween(-later, 0))
-    return (
-        grams.join(counts.groupBy("gram").agg(F.sum("uses").alias("uses")), "gram", "left")
-        .withColumn("rarest_of_run", F.when(starts_run, rarest_of_run))
-        .withColumn("most_uses", F.greatest(F.lit(rare_count), 2 * F.median("uses").over(excerpt), 2 * nearby))
-        .where(F.col("uses") <= F.col("most_uses"))
-        .select("gram", "excerpt", "n_words")
-        .distinct()
-    )
+def _seeds(excerpts: DataFrame) -> DataFrame:
+    """``gram``, ``excerpt`` and ``n_words`` for each distinct n-gram of each excerpt."""
+    return excerpts.select(F.explode(F.array_distinct("grams")).alias("gram"), "excerpt", "n_words")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -158,11 +130,7 @@ def _aligned(passages: DataFrame, seeds: DataFrame, excerpts: DataFrame) -> Data
 
 
 def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    seed_words: int = SEED_WORDS,
-    rare_count: int = RARE_COUNT,
+    docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY, seed_words: int = SEED_WORDS
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds, in whole or in part.
 
@@ -172,7 +140,7 @@ def find_leaks(
     """
     docs = id_and_text(docs)
     excerpts = stage(_excerpts(items, seed_words), "excerpts")
-    seeds = stage(_rare_seeds(docs, excerpts, seed_words, rare_count), "seeds")
+    seeds = stage(_seeds(excerpts), "seeds")
     passages = stage(_passages(docs, seeds, seed_words), "passages")
     aligned, n_words, score = _aligned(passages, seeds, excerpts), F.col("n_words"), F.col("found.score")
     proof_words = F.greatest(min_similarity * n_words, F.lit(_SHORTEST_PROOF_WORDS))

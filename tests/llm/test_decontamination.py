@@ -63,6 +63,20 @@ def test_verbatim_edited_partial_and_much_copied_items_are_found_and_nothing_els
     assert [by_id[doc_id].score for doc_id in (2, 3, 4, 5, 6)] == [80, 60 - 9, 72 - 7, 40, None]
 
 
+def test_an_edited_item_is_found_however_many_documents_repeat_it(spark):
+    # The edits are made up for the test. The first leaves ten of the item's trigrams whole, the second only one.
+    edits = [(range(3, 40, 4), 60 - 9), (range(3, 40, 3), 54 - 12)]
+    rows, scores = [(0, ITEM)], [(0, 80)]
+    for doc_id in range(1, 241):
+        replaced, score = edits[doc_id % 2]
+        copy = " ".join("other" if place in replaced else word for place, word in enumerate(ITEM.split()))
+        rows.append((doc_id, f"{prose(doc_id, 20)} {copy} {prose(2_000 + doc_id, 20)}"))
+        scores.append((doc_id, score))
+    report = contamination_report(documents(spark, rows), benchmark(spark, [(1, ITEM)]))
+    assert report.where("contaminated").count() == len(rows)
+    assert in_order(report.select("doc_id", "score").collect()) == scores
+
+
 def test_dropping_keeps_all_clean_rows_and_columns(spark):
     kept = drop_contaminated(documents(spark, [(9008, ITEM), (None, ITEM), *ODD_ROWS]), benchmark(spark, ITEMS))
     assert in_order(kept.collect()) == in_order(documents(spark, ODD_ROWS).collect())

@@ -28,7 +28,6 @@ MAX_EXAMPLES = 10_000
 TOXIC, JUNK, CLEAN = 0, 1, 2
 
 _BUCKET_BITS = 24
-_MAX_FEATURES = 1_000
 _L1, _L2, _STEPS, _RATE = 0.3, 0.01, 300, 0.3
 
 _UPPER, _SYMBOL, _LINE_END = 1, 2, 3
@@ -93,26 +92,15 @@ class QualityModel:
         return -np.diff(_sigmoid(scores[:, None] - self.thresholds), prepend=1, append=0), n_words > 0
 
 
-def _telling_buckets(features: Ragged, levels: np.ndarray) -> np.ndarray:
-    """The buckets whose presence depends most on the grade, by the chi-squared statistic."""
-    buckets, columns = np.unique(features.values, return_inverse=True)
-    shares = np.bincount(levels) / len(levels)
-    cells = columns * len(shares) + levels[features.owners]
-    observed = np.bincount(cells, minlength=len(buckets) * len(shares)).reshape(-1, len(shares))
-    expected = observed.sum(axis=1, keepdims=True) * shares
-    # The added one keeps words that were seen once or twice from looking significant.
-    statistic = ((observed - expected) ** 2 / (expected + 1)).sum(axis=1)
-    return np.sort(buckets[np.argsort(-statistic, kind="stable")[: min(_MAX_FEATURES, len(levels))]])
-
-
 def fit_cumulative_link(features: Ragged, ratings: np.ndarray) -> QualityModel:
-    """The model of greatest penalised likelihood. Thresholds stay ordered because their gaps are fitted as logs."""
+    """The model of greatest penalised likelihood. Thresholds stay ordered because their gaps are fitted as logs.
+
+    Every bucket that an example has is fitted, and the L1 penalty alone decides which of them keep a weight.
+    """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), grades)
-    buckets = _telling_buckets(features, levels)
-    present = features.where(np.isin(features.values, buckets))
-    columns = np.searchsorted(buckets, present.values)
+    buckets, columns = np.unique(features.values, return_inverse=True)
 
     def unfold(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, first, log_gaps = np.split(parameters, [len(buckets), len(buckets) + 1])
@@ -120,11 +108,11 @@ def fit_cumulative_link(features: Ragged, ratings: np.ndarray) -> QualityModel:
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, thresholds = unfold(parameters)
-        scores, edges = present.reduce(np.add, weights[columns]), np.array([-np.inf, *thresholds, np.inf])
+        scores, edges = features.reduce(np.add, weights[columns]), np.array([-np.inf, *thresholds, np.inf])
         lower, upper = edges[levels], edges[levels + 1]
         squeeze = 1 / np.expm1(upper - lower)
         by_lower, by_upper = _sigmoid(lower - scores) + squeeze, -_sigmoid(scores - upper) - squeeze
-        by_weight = np.bincount(columns, -(by_lower + by_upper)[present.owners], len(buckets)) + _L2 * weights
+        by_weight = np.bincount(columns, -(by_lower + by_upper)[features.owners], len(buckets)) + _L2 * weights
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         return np.append(by_weight, np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)])
 

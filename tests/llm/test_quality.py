@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from farehouse.llm.__main__ import main
@@ -14,6 +15,7 @@ from farehouse.llm.quality import (
     graded_labels,
     keep_good,
     score_quality,
+    text_features,
     train_quality_model,
 )
 from farehouse.llm.ragged import Ragged
@@ -34,6 +36,14 @@ def test_known_weights_and_thresholds_are_recovered():
     assert np.allclose(model.weights, weights, atol=0.1) and np.allclose(model.thresholds, thresholds, atol=0.1)
 
 
+def test_every_telling_word_counts_however_many_there_are():
+    words = [f"{kind}{n}" for kind in ("bad", "good") for n in range(800)]
+    grades = np.repeat([JUNK, CLEAN], 800)
+    model = fit_cumulative_link(text_features(pa.array(words * 5))[0], np.tile(grades, 5))
+    probabilities, _ = model.probabilities(pa.array(words))
+    assert (probabilities[model.grades == grades[:, None]] > 0.8).sum() == len(words)
+
+
 def test_held_out_documents_are_graded_in_order_and_only_clean_ones_are_kept(spark, city_dir):
     docs, graded = read_documents(spark, city_dir), graded_labels(read_labels(spark, city_dir))
     is_held_out = F.pmod(F.hash("doc_id"), 4) == 0

@@ -44,7 +44,7 @@ from farehouse.session import shuffle_width
 from farehouse.sources.files import Folder
 from farehouse.sources.workspace import discard, new_folder
 
-ORDER = 2
+ORDER = 3
 
 # Counts above this are reliable and are not discounted.
 MAX_DISCOUNTED = 5

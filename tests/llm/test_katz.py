@@ -94,10 +94,10 @@ def test_a_model_of_no_documents_knows_nothing_and_no_documents_get_no_scores(sp
     assert score_texts(documents(spark, []), model).collect() == []
 
 
-def test_the_corpus_job_learns_from_nine_tenths(spark, tiny_dir):
+def test_the_corpus_job_learns_trigrams_from_nine_tenths(spark, tiny_dir):
     rows = read_documents(spark, tiny_dir).select("doc_id", "text").collect()
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in rows}
-    plain = PlainKatz([text for doc_id, text in rows if not held_out[doc_id]], 2)
+    plain = PlainKatz([text for doc_id, text in rows if not held_out[doc_id]], 3)
     scores = {doc_id: plain.scores(text) for doc_id, text in rows}
     expected = [(key, held_out[key], *own[:2], plain.following[()].total(), *own[2:]) for key, own in scores.items()]
     assert_close(score_corpus_fluency(spark, tiny_dir).collect(), expected)

@@ -15,7 +15,7 @@ from farehouse import jobs
 from farehouse.plans.etl.csv_files import clean_feed_files
 from farehouse.plans.marts.batch import MartRun, run_marts
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS
-from farehouse.plans.marts.scaling import MAX_WORKERS, measure_scaling
+from farehouse.plans.marts.scaling import measure_scaling
 from farehouse.plans.star.audit import audit_star
 from farehouse.plans.star.exchange import export_star, feather_marts, import_star
 from farehouse.plans.star.store import Star, add_delivery, build_star
@@ -96,8 +96,8 @@ def _report(runs: Sequence[MartRun]) -> None:
 
 
 def _scaling(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Time the six marts over a stored star with more and more of the cluster."""
-    return measure_scaling(Star.open(spark, args.star), list(MARTS.values()), args.output, args.workers)
+    """Time the six marts over a stored star on this submission's executors, and add a line to the report."""
+    return measure_scaling(Star.open(spark, args.star), list(MARTS.values()), args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -185,9 +185,7 @@ def _parser() -> ArgumentParser:
         export.add_argument("--only", type=int, nargs="+", choices=MARTS, default=list(MARTS), help="mart numbers")
     for reader in (marts, add("sql", _sql, "star", "query")):
         reader.add_argument("--as-of", metavar="DELIVERY", help="read the star as it was after this delivery")
-    add("scaling", _scaling, "star", "output").add_argument(
-        "--workers", type=int, default=MAX_WORKERS, help="equal shares into which the cores are divided"
-    )
+    add("scaling", _scaling, "star", "output")
     add("audit", _audit, "star")
     add("deliveries", _deliveries, "star", has_result=False)
     add("roll-back", _roll_back, "star", "delivery", has_result=False)

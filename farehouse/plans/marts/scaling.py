@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -13,30 +14,30 @@ from farehouse.plans.marts.batch import FAILED, MartRun, attempt
 from farehouse.plans.marts.definitions import MARTS, Mart
 from farehouse.plans.star.store import Star, current_star
 from farehouse.sources.exports import write_report
+from farehouse.sources.files import Folder
 from farehouse.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from farehouse.sources.workspace import discard, materialize, new_folder
 
-MAX_WORKERS = 4
 REPORT = "scaling_report.csv"
 
-_MEASUREMENTS = schema_of(workers=INT, tasks=INT, mart=TEXT, seconds=DOUBLE, status=TEXT)
+_MEASUREMENTS = schema_of(workers=INT, cores=INT, tasks=INT, mart=TEXT, seconds=DOUBLE, status=TEXT)
 _JOB_GROUP = "spark.jobGroup.id"
 
 
-def _compute(star: Star, fact: DataFrame, slots: int, mart: Mart) -> DataFrame:
-    """Compute a mart with its scan and each of its aggregations held to ``slots`` tasks."""
-    rows = mart.from_subtotals(star, mart.subtotals(fact.coalesce(slots)).coalesce(slots)).coalesce(slots)
+def _compute(star: Star, fact: DataFrame, mart: Mart) -> DataFrame:
+    """Compute all rows of a mart without storing them."""
+    rows = mart.from_subtotals(star, mart.subtotals(fact))
     rows.write.format("noop").mode("overwrite").save()
     return rows
 
 
-def _measure(star: Star, fact: DataFrame, slots: int, mart: Mart) -> tuple[MartRun, int]:
+def _measure(star: Star, fact: DataFrame, mart: Mart) -> tuple[MartRun, int]:
     """A timed run, and the number of tasks that its widest stage really had."""
     context, group = star.spark.sparkContext, f"scaling {uuid.uuid4()}"
     outer_group, tracker = context.getLocalProperty(_JOB_GROUP), context.statusTracker()
     context.setLocalProperty(_JOB_GROUP, group)
     try:
-        run = attempt(mart, partial(_compute, star, fact, slots))
+        run = attempt(mart, partial(_compute, star, fact))
     finally:
         context.setLocalProperty(_JOB_GROUP, outer_group)
     jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
@@ -44,30 +45,41 @@ def _measure(star: Star, fact: DataFrame, slots: int, mart: Mart) -> tuple[MartR
     return run, max((stage.numTasks for stage in stages), default=0)
 
 
-def measure_scaling(star: Star, marts: Sequence[Mart], folder: str, max_workers: int = MAX_WORKERS) -> DataFrame:
-    """Time each mart alone with 1 to ``max_workers`` workers, and write one report line per worker count.
+def _executors(spark: SparkSession) -> int:
+    """The session's live executors. Spark lists the submitting process too, which runs tasks only in local mode."""
+    return max(spark._jsc.sc().getExecutorMemoryStatus().size() - 1, 1)
 
-    A job cannot start or stop machines, so a worker is an equal share of the session's cores, and ``tasks`` says how
-    many Spark really used. Untimed, the fact is first copied into enough files to occupy all workers, and each mart
-    is run once so that the first measurement does not pay for code generation.
+
+def _add_to_report(spark: SparkSession, folder: str, header: list[str], line: list) -> None:
+    """Keep the latest line per number of workers and cores. A report with other columns is begun anew."""
+    files = Folder(spark, folder)
+    stored = list(csv.reader(files.read(REPORT).decode().splitlines())) if REPORT in files.names() else []
+    earlier = stored[1:] if stored[:1] == [header] else []
+    by_size = {(int(row[0]), int(row[1])): row for row in [*earlier, line]}
+    write_report(spark, folder, REPORT, header, (by_size[size] for size in sorted(by_size)))
+
+
+def measure_scaling(star: Star, marts: Sequence[Mart], folder: str) -> DataFrame:
+    """Time each mart alone on all of the session's executors, and add their line to the report in ``folder``.
+
+    A job cannot start or stop machines, so a series comes from submitting it with one executor count after another.
+    ``tasks`` is the width of a mart's widest stage. Untimed, each mart is first run once, so that no measurement pays
+    for code generation or for starting executors, and the fact is copied into enough files to occupy all cores.
     """
     spark = star.spark
-    share = max(1, spark.sparkContext.defaultParallelism // max_workers)
-    fact = materialize(star.fact().repartition(share * max_workers), "timed-fact")
     for mart in marts:
-        _measure(star, fact, share * max_workers, mart)
-    lines, measurements = [], []
-    for workers in range(1, max_workers + 1):
-        runs = [_measure(star, fact, workers * share, mart) for mart in marts]
-        lines.append([workers, *(run.timing for run, _ in runs), max(tasks for _, tasks in runs)])
-        for run, tasks in runs:
-            measurements.append((workers, tasks, run.mart.name, run.seconds, FAILED if run.error else "OK"))
+        _measure(star, star.fact(), mart)
+    workers, cores = _executors(spark), spark.sparkContext.defaultParallelism
+    fact = materialize(star.fact().repartition(cores), "timed-fact")
+    runs = [_measure(star, fact, mart) for mart in marts]
     discard(fact)
-    write_report(spark, folder, REPORT, ["Workers", *(mart.name for mart in marts), "Tasks"], lines)
-    return small_table(spark, measurements, _MEASUREMENTS)
+    line = [workers, cores, *(run.timing for run, _ in runs), max(tasks for _, tasks in runs)]
+    _add_to_report(spark, folder, ["Workers", "Cores", *(mart.name for mart in marts), "Tasks"], line)
+    rows = [(workers, cores, tasks, run.mart.name, run.seconds, FAILED if run.error else "OK") for run, tasks in runs]
+    return small_table(spark, rows, _MEASUREMENTS)
 
 
 def mart_scaling_benchmark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Time the six marts over the stored star with one to four workers."""
+    """Time the six marts over the stored star on the session's workers, keeping a report line per worker count."""
     star = current_star(spark, data_dir)
     return measure_scaling(star, list(MARTS.values()), output_dir or new_folder(spark, "scaling"))

@@ -93,16 +93,25 @@ def test_an_incremental_run_summarises_only_new_loads_and_follows_changed_member
     assert trips_per_month(build_star(may, path)) == [("May", 1)]
 
 
-def test_scaling_report_has_a_line_per_worker_count(spark, tiny_dir, tmp_path):
+def test_scaling_is_measured_on_the_executors_and_cores_that_the_session_has(spark, tiny_dir, tmp_path):
     measured = rows_of(jobs.mart_scaling_benchmark(spark, tiny_dir, str(tmp_path)))
-    assert len(measured) == 24 and all(seconds > 0 and status == "OK" for *_, seconds, status in measured)
-    assert [row["Workers"] for row in read_csv(tmp_path / "scaling_report.csv")] == ["1", "2", "3", "4"]
+    assert len(measured) == 6 and all(seconds > 0 and status == "OK" for *_, seconds, status in measured)
+    assert [row["Workers"] for row in read_csv(tmp_path / "scaling_report.csv")] == ["1"]
     cores = spark.sparkContext.defaultParallelism
-    assert all(tasks == min(workers * max(cores // 4, 1), cores) for workers, tasks, *_ in measured)
+    assert {row[:3] for row in measured} == {(1, cores, cores)}
+
+
+def test_scaling_report_has_a_line_per_worker_count(spark, tiny_dir, tmp_path):
+    report, cores = tmp_path / "scaling_report.csv", spark.sparkContext.defaultParallelism
+    # The lines of earlier submissions are made up for the test.
+    report.write_text(f"Workers,Cores,DataMart_3,Tasks\n4,8,0.2,8\n1,{cores},ERR,0\n2,4,0.4,4\n3,6,0.3,6\n")
+    measure_scaling(current_star(spark, tiny_dir), [MARTS[3]], str(tmp_path))
+    own, *others = ((row["Workers"], float(row["DataMart_3"])) for row in read_csv(report))
+    assert own[0] == "1" and own[1] > 0 and others == [("2", 0.4), ("3", 0.3), ("4", 0.2)]
 
 
 def test_scaling_report_marks_a_failing_mart(spark, tiny_dir, tmp_path):
-    measure_scaling(current_star(spark, tiny_dir), [BROKEN_MART, MARTS[3]], str(tmp_path), max_workers=1)
+    measure_scaling(current_star(spark, tiny_dir), [BROKEN_MART, MARTS[3]], str(tmp_path))
     (line,) = read_csv(tmp_path / "scaling_report.csv")
     assert line["DataMart_2"] == "ERR" and float(line["DataMart_3"]) > 0
 

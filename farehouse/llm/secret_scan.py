@@ -59,20 +59,22 @@ class Span(NamedTuple):
     end: int
 
 
-def rule_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's findings by the fixed rules."""
+def rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's findings by the fixed rules: the secrets alone, or the ``whole_matches`` that hold them."""
     found = [[] for _ in range(len(texts))]
     for rule in RULES:
         pattern = re.compile(rule.pattern, re.ASCII)
+        shown = 0 if whole_matches else pattern.groups
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.hint)).to_pylist():
-            places = (match.span(pattern.groups) for match in pattern.finditer(texts[row].as_py()))
-            found[row] += [Span(rule.kind, start, end) for start, end in places if end - start >= rule.min_length]
+            for match in pattern.finditer(texts[row].as_py()):
+                if len(match[pattern.groups]) >= rule.min_length:
+                    found[row].append(Span(rule.kind, *match.span(shown)))
     return found
 
 
-def all_spans(model: ChainModel, texts: pa.Array, sources: pa.Array) -> list[list[Span]]:
+def all_spans(model: ChainModel, texts: pa.Array, sources: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """Each text's findings by start and kind: those of the rules, and those of the tagger that none of them covers."""
-    found = rule_spans(texts)
+    found = rule_spans(texts, whole_matches)
     for row, start, end in tag_secrets(model, texts, sources):
         found[row].append(Span(TAGGED, start, end))
     for spans in found:
@@ -114,26 +116,31 @@ def train_secret_tagger(
 
 
 def _from_spans(
-    docs: DataFrame, model: ChainModel, function: Callable[[pa.Array, list[list[Span]]], pa.Array], returns: str
+    docs: DataFrame,
+    model: ChainModel,
+    function: Callable[[pa.Array, list[list[Span]]], pa.Array],
+    returns: str,
+    whole_matches: bool = False,
 ) -> Column:
     """A column that ``function`` makes of the texts and their findings. The model's size is fixed by its buckets."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return sliced_udf(
-        lambda texts, sources: function(texts, all_spans(shared.value, texts, sources)),
+        lambda texts, sources: function(texts, all_spans(shared.value, texts, sources, whole_matches)),
         returns,
         text_or_empty(),
         _source(docs),
     )
 
 
-def find_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: ChainModel, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of (``kind``, ``start``, ``end``), for every row, repeated or not.
 
-    Whole texts are scanned, and a null text has no secrets. The secrets themselves are never returned.
+    Whole texts are scanned, and a null text has no secrets. The secrets themselves are never returned. The span of an
+    assignment is its value; with ``whole_matches`` it begins at the name, such as ``password``.
     """
     spans_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
     returns = "array<struct<kind: string, start: bigint, end: bigint>>"
-    secrets = _from_spans(docs, model, lambda _, found: pa.array(found, spans_type), returns)
+    secrets = _from_spans(docs, model, lambda _, found: pa.array(found, spans_type), returns, whole_matches)
     return docs.select(F.col("doc_id").cast("bigint"), secrets.alias("secrets"))
 
 
@@ -181,6 +188,6 @@ def summarize_secrets(found: DataFrame) -> DataFrame:
 
 
 def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where each document holds credentials."""
+    """Report where each document holds credentials; an assignment reaches from its name to the end of its value."""
     docs = read_documents(spark, data_dir)
-    return summarize_secrets(find_secrets(docs, train_secret_tagger(docs)))
+    return summarize_secrets(find_secrets(docs, train_secret_tagger(docs), whole_matches=True))

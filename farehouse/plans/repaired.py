@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.calendar import calendar_columns
 from farehouse.functions.clock import DAY, MINUTE, second_of_day
 from farehouse.functions.numbers import parse_code
 from farehouse.functions.trips import IDENTITY
+from farehouse.operators.dealing import aggregate_by_key, deal_by_key
 from farehouse.operators.lookup import lookup
 from farehouse.operators.projection import computed_once, repeated
 from farehouse.plans.incremental.restatements import PRECEDENCE
@@ -26,27 +27,58 @@ COLORS = ("Green", "Yellow")
 _MART_6 = replace(MARTS[6], measures={**MARTS[6].measures, "media_durata": Mean("durata_viaggio_minuti")})
 
 
-def judge_rows(distinct: DataFrame) -> DataFrame:
-    """Give distinct trip rows a ``reason`` to leave them out: refund, superseded, refunded, or null for none.
+def _is_refund() -> Column:
+    return F.coalesce(F.col("total_amount") < 0, F.lit(False))
 
-    A trip's latest version wins, as in the table of current trips; then the greatest payment code, and then the other
-    columns, so that the choice is repeatable. Only trips with several rows are compared, and those are few.
-    """
-    total, trip = F.col("total_amount"), F.struct(*IDENTITY).alias("trip")
-    is_refund = F.coalesce(total < 0, F.lit(False))
+
+def _standing() -> list[Column]:
+    """The version of a trip that is greatest in these columns wins. Only copies tie."""
     others = [name for name in HANDOFF.names if name not in (*IDENTITY, *PRECEDENCE)]
-    standing = F.struct(*PRECEDENCE, parse_code(F.col("payment_type")).alias("code"), *others)
-    rows = distinct.select("*", trip)
-    contested = lookup(rows, rows.groupBy("trip").count().where("count > 1").select("trip"), ["trip"], "left_semi")
-    winners = contested.where(~is_refund).groupBy("trip").agg(F.max(standing).alias("winner"))
-    refunds = contested.where(is_refund).select("trip", (-total).alias("charge"), F.lit(True).alias("refunded"))
+    return [*map(F.col, PRECEDENCE), parse_code(F.col("payment_type")).alias("code"), *map(F.col, others)]
+
+
+def _reason(is_superseded: Column, is_refunded: Column) -> Column:
+    return F.when(_is_refund(), "refund").when(is_superseded, "superseded").when(is_refunded, "refunded")
+
+
+def _judge_in_order(trips: DataFrame) -> DataFrame:
+    """Judge rows one by one, after sorting each trip's so that its winner comes first."""
+    trip, total = Window.partitionBy(*IDENTITY), F.col("total_amount")
+    best_first = trip.orderBy(_is_refund(), *map(F.desc, _standing())).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = {"place": F.row_number(), "rank": F.rank(), "charge": F.first(total)}
+    ranked = trips.withColumns({name: function.over(best_first) for name, function in ranks.items()})
+    is_refunded = F.bool_or(_is_refund() & (-total == F.col("charge"))).over(trip)
+    reason = _reason(F.col("rank") > 1, is_refunded).when(F.col("place") > 1, "copy")
+    return ranked.select(*trips.columns, F.lit(1).cast("bigint").alias("copies"), reason.alias("reason"))
+
+
+def _judge_by_lookup(distinct: DataFrame) -> DataFrame:
+    """Judge distinct rows without bringing a trip's together: its outcome is aggregated and joined back."""
+    standing, rows = F.struct(*_standing()), distinct.withColumn("trip", F.struct(*IDENTITY))
+    winners = rows.where(~_is_refund()).groupBy("trip").agg(F.max(standing).alias("winner"))
     winners = winners.withColumn("charge", F.col("winner.total_amount"))
-    outcomes = winners.join(refunds.distinct(), ["trip", "charge"], "left")
-    is_superseded = standing != F.col("winner")
-    reason = F.when(is_refund, "refund").when(is_superseded, "superseded").when(F.col("refunded"), "refunded")
+    refunds = rows.where(_is_refund()).select("trip", (-F.col("total_amount")).alias("charge"))
+    outcomes = winners.join(refunds.distinct().withColumn("refunded", F.lit(True)), ["trip", "charge"], "left")
+    reason = _reason(standing != F.col("winner"), F.col("refunded"))
     return lookup(rows, outcomes, ["trip"], "left").select(*distinct.columns, reason.alias("reason"))
 
 
+def judge_rows(trips: DataFrame) -> DataFrame:
+    """Store trip rows with a ``reason`` to leave them out: refund, superseded, refunded, copy, or null for none.
+
+    A trip's latest version wins, as in the table of current trips; then the greatest payment code, and then the other
+    columns, so that the choice is repeatable. Rows are shuffled once, by trip. Only where a trip has too many for one
+    task are they counted and joined; a stored row then stands for as many as ``copies`` says.
+    """
+    even, hot = deal_by_key(trips, IDENTITY)
+    if hot is None:
+        return materialize(_judge_in_order(even), "judged-trips")
+    distinct = materialize(aggregate_by_key(hot, trips.columns, F.count("*").alias("copies")), "distinct-trips")
+    judged = materialize(_judge_in_order(even).unionByName(_judge_by_lookup(distinct)), "judged-trips")
+    discard(distinct)
+    return judged
+
+
 def _proper_color() -> Column:
     return F.coalesce(*(F.when(F.lower(F.trim("taxicolor")) == color.lower(), color) for color in COLORS))
 
@@ -75,12 +107,11 @@ def load_repaired_warehouse(trips: DataFrame, zones: DataFrame, folder: str) ->
     Every input row becomes a fact or a row of ``left_out`` with its reason. Every fact has a member in each
     dimension, if need be one with nulls, so no mart loses a trip.
     """
-    distinct = materialize(trips.groupBy(*trips.columns).agg(F.count("*").alias("copies")), "distinct-trips")
-    judged, is_kept = judge_rows(distinct), F.isnull("reason")
+    judged, is_kept = judge_rows(trips), F.isnull("reason")
     left_out = repeated(judged, F.col("copies") - is_kept.cast("int")).fillna("copy", ["reason"])
     store_table(left_out.drop("copies"), f"{folder}/left_out")
     star = build_star(repair_trips(judged.where(is_kept), zones), f"{folder}/star", columnar=False, match_nulls=True)
-    discard(distinct)
+    discard(judged)
     marts = list({**MARTS, 6: _MART_6}.values())
     runs = run_marts(trips.sparkSession, lambda: star, marts, f"{folder}/marts", incremental=True)
     return [run.result() for run in runs][-1]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import IDENTITY
+from farehouse.operators.dealing import aggregate_by_key, deal_by_key
 from farehouse.operators.projection import repeated, union_all
 from farehouse.plans.incremental.deliveries import MIDYEAR, NEW_YEAR, split_deliveries
 from farehouse.plans.star.audit import member_usage
@@ -19,13 +20,15 @@ from farehouse.sources.tables import read_table, read_trips
 from farehouse.sources.workspace import materialize, new_folder, store_table
 
 _COMPARED = [name for name in HANDOFF.names if name not in IDENTITY]
+_VALUE = (*IDENTITY, "position", "value")
+_SIDES = {"old": -1, "new": 1}
 _PLACES = 6
 
 
 def leftover_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that do not cancel one for one, with the ``surplus`` of their new copies over their old."""
     signed = (rows.select(*HANDOFF.names, F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1)))
-    return union_all(signed).groupBy(*HANDOFF.names).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+    return aggregate_by_key(union_all(signed), HANDOFF.names, F.sum("sign").alias("surplus")).where("surplus != 0")
 
 
 def change_rows(leftovers: DataFrame) -> DataFrame:
@@ -34,33 +37,54 @@ def change_rows(leftovers: DataFrame) -> DataFrame:
     return repeated(leftovers, F.abs("surplus")).select(action, *HANDOFF.names)
 
 
-def summarise_changes(leftovers: DataFrame) -> DataFrame:
-    """Per trip with leftovers: whether it was added, removed or changed, in which columns, and by how much revenue."""
-    sides = {"old": -F.col("surplus"), "new": F.col("surplus")}
-    trips = leftovers.withColumn("trip", F.struct(*IDENTITY))
+def _values(leftovers: DataFrame) -> DataFrame:
+    """Each leftover row once per compared column, with that column's ``position`` and ``value``."""
+    values = F.posexplode(F.array(*(F.col(name).cast("string") for name in _COMPARED))).alias("position", "value")
+    return leftovers.select(*IDENTITY, "surplus", "total_amount", values)
 
-    def amount(copies: Column) -> Column:
-        return F.round(F.sum(F.when(copies > 0, copies * F.col("total_amount"))), _PLACES)
 
-    figures = trips.groupBy("trip").agg(
-        *(F.sum(F.greatest(copies, F.lit(0))).alias(f"{side}_rows") for side, copies in sides.items()),
-        *(amount(copies).alias(f"{side}_amount") for side, copies in sides.items()),
-    )
+def _subtotals() -> Iterator[Column]:
+    """The number of rows and the amount on each side."""
+    for side, sign in _SIDES.items():
+        copies = sign * F.col("surplus")
+        yield F.sum(F.greatest(copies, F.lit(0))).alias(f"{side}_rows")
+        yield F.sum(F.when(copies > 0, copies * F.col("total_amount"))).alias(f"{side}_amount")
+
+
+def _trip_changes(per_value: DataFrame) -> DataFrame:
+    """Add up the subtotals per value to one row per trip."""
+
+    def total(name: str) -> Column:
+        # The values of any one column account for each row once.
+        return F.sum(F.when(F.col("position") == 0, F.col(name)))
+
     # A column has changed if one of its values is on one side only. No trip's values are ever gathered in a set.
-    values = F.posexplode(F.array(*(F.col(name).cast("string") for name in _COMPARED))).alias("position", "value")
-    differing = (
-        trips.select("trip", "surplus", values)
-        .groupBy("trip", "position", "value")
-        .agg(((F.min("surplus") > 0) | (F.max("surplus") < 0)).alias("one_sided"))
-        .where("one_sided")
-        .groupBy("trip")
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    one_sided = (F.col("old_rows") == 0) | (F.col("new_rows") == 0)
+    figures = {
+        **{f"{side}_rows": total(f"{side}_rows") for side in _SIDES},
+        **{f"{side}_amount": F.round(total(f"{side}_amount"), _PLACES) for side in _SIDES},
+    }
+    changes = per_value.groupBy(*IDENTITY).agg(
+        *(figure.alias(name) for name, figure in figures.items()),
+        F.bit_or(F.when(one_sided, F.expr("shiftleft(1L, position)"))).alias("differing"),
     )
     kind = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    names = F.concat_ws(",", F.transform("positions", lambda position: F.lit(_COMPARED)[position]))
-    changed_columns = F.when(kind == "changed", names).alias("changed_columns")
-    changes = figures.join(differing, "trip", "left")
-    return changes.select("trip.*", kind.alias("change_type"), *figures.columns[1:], changed_columns)
+    names = (F.when(F.getbit("differing", F.lit(position)) == 1, name) for position, name in enumerate(_COMPARED))
+    changed_columns = F.when(kind == "changed", F.concat_ws(",", *names)).alias("changed_columns")
+    return changes.select(*IDENTITY, kind.alias("change_type"), *figures, changed_columns)
+
+
+def summarise_changes(leftovers: DataFrame) -> DataFrame:
+    """Per trip with leftovers: whether it was added, removed or changed, in which columns, and by how much revenue.
+
+    Rows are taken apart into their values only after they are shuffled by trip. The values of a trip that has too many
+    rows for one task are shuffled one by one instead.
+    """
+    even, hot = deal_by_key(leftovers, IDENTITY, weight=len(_COMPARED))
+    parts = [_values(even).groupBy(*_VALUE).agg(*_subtotals())]
+    if hot is not None:
+        parts.append(aggregate_by_key(_values(hot), _VALUE, *_subtotals()))
+    return union_all(map(_trip_changes, parts))
 
 
 def _deliveries(spark: SparkSession, data_dir: str, cutoffs: Sequence[date]) -> list[tuple[str, DataFrame]]:

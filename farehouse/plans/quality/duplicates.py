@@ -11,6 +11,7 @@ from farehouse.functions.clock import as_timestamp
 from farehouse.functions.numbers import floor_to
 from farehouse.functions.trips import ROUTE, has_route, pickup_instant, ride_seconds
 from farehouse.operators.components import connected_components
+from farehouse.operators.dealing import aggregate_by_key
 from farehouse.operators.projection import computed_once
 from farehouse.sources.schemas import HANDOFF
 from farehouse.sources.tables import read_trips
@@ -33,7 +34,8 @@ _STRETCH = 600 * _SIDE
 
 def drop_copies(trips: DataFrame) -> DataFrame:
     """One row per set of rows equal in all 32 fields, with the earliest arrival and the number of copies."""
-    return trips.groupBy(*HANDOFF.names).agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+    earliest, copies = F.min("received_at").alias("received_at"), F.count("*").alias("copies")
+    return aggregate_by_key(trips, HANDOFF.names, earliest, copies)
 
 
 def _reach(spot: Column, pickup_step: int, ride_step: int) -> Column:

@@ -11,35 +11,47 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm.execution import map_batches, map_slices, releasing_shuffles, stage, stage_measured
+from farehouse.llm.execution import map_batches, map_slices, releasing_shuffles, small_batches, stage, stage_measured
 from farehouse.llm.ngram_tables import (
+    COMMON_WORDS,
+    GRAMS,
     PARCELS,
+    SHARD,
+    SUMS,
     WORK_BYTES,
+    Batches,
     Deliveries,
-    Entries,
     Layout,
     NgramTable,
     Shard,
+    Sums,
     deliver,
+    fold,
+    group,
     keys_of,
-    sum_over_ngrams,
+    look_up,
+    send,
+    stacked,
+    sums_as_rows,
     tally,
+    unfold,
+    unwrap,
 )
-from farehouse.llm.packing import pack, unpack
-from farehouse.llm.ragged import ranges
+from farehouse.llm.packing import narrow
 from farehouse.llm.tables import id_and_text, read_documents, row_key
-from farehouse.llm.words import spaced_words
+from farehouse.llm.words import ngrams, spaced_words
 from farehouse.session import shuffle_width
 from farehouse.sources.files import Folder
 from farehouse.sources.workspace import discard, new_folder
@@ -52,27 +64,48 @@ MAX_DISCOUNTED = 5
 # The training tokens per partition of a table, which bounds what a task holds in memory.
 PARTITION_TOKENS = 2_000_000
 
-# An n-gram is broadcast if it makes up this share of all tokens, so that at most 2**20 are, and is not just rare.
+# A context is broadcast if it makes up this share of all tokens, so that at most 2**20 are, and is not just rare.
 _HEAD_SHARE, _HEAD_MIN_COUNT = 2.0**-20, 32
-_COMMON_WORDS, _COMMON_WORD_SHARE = 2**16 - 1, 2.0**-24
+_COMMON_WORD_SHARE = 2.0**-24
 
-# No context gives a partition more than this share of its usual load.
+# No word or phrase gives a partition more than this share of its usual load.
 _CONTEXT_LOAD = 1 / 8
 
+# The counts whose frequencies the discounts are estimated from.
+_LOW_COUNTS = range(1, MAX_DISCOUNTED + 2)
+
+# Scoring visits the partitions in this many turns, and frees the shuffle files of one before it starts the next.
+_TURNS = 3
+
+# The hashes of the start and end tokens, which are also their ranks.
 _START, _END = 1, 2
-_SUMMARY, _LAYOUT = "model.json", "layout.bin"
+
+# What scoring asks about a key: a context's total or backoff weight, or a word's probability or count.
+_TOTAL, _BACKOFF, _PROBABILITY, _COUNT = np.arange(1, 5, dtype=np.uint64)
+
+_CONTEXT_SUMS = "uses", "freed", "taken", "shorter_totals", "parts"
+_TEXT_SUMS = "n_tokens", "n_known", "base_score", "score", "copies"
+_SUMMARY, _WORDS, _PHRASES = "model.json", "common-words.bin", "phrases.bin"
 _SHARDS = "partition int, shard binary, head binary"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The ``tables`` and ``discounts`` for n-grams of one word, two words and so on, and the training totals."""
+    """The ``tables`` and ``discounts`` for n-grams of one word, two words and so on, and the training totals.
+
+    ``contexts`` has totals and backoff weights, for contexts of one word, two words and so on. Those that follow from
+    the counts of a single partition are not stored. A word's probability is its discounted count over ``word_total``,
+    or else ``unseen_probability``.
+    """
 
     layout: Layout
     tables: list[NgramTable]
+    contexts: list[NgramTable]
     discounts: list[list[float]]
     n_tokens: int
     n_types: int
+    word_total: int
+    unseen_probability: float
 
 
 def good_turing_discounts(frequencies: Sequence[int]) -> list[float]:
@@ -96,118 +129,224 @@ def _discounted(discounts: list[float], counts: np.ndarray) -> np.ndarray:
     return counts * np.take(discounts, counts.astype(np.int64), mode="clip")
 
 
-def _step(discounts: list[list[float]], grams: np.ndarray, entries: Entries) -> np.ndarray:
-    """One step of the recursion: a seen n-gram's probability, or else the weight of backing off from its context."""
-    seen = _discounted(discounts[len(grams) - 1], entries.counts) / entries.totals
-    return np.where(entries.counts > 0, seen, entries.backoffs)
+def _weights(uses: np.ndarray, freed: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The totals and backoff weights of contexts whose words have the probability ``taken`` after the shorter one."""
+    # A context that frees nothing counts one more use instead, so that no word is impossible after it.
+    spare = freed == 0
+    return uses + spare, (freed + spare) / (uses + spare) / (1 - taken)
 
 
-def _token_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _token_grams(texts: pa.Array, order: int, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends in each token, and the number of tokens per text."""
     tokens = spaced_words(texts).hashes().padded([_START] * (order - 1), [_END])
-    sizes = tokens.sizes - (order - 1)
-    return tokens.values[ranges(tokens.offsets[:-1], sizes) + np.arange(order)[:, None]], sizes
+    words = layout.ids(tokens.values)
+    predicted = words[order - 1 :] != _START
+    grams = np.stack([words[shift : shift + len(predicted)][predicted] for shift in range(order)])
+    return grams, tokens.sizes - (order - 1)
+
+
+def _census(docs: DataFrame, order: int) -> DataFrame:
+    """The ``uses`` of every word, and a lower bound on those of the n-grams that are frequent within some slice."""
+
+    def count(batch: pa.RecordBatch) -> Batches:
+        tokens = spaced_words(batch["text"]).hashes().padded([_START] * (order - 1), [_END])
+        for length in range(1, order + 1):
+            keys, uses = np.unique((tokens if length == 1 else ngrams(tokens, length)).values, return_counts=True)
+            kept = keys != _START if length == 1 else uses > _LOW_COUNTS[-1]
+            is_word = np.full(kept.sum(), length == 1)
+            yield pa.record_batch({"is_word": is_word, "key": keys[kept].view(np.int64), "uses": uses[kept]})
+
+    partial_counts = map_slices(docs, count, "is_word boolean, key bigint, uses bigint", size=WORK_BYTES)
+    return partial_counts.groupBy("is_word", "key").agg(F.sum("uses").alias("uses"))
+
+
+def _collected(counts: DataFrame) -> Shard:
+    table = counts.select("key", "uses").toArrow()
+    return Shard(table["key"].to_numpy().view(np.uint64), [table["uses"].to_numpy()])
+
+
+def _plan_layout(census: DataFrame, totals: dict[str, int], order: int, partition_tokens: int) -> Layout:
+    n_tokens, width = totals["tokens"], shuffle_width(census.sparkSession)
+    partitions = max(ceil(n_tokens / partition_tokens), width)
+    load = _CONTEXT_LOAD * max(n_tokens, 1) / partitions
+    words = census.where(F.col("is_word") & (F.col("key") != _END) & (F.col("uses") >= n_tokens * _COMMON_WORD_SHARE))
+    common = _collected(words.orderBy(F.desc("uses"), "key").limit(COMMON_WORDS - 2))
+    common = stacked([Shard(np.array([_START, _END], np.uint64), [np.full(2, totals["texts"])]), common])
+    uses = common.columns[0]
+    spreads = np.ceil(uses / load).clip(1, partitions).astype(np.uint32)
+    # At most one key per word, one per context of one word, and one per length for each use of a word that is spread.
+    keys = 2 * totals["types"] + max(order - 2, 0) * int(uses[spreads > 1].sum())
+    key_partitions = max(ceil(keys / partition_tokens), min(width, census.sparkSession.sparkContext.defaultParallelism))
+    phrases = _collected(census.where(~F.col("is_word") & (F.col("uses") > load)))
+    return Layout(partitions, key_partitions, Shard(common.keys, [uses, spreads]), phrases)
+
+
+def _counts_schema(order: int) -> str:
+    shards = "".join(f"shard_{length} binary, " for length in range(2, order + 1))
+    return f"partition int, {shards}frequencies array<bigint>, phrases map<bigint, bigint>"
+
+
+def _counted(docs: DataFrame, order: int, layout: Layout) -> DataFrame:
+    """Per partition, its n-grams of each length, how many have each of the low counts, and its part of the phrases."""
+    shared = docs.sparkSession.sparkContext.broadcast(layout)
+
+    def from_texts(batch: pa.RecordBatch) -> Batches:
+        grams, counts = tally(_token_grams(batch["text"], order, shared.value)[0])
+        yield send(shared.value.homes(grams), grams, narrow(counts))
+
+    def merge(deliveries: Deliveries) -> Batches:
+        payloads = [payload for _, more in deliveries for payload in more]
+        if not payloads:
+            return
+        shards, grams, frequencies, phrases = list(fold(*unwrap(payloads))), None, [], []
+        for shard in shards:
+            grams, counts, _ = unfold(shard, grams)
+            places, keys = shared.value.frequent(grams)
+            phrases += zip(keys.view(np.int64).tolist(), counts[places].tolist())
+            whole = np.delete(counts, places)
+            frequencies += [np.count_nonzero(whole == count) for count in _LOW_COUNTS]
+        yield pa.record_batch(
+            {
+                "partition": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                **{f"shard_{length}": [shard] for length, shard in enumerate(shards, 2)},
+                "frequencies": [frequencies],
+                "phrases": pa.array([phrases], pa.map_(pa.int64(), pa.int64())),
+            }
+        )
+
+    parcels = map_slices(docs, from_texts, PARCELS, size=WORK_BYTES)
+    return deliver(parcels, layout.partitions, merge, _counts_schema(order))
+
+
+def _is_stored(grams: np.ndarray, layout: Layout) -> np.ndarray:
+    """Whether the weights of an n-gram's context depend on more than the n-gram's own partition."""
+    return (layout.spreads(grams[-2]) > 1) | (len(grams) == 2)
+
+
+class _Level(NamedTuple):
+    """A partition's ``grams`` of one length with their ``counts`` there, and its subtotals for their ``contexts``.
+
+    These are the uses, what discounting frees of them, and the discounted counts of the same words after the shorter
+    context, which for bigrams still lack the rare words. Each context is ``stored`` or not, and has a ``shorter`` one.
+    """
 
+    grams: np.ndarray
+    counts: np.ndarray
+    contexts: Shard
+    stored: np.ndarray
+    shorter: np.ndarray
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        (words,), counts = tally(_token_grams(batch["text"], 1)[0])
-        yield pa.record_batch({"word": words.view(np.int64), "uses": counts})
 
-    partial_counts = map_slices(docs, count, "word bigint, uses bigint", size=WORK_BYTES)
-    return partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+def _level(layout: Layout, discounts: list[list[float]], below: _Level | None, payload: bytes) -> _Level:
+    grams, counts, endings = unfold(payload, below and below.grams)
+    if below is None:
+        taken = _discounted(discounts[0], layout.uses(grams[-1]))
+    else:
+        taken = _discounted(discounts[len(grams) - 2], layout.whole_counts(below.grams, below.counts))[endings]
+    del endings
+    (groups, examples), whole = group(grams[:-1]), layout.whole_counts(grams, counts)
+    # A phrase lies in several partitions, whose shares of it add up to one.
+    taken = np.bincount(groups, counts / whole * taken)
+    freed = np.bincount(groups, whole - _discounted(discounts[len(grams) - 1], whole))
+    uses = np.bincount(groups, counts)
+    del groups, whole
+    words = grams[:-1].take(examples, axis=1)
+    shorter = keys_of(words[1:]) if below else np.zeros(len(uses), np.uint64)
+    contexts = Shard(keys_of(words), [uses, freed, taken])
+    return _Level(grams, counts, contexts, _is_stored(grams, layout)[examples], shorter)
+
+
+def _store(sums: DataFrame, path: str, partitions: int, columns: Callable[..., list], head_count: float) -> NgramTable:
+    """Store the ``columns`` that follow from each owner's sums. Where the first reaches ``head_count`` is the head."""
+
+    def assemble(deliveries: Deliveries) -> Batches:
+        held = []
+        for _, payloads in deliveries:
+            held.append(Shard.of(payloads))
+            if sum(len(part.keys) for part in held) >= 3 * len(held[0].keys):
+                held = [stacked(held).added_up()]
+        if held:
+            shard = stacked(held).added_up()
+            shard = Shard(shard.keys, columns(*shard.columns))
+            head = shard.take(shard.columns[0] >= head_count)
+            partition = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.record_batch({"partition": partition, "shard": [shard.packed()], "head": [head.packed()]})
 
+    with releasing_shuffles(sums.sparkSession), small_batches(sums.sparkSession):
+        deliver(sums, partitions, assemble, _SHARDS).write.parquet(path)
+    return _read_table(sums.sparkSession, path)
 
-def _plan_layout(words: DataFrame, n_tokens: int, partition_tokens: int) -> Layout:
-    partitions = max(ceil(n_tokens / partition_tokens), shuffle_width(words.sparkSession))
-    common = words.where(F.col("uses") >= n_tokens * _COMMON_WORD_SHARE)
-    common = common.orderBy(F.desc("uses"), "word").limit(_COMMON_WORDS).toArrow()
-    spreads = np.ceil(common["uses"].to_numpy() / (_CONTEXT_LOAD * max(n_tokens, 1) / partitions))
-    return Layout(partitions, common["word"].to_numpy().view(np.uint64), np.minimum(spreads, partitions).astype(int))
 
+def _store_words(census: DataFrame, path: str, layout: Layout) -> NgramTable:
+    """Store the count of every word by its hash. The layout has the common ones, so this table needs no head."""
+    partitions = layout.key_partitions
 
-def _counted(docs: DataFrame, words: DataFrame, order: int, layout: Layout) -> DataFrame:
-    """Per partition, its distinct n-grams and counts sorted by context, and how many have each of the low counts."""
+    def from_rows(batches: Batches) -> Batches:
+        sums = Sums(partitions, ["uses"])
+        for batch in batches:
+            yield from sums.add(batch["key"].to_numpy().view(np.uint64), uses=batch["uses"].to_numpy())
+        yield from sums.send()
 
-    def from_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return layout.send(batch["word"].to_numpy().view(np.uint64)[None], batch["uses"].to_numpy())
+    # A second column gives words the same shape as contexts, so that both are looked up together.
+    parcels = map_batches(census.where("is_word").select("key", "uses"), from_rows, PARCELS)
+    return _store(parcels, path, partitions, lambda uses: [narrow(uses), np.ones(len(uses), np.uint8)], np.inf)
 
-    def from_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield layout.send(*tally(_token_grams(batch["text"], order)[0]))
 
-    def merge(deliveries: Deliveries) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros((order, 0), np.uint64), np.zeros(0, np.int64)
-        for more_grams, more_counts in (layout.unwrap(payloads) for _, payloads in deliveries):
-            grams, counts = tally(np.hstack([grams, more_grams]), np.append(counts, more_counts))
-        if len(counts):
-            by_context = np.argsort(keys_of(grams[:-1]))
-            low = np.bincount(counts[counts <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2)
-            partition = pa.array([TaskContext.get().partitionId()], pa.int32())
-            payload = layout.wrap(grams.take(by_context, axis=1), counts[by_context])
-            yield pa.record_batch({"partition": partition, "payload": [payload], "frequencies": [low[1:]]})
+def _context_sums(
+    counted: DataFrame, length: int, layout: Layout, discounts: list[list[float]], shorter: NgramTable
+) -> DataFrame:
+    """Parcels of sums for the stored contexts of n-grams of this length.
 
-    if order == 1:
-        parcels = map_batches(words, lambda batches: map(from_words, batches), PARCELS)
-    else:
-        parcels = map_slices(docs, from_texts, PARCELS, size=WORK_BYTES)
-    return deliver(parcels, layout, merge, "partition int, payload binary, frequencies array<bigint>")
+    ``shorter`` has what a partition lacks: for bigrams the counts of rare words, else the shorter contexts' totals.
+    """
+    shared = counted.sparkSession.sparkContext.broadcast((layout, shorter.head))
+
+    def subtotals(batch: pa.RecordBatch) -> Batches:
+        layout, head = shared.value
+        sums = Sums(layout.key_partitions, _CONTEXT_SUMS)
+        for row in batch.to_pylist():
+            level = reduce(partial(_level, layout, discounts), row.values(), None)
+            stored = np.flatnonzero(level.stored)
+            contexts, totals = level.contexts.take(stored), np.zeros(len(stored))
+            if length == 2:
+                rare = level.grams.compress(level.grams[-1] > COMMON_WORDS, axis=1)
+                yield layout.ask(rare[1:], keys_of(rare[:1]))
+            else:
+                (totals,) = head.find(level.shorter[stored], 0)
+                yield layout.ask(level.shorter[None, stored[totals == 0]], contexts.keys[totals == 0])
+            del level
+            yield from sums.merge(Shard(contexts.keys, [*contexts.columns, totals, np.ones(len(stored))]))
+        yield from sums.send()
 
+    def terms(entries: Shard, requests: np.ndarray) -> dict[str, np.ndarray]:
+        (found,) = entries.find(requests[-1], 0)
+        return {"taken": _discounted(discounts[0], found)} if length == 2 else {"shorter_totals": found}
 
-def _contexts(counted: DataFrame, layout: Layout, lower: list[NgramTable], discounts: list[list[float]]) -> DataFrame:
-    """Each ``context`` with its ``total`` and ``backoff`` weight, once for every ``partition`` that has its n-grams."""
+    shards = counted.select(*(f"shard_{n}" for n in range(2, length + 1)))
+    parcels = map_slices(shards, subtotals, PARCELS, f"shard_{length}")
+    return look_up(parcels, layout.key_partitions, [shorter], _CONTEXT_SUMS, terms)
 
-    def subtotals(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row in batch.to_pylist():
-            grams, counts = layout.unwrap([row["payload"]])
-            contexts, firsts = np.unique(keys_of(grams[:-1]), return_index=True)
-            yield pa.record_batch(
-                {
-                    "context": contexts.view(np.int64),
-                    "partition": np.full(len(contexts), row["partition"], np.int32),
-                    "uses": np.add.reduceat(counts, firsts).view(np.int64),
-                    "freed": np.add.reduceat(counts - _discounted(discounts[-1], counts), firsts),
-                }
-            )
-
-    def shortened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        grams, _ = layout.unwrap(batch["payload"].to_pylist())
-        return grams[1:], keys_of(grams[:-1])
-
-    parts = map_slices(counted, subtotals, "context bigint, partition int, uses bigint, freed double", "payload")
-    parts = parts.withColumn("taken", F.lit(0.0))
-    if lower:
-        # The probability that the shorter context gives to the words that this one has seen itself.
-        taken = sum_over_ngrams(counted, "payload", shortened, layout, lower[-1:], taken=partial(_step, discounts))
-        parts = parts.unionByName(taken.withColumnRenamed("owner", "context"), allowMissingColumns=True)
-    sums = (F.sum(name).alias(name) for name in ("uses", "freed", "taken"))
-    # A context that frees nothing counts one more use instead, so that no word is impossible after it.
-    spare = (F.col("freed") == 0).cast("bigint")
-    total = F.col("uses") + spare
-    backoff = (F.col("freed") + spare) / total / (1 - F.col("taken"))
-    return (
-        parts.groupBy("context")
-        .agg(*sums, F.collect_list("partition").alias("partitions"))
-        .select("context", total.alias("total"), backoff.alias("backoff"), F.explode("partitions").alias("partition"))
-    )
 
+def _context_columns(word_total: int | None, *sums: np.ndarray) -> list[np.ndarray]:
+    """Totals and backoff weights. Each part of a longer context reports the total of the shorter one."""
+    uses, freed, taken, shorter_totals, parts = sums
+    totals, backoffs = _weights(uses, freed, taken / (word_total or shorter_totals / parts))
+    return [narrow(totals), backoffs]
 
-def _shards(counted: DataFrame, contexts: DataFrame, layout: Layout, head_count: float) -> DataFrame:
-    def assemble(own: pa.Table, own_contexts: pa.Table) -> pa.Table:
-        grams, counts = layout.unwrap(own["payload"].to_pylist())
-        context_keys = own_contexts["context"].to_numpy().view(np.uint64)
-        per_context = context_keys, own_contexts["total"].to_numpy(), own_contexts["backoff"].to_numpy()
-        shard, frequent = Shard(keys_of(grams), counts, *per_context), counts >= head_count
-        needed = np.isin(context_keys, keys_of(grams[:-1, frequent]))
-        head = Shard(shard.keys[frequent], counts[frequent], *(column[needed] for column in per_context))
-        packed_head = pa.array([head.packed() if frequent.any() else None], pa.binary())
-        return pa.table({"partition": own["partition"], "shard": [shard.packed()], "head": packed_head})
 
-    return counted.groupBy("partition").cogroup(contexts.groupBy("partition")).applyInArrow(assemble, _SHARDS)
+def _read_table(spark: SparkSession, path: str) -> NgramTable:
+    shards = spark.read.schema(_SHARDS).parquet(path)
+    return NgramTable(shards, Shard.of(row.head for row in shards.select("head").collect()))
 
 
-def _read_table(spark: SparkSession, path: str, order: int) -> NgramTable:
-    shards = spark.read.schema(_SHARDS).parquet(f"{path}/{order}-grams")
-    return NgramTable(shards, Shard.of(row.head for row in shards.select("head").dropna().collect()))
+def _read_counts(spark: SparkSession, path: str, order: int) -> DataFrame:
+    return spark.read.schema(_counts_schema(order)).parquet(f"{path}/n-grams")
+
+
+def _count_tables(spark: SparkSession, path: str, order: int, layout: Layout) -> Iterator[NgramTable]:
+    for length in range(2, order + 1):
+        shard = F.col(f"shard_{length}").alias("shard")
+        yield NgramTable(_read_counts(spark, path, order).select("partition", shard), layout.phrases)
 
 
 def train_katz(
@@ -219,52 +358,164 @@ def train_katz(
     """
     spark, docs = docs.sparkSession, id_and_text(docs).select("text")
     path = path or new_folder(spark, "katz")
-    words, totals = stage_measured(_word_counts(docs), "words", tokens=F.sum("uses"), types=F.count("*"))
-    n_tokens = totals["tokens"] or 0
-    layout, tables, discounts = _plan_layout(words, n_tokens, partition_tokens), [], []
-    frequencies = {f"n{n}": F.sum(F.col("frequencies")[n - 1]) for n in range(1, MAX_DISCOUNTED + 2)}
-    for length in range(1, order + 1):
-        counted, measured = stage_measured(_counted(docs, words, length, layout), "counts", **frequencies)
-        spectrum = [measured[name] or 0 for name in frequencies]
-        discounts = [*discounts, good_turing_discounts(spectrum)]
-        contexts = _contexts(counted, layout, tables, discounts)
-        if length == 1:
-            contexts = contexts.withColumn("backoff", F.col("backoff") / float(unseen_words(*spectrum[:2])))
-        shards = _shards(counted, contexts, layout, max(n_tokens * _HEAD_SHARE, _HEAD_MIN_COUNT))
-        with releasing_shuffles(spark):
-            shards.write.parquet(f"{path}/{length}-grams")
-        tables.append(_read_table(spark, path, length))
-        discard(counted)
-    discard(words)
-    summary = {"discounts": discounts, "n_tokens": n_tokens, "n_types": totals["types"]}
-    Folder(spark, path).write(_LAYOUT, pack(layout.words, layout.spreads))
-    Folder(spark, path).write(_SUMMARY, json.dumps({**summary, "partitions": layout.partitions}))
-    return KatzModel(layout, tables, **summary)
+    uses = F.when(F.col("is_word"), F.col("uses"))
+    measures = {"tokens": F.sum(uses), "types": F.count(uses), "texts": F.sum(F.when(F.col("key") == _END, uses))}
+    low = {f"n{count}": F.count_if(uses == count) for count in _LOW_COUNTS}
+    with small_batches(spark):
+        census, totals = stage_measured(_census(docs, order), "words", **measures, **low)
+    totals = {name: total or 0 for name, total in totals.items()}
+    layout, spectrum = _plan_layout(census, totals, order, partition_tokens), [totals[name] for name in low]
+    words, discounts = _store_words(census, f"{path}/1-grams", layout), [good_turing_discounts(spectrum)]
+    discard(census)
+    freed = np.dot(spectrum, _LOW_COUNTS - _discounted(discounts[0], np.array(_LOW_COUNTS)))
+    word_total, unseen_mass = (value.item() for value in _weights(totals["tokens"], freed, 0.0))
+    if order > 1:
+        with releasing_shuffles(spark), small_batches(spark):
+            _counted(docs, order, layout).write.parquet(f"{path}/n-grams")
+        counted = _read_counts(spark, path, order)
+        spectra = counted.agg(*(F.sum(F.col("frequencies")[at]) for at in range((order - 1) * len(low)))).first()
+        discounts += map(good_turing_discounts, np.reshape([n or 0 for n in spectra], (order - 1, -1)))
+        phrases = counted.select(F.explode("phrases")).groupBy("key").agg(F.sum("value").alias("uses"))
+        layout = replace(layout, phrases=_collected(phrases))
+    stored, head_count = [words], max(totals["tokens"] * _HEAD_SHARE, _HEAD_MIN_COUNT)
+    for length in range(2, order + 1):
+        sums = _context_sums(counted, length, layout, discounts, stored[-1])
+        columns = partial(_context_columns, word_total if length == 2 else None)
+        stored.append(_store(sums, f"{path}/{length}-gram-contexts", layout.key_partitions, columns, head_count))
+    summary = {
+        "discounts": discounts,
+        "n_tokens": totals["tokens"],
+        "n_types": totals["types"],
+        "word_total": word_total,
+        "unseen_probability": unseen_mass / unseen_words(*spectrum[:2]),
+    }
+    folder = Folder(spark, path)
+    folder.write(_WORDS, layout.words.packed())
+    folder.write(_PHRASES, layout.phrases.packed())
+    folder.write(_SUMMARY, json.dumps({**summary, "partitions": [layout.partitions, layout.key_partitions]}))
+    return KatzModel(layout, [words, *_count_tables(spark, path, order, layout)], stored[1:], **summary)
 
 
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
     """The model that :func:`train_katz` stored at ``path``."""
     folder = Folder(spark, path)
     summary = json.loads(folder.read(_SUMMARY))
-    layout = Layout(summary.pop("partitions"), *unpack(folder.read(_LAYOUT)))
-    return KatzModel(layout, [_read_table(spark, path, n + 1) for n in range(len(summary["discounts"]))], **summary)
+    if "word_total" not in summary:
+        raise ValueError(f"The model at {path} is stored in an earlier format and must be trained again.")
+    order = len(summary["discounts"])
+    layout = Layout(*summary.pop("partitions"), *(Shard.of([folder.read(name)]) for name in (_WORDS, _PHRASES)))
+    tables = [_read_table(spark, f"{path}/1-grams"), *_count_tables(spark, path, order, layout)]
+    contexts = [_read_table(spark, f"{path}/{length}-gram-contexts") for length in range(2, order + 1)]
+    return KatzModel(layout, tables, contexts, **summary)
 
 
-def _sum_over_tokens(docs: DataFrame, model: KatzModel, order: int, **terms) -> DataFrame:
-    """Per ``row_key``, the sum of each term over the tokens of one such row, and their number ``n_tokens``."""
-
-    def extract(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        grams, sizes = _token_grams(batch["text"], order)
-        return grams, np.repeat(batch["row_key"].to_numpy().view(np.uint64), sizes)
-
-    def ends(grams: np.ndarray, _: Entries) -> np.ndarray:
-        return (grams[-1] == _END) & (len(grams) == order)
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that every task is given, and the steps of scoring that tasks run."""
 
-    terms["n_tokens"] = lambda grams, _: np.full(grams.shape[1], len(grams) == order)
-    keyed = docs.select(row_key(), "text")
-    sums = sum_over_ngrams(keyed, "text", extract, model.layout, model.tables[:order], copies=ends, **terms)
-    per_row = ((F.col(name) / F.col("copies")).alias(name) for name in terms)
-    return stage(sums.select(F.col("owner").alias("row_key"), *per_row), "scores")
+    layout: Layout
+    head: Shard
+    discounts: list[list[float]]
+    word_total: int
+    unseen_probability: float
+    pseudo_count: float
+    smoothed_total: float
+
+    def send_tokens(self, turn: range, batch: pa.RecordBatch) -> Batches:
+        """Send the n-grams whose partitions have this ``turn``, and add up what is known of their last words."""
+        grams, sizes = _token_grams(batch["text"], max(len(self.discounts), 2), self.layout)
+        owners = np.repeat(batch["owner"].to_numpy().view(np.uint64), sizes)
+        homes = self.layout.homes(grams, owners)
+        due = np.flatnonzero((homes >= turn.start) & (homes < turn.stop))
+        grams, owners = grams.take(due, axis=1), owners[due]
+        yield send(homes[due], grams, owners)
+        words, sums = grams[-1], Sums(self.layout.key_partitions, _TEXT_SUMS)
+        plain = self._plain(self.layout.uses(words), words <= COMMON_WORDS)
+        yield from sums.add(owners, n_tokens=np.ones(len(due)), copies=words == _END, **plain)
+        yield from sums.send()
+
+    def score_grams(self, deliveries: Deliveries) -> Batches:
+        """Score n-grams as far as their partition can, and ask for the rest."""
+        packed, levels, sums = [], None, Sums(self.layout.key_partitions, _TEXT_SUMS)
+        for kind, payloads in deliveries:
+            if kind == GRAMS:
+                levels = levels or self._open(packed)
+                yield from self._back_off(levels, sums, *unwrap(payloads))
+            elif kind == SUMS:
+                yield from sums.merge(Shard.of(payloads))
+            else:
+                packed += payloads
+        yield from sums.send()
+
+    def terms(self, entries: Shard, requests: np.ndarray) -> dict[str, np.ndarray]:
+        """What the answers to requests for stored words and contexts add to the scores."""
+        questions, keys = requests
+        counts, backoffs = entries.find(keys, 0, 1)
+        answers = 1 / np.maximum(counts, 1), backoffs, self._word_probabilities(counts)
+        factors = np.select([questions == asked for asked in (_TOTAL, _BACKOFF, _PROBABILITY)], answers, 1.0)
+        return {"score": np.log10(factors), **self._plain(counts, questions == _COUNT)}
+
+    def _plain(self, counts: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        shares = np.where(wanted, (counts + self.pseudo_count) / self.smoothed_total, 1.0)
+        return {"base_score": np.log10(shares), "n_known": wanted & (counts > 0)}
+
+    def _word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, _discounted(self.discounts[0], counts) / self.word_total, self.unseen_probability)
+
+    def _open(self, payloads: list[bytes]) -> dict[int, tuple[Shard, Shard]]:
+        """Per length, a partition's counts by n-gram, and the weights of its contexts that are not stored."""
+        opened, level, weights = {}, None, Shard.of([])
+        for payload in payloads:
+            below, level = level, _level(self.layout, self.discounts, level, payload)
+            if below:
+                own = level.contexts.take(~level.stored)
+                uses, freed, taken = own.columns
+                totals, _ = _weights(*below.contexts.find(level.shorter[~level.stored], 0, 0), 0.0)
+                weights = Shard(own.keys, _weights(uses, freed, taken / totals))
+            opened[len(level.grams)] = Shard(keys_of(level.grams), [level.counts]), weights
+        return opened
+
+    def _back_off(self, levels: dict, sums: Sums, grams: np.ndarray, owners: np.ndarray) -> Batches:
+        rare = np.flatnonzero(grams[-1] > COMMON_WORDS)
+        asked = [(np.full(len(rare), _COUNT), grams[-1][rare], owners[rare])]
+        for length in range(len(self.discounts), 1, -1):
+            known, weights = levels.get(length, (Shard.of([]), Shard.of([])))
+            counts = self.layout.whole_counts(grams, *known.find(keys_of(grams), 0))
+            seen, contexts = counts > 0, keys_of(grams[:-1])
+            totals, backoffs = weights.find(contexts, 1, 1)
+            stored = np.flatnonzero(_is_stored(grams, self.layout))
+            totals[stored], backoffs[stored] = self.head.find(contexts[stored], 0, 1)
+            elsewhere = np.flatnonzero(totals == 0)
+            asked.append((np.where(seen[elsewhere], _TOTAL, _BACKOFF), contexts[elsewhere], owners[elsewhere]))
+            kept = _discounted(self.discounts[length - 1], counts)
+            yield from sums.add(owners, score=np.log10(np.where(seen, kept / np.maximum(totals, 1), backoffs)))
+            grams, owners = grams[1:].compress(~seen, axis=1), owners[~seen]
+        words = grams[-1]
+        rare = words > COMMON_WORDS
+        asked.append((np.full(rare.sum(), _PROBABILITY), words[rare], owners[rare]))
+        yield from sums.add(owners[~rare], score=np.log10(self._word_probabilities(self.layout.uses(words[~rare]))))
+        *requests, owners = map(np.concatenate, zip(*asked))
+        yield self.layout.ask(np.stack(requests), owners)
+
+
+def _score_turn(texts: DataFrame, model: KatzModel, scorer: Broadcast, turn: range) -> DataFrame:
+    """Sums per ``owner`` over those of its tokens whose n-grams belong to the partitions in ``turn``."""
+    order, partitions = len(model.tables), model.layout.key_partitions
+    parcels = map_slices(texts, lambda batch: scorer.value.send_tokens(turn, batch), PARCELS, size=WORK_BYTES)
+    for length, table in enumerate(model.tables[1:], 2):
+        shards = table.parcels(SHARD + length - order).where(F.col("partition").between(turn[0], turn[-1]))
+        parcels = parcels.unionByName(shards)
+    parcels = deliver(parcels, len(turn), lambda deliveries: scorer.value.score_grams(deliveries), PARCELS)
+    stored = [model.tables[0], *model.contexts]
+    parcels = look_up(parcels, partitions, stored, _TEXT_SUMS, lambda *asked: scorer.value.terms(*asked))
+    with small_batches(texts.sparkSession):
+        return stage(sums_as_rows(parcels, partitions, _TEXT_SUMS), "scores")
+
+
+def _owner(docs: DataFrame) -> Column:
+    """What tells different rows apart: their ids if those are enough, since they compress better, or else a hash."""
+    unique = docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
+    return (F.col("doc_id") if unique else row_key()).alias("owner")
 
 
 def score_texts(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.1) -> DataFrame:
@@ -274,24 +525,20 @@ def score_texts(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.1) ->
     plain word frequencies with ``pseudo_count`` added to each, so their difference shows how much word order helps.
     A null text is empty, and repeated rows each get the score of one.
     """
-    docs, discounts = id_and_text(docs), model.discounts
-    smoothed_total = model.n_tokens + pseudo_count * (model.n_types + 1)
-    backed_off = _sum_over_tokens(
-        docs, model, len(model.tables), score=lambda grams, entries: np.log10(_step(discounts, grams, entries))
-    )
-    plain = _sum_over_tokens(
-        docs,
-        model,
-        1,
-        base_score=lambda _, entries: np.log10((entries.counts + pseudo_count) / smoothed_total),
-        n_known=lambda _, entries: entries.counts > 0,
-    )
+    docs = id_and_text(docs)
+    docs = docs.select("*", _owner(docs))
+    head = Shard.of(table.head.packed() for table in model.contexts if len(table.head.keys))
+    smoothing = pseudo_count, model.n_tokens + pseudo_count * (model.n_types + 1)
+    scorer = _Scorer(model.layout, head, model.discounts, model.word_total, model.unseen_probability, *smoothing)
+    score_turn = partial(_score_turn, docs.drop("doc_id"), model, docs.sparkSession.sparkContext.broadcast(scorer))
+    partitions, step = range(model.layout.partitions), ceil(model.layout.partitions / _TURNS)
+    parts = [score_turn(partitions[first : first + step]) for first in partitions[::step]]
+    per_row = ((F.sum(name) / F.sum("copies")).alias(name) for name in _TEXT_SUMS if name != "copies")
+    sums = stage(reduce(DataFrame.unionByName, parts).groupBy("owner").agg(*per_row), "scores")
+    discard(*parts)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     counts = (F.col(name).cast("bigint") for name in ("n_tokens", "n_known"))
-    both = stage(plain.join(backed_off.drop("n_tokens"), "row_key"), "scores")
-    discard(plain, backed_off)
-    scored = docs.select("doc_id", row_key()).join(both, "row_key")
-    return scored.select("doc_id", *counts, "base_score", "score", perplexity)
+    return docs.drop("text").join(sums, "owner").select("doc_id", *counts, "base_score", "score", perplexity)
 
 
 def is_held_out() -> Column:

@@ -1,18 +1,19 @@
 """N-gram tables that are too large for any one machine, and sums over the entries of many n-grams.
 
-A table is partitioned by context, so an n-gram lies beside its context's totals. The n-grams after a frequent word are
-spread over several partitions, and the most frequent entries are also broadcast, so no word makes a partition hot.
+N-grams are partitioned by their last word but one, so an n-gram lies beside its shorter endings and beside all others
+of its context. Those after a frequent word are spread over several partitions, and so are those that end in a frequent
+phrase, so nothing makes a partition hot. What no single partition knows is kept in tables that are partitioned by key.
 N-grams travel in compressed parcels of thousands, since a row each would be several times the size of the corpus.
 
-Here ``grams`` is a matrix of word hashes with one column per n-gram; its last row holds the predicted words.
+Here ``grams`` is a matrix of word ids with one column per n-gram; its last row holds the predicted words. The id of a
+common word is its rank, from 1, and that of any other is its 64-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.execution import map_batches, map_slices, slices
+from farehouse.llm.execution import map_batches, slices
 from farehouse.llm.packing import narrow, pack, unpack
-from farehouse.llm.words import combine
+from farehouse.llm.words import combine, mix
 
-# What a parcel holds. A partition receives its parcels in this order.
+# What a parcel holds. A partition receives its parcels in this order; kinds below ``SHARD`` put its shards in order.
 SHARD, GRAMS, SUMS = 0, 1, 2
 PARCELS = "partition int, kind int, payload binary"
 
-# The text, or the parcels, that a task unpacks at once.
+# The text that a task unpacks at once. Parcels are denser, so it unpacks half as much of them.
 WORK_BYTES = 4 * 2**20
 
+# The most words that have a rank as their id.
+COMMON_WORDS = 2**18
+
 _SUMS_HELD = 2**19
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,226 +42,311 @@ Deliveries = Iterator[tuple[int, list[bytes]]]
 
 
 def keys_of(grams: np.ndarray) -> np.ndarray:
-    """One hash per n-gram. N-grams of no words all have the same."""
-    return combine(np.zeros(grams.shape[1], np.uint64), *grams)
+    """One hash per n-gram."""
+    return combine(*grams)
 
 
-def tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams with the sum of their ``counts``, or else with how often they occur."""
+def group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each n-gram that equal ones share, and the place of one n-gram per number."""
     groups, distinct = pd.factorize(keys_of(grams))
     examples = np.empty(len(distinct), np.int64)
     examples[groups] = np.arange(len(groups))
-    return grams.take(examples, axis=1), np.bincount(groups, counts).astype(np.int64)
+    return groups, examples
+
+
+def tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams and how often they occur."""
+    groups, examples = group(grams)
+    return grams.take(examples, axis=1), np.bincount(groups)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _split(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word ids as ranks, with 0 for a rare word, and the hashes of the rare ones. Apart they compress far better."""
+    rare, ranks = np.flatnonzero(words > COMMON_WORDS), words.astype(np.uint32)
+    ranks[rare] = 0
+    return ranks, words[rare]
+
+
+def _join(ranks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    words = ranks.astype(np.uint64)
+    words[ranks == 0] = hashes
+    return words
 
 
 def _parcels(kind: int, homes: np.ndarray, wrap: Callable[[np.ndarray], bytes]) -> pa.RecordBatch:
     """One parcel per partition in ``homes``; ``wrap`` packs the entries at the given places."""
-    order = np.argsort(narrow(homes), kind="stable")
-    firsts = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
+    homes = narrow(homes)
+    order = np.argsort(homes, kind="stable")
+    firsts = _run_starts(homes[order])
     payloads = pa.array(map(wrap, np.split(order, firsts)[1:]), pa.binary())
     partitions = homes[order[firsts]].astype(np.int32)
     return pa.record_batch({"partition": partitions, "kind": np.full_like(partitions, kind), "payload": payloads})
 
 
-@dataclass
-class Layout:
-    """Which of the ``partitions`` holds an n-gram.
+def send(homes: np.ndarray, grams: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+    """Parcels that take each n-gram, with an unsigned number attached, to the partition in ``homes``."""
 
-    ``words`` are at most 65,535 common ones. They are sent as two bytes each, and their ``spreads`` say over how many
-    partitions the n-grams that follow them are dealt.
-    """
+    def wrap(at: np.ndarray) -> bytes:
+        own_tags = tags[at]
+        starts = _run_starts(own_tags)
+        gaps, repeats = np.diff(own_tags[starts], prepend=tags.dtype.type(0)), np.diff(starts, append=len(at))
+        return pack(gaps, narrow(repeats), *(part for words in grams for part in _split(words[at])))
 
-    partitions: int
-    words: np.ndarray
-    spreads: np.ndarray
-
-    def send(self, grams: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-        """Parcels that take each n-gram, with a number attached, to its partition."""
-        codes, partitions = self._codes(grams), np.uint64(self.partitions)
-        spreads = np.append(1, self.spreads).astype(np.uint64)[codes[:-1]].min(axis=0, initial=partitions)
-        homes = (keys_of(grams[:-1]) % partitions + grams[-1] % spreads) % partitions
-        return _parcels(GRAMS, homes, lambda at: self._wrap(grams.take(at, axis=1), codes.take(at, axis=1), tags[at]))
-
-    def wrap(self, grams: np.ndarray, tags: np.ndarray) -> bytes:
-        """The payload of a single parcel."""
-        return self._wrap(grams, self._codes(grams), tags)
-
-    def unwrap(self, payloads: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams and attached numbers in these payloads."""
-        words, all_grams, all_tags = np.append(np.uint64(0), self.words), [], []
-        for rare_words, tags, repeats, *codes in map(unpack, payloads):
-            codes = np.stack(codes)
-            grams = words.take(codes)
-            grams[codes == 0] = rare_words
-            all_grams.append(grams)
-            all_tags.append(np.repeat(tags.astype(np.uint64), repeats))
-        return np.hstack(all_grams), np.concatenate(all_tags)
-
-    def _codes(self, grams: np.ndarray) -> np.ndarray:
-        return (pd.Index(self.words).get_indexer(grams.ravel()) + 1).astype(np.uint16).reshape(grams.shape)
-
-    @staticmethod
-    def _wrap(grams: np.ndarray, codes: np.ndarray, tags: np.ndarray) -> bytes:
-        changes = np.flatnonzero(np.append(True, tags[1:] != tags[:-1]))
-        return pack(grams[codes == 0], narrow(tags[changes]), narrow(np.diff(changes, append=len(tags))), *codes)
+    return _parcels(GRAMS, homes, wrap)
 
 
-class Entries(NamedTuple):
-    """For some n-grams: their counts, and their contexts' totals and backoff weights. Unseen ones have 0, 1 and 1."""
-
-    counts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
+def unwrap(payloads: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and attached numbers in the payloads that :func:`send` made."""
+    parts = list(map(unpack, payloads))
+    tags = np.concatenate([np.repeat(np.cumsum(gaps, dtype=gaps.dtype), repeats) for gaps, repeats, *_ in parts])
+    grams, start = np.empty((len(parts[0]) // 2 - 1, len(tags)), np.uint64), 0
+    for _, _, *words in parts:
+        for row, ranks, hashes in zip(grams, words[::2], words[1::2]):
+            row[start : start + len(ranks)] = _join(ranks, hashes)
+        start += len(words[0])
+    return grams, tags
 
 
 @dataclass
 class Shard:
-    """Part of a table: the ``counts`` of the n-gram ``keys``, and ``totals`` and ``backoffs`` of their ``contexts``."""
+    """Part of a table: unsigned 64-bit ``keys`` and the ``columns`` that go with them."""
 
     keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
+    columns: Sequence[np.ndarray]
 
     @classmethod
     def of(cls, payloads: Iterable[bytes]) -> Shard:
-        """The union of packed shards, which may share contexts."""
-        parts = [[np.zeros(0, kind) for kind in (np.uint64, np.uint8, np.uint64, np.uint8, np.float64)]]
-        for key_gaps, counts, context_gaps, *per_context in map(unpack, payloads):
-            parts.append([np.cumsum(key_gaps), counts, np.cumsum(context_gaps), *per_context])
-        keys, counts, contexts, totals, backoffs = map(np.concatenate, zip(*parts))
-        first = ~pd.Index(contexts).duplicated()
-        return cls(keys, counts, contexts[first], totals[first], backoffs[first])
+        """The union of packed shards."""
+        parts = [(np.cumsum(gaps), *columns) for gaps, *columns in map(unpack, payloads)]
+        keys, *columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.uint64)]
+        return cls(keys, columns)
 
     def packed(self) -> bytes:
         """The shard as a payload. Hashes do not compress, but the gaps between sorted ones do."""
+        return pack(np.diff(self.keys, prepend=np.uint64(0)), *self.columns)
 
-        def by_gaps(hashes: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-            order = np.argsort(hashes)
-            return [np.diff(hashes[order], prepend=np.uint64(0)), *(column[order] for column in columns)]
+    def take(self, places: np.ndarray) -> Shard:
+        """The entries at these places."""
+        return Shard(self.keys[places], [column[places] for column in self.columns])
 
-        per_context = by_gaps(self.contexts, narrow(self.totals), self.backoffs)
-        return pack(*by_gaps(self.keys, narrow(self.counts)), *per_context)
+    def added_up(self) -> Shard:
+        """The distinct keys, ascending, with the sums of their columns."""
+        keys, groups = np.unique(self.keys, return_inverse=True)
+        return Shard(keys, [np.bincount(groups, column) for column in self.columns])
 
     @cached_property
-    def _indexed(self) -> tuple[pd.Index, pd.Index, Entries]:
-        entries = Entries(np.append(self.counts, 0), np.append(self.totals, 1), np.append(self.backoffs, 1))
-        return pd.Index(self.keys), pd.Index(self.contexts), entries
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where these keys stand, or -1."""
+        return self._index.get_indexer(keys)
+
+    def find(self, keys: np.ndarray, *defaults: float) -> list[np.ndarray]:
+        """Each column's values for these keys, with that column's default for a key that is missing."""
+        if not len(self.keys):
+            return [np.full(len(keys), default, np.float64) for default in defaults]
+        places = self.places(keys)
+        found = (column[places].astype(np.float64, copy=False) for column in self.columns)
+        return [np.where(places < 0, default, values) for default, values in zip(defaults, found)]
 
-    def find(self, grams: np.ndarray) -> Entries:
-        """The entries of these n-grams."""
-        keys, contexts, entries = self._indexed
-        gram_at, context_at = keys.get_indexer(keys_of(grams)), contexts.get_indexer(keys_of(grams[:-1]))
-        counts = entries.counts[gram_at].astype(np.int64)
-        return Entries(counts, entries.totals[context_at], entries.backoffs[context_at])
+
+def stacked(shards: Sequence[Shard]) -> Shard:
+    """The entries of all these shards."""
+    keys, *columns = map(np.concatenate, zip(*((shard.keys, *shard.columns) for shard in shards)))
+    return Shard(keys, columns)
+
+
+def fold(grams: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+    """Count the endings of two words, three words and so on of these n-grams, in one packed shard per length.
+
+    An entry holds a single word. Its key is the word before it in a bigram, and else the place of the words after it
+    in the shard before.
+    """
+    keys = grams[-2]
+    for length in range(2, len(grams) + 1):
+        groups, examples = group(grams[-length:])
+        order = np.argsort(keys[examples])
+        examples, totals = examples[order], narrow(np.bincount(groups, counts))[order]
+        yield Shard(keys[examples], [totals, *_split(grams[-1 if length == 2 else -length][examples])]).packed()
+        if length < len(grams):
+            places = np.empty(len(order), np.uint64)
+            places[order] = np.arange(len(order))
+            keys = places[groups]
+        del groups, examples, order
+
+
+def unfold(payload: bytes, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams, counts and keys in a packed shard of :func:`fold`, given the n-grams of the shard before, if any."""
+    shard = Shard.of([payload])
+    keys, (counts, *words) = shard.keys.view(np.int64), shard.columns
+    if shorter is None:
+        return np.vstack([shard.keys, _join(*words)]), counts, keys
+    grams = np.empty((len(shorter) + 1, len(keys)), np.uint64)
+    grams[0] = _join(*words)
+    shorter.take(keys, axis=1, out=grams[1:], mode="clip")
+    return grams, counts, keys
+
+
+@dataclass
+class Layout:
+    """Which of the ``partitions`` holds an n-gram, and which of the ``key_partitions`` holds a key.
+
+    ``words`` has the hashes of the common words by rank, their counts, and over how many partitions the n-grams that
+    follow them are spread. ``phrases`` has the keys and counts of the n-grams that are too frequent for one partition.
+    """
+
+    partitions: int
+    key_partitions: int
+    words: Shard
+    phrases: Shard
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """The ids of the words with these hashes."""
+        ranks = (self.words.places(hashes) + 1).view(np.uint64)
+        return np.where(ranks > 0, ranks, hashes)
+
+    def uses(self, words: np.ndarray) -> np.ndarray:
+        """The counts of common words, and 0 for the others."""
+        return self._by_rank(self.words.columns[0], words, 0)
+
+    def spreads(self, words: np.ndarray) -> np.ndarray:
+        """Over how many partitions the n-grams that follow these words are spread."""
+        return self._by_rank(self.words.columns[1], words, 1)
+
+    @staticmethod
+    def _by_rank(values: np.ndarray, words: np.ndarray, default: int) -> np.ndarray:
+        return np.pad(values, 1, constant_values=default).take(words.view(np.int64), mode="clip")
+
+    def frequent(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams that are among the ``phrases``, and their keys there: hashes of word hashes."""
+        places = np.flatnonzero(self.spreads(grams[-1]) > 1)
+        for words in grams[:-1]:
+            places = places.compress(self.spreads(words[places]) > 1)
+        keys = keys_of(self.words.keys[grams.take(places, axis=1).view(np.int64) - 1])
+        found = self.phrases.places(keys) >= 0
+        return places[found], keys[found]
+
+    def whole_counts(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The counts of n-grams in the corpus, given those in their partition. They differ only for ``phrases``."""
+        whole, (places, keys) = counts.astype(np.float64), self.frequent(grams)
+        whole[places] = self.phrases.find(keys, 0)[0]
+        return whole
+
+    def homes(self, grams: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
+        """The partition of each n-gram. Any partition can look up one of the ``phrases``, so they go by ``owners``."""
+        first, last = (mix(words).astype(np.uint32) >> 1 for words in grams[-2:])
+        homes = (first + last % self.spreads(grams[-2])) % np.uint32(self.partitions)
+        for length, before in enumerate([*grams[:-2][::-1], *([] if owners is None else [owners])], 2):
+            places, keys = self.frequent(grams[-length:])
+            homes[places] = combine(before[places], keys) % np.uint64(self.partitions)
+        return homes
+
+    def ask(self, requests: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        """Parcels for :func:`look_up`. ``requests`` has one column each, and their keys in its last row."""
+        return send(_key_homes(requests[-1], self.key_partitions), requests, owners)
+
+
+def _key_homes(keys: np.ndarray, partitions: int) -> np.ndarray:
+    return mix(keys) % np.uint64(partitions)
 
 
 @dataclass(frozen=True)
 class NgramTable:
-    """The n-grams of one length: a packed ``shard`` per ``partition``, and a copy of the most frequent entries."""
+    """A packed ``shard`` per ``partition``, and the most frequent entries, which every task is given."""
 
     shards: DataFrame
     head: Shard
 
+    def parcels(self, kind: int = SHARD) -> DataFrame:
+        """Parcels that take each shard to its partition."""
+        return self.shards.select("partition", F.lit(kind).alias("kind"), F.col("shard").alias("payload"))
+
 
-def deliver(parcels: DataFrame, layout: Layout, receive: Callable[[Deliveries], Batches], schema: str) -> DataFrame:
+def deliver(parcels: DataFrame, partitions: int, receive: Callable[[Deliveries], Batches], schema: str) -> DataFrame:
     """Shuffle parcels to one task per partition, and stream them through ``receive`` a few megabytes at a time."""
 
     def deliveries(batches: Batches) -> Deliveries:
         for batch in batches:
-            for rows in slices(batch["payload"], WORK_BYTES):
+            for rows in slices(batch["payload"], WORK_BYTES // 2):
                 kinds = batch["kind"][rows].to_numpy()
                 for kind in np.unique(kinds):
                     yield kind, batch["payload"][rows].filter(kinds == kind).to_pylist()
 
-    arrived = parcels.repartitionById(layout.partitions, "partition").sortWithinPartitions("kind")
+    arrived = parcels.repartitionById(partitions, F.col("partition") % partitions).sortWithinPartitions("kind")
     return map_batches(arrived, lambda batches: receive(deliveries(batches)), schema)
 
 
-class _Sums:
+class Sums:
     """A task's running sums per owner. Sending them together saves a parcel per partition for every step."""
 
-    def __init__(self, partitions: int) -> None:
-        self._partitions, self._held = np.uint64(partitions), []
+    def __init__(self, partitions: int, names: Sequence[str]) -> None:
+        self._partitions, self._names, self._held = partitions, names, []
 
-    def add(self, owners: np.ndarray, *columns: np.ndarray) -> Batches:
-        """Add values to their owners' sums, and send all sums on if they have grown too many to hold."""
-        owners, *columns = map(np.concatenate, zip(*self._held, (owners, *columns)))
-        self._held = [_add_up(owners, *columns)]
-        if len(self._held[0][0]) >= _SUMS_HELD:
+    def add(self, owners: np.ndarray, **terms: np.ndarray) -> Batches:
+        """Add values to their owners' sums of the same name, and send all on if they have grown too many to hold."""
+        starts = _run_starts(owners)
+        sums = {name: np.add.reduceat(values, starts, dtype=np.float64) for name, values in terms.items()}
+        return self.merge(Shard(owners[starts], [sums.get(name, np.zeros(len(starts))) for name in self._names]))
+
+    def merge(self, sums: Shard) -> Batches:
+        """Like :meth:`add`, for the sums that another task has sent."""
+        self._held.append(sums)
+        if sum(len(part.keys) for part in self._held) >= _SUMS_HELD:
             yield from self.send()
 
     def send(self) -> Batches:
         """Parcels that take the sums to their owners' partitions."""
-        while self._held:
-            sums = self._held.pop()
-            yield _parcels(SUMS, sums[0] % self._partitions, lambda at: pack(*(column[at] for column in sums)))
-
-
-def _add_up(owners: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    groups, distinct = pd.factorize(owners)
-    return [distinct, *(np.bincount(groups, column) for column in columns)]
+        if self._held:
+            sums, self._held = stacked(self._held).added_up(), []
+            sums.columns = [_shrunk(column) for column in sums.columns]
+            yield _parcels(SUMS, _key_homes(sums.keys, self._partitions), lambda at: sums.take(at).packed())
 
 
-def _open_sums(payloads: list[bytes]) -> Iterator[np.ndarray]:
-    return map(np.concatenate, zip(*map(unpack, payloads)))
+def _shrunk(sums: np.ndarray) -> np.ndarray:
+    return narrow(sums) if np.all((sums >= 0) & (sums < 2**53) & (sums == np.rint(sums))) else sums
 
 
-def sum_over_ngrams(
-    rows: DataFrame,
-    measured_by: str,
-    extract: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    layout: Layout,
-    tables: Sequence[NgramTable],
-    **terms: Callable[[np.ndarray, Entries], np.ndarray],
+def look_up(
+    parcels: DataFrame,
+    partitions: int,
+    tables: Iterable[NgramTable],
+    names: Sequence[str],
+    terms: Callable[[Shard, np.ndarray], dict[str, np.ndarray]],
 ) -> DataFrame:
-    """Per ``owner``, the sum of each named term over its n-grams and their table entries.
+    """Turn the requests among ``parcels`` into sums for their owners, and pass on the sums that are there already.
 
-    ``extract`` gives the n-grams of a slice of ``rows`` and the 64-bit owner of each. They are looked up in the last
-    of ``tables``. Those that it lacks lose their first word and are also looked up in the table before, and so on.
+    ``terms`` gives the values to add, from a partition's entries of all ``tables`` and the requests sent to it.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((layout, [table.head for table in tables]))
-    top = len(tables) - 1
-
-    def settle(sums: _Sums, grams: np.ndarray, owners: np.ndarray, entries: Entries) -> Batches:
-        return sums.add(owners, *(term(grams, entries) for term in terms.values()))
-
-    def ask(sums: _Sums, level: int, grams: np.ndarray, owners: np.ndarray) -> Batches:
-        layout, heads = shared.value
-        entries = heads[level].find(grams)
-        in_head = entries.counts > 0
-        yield from settle(sums, grams[:, in_head], owners[in_head], Entries(*(column[in_head] for column in entries)))
-        yield layout.send(grams.compress(~in_head, axis=1), owners[~in_head])
-
-    def start(batch: pa.RecordBatch) -> Batches:
-        sums = _Sums(shared.value[0].partitions)
-        yield from ask(sums, top, *extract(batch))
-        yield from sums.send()
 
-    def answer(level: int, deliveries: Deliveries) -> Batches:
-        shard, sums = Shard.of([]), _Sums(shared.value[0].partitions)
+    def answer(deliveries: Deliveries) -> Batches:
+        packed, entries, sums = [], None, Sums(partitions, names)
         for kind, payloads in deliveries:
             if kind == SHARD:
-                shard = Shard.of(payloads)
+                packed += payloads
             elif kind == SUMS:
-                yield from sums.add(*_open_sums(payloads))
+                yield from sums.merge(Shard.of(payloads))
             else:
-                grams, owners = shared.value[0].unwrap(payloads)
-                entries = shard.find(grams)
-                yield from settle(sums, grams, owners, entries)
-                if level:
-                    yield from ask(sums, level - 1, grams[1:, entries.counts == 0], owners[entries.counts == 0])
+                entries, (requests, owners) = entries or Shard.of(packed), unwrap(payloads)
+                yield from sums.add(owners, **terms(entries, requests))
         yield from sums.send()
 
+    for table in tables:
+        parcels = parcels.unionByName(table.parcels())
+    return deliver(parcels, partitions, answer, PARCELS)
+
+
+def sums_as_rows(parcels: DataFrame, partitions: int, names: Sequence[str]) -> DataFrame:
+    """Parcels of sums as rows of an ``owner`` and the named sums. An owner may have several rows."""
+
     def finish(deliveries: Deliveries) -> Batches:
         for _, payloads in deliveries:
-            owners, *columns = _add_up(*_open_sums(payloads))
-            yield pa.record_batch([owners.view(np.int64), *columns], ["owner", *terms])
-
-    parcels = map_slices(rows, start, PARCELS, measured_by, WORK_BYTES)
-    for level in range(top, -1, -1):
-        shards = tables[level].shards.select("partition", F.lit(SHARD).alias("kind"), F.col("shard").alias("payload"))
-        parcels = deliver(shards.unionByName(parcels), layout, partial(answer, level), PARCELS)
-    sums = deliver(parcels, layout, finish, ", ".join(["owner bigint", *(f"{name} double" for name in terms)]))
-    return sums.groupBy("owner").agg(*(F.sum(name).alias(name) for name in terms))
+            sums = Shard.of(payloads).added_up()
+            yield pa.record_batch([sums.keys.view(np.int64), *sums.columns], ["owner", *names])
+
+    schema = ", ".join(["owner bigint", *(f"{name} double" for name in names)])
+    return deliver(parcels, partitions, finish, schema)

@@ -88,6 +88,36 @@ def test_the_words_after_a_very_frequent_one_are_spread_over_the_partitions(spar
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
 
 
+def test_a_trigram_model_keeps_every_ngram_in_a_few_bytes(spark, tmp_path):
+    rows = [(seed, prose(seed, 2000)) for seed in range(100)]
+    model = train_katz(documents(spark, rows), str(tmp_path / "model"))
+    plain = PlainKatz([text for _, text in rows], 3)
+    stored = sum(len(Shard.of([row.shard]).keys) for table in model.tables for row in table.shards.collect())
+    assert stored == sum(map(len, plain.following.values()))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()) < 5 * stored
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_frequent_phrases_and_rare_words_are_scored_like_the_plain_model(spark, monkeypatch, order):
+    # With so high a share, most words of this small corpus are rare ones.
+    monkeypatch.setattr("farehouse.llm.katz._COMMON_WORD_SHARE", 2.0**-10)
+    training = [(n, " ".join(f"one of the {prose(40 * n + k, 3)}" for k in range(40))) for n in range(60)]
+    # Two frequent words that meet only once, so that most partitions have no n-gram of this context.
+    training.append((60, "the one ba"))
+    unseen = [(100 + n, f"the one {prose(5000 + n, 9)} of the of the never seen") for n in range(30)]
+    model = train_katz(documents(spark, training), order=order)
+    plain = PlainKatz([text for _, text in training], order)
+    found = score_texts(documents(spark, training + unseen), model).collect()
+    assert_close(found, [(doc_id, *plain.scores(text)) for doc_id, text in training + unseen])
+
+
+def test_the_words_before_a_very_frequent_pair_are_spread_over_the_partitions(spark):
+    rows = [(n, " ".join(f"w{n}x{k} hot pair" for k in range(200))) for n in range(50)]
+    shards = train_katz(documents(spark, rows)).tables[2].shards.collect()
+    sizes = [len(Shard.of([row.shard]).keys) for row in shards]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_a_model_of_no_documents_knows_nothing_and_no_documents_get_no_scores(spark):
     model = train_katz(documents(spark, []))
     assert_close(score_texts(documents(spark, [(1, "two words")]), model).collect(), [(1, 3, 0, 0.0, 0.0, 1.0)])

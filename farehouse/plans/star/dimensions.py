@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,17 +18,17 @@ from farehouse.sources.workspace import new_folder, store_table
 def find_members(prepared: DataFrame, dimensions: Sequence[Dimension], match_nulls: bool = False) -> DataFrame:
     """The members of several dimensions as one wide table, tagged with the name of their ``dimension``.
 
-    No two dimensions share a trip column, so each scans only its own few. With ``match_nulls`` every dimension keeps
-    the members whose keys are incomplete.
+    One scan serves them all: no two dimensions share a trip column, so each one's columns are a grouping set of their
+    own. With ``match_nulls`` every dimension keeps the members whose keys are incomplete.
     """
-    spellings = (
-        prepared.where(each.has_complete_key() | (each.keeps_incomplete_keys or match_nulls))
-        .select(*each.columns.values())
-        .distinct()
-        .withColumn("dimension", F.lit(each.name))
-        for each in dimensions
-    )
-    return unite_members(spellings, dimensions)
+    sets = {each.name: list(each.columns.values()) for each in dimensions}
+    # A member may be null throughout, so its values do not tell which set it came from.
+    dimension = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in sets.items()))
+    spellings = prepared.groupingSets(list(sets.values()), *chain(*sets.values())).agg(dimension.alias("dimension"))
+    for each in dimensions:
+        if not (each.keeps_incomplete_keys or match_nulls):
+            spellings = spellings.where((F.col("dimension") != each.name) | each.has_complete_key())
+    return unite_members([spellings], dimensions)
 
 
 def as_members(table: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from farehouse import jobs
 from farehouse.plans.star.audit import audit_star
-from farehouse.plans.star.dimensions import build_dimension
+from farehouse.plans.star.dimensions import build_dimension, dimension_table, find_members
 from farehouse.plans.star.model import DATE, DIMENSIONS, FACT, FACT_SCHEMA, TAXI, TRIP_IDS, VENDOR, prepare
 from farehouse.plans.star.store import Star, add_delivery, build_star, current_star
 from farehouse.sources.tables import read_trips
+from farehouse.sources.workspace import materialize
 from farehouse.statements import statement
 from tests.made_up import frame, land_file, trip, write_tables
-from tests.support import assert_same_table, counting, rows_of, run_sql, stated
+from tests.support import assert_rows, assert_same_table, counting, rows_of, run_sql, stated
 
 
 def assert_unique_ids(table, column: str) -> None:
@@ -58,6 +59,24 @@ def test_trips_that_are_costly_to_read_are_read_once_and_give_the_same_star(spar
         assert_same_table(built.drop(*TRIP_IDS), wanted.drop(*TRIP_IDS))
 
 
+def test_the_members_of_all_dimensions_are_found_in_one_scan(spark, awkward_dir):
+    trips = read_trips(spark, awkward_dir)
+    counted, rows_read = counting(trips)
+    find_members(prepare(counted), DIMENSIONS).collect()
+    assert rows_read.value == trips.count()
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("trips", [[], [{}, {}, trip(), trip(), trip(pu_zone=None, trip_type=None, do_zone="")]])
+def test_each_dimension_has_its_own_members_despite_null_keys_and_repeats(spark, trips, match_nulls):
+    prepared = prepare(frame(spark, trips))
+    members = materialize(find_members(prepared, DIMENSIONS, match_nulls), "members")
+    for each in DIMENSIONS:
+        own = prepared if each.keeps_incomplete_keys or match_nulls else prepared.where(each.has_complete_key())
+        expected = set(rows_of(own.select(*each.columns.values())))
+        assert_rows(dimension_table(members, each).drop(each.id_column), *expected)
+
+
 def test_computed_ids_are_those_that_a_join_on_natural_keys_finds(spark, awkward_dir):
     star, joined = current_star(spark, awkward_dir), prepare(read_trips(spark, awkward_dir))
     for each in DIMENSIONS:

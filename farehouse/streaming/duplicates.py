stream_duplicate_removal: shuffle whole records once

Symptom: Every record was shuffled twice, first to meet its copies and then to reach its day's folder.
Evidence: On 1 million trips (23 MB of Parquet) the two shuffles wrote 153 and 152 MB, of 310 MB in all.
Fix: One shuffle by day serves both ends, and copies are dropped in the sort that the writer needs anyway. The pass that finds a batch's days now also counts them, so tasks grow in number with the batch, large days are split by record hash and much-repeated records are thinned out first. The only new broadcast has one row per day.
Effect: at 1 GB of input CPU 616 -> 631 s, shuffle 3.14 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 36 MB; at 6 GB of input CPU 2570 -> 1952 s, shuffle 20.21 -> 9.32 GB, spill 9.80 -> 8.84 GB, read 3.02 -> 3.09 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1275 -> 1309 MB; with hot keys, at 1 GB of input CPU 665 -> 603 s, shuffle 3.14 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 38 MB.

@@ -2,41 +2,105 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.lookup import lookup
-from farehouse.operators.projection import union_all
-from farehouse.sources.schemas import BIGINT, YELLOW, Feed, schema_of
+from farehouse.operators.lookup import HOT_SHARE, lookup
+from farehouse.operators.projection import small_table, union_all
+from farehouse.sources.schemas import BIGINT, INT, YELLOW, Feed, schema_of
 from farehouse.sources.stores import DAY, BatchTable
 from farehouse.sources.tables import stream_table
 from farehouse.sources.workspace import materialize, new_folder
 from farehouse.streaming.runner import start_batches
 
+# A task sorts about this many whole records at most; at half a kilobyte each, that is some 30 MB.
+RECORDS_PER_TASK = 60_000
+
+# Records are counted in so many buckets of their hashes. An ordinary bucket stays well below ``HOT_SHARE``.
+_BUCKETS = 2**12
+_DAYS = schema_of(day=INT, day_records=BIGINT, records_before=BIGINT)
+
+
+class _Spread(NamedTuple):
+    """A micro-batch's days with their sizes, its records and tasks in all, and the buckets of much-repeated records."""
+
+    days: DataFrame
+    records: int
+    tasks: int
+    hot_buckets: list[int]
+
 
 def passed_trips(spark: SparkSession, path: str, feed: Feed) -> BatchTable:
     """The stored output: each distinct record of the feed once, with a hash of its fields, filed by day."""
     return BatchTable(spark, path, schema_of(*feed.schema, row_hash=BIGINT))
 
 
+def _bucket() -> Column:
+    return F.pmod("row_hash", F.lit(_BUCKETS))
+
+
+def _measure(records: DataFrame) -> _Spread:
+    """Count records per day and per bucket in one pass. The calendar and ``_BUCKETS`` bound what is collected."""
+    spark = records.sparkSession
+    keys = records.select(F.unix_date(DAY).alias("day"), _bucket().alias("bucket"))
+    counts = keys.groupingSets([["day"], ["bucket"]], "day", "bucket").count().collect()
+    per_day = {day: count for day, bucket, count in sorted(counts, key=lambda row: row.day or 0) if bucket is None}
+    per_bucket = {bucket: count for _, bucket, count in counts if bucket is not None}
+    total = sum(per_day.values())
+    days = small_table(spark, zip(per_day, per_day.values(), accumulate(per_day.values(), initial=0)), _DAYS)
+    tasks = max(ceil(total / RECORDS_PER_TASK), min(len(per_day), spark.sparkContext.defaultParallelism), 1)
+    hot = [bucket for bucket, count in per_bucket.items() if count > max(RECORDS_PER_TASK, HOT_SHARE * total)]
+    return _Spread(days.withColumn(DAY, F.date_from_unix_date("day")), total, tasks, hot)
+
+
+def _deal_by_day(rows: DataFrame, spread: _Spread) -> DataFrame:
+    """Shuffle rows to their ``task``, which is the same for all copies of a record.
+
+    The days are laid end to end and cut into equal shares, and a record's hash gives its place within its day. So a
+    small day goes to one or two tasks, and a large one to as many as it fills. Much-repeated records, which no cut
+    could spread, are thinned out first.
+    """
+    if spread.hot_buckets:
+        is_hot = _bucket().isin(spread.hot_buckets)
+        rows = union_all([rows.where(~is_hot), rows.where(is_hot).distinct()])
+    place = F.col("records_before") + F.pmod("row_hash", "day_records")
+    task = (place / ceil(max(spread.records, 1) / spread.tasks)).cast("int")
+    placed = rows.join(F.broadcast(spread.days.drop(DAY)), F.unix_date(DAY).eqNullSafe(F.col("day")))
+    return placed.select(*rows.columns, task.alias("task")).repartitionById(spread.tasks, "task")
+
+
+def _new_records(copies: DataFrame) -> DataFrame:
+    """One row for each set of dealt copies of which none has ``passed``. Zeros lose their sign, as they are equal."""
+    # The day comes first, so that the writer of the daily folders needs no sort of its own.
+    keys = dict.fromkeys([DAY, "row_hash", *copies.drop("passed").columns])
+    previous = F.lag("row_hash").over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("passed")))
+    new = copies.withColumn("previous", previous).where(F.isnull("previous") & F.isnull("passed"))
+    return new.withColumns({name: F.col(name) + 0.0 for name, kind in new.dtypes if kind == "double"})
+
+
 def start_duplicate_removal(rows: DataFrame, feed: Feed, path: str, every: str | None = None) -> StreamingQuery:
     """Append the records that the output does not hold yet.
 
     The output itself is the memory, so there is no state store that grows with every trip ever seen. A micro-batch
     reads just the hashes of the days that it touches, and whole stored records only to confirm a matching hash.
+    One shuffle of whole records both brings copies together and gathers each day's rows for its folder.
     """
 
     def pass_new(batch: DataFrame, batch_id: int) -> None:
         output = passed_trips(batch.sparkSession, path, feed)
         records = batch.select(*feed.schema.names, F.xxhash64(*feed.schema.names).alias("row_hash"))
-        hashes = output.read_earlier(batch_id, records).select(DAY, "row_hash")
+        spread = _measure(records)
+        hashes = output.read_earlier(batch_id, spread.days).select(DAY, "row_hash")
         seen = materialize(hashes.join(records.select("row_hash").distinct(), "row_hash"), "seen", owner=path)
         suspects = seen.select("row_hash").distinct()
         passed = lookup(output.read_earlier(batch_id, seen), suspects, ["row_hash"], "left_semi", owner=path)
         copies = union_all([records, passed.withColumn("passed", F.lit(True))])
-        copies = copies.groupBy(*records.columns).agg(F.count("passed").alias("passed"))
-        output.append(copies.where(F.col("passed") == 0).hint("rebalance", DAY), batch_id)
+        output.append(_new_records(_deal_by_day(copies, spread)), batch_id)
 
     return start_batches(rows, pass_new, path, every)
 

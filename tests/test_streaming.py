@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from datetime import date, datetime, timedelta
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse import jobs
 from farehouse.sources.schemas import YELLOW
+from farehouse.sources.stores import BatchTable
 from farehouse.sources.tables import stream_table
+from farehouse.streaming import duplicates
 from farehouse.streaming.busy_spells import busy_spells, start_busy_spells
-from tests.made_up import awkward_tables, feed_row, land_file, trip, write_tables
-from tests.support import assert_same_table, file_stamps, rows_of, stated
+from tests.made_up import awkward_tables, feed_row, frame, land_file, trip, write_tables
+from tests.support import assert_rows, assert_same_table, file_stamps, rows_of, stated
 from tests.test_statements import STATEMENTS
 
 TRIP_TABLES = ("green_trips", "yellow_trips", "ready_trips")
@@ -76,6 +81,42 @@ def test_a_late_row_neither_reads_nor_writes_other_days_and_leaves_no_state(spar
     assert not list(output.glob("*/_progress/state"))
 
 
+def test_duplicate_removal_shuffles_whole_records_once(spark, tmp_path, capsys):
+    land_file(tmp_path, "yellow_trips", [feed_row(YELLOW, trip_date=date(2021, 3, day)) for day in (7, 7, 8)])
+    with mock.patch.object(BatchTable, "append", lambda table, rows, batch_id: rows.explain()):
+        jobs.stream_duplicate_removal(spark, str(tmp_path))
+    assert len(re.findall(r"\bExchange", capsys.readouterr().out)) == 1
+
+
+def test_neither_a_large_day_nor_a_much_repeated_record_overloads_a_task(spark, tmp_path, monkeypatch):
+    loads, new_records = [], duplicates._new_records
+
+    def measured(copies):
+        loads.extend(count for _, count in copies.groupBy(F.spark_partition_id()).count().collect())
+        return new_records(copies)
+
+    monkeypatch.setattr(duplicates, "RECORDS_PER_TASK", 100)
+    monkeypatch.setattr(duplicates, "_new_records", measured)
+    land_file(tmp_path, "yellow_trips", [feed_row(YELLOW, vendorid=n) for n in [*range(1_000), *[0] * 500]])
+    assert_rows(jobs.stream_duplicate_removal(spark, str(tmp_path)).select("trips"), (1_000,))
+    assert max(loads) <= 100
+
+
+@pytest.mark.parametrize("records_per_task", [3, 1_000])
+def test_odd_records_are_stored_once_however_often_they_are_sent(spark, tmp_path, monkeypatch, records_per_task):
+    monkeypatch.setattr(duplicates, "RECORDS_PER_TASK", records_per_task)
+    # The last two differ, but have the same hash, because hashing skips nulls.
+    changes = [{"trip_date": None}, {"extra": math.nan}, {"extra": 0.0}, {"extra": None}, {"mta_tax": None}]
+    odd = [{}, *(feed_row(YELLOW, **change) for change in changes)]
+    late = feed_row(YELLOW, trip_date=None, taxicolor="green ")
+    for rows in ([], [feed_row(YELLOW, extra=-0.0), *odd[:3] * 4, odd[4]], [*odd * 2, late]):
+        land_file(tmp_path, "yellow_trips", rows)
+        jobs.stream_duplicate_removal(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = duplicates.passed_trips(spark, f"{tmp_path}/out/distinct_yellow_trips", YELLOW).read().drop("row_hash")
+    assert_same_table(stored, frame(spark, [*odd, late], "yellow_trips").drop("received_at"))
+    assert "-0.0" not in repr(rows_of(stored))
+
+
 def test_a_stream_refuses_a_star_that_was_rebuilt_under_it(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "in", ready_trips=[trip()]), f"{tmp_path}/out"
     jobs.stream_star_load(spark, data_dir, output)

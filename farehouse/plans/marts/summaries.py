@@ -12,16 +12,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.projection import small_table
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mart, has_duration
 from farehouse.plans.star.layout import load_folder
-from farehouse.plans.star.model import DATE, DROPOFF_ZONE, PAYMENT, PICKUP_ZONE, TAXI
+from farehouse.plans.star.model import DATE, DROPOFF_ZONE, FACT_SCHEMA, PAYMENT, PICKUP_ZONE, TAXI
 from farehouse.plans.star.store import Star, write_tables
 from farehouse.sources.journal import Journal
 
 # One summary over all five dimensions would have a row per day and route, and be hardly smaller than the fact.
 SUMMARIES = {"by_pickup": (DATE, TAXI, PAYMENT, PICKUP_ZONE), "by_dropoff": (DROPOFF_ZONE,)}
 
-_WRITTEN = "written"
+# The pickup summary is still large, so it is rolled up to each of its dimensions for the marts that need only one.
+_DETAILED, _ROLL_UP = "by_pickup", "by_member"
+
+_WRITTEN, _ROLLED_UP = "written", "rolled up"
 _log = logging.getLogger(__name__)
 
 
@@ -44,20 +48,44 @@ def _summary(fact: DataFrame, name: str) -> DataFrame:
     return fact.groupBy(*grain).agg(*(part.alias(column) for column, part in parts.items()))
 
 
+def _roll_up(detailed: DataFrame) -> DataFrame:
+    """The parts of the pickup summary per ``foreign_key``, its ``id`` and ``has_duration``."""
+    keys = [each.foreign_key for each in SUMMARIES[_DETAILED]]
+    parts = detailed.drop(*keys, "has_duration").columns
+    per_key = detailed.unpivot(["has_duration", *parts], keys, "foreign_key", "id")
+    return per_key.groupBy("foreign_key", "id", "has_duration").agg(*(F.sum(part).alias(part) for part in parts))
+
+
+def _read(star: Star, name: str) -> DataFrame:
+    """A summary or the roll-up of all the star's loads. Its schema is known, so no job has to infer it."""
+    no_facts = small_table(star.spark, [], FACT_SCHEMA)
+    empty = _roll_up(_summary(no_facts, _DETAILED)) if name == _ROLL_UP else _summary(no_facts, name)
+    return star.spark.read.schema(empty.schema).parquet(*(f"{_folder(star, load)}/{name}" for load in star.loads))
+
+
 def summarise(star: Star) -> None:
     """Write the summaries of those loads of a star that have none yet."""
     if not star.loads:
         raise ValueError(f"The star at {star.path} was written by another tool, so it has no loads to summarise.")
     for load in star.loads:
-        journal = Journal(star.spark, _folder(star, load))
+        own, folder = replace(star, loads=(load,)), _folder(star, load)
+        journal = Journal(star.spark, folder)
         if _WRITTEN not in journal:
             _log.info("Summarising load %d of %s", load, star.path)
-            fact = replace(star, loads=(load,)).fact()
-            write_tables(star.spark, {name: _summary(fact, name) for name in SUMMARIES}, _folder(star, load))
+            fact = own.fact()
+            write_tables(star.spark, {name: _summary(fact, name) for name in SUMMARIES}, folder)
             journal.record(_WRITTEN)
+        if _ROLLED_UP not in journal:
+            write_tables(star.spark, {_ROLL_UP: _roll_up(_read(own, _DETAILED))}, folder)
+            journal.record(_ROLLED_UP)
 
 
 def from_summaries(star: Star, mart: Mart) -> DataFrame:
     """The same rows as ``mart.query(star)``, without reading the fact. The star must have been summarised."""
-    subtotals = star.spark.read.parquet(*(f"{_folder(star, load)}/{_summary_for(mart)}" for load in star.loads))
+    name = _summary_for(mart)
+    if name == _DETAILED and len(mart.dimensions) == 1:
+        key = mart.dimensions[0].foreign_key
+        subtotals = _read(star, _ROLL_UP).where(F.col("foreign_key") == key).withColumnRenamed("id", key)
+    else:
+        subtotals = _read(star, name)
     return mart.from_subtotals(star, subtotals.where(F.col("has_duration")) if mart.needs_duration else subtotals)

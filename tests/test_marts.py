@@ -11,6 +11,7 @@ import pytest
 
 from farehouse import jobs
 from farehouse.plans import warehouse
+from farehouse.plans.marts import summaries
 from farehouse.plans.marts.batch import run_marts, stack_results
 from farehouse.plans.marts.definitions import LEFT_MARTS, MARTS, Mean
 from farehouse.plans.marts.scaling import measure_scaling
@@ -79,6 +80,27 @@ def test_summaries_answer_every_mart_as_the_fact_does(spark, awkward_dir, tmp_pa
         assert_same_table(from_summaries(star, mart), mart.query(star))
 
 
+def test_only_mart_6_reads_the_large_summary(spark, tmp_path):
+    star = build_star(frame(spark, [trip()]), str(tmp_path))
+    summarise(star)
+    inputs = {number: " ".join(from_summaries(star, mart).inputFiles()) for number, mart in MARTS.items()}
+    assert [number for number, files in inputs.items() if "/by_pickup/" in files] == [6]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_resumed_roll_up_keeps_null_ids_null_amounts_and_repeats(spark, tmp_path, copies):
+    nulls = ("trip_date", "pu_zone", "trip_type", "payment_type", "total_amount", "durata_viaggio_minuti")
+    trips = [{}, trip(payment_type="2", tip_amount=None), *(trip(**{name: None}) for name in nulls)]
+    star = build_star(frame(spark, trips * copies), str(tmp_path))
+    with stop_at(summaries, "write_tables", call=2):
+        summarise(star)
+    finished = file_stamps(tmp_path)
+    summarise(star)
+    assert finished.items() < file_stamps(tmp_path).items()
+    for mart in (marts[number] for marts in (MARTS, LEFT_MARTS) for number in range(1, 5)):
+        assert_same_table(from_summaries(star, mart), mart.query(star))
+
+
 def test_an_incremental_run_summarises_only_new_loads_and_follows_changed_members(spark, tmp_path):
     def trips_per_month(star: Star) -> list[tuple]:
         (run,) = run_marts(spark, lambda: star, [MARTS[1]], f"{tmp_path}/marts", incremental=True)
